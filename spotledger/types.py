@@ -1,0 +1,33 @@
+"""The column types of the library, and a short way to declare schemas."""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+BIGINT = T.LongType()
+DOUBLE = T.DoubleType()
+MONEY = T.DecimalType(18, 2)
+FLAG = T.BooleanType()
+TEXT = T.StringType()
+DATE = T.DateType()
+TIME = T.TimestampNTZType()
+
+
+def fields(data_type: T.DataType, names: str) -> list[T.StructField]:
+    """Nullable fields of one type, from names separated by spaces."""
+    return [T.StructField(name, data_type) for name in names.split()]
+
+
+def struct(*groups: list[T.StructField] | T.StructType) -> T.StructType:
+    """A schema made of groups of fields."""
+    return T.StructType([field for group in groups for field in group])
+
+
+def list_of(element: T.DataType) -> T.ArrayType:
+    """A list type whose elements may be null."""
+    return T.ArrayType(element)
+
+
+def ddl(schema: T.StructType) -> str:
+    """A schema as the column list that Spark's readers accept."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
