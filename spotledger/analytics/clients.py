@@ -31,26 +31,29 @@ def top_clients(
         .groupBy("main_id", "channel_id")
         .agg(F.expr("sum(netvalue) AS netvalue"))
     )
-    buyers = purchases(deals).selectExpr("main_id", "organization_id", "year(criacao_data) AS deal_year")
+    buyers = purchases(deals).selectExpr(
+        "main_id", "organization_id", "year(criacao_data) AS deal_year"
+    )
     per_client = (
         per_deal.join(buyers, "main_id")
         .groupBy("deal_year", "channel_id", "organization_id")
         .agg(*exprs(f"{money_sum('netvalue')} AS netvalue", "count(*) AS deal_count"))
     )
     # Spark applies the limit on the rank in every task before it shuffles the candidates.
-    rank = "row_number() OVER (PARTITION BY deal_year, channel_id ORDER BY netvalue DESC, organization_id)"
-    leaders = per_client.selectExpr("*", f"{rank} AS client_rank").where(f"client_rank <= {count}")
-    return leaders.join(organizations.select("organization_id", "name"), "organization_id", "left").select(
-        "deal_year", "channel_id", "client_rank", "organization_id", "name", "netvalue", "deal_count"
+    by_value = "PARTITION BY deal_year, channel_id ORDER BY netvalue DESC, organization_id"
+    place = ["deal_year", "channel_id", "client_rank"]
+    return (
+        per_client.selectExpr("*", f"row_number() OVER ({by_value}) AS client_rank")
+        .where(f"client_rank <= {count}")
+        .join(organizations.select("organization_id", "name"), "organization_id", "left")
+        .select(*place, "organization_id", "name", "netvalue", "deal_count")
     )
 
 
 def top_clients_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest clients of each channel and year, by the value of their won items."""
-    inputs = Inputs(spark, data_dir)
-    return top_clients(
-        inputs.read("stored_items"), inputs.read("stored_deals"), inputs.read("stored_organizations")
-    )
+    read = Inputs(spark, data_dir).read
+    return top_clients(read("stored_items"), read("stored_deals"), read("stored_organizations"))
 
 
 def cohort_retention(deals: DataFrame) -> DataFrame:
@@ -79,15 +82,16 @@ def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_clients(deals: DataFrame, months: int = policy.CLIENT_MEMORY_MONTHS) -> DataFrame:
-    """Deals and estimated distinct clients per funnel in the ``months`` up to each month with deals.
+    """Deals and estimated distinct clients per funnel in the ``months`` up to each busy month.
 
     The deals are read once into a HyperLogLog sketch per funnel and month. Only the sketches are
     copied into the windows they belong to.
     """
+    sketch = f"hll_sketch_agg(organization_id, {_SKETCH_PRECISION}) AS clients"
     monthly = (
         deals.where(_ATTRIBUTABLE)
         .groupBy("pipeline_id", F.expr(f"{month_of('criacao_data')} AS month"))
-        .agg(*exprs("count(*) AS deals", f"hll_sketch_agg(organization_id, {_SKETCH_PRECISION}) AS clients"))
+        .agg(*exprs("count(*) AS deals", sketch))
     )
     windows = (
         monthly.selectExpr("*", f"explode(sequence(0, {months - 1})) AS age")

@@ -21,7 +21,7 @@ _PLACED_IN_TIME = "enterdate IS NOT NULL AND pipelinestep_id IS NOT NULL"
 
 
 def step_moves(history: DataFrame, *columns: str) -> DataFrame:
-    """Each entry as a move ``from_step`` ``to_step`` after ``hours``; a deal's last leads nowhere."""
+    """Each entry as a move ``from_step`` ``to_step`` after ``hours``; the last leads nowhere."""
     entries = history.where(_PLACED_IN_TIME).select(
         "main_id", "id", "pipelinestep_id", "enterdate", *columns
     )
@@ -36,7 +36,7 @@ def step_moves(history: DataFrame, *columns: str) -> DataFrame:
 
 
 def step_durations(history: DataFrame) -> DataFrame:
-    """The moves between each pair of steps, their share of the first step, and the time they took."""
+    """The moves between each pair of steps, their share of the first, and the time they took."""
     pairs = (
         step_moves(history)
         .groupBy("from_step", "to_step")
@@ -69,7 +69,9 @@ def month_end_stock(history: DataFrame) -> DataFrame:
     month of the span. No deal is ever copied into every month.
     """
     entries = history.where(_PLACED_IN_TIME).selectExpr("*", f"{month_of('enterdate')} AS since")
-    standing = keep_best(entries, ["main_id", "since"], ["enterdate", "id"], ["pipelinestep_id", "value"])
+    standing = keep_best(
+        entries, ["main_id", "since"], ["enterdate", "id"], ["pipelinestep_id", "value"]
+    )
     until = "add_months(lead(since) OVER (PARTITION BY main_id ORDER BY since), -1) AS until"
     spans = staged(
         standing.selectExpr("*", until)
@@ -126,9 +128,10 @@ def deal_versions(feed: DataFrame) -> DataFrame:
         "iswon": "iswon",
         "islost": "islost",
     }
-    records = dated_records(feed, "record_id", *(f"{path} AS {name}" for name, path in tracked.items()))
-    edits = keep_best(records, ["id", "edited_at"], [smallest("record_id")], list(tracked))
-    return validity_periods(edits, "id", "edited_at", list(tracked)).withColumnRenamed("id", "main_id")
+    values = [f"{path} AS {name}" for name, path in tracked.items()]
+    records = dated_records(feed, "record_id", *values).withColumnRenamed("id", "main_id")
+    edits = keep_best(records, ["main_id", "edited_at"], [smallest("record_id")], list(tracked))
+    return validity_periods(edits, "main_id", "edited_at", list(tracked))
 
 
 def deal_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

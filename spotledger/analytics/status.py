@@ -14,8 +14,9 @@ from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
 from spotledger.sources.inputs import Inputs
+from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
-from spotledger.storage.writes import update
+from spotledger.storage.writes import update, upsert
 from spotledger.tables import DEALS, ORGANIZATIONS
 
 _DEAL_STATUS = (
@@ -50,10 +51,11 @@ def with_deal_status(deals: DataFrame, strict: bool = False) -> DataFrame:
     """
     by_client = ["organization_id"]
     by_value = ["organization_id", "negotiatedvalue"]
+    season = _between(by_client, policy.SEASON_START_MONTHS, policy.SEASON_END_MONTHS)
     history = _daily_counts(deals, by_client).selectExpr(
         "* EXCEPT (count)",
         f"{_between(by_client, policy.CLIENT_MEMORY_MONTHS, 0)} AS prior_18m",
-        f"{_between(by_client, policy.SEASON_START_MONTHS, policy.SEASON_END_MONTHS)} AS season_deals",
+        f"{season} AS season_deals",
     )
     repeats = _daily_counts(deals, by_value).selectExpr(
         "* EXCEPT (count)",
@@ -66,7 +68,7 @@ def with_deal_status(deals: DataFrame, strict: bool = False) -> DataFrame:
         )
     return counted.selectExpr(
         *deals.columns,
-        *(f"IF(criacao_data IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in _HISTORY_COUNTS),
+        *(f"nvl2(criacao_data, coalesce({name}, 0), NULL) AS {name}" for name in _HISTORY_COUNTS),
     ).selectExpr("*", f"{_DEAL_STATUS} AS deal_status")
 
 
@@ -75,15 +77,16 @@ def with_organization_status(organizations: DataFrame, deals: DataFrame) -> Data
     outcomes = deals.groupBy("organization_id").agg(
         *exprs(*(f"count_if({counted}) AS {name}" for name, counted in OUTCOME_COUNTS.items()))
     )
+    counts = [f"coalesce({name}, 0) AS {name}" for name in OUTCOME_COUNTS]
     return (
         organizations.join(outcomes, "organization_id", "left")
-        .selectExpr(*organizations.columns, *(f"coalesce({name}, 0) AS {name}" for name in OUTCOME_COUNTS))
+        .selectExpr(*organizations.columns, *counts)
         .selectExpr("*", f"{ORGANIZATION_STATUS} AS organization_status")
     )
 
 
 def deal_status(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each deal as new, repeated, seasonal or recurring business, with the counts behind the label."""
+    """Each deal as new, repeated, seasonal or recurring business, with the counts behind that."""
     labeled = with_deal_status(Inputs(spark, data_dir).read("stored_deals"), strict)
     return labeled.select("main_id", *_HISTORY_COUNTS, "deal_status")
 
@@ -104,7 +107,9 @@ def organization_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_deals(run: Run, stored: Snapshot) -> Snapshot:
     """Store the deal labels that have changed. A deal that gets no label keeps the one it has."""
     labeled = with_deal_status(stored.rows().withColumnRenamed("deal_status", "stored_status"))
-    return update(stored, labeled.where(_is_news("deal_status")))
+    # Only the labels go through the counting; the wide rows are fetched for the changed ones alone.
+    news = labeled.where(_is_news("deal_status")).select("main_id", "deal_status")
+    return upsert(stored, staged_if_large(news))
 
 
 @step(ORGANIZATIONS)
@@ -144,19 +149,18 @@ def status_mix(deals: DataFrame) -> DataFrame:
             )
         )
     )
-    return mix.selectExpr(
-        "*", "deal_count / sum(deal_count) OVER (PARTITION BY deal_month, pipeline_id) AS deal_share"
-    )
+    all_deals = "sum(deal_count) OVER (PARTITION BY deal_month, pipeline_id)"
+    return mix.selectExpr("*", f"deal_count / {all_deals} AS deal_share")
 
 
 def client_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much business comes from new, repeated, seasonal and recurring clients, month by month."""
+    """The monthly business that comes from new, repeated, seasonal and recurring clients."""
     return status_mix(Inputs(spark, data_dir).read("stored_deals"))
 
 
 def _daily_counts(deals: DataFrame, keys: list[str]) -> DataFrame:
     grain = [*keys, "criacao_data"]
-    return deals.where(" AND ".join(f"{name} IS NOT NULL" for name in grain)).groupBy(*grain).count()
+    return deals.dropna(subset=grain).groupBy(*grain).count()
 
 
 def _between(keys: list[str], start_months: int, end_months: int | None) -> str:

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotledger.billing.dues import sync_dues
+from spotledger.billing.repair import repair_dues
+from spotledger.crm.proposals import sync_items
 from spotledger.functions.expressions import exprs
 from spotledger.functions.numbers import money_sum, ratio
 from spotledger.functions.times import month_of
@@ -66,7 +69,7 @@ def allocate(dues: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
-@step(BASKET)
+@step(BASKET, after=[sync_dues, sync_items, repair_dues])
 def rebuild_basket(run: Run, stored: Snapshot) -> Snapshot:
     """Replace the basket by that of the dues and items as they now stand."""
     shares = placement_shares(run.warehouse.read(ITEMS))
@@ -84,7 +87,7 @@ def channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation(dues: DataFrame, items: DataFrame) -> DataFrame:
-    """Per billed deal, how much of its dues is ``allocated``, and its ``coverage`` by placed items."""
+    """Per billed deal, how much of its dues is ``allocated``, and its ``coverage`` by items."""
     billed = (
         dues.where("main_id IS NOT NULL")
         .groupBy("main_id")

@@ -14,7 +14,8 @@ from spotledger.storage.writes import overwrite
 from spotledger.tables import DUES
 
 # Dues that agree in these are one payment. The deal is left out, as dues get copied between deals.
-SAME_PAYMENT = ("channel_id", "value", "duedate", "netvalue", "paymentdate")
+# The most varied column comes first, since a sort compares the others only when that one ties.
+SAME_PAYMENT = ("value", "netvalue", "duedate", "paymentdate", "channel_id")
 
 # The due that survives: one never stamped as registered, else the one registered last.
 SURVIVOR = ("registerdate IS NULL", "registerdate", smallest("dues_id"))
@@ -45,7 +46,7 @@ def payments_with_copies(dues: DataFrame, /, **conditions: str) -> DataFrame:
 
 
 def dues_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated installments from the dues table; list the survivors and what they replace."""
+    """Remove repeated installments from the dues table; list the survivors and their copies."""
     run = trial_run(spark, data_dir, DUES)
     survivors = staged(payments_with_copies(run.warehouse.read(DUES), copies="true"))
     run.apply(Step("remove_repeated_dues", DUES, lambda _, stored: overwrite(stored, survivors)))

@@ -43,7 +43,7 @@ def overpaid(dues: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def mark_outdated(dues: DataFrame, deals: DataFrame) -> DataFrame:
-    """Add ``is_outdated``: the due has a registration time, its deal is overpaid, and it is not spared."""
+    """Add ``is_outdated``: true for the registered dues of overpaid deals, but the spared one."""
     verdicts = overpaid(dues, deals).selectExpr("main_id", "spared_at", "true AS is_overpaid")
     return spread_join(dues, verdicts, ["main_id"], "left", spread_by="dues_id").selectExpr(
         *dues.columns,
@@ -74,5 +74,7 @@ def prune_outdated_dues(run: Run, stored: Snapshot) -> Snapshot:
 def dues_prune_old(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the older installments of overpaid deals from the dues table, and list them."""
     run = trial_run(spark, data_dir, DEALS, DUES)
-    before = run.warehouse.read(DUES).select("dues_id", "main_id", "netvalue", "registerdate")
-    return before.join(run.apply(prune_outdated_dues).last_written(), DUES.key, "left_semi")
+    before = run.warehouse.open(DUES)
+    deleted = run.apply(prune_outdated_dues).written_since(before)
+    listed = before.rows().select("dues_id", "main_id", "netvalue", "registerdate")
+    return listed.join(deleted, DUES.key, "left_semi")

@@ -74,10 +74,10 @@ def delay_percentiles(dues: DataFrame) -> DataFrame:
 
     Delays are whole days, so a count per delay is as small as a sketch, and has no error.
     """
+    measures = exprs("year(duedate) AS due_year", "datediff(paymentdate, duedate) AS delay")
     histogram = (
         dues.where("duedate IS NOT NULL AND paymentdate IS NOT NULL")
-        .selectExpr("channel_id", "year(duedate) AS due_year", "datediff(paymentdate, duedate) AS delay")
-        .groupBy("channel_id", "due_year", "delay")
+        .groupBy("channel_id", *measures)
         .count()
     )
     group = "PARTITION BY channel_id, due_year"

@@ -1,7 +1,7 @@
 """The repair of the dues table: fill gaps, remove duplicates, then prune overpaid deals.
 
-The order matters. A filled channel can reveal a duplicate, and a deal may look overpaid only because
-of its duplicates.
+The order matters. A filled channel can reveal a duplicate, and a deal may look overpaid only
+because of its duplicates.
 """
 
 from __future__ import annotations
@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.billing.backfill import Evidence, fill_dues
+from spotledger.billing.dues import sync_dues
 from spotledger.billing.duplicates import SAME_PAYMENT, distinct_payments, payments_with_copies
 from spotledger.billing.overpayment import mark_outdated
+from spotledger.crm.deals import sync_deals
+from spotledger.crm.proposals import sync_items
 from spotledger.functions.expressions import exprs
 from spotledger.functions.numbers import money_sum
 from spotledger.functions.times import month_of
@@ -25,7 +28,7 @@ from spotledger.tables import DEALS, DUES, ITEMS
 _CHANNEL_FILLED = "channel_source != 'stored'"
 
 
-@step(DUES)
+@step(DUES, after=[sync_deals, sync_dues, sync_items])
 def repair_dues(run: Run, stored: Snapshot) -> Snapshot:
     """Apply all three repairs in one commit, against the deals and items as they now stand."""
     evidence = Evidence(

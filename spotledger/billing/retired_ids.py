@@ -25,7 +25,7 @@ REPLACEMENTS = {
 def migrated_rows(rows: DataFrame, replacements: Mapping[str, Mapping[int, int]]) -> DataFrame:
     """The rows that hold a retired id, with the successors in place and ``old_<column>`` added."""
     holds_retired = " OR ".join(
-        f"{column} IN ({', '.join(map(literal, ids))})" for column, ids in replacements.items() if ids
+        f"{name} IN ({', '.join(map(literal, ids))})" for name, ids in replacements.items() if ids
     )
     return rows.where(holds_retired).selectExpr(
         *(f"{mapped(name, replacements.get(name, {}))} AS {name}" for name in rows.columns),

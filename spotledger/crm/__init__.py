@@ -13,7 +13,7 @@ from spotledger.crm.dimensions import (
 from spotledger.crm.organizations import organization_contacts, organization_sync
 from spotledger.crm.proposals import proposal_item_sync, proposal_sync
 from spotledger.crm.step_log import step_log_append
-from spotledger.crm.users import sheet_user_insert, user_sync
+from spotledger.crm.users import sheet_user_insert, team_dim, user_sync
 
 __all__ = [
     "activity_sync",
@@ -33,5 +33,6 @@ __all__ = [
     "segment_dim",
     "sheet_user_insert",
     "step_log_append",
+    "team_dim",
     "user_sync",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.crm import lines
-from spotledger.crm.deals import known_deals
+from spotledger.crm.deals import known_deal_ids
 from spotledger.functions.times import is_unreadable
 from spotledger.operators.dedup import best_values
 from spotledger.operators.shape import coerce, fenced
@@ -57,39 +57,38 @@ def parse_activities(api_lines: DataFrame, columns: list[str] | None = None) ->
         "IF(checkin_date != '', longitude, NULL) AS checkin_longitude",
     )
     time_texts = f"struct({', '.join(TIME_KEYS)}) AS time_texts"
-    typed = coerce(raw, ACTIVITIES.schema, keep=["line_id", "line", "line_status", time_texts])
+    typed = coerce(raw, ACTIVITIES.schema, keep=[*lines.LINE_COLUMNS, time_texts])
     bad_time = " OR ".join(is_unreadable(f"time_texts.{name}", name) for name in TIME_KEYS)
     faults = {"no_id": "activity_id IS NULL", "unreadable_time": bad_time}
-    return lines.judged(typed, [ACTIVITIES.key, *columns] if columns else ACTIVITIES.columns, faults)
+    wanted = [ACTIVITIES.key, *columns] if columns else ACTIVITIES.columns
+    return lines.judged(typed, wanted, faults)
 
 
 def incoming_activities(records: DataFrame, deals: DataFrame) -> DataFrame:
     """One row per activity, in which each column holds the last value that was delivered for it.
 
     Records of a deal that is not among ``deals`` are dropped; those of no deal stay. ``deals`` has
-    one row per ``main_id``, and its other columns are added like delivered ones.
+    one row per ``main_id``; an activity also gets the other columns of the deal it ends up with.
     """
-    marked = deals.selectExpr("*", "true AS _known")
-    usable = (
-        spread_join(lines.accepted(records), marked, ["main_id"], "left", spread_by="line_id")
-        .where("main_id IS NULL OR _known")
-        .drop("_known")
-    )
-    columns = [name for name in usable.columns if name != "line_id"]
-    return best_values(usable, ["activity_id"], ["line_id"], columns)
+    whole_deals = deals.selectExpr("main_id", "struct(*) AS deal")
+    usable = spread_join(
+        lines.accepted(records), whole_deals, ["main_id"], "left", spread_by="line_id"
+    ).where("main_id IS NULL OR deal IS NOT NULL")
+    columns = [name for name in usable.columns if name not in ("line_id", "main_id")]
+    merged = best_values(usable, ["activity_id"], ["line_id"], columns)
+    return merged.selectExpr("* EXCEPT (deal)", "deal.*")
 
 
 @step(ACTIVITIES)
 def sync_activities(run: Run, stored: Snapshot) -> Snapshot:
     """Upsert the delivered activities."""
     records = staged_if_large(parse_activities(run.inputs.read("api_lines")))
-    deals = known_deals(run.warehouse.read(DEALS), run.inputs.read("deal_feed")).select("main_id")
     with run.setting_aside("rejected_activities", lines.rejected(records)):
-        return upsert(stored, incoming_activities(records, deals))
+        return upsert(stored, incoming_activities(records, known_deal_ids(run, records)))
 
 
 def activity_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activities table after the raw lines of known deals, or of no deal, are merged into it."""
+    """The activities table after the raw lines of known deals, or of none, are merged into it."""
     return trial_run(spark, data_dir, DEALS).apply(sync_activities).rows()
 
 
@@ -101,7 +100,8 @@ def activity_types(api_lines: DataFrame) -> DataFrame:
         texts={"description": "type.description"},
     )
     typed = fenced(coerce(raw, ACTIVITY_TYPES.schema, keep=["line_id"]))
-    return best_values(typed.where("type_id IS NOT NULL"), ["type_id"], ["line_id"], ["description"])
+    named = typed.where("type_id IS NOT NULL")
+    return best_values(named, ["type_id"], ["line_id"], ["description"])
 
 
 @step(ACTIVITY_TYPES)

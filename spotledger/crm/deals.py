@@ -10,6 +10,7 @@ from spotledger import policy
 from spotledger.crm.records import newest_records
 from spotledger.functions.text import empty_to_null
 from spotledger.operators.dedup import keep_best, smallest
+from spotledger.operators.merge import rows_touched
 from spotledger.operators.shape import coerce, flatten_structs, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
@@ -27,6 +28,13 @@ DELIVERED_AS_WON = (
     " true, iswon)"
 )
 
+# The columns that the won and lost rules can change: each as delivered, and as it is stored.
+OVERRIDES = {
+    "iswon": ("iswon", DELIVERED_AS_WON),
+    "pipelinestep_id": ("pipelinestep.id", f"IF(islost, {policy.LOST_STEP}, pipelinestep.id)"),
+    "sequenceorder": ("sequenceorder", f"IF(islost, {policy.LOST_STEP_POSITION}, sequenceorder)"),
+}
+
 # How a stored deal ended: true if won, even if also marked lost; false if lost; null while open.
 OUTCOME = "CASE WHEN iswon THEN true WHEN islost THEN false END"
 
@@ -48,9 +56,7 @@ def deal_rows(feed: DataFrame) -> DataFrame:
         "get(agencies.id, 0) AS agencies_id",
         "productsquantity AS productquantity",
         "registerdate AS criacao_data",
-        f"{DELIVERED_AS_WON} AS iswon",
-        f"IF(islost, {policy.LOST_STEP}, pipelinestep.id) AS pipelinestep_id",
-        f"IF(islost, {policy.LOST_STEP_POSITION}, sequenceorder) AS sequenceorder",
+        *(f"{synced} AS {name}" for name, (_, synced) in OVERRIDES.items()),
     )
     return coerce(named, DEAL_ROW, keep=["record_id"])
 
@@ -67,6 +73,12 @@ def known_deals(deals: DataFrame, feed: DataFrame) -> DataFrame:
     return union_all([stored, delivered]).groupBy("main_id").agg(F.expr("max(won) AS won"))
 
 
+def known_deal_ids(run: Run, records: DataFrame) -> DataFrame:
+    """The known deals against which to check the ``main_id`` of some records during a run."""
+    stored = rows_touched(run.warehouse.read(DEALS), records, "main_id")
+    return known_deals(stored, run.inputs.read("deal_feed")).select("main_id")
+
+
 @step(DEALS)
 def sync_deals(run: Run, stored: Snapshot) -> Snapshot:
     """Upsert the delivered deals."""
@@ -76,15 +88,16 @@ def sync_deals(run: Run, stored: Snapshot) -> Snapshot:
 
 
 def deal_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deals table after the feed is merged into it; a missing value never erases a known one."""
+    """The deals table after the feed is merged into it, without erasing any known value."""
     return trial_run(spark, data_dir, DEALS).apply(sync_deals).rows().drop("deal_status")
 
 
 def deal_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery of a deal with its nested records as plain columns, for tools without structs."""
+    """Every delivery of a deal with its nested records as plain columns, for simpler tools."""
     feed = Inputs(spark, data_dir).read("deal_feed")
     structs = [field.name for field in feed.schema if isinstance(field.dataType, StructType)]
-    return flatten_structs(feed.selectExpr("record_id", "id AS main_id", *structs), keep_lists=False)
+    records = feed.selectExpr("record_id", "id AS main_id", *structs)
+    return flatten_structs(records, keep_lists=False)
 
 
 def product_lines(feed: DataFrame) -> DataFrame:

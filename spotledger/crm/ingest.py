@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from spotledger.functions.expressions import literal
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import SOURCES
 from spotledger.sources.ndjson import read_ndjson
-from spotledger.storage.scratch import staged
+from spotledger.storage.scratch import read_parquet, staged
 
 
-def ingest_feed(run: Run, feed: str, folder: str) -> DataFrame:
+def ingest_feed(run: Run, feed: str, folder: str, lower_keys: bool = False) -> DataFrame:
     """Decode a folder of JSON lines under the schema of a feed; quarantine its malformed lines."""
-    decoded = staged(read_ndjson(run.spark, folder, SOURCES[feed]))
+    decoded = staged(read_ndjson(run.spark, folder, SOURCES[feed], lower_keys))
     malformed = decoded.where("malformed_line IS NOT NULL").selectExpr(
         "malformed_file AS file", "malformed_line AS line"
     )
@@ -20,8 +23,26 @@ def ingest_feed(run: Run, feed: str, folder: str) -> DataFrame:
     return decoded.where("malformed_line IS NULL").drop("malformed_line", "malformed_file")
 
 
+def land_poll(run: Run, feed: str, folder: str, fetched_at: datetime) -> None:
+    """Add the responses of one poll, saved as the CRM sent them, to a feed in the input folder.
+
+    The records get the time of the poll, and arrival numbers above those already in the feed.
+    """
+    target = run.inputs.path(feed)
+    last_record = 0
+    if target.exists():
+        landed = read_parquet(run.spark, SOURCES[feed], target)
+        last_record = landed.selectExpr("coalesce(max(record_id), 0)").first()[0]
+    records = ingest_feed(run, feed, folder, lower_keys=True).selectExpr(
+        f"{last_record + 1} + monotonically_increasing_id() AS record_id",
+        f"{literal(fetched_at)} AS fetched_at",
+        "* EXCEPT (record_id, fetched_at)",
+    )
+    records.write.parquet(str(target), mode="append")
+
+
 def delivery_digest(deal_feed: DataFrame) -> DataFrame:
-    """One line per delivered deal with the sizes and totals of its lists, to check a load against."""
+    """One row per delivered deal with the sizes and totals of its lists, to check a load by."""
     amounts = "array_compact(dues.netvalue)"
     total = (
         f"aggregate({amounts}, CAST(0 AS DECIMAL(28, 2)),"

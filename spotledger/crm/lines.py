@@ -13,11 +13,14 @@ from spotledger.sources.ndjson import classify_lines
 STEP_LOGS = "step_logs"
 ACTIVITIES = "activities"
 
+# What ``judged`` needs to know about the line behind a record.
+LINE_COLUMNS = ("line_id", "line", "line_status")
 
-def endpoint_lines(api_lines: DataFrame, endpoint: str) -> DataFrame:
-    """The parsed lines of one endpoint, without the blank ones."""
-    lines = classify_lines(api_lines.where(f"endpoint = {literal(endpoint)}"))
-    return lines.where("line_status != 'blank'")
+
+def endpoint_lines(api_lines: DataFrame, *endpoints: str) -> DataFrame:
+    """The parsed lines of some endpoints, without the blank ones."""
+    wanted = api_lines.where(f"endpoint IN ({', '.join(map(literal, endpoints))})")
+    return classify_lines(wanted).where("line_status != 'blank'")
 
 
 def judged(records: DataFrame, columns: list[str], faults: Mapping[str, str]) -> DataFrame:
@@ -32,7 +35,7 @@ def judged(records: DataFrame, columns: list[str], faults: Mapping[str, str]) ->
     verdicts = records.selectExpr("*", rejection).selectExpr(
         "line_id", *columns, "rejection", "IF(rejection IS NULL, NULL, line) AS line"
     )
-    return fenced(verdicts).distinct()
+    return fenced(verdicts, *columns, "rejection").distinct()
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ def incoming_organizations(deal_feed: DataFrame, organization_feed: DataFrame) -
     A deal's agency outranks a deal's client, which outranks a record of the organization feed.
     Segments and portfolios describe clients, so an agency brings none.
     """
-    as_client = ("get(segments.id, 0) AS segment_id", "get(customerportfolios.id, 0) AS portfolio_id")
+    as_client = (
+        "get(segments.id, 0) AS segment_id",
+        "get(customerportfolios.id, 0) AS portfolio_id",
+    )
     agencies = elements(deal_feed, "agencies", source_rank=0)
     clients = nested(deal_feed, "organization", source_rank=1).selectExpr("*", *as_client)
     listed = organization_feed.selectExpr(
@@ -61,8 +64,9 @@ def contacts(organization_feed: DataFrame, deal_feed: DataFrame) -> DataFrame:
     A contact in the organization feed belongs to whoever listed it last. Agencies may share one.
     """
     listed = _contacts_of(organization_feed.selectExpr("*", EDITED_AT))
-    owned = keep_best(listed, ["kind", "contact"], NEWEST_RECORD, ["id"])
-    agencies = elements(deal_feed, "arrays_zip(agencies.id, agencies.emails, agencies.phonenumbers)")
+    owned = keep_best(listed, ["contact", "kind"], NEWEST_RECORD, ["id"])
+    reachable = "arrays_zip(agencies.id, agencies.emails, agencies.phonenumbers)"
+    agencies = elements(deal_feed, reachable)
     shared = _contacts_of(agencies).select("kind", "contact", "id").distinct()
     return union_all(
         rows.selectExpr(f"'{source}' AS source", "kind", "contact", "id AS organization_id")

@@ -46,7 +46,7 @@ def sync_proposals(run: Run, stored: Snapshot) -> Snapshot:
 
 
 def proposal_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The proposals table as successive polls leave it, each updating only the fields it carries."""
+    """The proposals table as successive polls leave it, each updating the fields it carries."""
     return trial_run(spark, data_dir).apply(sync_proposals).rows()
 
 

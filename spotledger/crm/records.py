@@ -7,8 +7,6 @@ others. Ties go to the first arrival, and within a list to the first element.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from spotledger.functions.times import utc_time

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.crm import lines
-from spotledger.crm.deals import known_deals
-from spotledger.functions.numbers import beyond_bigint, to_double, whole_part
+from spotledger.crm.deals import known_deal_ids, known_deals
+from spotledger.functions.numbers import beyond_bigint, to_decimal, to_double
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.shape import coerce
 from spotledger.operators.skew import spread_join
@@ -38,10 +38,9 @@ def parse_step_logs(api_lines: DataFrame) -> DataFrame:
         texts={"enterdate": "enterDate"},
     )
     # The double settles nearly every value; only those near the limit need their exact digits.
-    too_large = f"abs({to_double('value')}) > 9e18 AND {beyond_bigint(whole_part('value'))}"
-    typed = coerce(
-        raw, STEP_HISTORY.schema, keep=["line_id", "line", "line_status", f"{too_large} AS too_large"]
-    )
+    near_limit = f"abs({to_double('value')}) > 9e18"
+    too_large = f"IF({near_limit}, {beyond_bigint(to_decimal('value'))}, false) AS too_large"
+    typed = coerce(raw, STEP_HISTORY.schema, keep=[*lines.LINE_COLUMNS, too_large])
     faults = {"no_id": "id IS NULL", "out_of_range": "too_large"}
     return lines.judged(typed, STEP_HISTORY.columns, faults)
 
@@ -58,9 +57,8 @@ def history_entries(records: DataFrame, deals: DataFrame) -> DataFrame:
 def append_lines(run: Run, stored: Snapshot, api_lines: DataFrame) -> Snapshot:
     """Add the new entries among some raw lines to the history, and quarantine the bad lines."""
     records = staged_if_large(parse_step_logs(api_lines))
-    deals = known_deals(run.warehouse.read(DEALS), run.inputs.read("deal_feed")).select("main_id")
     with run.setting_aside("rejected_step_logs", lines.rejected(records)):
-        return append_new(stored, history_entries(records, deals))
+        return append_new(stored, history_entries(records, known_deal_ids(run, records)))
 
 
 @step(STEP_HISTORY)
@@ -77,4 +75,5 @@ def step_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_history(inputs: Inputs) -> DataFrame:
     """The history that the inputs amount to, with each deal's outcome ``won``; writes no table."""
     records = staged_if_large(parse_step_logs(inputs.read("api_lines")))
-    return history_entries(records, known_deals(inputs.read("stored_deals"), inputs.read("deal_feed")))
+    deals = known_deals(inputs.read("stored_deals"), inputs.read("deal_feed"))
+    return history_entries(records, deals)

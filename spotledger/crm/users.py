@@ -29,7 +29,8 @@ def deal_users(feed: DataFrame, executives: DataFrame, report: RunReport) -> Dat
     If that list repeats a login it cannot be trusted, and all users are kept without a team.
     """
     named = union_all(
-        [nested(feed, "registeredbyuser", source_rank=0), nested(feed, "responsibleuser", source_rank=1)]
+        nested(feed, role, source_rank=rank)
+        for rank, role in enumerate(["registeredbyuser", "responsibleuser"])
     )
     users = keep_best(
         named.where("id IS NOT NULL"), ["id"], BEST_SOURCE, ["name", "lastname", "login", "cpf"]
@@ -52,24 +53,31 @@ def insert_sheet_users(run: Run, stored: Snapshot) -> Snapshot:
 
 
 @step(USERS)
-def sync_deal_users(run: Run, stored: Snapshot) -> Snapshot:
-    """Upsert the users named in delivered deals."""
+def sync_users(run: Run, stored: Snapshot) -> Snapshot:
+    """Add the users of the sheet, then upsert those named in delivered deals."""
     feed, executives = run.inputs.read("deal_feed"), run.inputs.lookup("executive")
-    return upsert(stored, deal_users(feed, executives, run.report))
+    extended, named = run.together(
+        lambda: insert_sheet_users.change(run, stored),
+        lambda: deal_users(feed, executives, run.report),
+    )
+    merged = upsert(extended, named)
+    return merged.counted({**merged.counts, "inserted_from_sheet": extended.counts["inserted"]})
 
 
-def sync_teams_and_users(run: Run) -> DataFrame:
-    """Write the teams, then the users of the sheet, then those of the deals; return all users."""
-    run.apply(sync_teams)
-    run.apply(insert_sheet_users)
-    return run.apply(sync_deal_users).rows()
+def team_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of sales teams, from the hand-kept team sheet."""
+    return trial_run(spark, data_dir).apply(sync_teams).rows()
 
 
 def sheet_user_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that the hand-kept sheet adds to the users table."""
-    return trial_run(spark, data_dir, USERS).apply(insert_sheet_users).last_written()
+    run = trial_run(spark, data_dir, USERS)
+    before = run.warehouse.open(USERS)
+    return run.apply(insert_sheet_users).written_since(before)
 
 
 def user_sync(spark: SparkSession, data_dir: str, team_sheet: str | None = None) -> DataFrame:
     """The users table after the hand-kept sheet and the users named in deals are merged into it."""
-    return sync_teams_and_users(trial_run(spark, Inputs(spark, data_dir, team_sheet), USERS))
+    run = trial_run(spark, Inputs(spark, data_dir, team_sheet), USERS)
+    run.apply_in_order([sync_teams, sync_users])
+    return run.warehouse.read(USERS)

@@ -5,16 +5,17 @@ from __future__ import annotations
 # Number text, with groups for the sign, the whole digits, the fraction digits and the exponent.
 _NUMBER = r"r'^([+-]?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z'"
 
-# Number text that fits a bigint as it stands, which is nearly every id.
+# Number text that a cast reads without loss, which is nearly all of it.
 _PLAIN_INTEGER = r"r'^-?\d{1,18}\z'"
+_PLAIN_DECIMAL = r"r'^-?\d{1,20}(\.\d{1,18})?\z'"
 
 
-def whole_part(text: str) -> str:
-    """Number text as a decimal that floors and compares to any bigint like its exact value.
+def to_decimal(text: str) -> str:
+    """Number text as a decimal that floors, and compares to any bigint, like its exact value.
 
-    Neither a double nor a decimal holds every number that text can spell, so the digits are moved
-    as text: any fraction becomes ``.5`` and anything beyond 20 whole digits is cut to 20, which is
-    still too large for a bigint. Text that is no number gives null.
+    No numeric type holds every number that text can spell. For the rare text with an exponent or
+    very many digits, the point is therefore moved within the text: any fraction becomes ``.5``, and
+    more than 20 whole digits become 20, still too many for a bigint. Other text gives null.
     """
     sign, whole, fraction, exponent = (
         f"regexp_extract(spelled, {_NUMBER}, {group})" for group in (1, 2, 3, 4)
@@ -30,8 +31,8 @@ def whole_part(text: str) -> str:
     # Transforming a one-element array names an intermediate result inside one expression.
     moved = f"transform(transform(array({text}), spelled -> {parts}), part -> {rebuilt})[0]"
     return (
-        f"CAST(CASE WHEN {text} RLIKE {_PLAIN_INTEGER} THEN {text}"
-        f" WHEN {text} RLIKE {_NUMBER} THEN {moved} END AS DECIMAL(21, 1))"
+        f"CAST(CASE WHEN {text} RLIKE {_PLAIN_DECIMAL} THEN {text}"
+        f" WHEN {text} RLIKE {_NUMBER} THEN {moved} END AS DECIMAL(38, 18))"
     )
 
 
@@ -44,7 +45,7 @@ def to_bigint(text: str) -> str:
     """Number text floored to a bigint; null if it is no number or does not fit."""
     return (
         f"IF({text} RLIKE {_PLAIN_INTEGER}, try_cast({text} AS BIGINT),"
-        f" try_cast(floor({whole_part(text)}) AS BIGINT))"
+        f" try_cast(floor({to_decimal(text)}) AS BIGINT))"
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.functions.expressions import literal
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.skew import spread_join
+from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
-from spotledger.sources.inputs import Inputs
 from spotledger.storage.scratch import staged
 
 DEFAULT_TEST_FROM = date(2024, 10, 1)
@@ -71,9 +71,12 @@ def suggest_channels(
 
 
 def dues_channel_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested channel, with its confidence, for installments without one and for recent ones."""
-    inputs = Inputs(spark, data_dir)
-    return suggest_channels(inputs.read("stored_dues"), inputs.read("stored_deals"), RunReport())
+    """A suggested channel, with its confidence, for installments without one and recent ones."""
+    run = trial_run(spark, data_dir)
+    dues, deals = run.inputs.read("stored_dues"), run.inputs.read("stored_deals")
+    suggestions = suggest_channels(dues, deals, run.report)
+    run.report.save(run.report_folder)
+    return suggestions
 
 
 def _commonest_first(training: DataFrame) -> list[int]:
@@ -88,8 +91,8 @@ def _predict(training: DataFrame, others: DataFrame, channels: list[int]) -> Dat
     hasher = FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=_BUCKETS)
     labeled = training.selectExpr("*", f"array_position({catalog}, channel_id) - 1 AS label")
     model = NaiveBayes(smoothing=0.1).fit(hasher.transform(labeled))
-    scored = model.transform(hasher.transform(others)).withColumn("chances", vector_to_array("probability"))
-    return scored.selectExpr(
+    scored = model.transform(hasher.transform(others))
+    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
         *others.columns,
         f"{catalog}[int(prediction)] AS predicted_channel_id",
         "array_max(chances) AS confidence",

@@ -39,8 +39,9 @@ def forecast_billing(billing: DataFrame, first_month: date, horizon: int = 3) ->
         .groupBy("candidate")
         .agg(*exprs("sum(CAST(abs(forecast - actual) AS DECIMAL(30, 2))) AS error"))
     )
+    best = errors.selectExpr("min(struct(error, candidate)).candidate").scalar()
     return (
-        attempts.withColumn("best", errors.selectExpr("min(struct(error, candidate)).candidate").scalar())
+        attempts.withColumn("best", best)
         .where("offset = -1 AND candidate = best")
         .selectExpr(
             "channel_id",
@@ -64,9 +65,8 @@ def revenue_forecast(
 def _monthly_series(billing: DataFrame, first_month: date, horizon: int) -> DataFrame:
     """``billed`` per channel and ``offset`` in months from the first forecast one, without gaps."""
     offsets = f"sequence(-{max(_SPANS) + _BACKTEST_MONTHS + horizon}, {horizon - 1})"
-    months = billing.where("channel_id IS NOT NULL").selectExpr(
-        "channel_id", f"int(months_between(month, {literal(first_month)})) AS billed_offset", "billed"
-    )
+    billed_offset = f"int(months_between(month, {literal(first_month)})) AS billed_offset"
+    months = billing.where("channel_id IS NOT NULL").selectExpr("*", billed_offset)
     return (
         months.selectExpr("*", f"explode({offsets}) AS offset")
         .groupBy("channel_id", "offset")

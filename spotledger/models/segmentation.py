@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +18,25 @@ _MEASURES = [f"log1p(greatest({name}, 0))" for name in ("recency_days", "won_dea
 
 _SEED = 7
 
+# Among fewer distinct positions than this, the sampling start of k-means may miss some and fail.
+_FEW_POSITIONS = 50
+
 
 def buying_profiles(deals: DataFrame) -> DataFrame:
-    """Per buyer, the days from its last purchase to the last of anyone, and its purchases' count and value."""
+    """Per buyer, the days from its last purchase to anyone's last, and what it has bought."""
     bought = purchases(deals)
-    profiles = bought.groupBy("organization_id").agg(
-        *exprs("max(criacao_data) AS latest", "count(*) AS won_deals", f"{money_sum('netvalue')} AS netvalue")
-    )
-    return profiles.withColumn("today", bought.selectExpr("max(criacao_data)").scalar()).selectExpr(
-        "organization_id", "bigint(datediff(today, latest)) AS recency_days", "won_deals", "netvalue"
+    totals = ["count(*) AS won_deals", f"{money_sum('netvalue')} AS netvalue"]
+    recency = "bigint(datediff(today, latest)) AS recency_days"
+    return (
+        bought.groupBy("organization_id")
+        .agg(*exprs("max(criacao_data) AS latest", *totals))
+        .withColumn("today", bought.selectExpr("max(criacao_data)").scalar())
+        .selectExpr("organization_id", recency, "won_deals", "netvalue")
     )
 
 
 def with_segment(profiles: DataFrame, segments: int = 4) -> DataFrame:
-    """Add ``segment``, found by k-means on the standardized measures. Segment 0 spends the least."""
+    """Add ``segment``, found by k-means on the standardized measures. Segment 0 spends least."""
     scales = profiles.selectExpr(
         *(f"struct(avg({measure}), stddev_pop({measure}))" for measure in _MEASURES)
     ).first()
@@ -43,7 +48,7 @@ def with_segment(profiles: DataFrame, segments: int = 4) -> DataFrame:
         for measure, (mean, spread) in zip(_MEASURES, scales)
     )
     placed = profiles.withColumn("features", array_to_vector(F.expr(f"array({position})")))
-    model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01).fit(placed)
+    model = _fit_centers(placed.select("features"), segments)
     spending = [center[-1] for center in model.clusterCenters()]
     by_spending = ", ".join(map(str, sorted(range(len(spending)), key=spending.__getitem__)))
     return model.transform(placed).selectExpr(
@@ -54,3 +59,12 @@ def with_segment(profiles: DataFrame, segments: int = 4) -> DataFrame:
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying clients in four segments, by how recently, how often and how much they buy."""
     return with_segment(staged(buying_profiles(Inputs(spark, data_dir).read("stored_deals"))))
+
+
+def _fit_centers(positions: DataFrame, segments: int) -> KMeansModel:
+    learner = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01)
+    distinct = positions.distinct()
+    found = distinct.limit(_FEW_POSITIONS).count()
+    if found < _FEW_POSITIONS:
+        return learner.setK(min(segments, found)).setInitMode("random").fit(distinct)
+    return learner.fit(positions)

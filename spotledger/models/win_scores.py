@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 from spotledger.crm.deals import OUTCOME
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.skew import spread_join
+from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
-from spotledger.sources.inputs import Inputs
 from spotledger.storage.scratch import staged
 
 DEFAULT_TEST_FROM = date(2024, 7, 1)
 
 # Only what is known while a deal is open may be used; its step and end dates give the outcome away.
-_IDS = ("pipeline_id", "dealtype_id", "responsible_id", "organization_id", "product_id", "agencies_id")
+_IDS = "pipeline_id dealtype_id responsible_id organization_id product_id agencies_id".split()
 _AMOUNTS = ("negotiatedvalue", "activitiesquantity", "productquantity")
 
 # Ids are hashed into this many weights, so the model does not grow with the number of clients.
 _WEIGHTS = 2**15
 
-# The ridge penalty, in deals. It leaves a common id its own effect and pulls a rare one to the mean.
+# The ridge penalty. It leaves a common id its own effect and pulls a rare one to the mean.
 _SHRINKAGE = 12.0
 
 _MAX_ITERATIONS = 15
 
 
 def with_split(deals: DataFrame, test_from: date) -> DataFrame:
-    """Add the outcome ``won`` and the ``split``: ``train``, ``test``, or ``score`` for all others."""
+    """Add the outcome ``won`` and the ``split``: ``train``, ``test``, or else ``score``."""
     return deals.selectExpr("*", f"{OUTCOME} AS won").selectExpr(
         "*",
         "CASE WHEN won IS NULL OR criacao_data IS NULL THEN 'score'"
@@ -50,11 +50,8 @@ def with_win_probability(deals: DataFrame) -> DataFrame:
     inputs |= {f"input_{name}": f"log1p(greatest({name}, 0))" for name in _AMOUNTS}
     inputs |= {f"lacks_{name}": f"CAST({name} IS NULL AS INT)" for name in _AMOUNTS}
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_WEIGHTS)
-    encoded = hasher.transform(
-        deals.selectExpr(
-            "*", "CAST(won AS DOUBLE) AS label", *(f"{value} AS {name}" for name, value in inputs.items())
-        )
-    )
+    columns = [f"{value} AS {name}" for name, value in inputs.items()]
+    encoded = hasher.transform(deals.selectExpr("*", "double(won) AS label", *columns))
     learner = LogisticRegression(
         regParam=_SHRINKAGE / examples, standardization=False, maxIter=_MAX_ITERATIONS
     )
@@ -62,7 +59,9 @@ def with_win_probability(deals: DataFrame) -> DataFrame:
 
     # Only the weights go to the executors. The model object holds on to the Spark session, which
     # cannot be serialized once it has observed the metrics of a write.
-    weigher = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms")
+    weigher = ElementwiseProduct(
+        scalingVec=model.coefficients, inputCol="features", outputCol="terms"
+    )
     log_odds = f"aggregate(terms.values, {model.intercept}D, (total, term) -> total + term)"
     return (
         weigher.transform(encoded)
@@ -77,37 +76,46 @@ def areas_under_roc(rows: DataFrame, outcome: str, *scores: str) -> dict[str, fl
     Rows are counted per ten-thousandth of the score, so they are never sorted.
     """
     pairs = ", ".join(f"'{score}', floor({score} * 10000)" for score in scores)
-    steps = (
+    beaten = "sum(misses) OVER (PARTITION BY name ORDER BY step) - misses / 2 AS beaten"
+    areas = (
         rows.selectExpr(outcome, f"stack({len(scores)}, {pairs}) AS (name, step)")
         .groupBy("name", "step")
-        .agg(*exprs(f"double(count_if({outcome})) AS hits", f"double(count_if(NOT {outcome})) AS misses"))
-        .selectExpr("*", "sum(misses) OVER (PARTITION BY name ORDER BY step) - misses / 2 AS beaten")
+        .agg(*exprs(f"count_if({outcome}) AS hits", f"double(count_if(NOT {outcome})) AS misses"))
+        .selectExpr("*", beaten)
+        .groupBy("name")
+        .agg(*exprs("try_divide(sum(hits * beaten), sum(hits) * sum(misses))"))
     )
-    areas = steps.groupBy("name").agg(*exprs("try_divide(sum(hits * beaten), sum(hits) * sum(misses))"))
     return dict.fromkeys(scores) | dict(areas.collect())
 
 
 def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
-    """The test rows' area under the ROC curve for the model, and for the win rate of the deal type."""
-    training = scored.where("split = 'train'")
-    by_type = training.groupBy("dealtype_id").agg(*exprs("avg(CAST(won AS INT)) AS type_rate"))
-    tested = spread_join(
-        scored.where("split = 'test'"), by_type, ["dealtype_id"], "left", spread_by="main_id", null_safe=True
-    )
-    compared = tested.withColumn("overall_rate", training.selectExpr("avg(CAST(won AS INT))").scalar()).selectExpr(
-        "won", "win_probability AS model_auc", "coalesce(type_rate, overall_rate) AS baseline_auc"
+    """The test rows' area under the ROC curve for the model, and for the deal type's win rate."""
+    training, tested = scored.where("split = 'train'"), scored.where("split = 'test'")
+    by_type = training.groupBy("dealtype_id").agg(*exprs("avg(int(won)) AS type_rate"))
+    compared = (
+        spread_join(tested, by_type, ["dealtype_id"], "left", spread_by="main_id", null_safe=True)
+        .withColumn("overall", training.selectExpr("avg(int(won))").scalar())
+        .selectExpr(
+            "won", "win_probability AS model_auc", "coalesce(type_rate, overall) AS baseline_auc"
+        )
     )
     return areas_under_roc(compared, "won", "model_auc", "baseline_auc")
 
 
-def win_scores(deals: DataFrame, report: RunReport, test_from: date = DEFAULT_TEST_FROM) -> DataFrame:
+def win_scores(
+    deals: DataFrame, report: RunReport, test_from: date = DEFAULT_TEST_FROM
+) -> DataFrame:
     """Score all deals, and report how the model does on those decided deals it has not seen."""
-    usable = with_split(deals, test_from).select("main_id", "split", "won", *_IDS, *_AMOUNTS)
-    scored = staged(with_win_probability(usable).select("main_id", "split", "won", "win_probability", "dealtype_id"))
+    result = ["main_id", "split", "won"]
+    usable = with_split(deals, test_from).select(*result, *_IDS, *_AMOUNTS)
+    scored = staged(with_win_probability(usable).select(*result, "win_probability", "dealtype_id"))
     report.operation("win_scores", "quality on the test deals", held_out_quality(scored))
     return scored.drop("dealtype_id")
 
 
 def deal_win_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every deal's chance of being won, learned from earlier decided deals, for sales forecasting."""
-    return win_scores(Inputs(spark, data_dir).read("stored_deals"), RunReport())
+    """Every deal's chance of being won, learned from earlier decided deals, for forecasting."""
+    run = trial_run(spark, data_dir)
+    scores = win_scores(run.inputs.read("stored_deals"), run.report)
+    run.report.save(run.report_folder)
+    return scores

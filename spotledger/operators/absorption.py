@@ -23,9 +23,9 @@ def success_probabilities(
 ) -> DataFrame:
     """Solve an absorbing Markov chain for the ``probability`` of success from each ``state``.
 
-    ``transitions`` has one row per ``state`` and ``next_state`` with the number of ``moves``. A null
-    next state ends the walk, and ``successes`` counts the moves that ended it well. Every state must
-    be able to reach an end.
+    ``transitions`` has one row per ``state`` and ``next_state`` with the number of ``moves``. A
+    null next state ends the walk, and ``successes`` counts the moves that ended it well. Every
+    state must be able to reach an end.
     """
     few = transitions.limit(max_direct + 1).collect()
     if len(few) > max_direct:

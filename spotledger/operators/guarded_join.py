@@ -78,10 +78,10 @@ class GuardedLookup:
 
     def _unmatched(self, left: DataFrame) -> DataFrame:
         types = dict(self.lookup.rows.dtypes)
-        return left.selectExpr(
-            "*",
-            *(f"CAST(NULL AS {types.get(name, 'string')}) AS {name}" for name in self.lookup.columns),
-        )
+        nulls = [
+            f"CAST(NULL AS {types.get(name, 'string')}) AS {name}" for name in self.lookup.columns
+        ]
+        return left.selectExpr("*", *nulls)
 
 
 def guard(*lookups: Lookup, warn: Callable[[str, str], None]) -> list[GuardedLookup]:

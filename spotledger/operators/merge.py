@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spotledger.functions.expressions import literal
 from spotledger.functions.text import as_text, empty_to_null
 from spotledger.operators.sizing import is_large
+from spotledger.storage.scratch import staged
 
 # Delivered keys are broadcast up to this count, which is about 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -21,12 +22,18 @@ MAX_BROADCAST_KEYS = 2_000_000
 def rows_with_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key was delivered, however often.
 
-    If the keys are few enough to broadcast, a large table is filtered as it is scanned and never
-    shuffled. Any number beyond that takes a shuffled semi-join.
+    A large table is first cut to the range of the keys. Ids grow over time and edits concern recent
+    ones, so Parquet statistics let the scan skip most files. If the keys are few enough to
+    broadcast, the rest is filtered in place; any number beyond that takes a shuffled semi-join.
     """
     keys = delivered.select(key).distinct()
-    if is_large(stored) and keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    if is_large(stored):
+        keys = staged(keys)
+        count, low, high = keys.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
+        in_range = f"{key} >= {literal(low)} AND {key} <= {literal(high)}"
+        stored = stored.where(in_range if count else "false")
+        if count <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
     return stored.join(keys, key, "left_semi")
 
 
@@ -105,7 +112,8 @@ def changed_cells(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
         if field.name != key and field.name in incoming.columns
     )
     pairs = _side_by_side(rows_touched(stored, incoming, key), incoming, key, "inner")
-    return pairs.selectExpr(f"new.{key}", f"inline(array({cells}))").where("column_name IS NOT NULL")
+    compared = pairs.selectExpr(f"new.{key}", f"inline(array({cells}))")
+    return compared.where("column_name IS NOT NULL")
 
 
 def _side_by_side(stored: DataFrame, incoming: DataFrame, key: str, how: str) -> DataFrame:

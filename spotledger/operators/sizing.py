@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a frame. An input of unknown size counts as enormous."""
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether a frame reads more bytes than Spark is willing to broadcast.
 
-    Precautions that cost an extra pass, such as looking for hot keys, are only taken for large
-    frames. The sizes are those of the files behind the frame; an input of unknown size is large.
+    Precautions that cost an extra pass, such as looking for hot keys, are kept for large ones.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) > limit
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) > settings.autoBroadcastJoinThreshold()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.billing.basket import rebuild_basket
@@ -15,81 +13,76 @@ from spotledger.crm.deals import sync_deals
 from spotledger.crm.organizations import sync_organizations
 from spotledger.crm.proposals import sync_items, sync_proposals
 from spotledger.crm.step_log import append_step_logs
-from spotledger.crm.users import insert_sheet_users, sync_deal_users, sync_teams
+from spotledger.crm.users import sync_teams, sync_users
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.shape import local_frame, union_all
 from spotledger.plans.opening import open_table, trial_run
-from spotledger.plans.run import Run, Step
+from spotledger.plans.run import Run
 from spotledger.sales.mirror import mirror_sales
-from spotledger.storage.warehouse import Snapshot
+from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.tables import BASKET, DEALS, DUES, ITEMS
 from spotledger.types import TEXT, fields, struct
 
-# A table is written after those it points to. The steps of one stage run side by side.
-STAGES: Sequence[Sequence[Step]] = (
-    (
-        sync_teams,
-        dimensions.sync_companies,
-        dimensions.sync_channels,
-        dimensions.sync_formats,
-        dimensions.sync_programs,
-        dimensions.sync_segments,
-        dimensions.sync_pipelines,
-        dimensions.sync_pipeline_steps,
-        dimensions.sync_deal_types,
-        dimensions.sync_persons,
-        sync_activity_types,
-    ),
-    (insert_sheet_users, dimensions.sync_locations, dimensions.sync_products),
-    (sync_deal_users,),
-    (dimensions.sync_portfolios, mirror_sales),
-    (sync_organizations,),
-    (sync_deals,),
-    (sync_dues, sync_proposals, append_step_logs, sync_activities),
-    (sync_items,),
-    (repair_dues,),
-    (rebuild_basket,),
+# In the order of their commits: a table becomes visible after those that its rows point to.
+SYNC_STEPS = (
+    sync_teams,
+    sync_users,
+    dimensions.sync_companies,
+    dimensions.sync_channels,
+    dimensions.sync_locations,
+    dimensions.sync_products,
+    dimensions.sync_formats,
+    dimensions.sync_programs,
+    dimensions.sync_segments,
+    dimensions.sync_portfolios,
+    dimensions.sync_pipelines,
+    dimensions.sync_pipeline_steps,
+    dimensions.sync_deal_types,
+    dimensions.sync_persons,
+    sync_activity_types,
+    sync_organizations,
+    sync_deals,
+    sync_dues,
+    sync_proposals,
+    sync_items,
+    append_step_logs,
+    sync_activities,
+    mirror_sales,
 )
 
-TABLES = tuple(dict.fromkeys(step.table for stage in STAGES for step in stage))
-
-# The part of the run that the dashboard's fact table depends on.
-BASKET_STAGES: Sequence[Sequence[Step]] = (
-    (sync_deals,),
-    (sync_dues, sync_items),
-    (repair_dues,),
-    (rebuild_basket,),
-)
+TABLES = (*(step.table for step in SYNC_STEPS), BASKET)
 
 
 def sync_everything(run: Run) -> DataFrame:
-    """Carry out all ``STAGES`` and return the number of rows of each table before and after.
+    """Sync all tables, repair the dues and rebuild the basket; count the rows before and after.
 
     A step that fails leaves its table as it was, and the others go on with what is there. The
     failure is recorded in ``run.report``, which is then saved. Running again with the same run id
-    carries out only the steps that have not committed.
+    makes up for the steps that did not commit.
     """
-    opened = run.concurrently(
-        lambda table: _attempt(run, f"open_{table.name}", lambda: open_table(run, table)), TABLES
-    )
-    before = {state.table: state for state in opened if state is not None}
-    for stage in STAGES:
+    before: dict[Table, Snapshot] = {}
+
+    def open_or_report(table: Table) -> None:
+        with run.report.catching(f"open_{table.name}"):
+            before[table] = run.state_before(open_table(run, table))
+
+    run.concurrently(open_or_report, TABLES)
+    for steps in (SYNC_STEPS, [repair_dues], [rebuild_basket]):
         # Writing a table that failed to open would bury its opening state for good.
-        steps = [step for step in stage if step.table in before]
-        run.concurrently(lambda step: _attempt(run, step.name, lambda: run.apply(step)), steps)
+        run.apply_in_order([step for step in steps if step.table in before], keep_going=True)
     run.save_report_if_failed()
-    return _table_sizes(run, list(before.values()), run.concurrently(run.warehouse.open, TABLES))
+    return _table_sizes(run, list(before.values()), list(map(run.warehouse.open, TABLES)))
 
 
 def refresh_basket(run: Run) -> DataFrame:
-    """Carry out the ``BASKET_STAGES`` and return the basket. The first failure stops the run."""
-    for stage in BASKET_STAGES:
-        run.concurrently(run.apply, stage)
-    return run.warehouse.read(BASKET)
+    """Do only what the basket depends on, and return it. The first failure stops the run."""
+    run.apply_in_order([sync_deals, sync_dues, sync_items])
+    run.apply(repair_dues)
+    return run.apply(rebuild_basket).rows()
 
 
 def crm_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all feeds and sheets, repair the dues, rebuild the basket, and report the table sizes."""
+    """Load all feeds and sheets, repair the dues, rebuild the basket, and report table sizes."""
     return sync_everything(trial_run(spark, data_dir))
 
 
@@ -98,24 +91,21 @@ def feed_to_basket_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_basket(trial_run(spark, data_dir, DEALS, DUES, ITEMS))
 
 
-def _attempt(run: Run, name: str, action: Callable[[], Snapshot]) -> Snapshot | None:
-    try:
-        return action()
-    except Exception as error:
-        run.report.exception(name, error)
-        return None
-
-
 def _table_sizes(run: Run, before: list[Snapshot], after: list[Snapshot]) -> DataFrame:
-    names = local_frame(run.spark, [[table.name] for table in TABLES], struct(fields(TEXT, "table_name")))
+    names = [(table.name, None) for table in TABLES]
     rows = [
-        state.rows().selectExpr(f"{literal(state.table.name)} AS table_name", f"{is_after} AS is_after")
-        for is_after, states in ((False, before), (True, after))
+        state.rows().selectExpr(f"{literal(state.table.name)} AS table_name", f"'{when}' AS moment")
+        for when, states in (("before", before), ("after", after))
         for state in states
         if state.has_files
     ]
     return (
-        union_all([names.selectExpr("*", "CAST(NULL AS BOOLEAN) AS is_after"), *rows])
+        union_all([local_frame(run.spark, names, struct(fields(TEXT, "table_name moment"))), *rows])
         .groupBy("table_name")
-        .agg(*exprs("count_if(NOT is_after) AS rows_before", "count_if(is_after) AS rows_after"))
+        .agg(
+            *exprs(
+                "count_if(moment = 'before') AS rows_before",
+                "count_if(moment = 'after') AS rows_after",
+            )
+        )
     )

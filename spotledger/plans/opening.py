@@ -55,6 +55,14 @@ def open_tables(run: Run, needed: Iterable[Table]) -> list[Snapshot]:
     return run.concurrently(lambda table: open_table(run, table), list(needed))
 
 
+def start_empty(warehouse: Warehouse) -> None:
+    """Declare that there is no earlier database: all tables not yet written open without rows."""
+    for table in (*EXPORTS, *_LOOKUP_KINDS):
+        stored = warehouse.open(table)
+        if not stored.version:
+            stored.commit()
+
+
 def trial_run(spark: SparkSession, inputs: Inputs | str, *opened: Table) -> Run:
     """A run on a new warehouse in scratch space, in which only the ``opened`` tables have rows.
 

@@ -57,10 +57,11 @@ def take_in(stored: Snapshot, feed: DataFrame, through: int) -> Snapshot:
         f"max_by({name}, struct(last_record_id)) FILTER (WHERE {name} IS NOT NULL) AS {name}"
         for name in _IDENTITY
     ]
+    tallies = ["sum(deliveries) AS deliveries", "max(last_record_id) AS last_record_id"]
     merged = (
         delivered.unionByName(rows_with_keys(stored.rows(), delivered, REGISTER.key))
         .groupBy(REGISTER.key)
-        .agg(*exprs(*latest, "sum(deliveries) AS deliveries", "max(last_record_id) AS last_record_id"))
+        .agg(*exprs(*latest, *tallies))
     )
     return stored.patched(merged).marked(POSITION, through)
 
@@ -82,7 +83,7 @@ def sync_register(run: Run, through: int | None = None) -> Snapshot:
 
 
 def sync_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: sync organizations in several runs, one of which stops before its commit."""
+    """A recovery drill: sync organizations in several runs, one of which stops uncommitted."""
     run = trial_run(spark, data_dir)
     feed = run.inputs.read("organization_feed")
     for number, through in enumerate(arrival_cuts(feed, "record_id", parts=2)):

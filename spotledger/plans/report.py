@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import traceback
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
@@ -17,6 +18,8 @@ from spotledger.types import TEXT, fields, struct
 
 logger = logging.getLogger("spotledger")
 
+Figures = Mapping[str, float | None]
+
 _LOG_LEVELS = {"operation": logging.INFO, "warning": logging.WARNING, "error": logging.ERROR}
 
 
@@ -27,7 +30,7 @@ class Entry:
     level: str
     subject: str
     message: str
-    counts: Mapping[str, int] = field(default_factory=dict)
+    figures: Figures = field(default_factory=dict)
     seconds: float | None = None
     traceback: str | None = None
 
@@ -47,25 +50,28 @@ class RunReport:
         self,
         subject: str,
         message: str,
-        counts: Mapping[str, int] | None = None,
+        figures: Figures | None = None,
         seconds: float | None = None,
     ) -> None:
         """Record something that went as planned."""
-        self._add(Entry("operation", subject, message, dict(counts or {}), seconds))
+        self._add(Entry("operation", subject, message, dict(figures or {}), seconds))
 
-    def warning(self, subject: str, message: str, counts: Mapping[str, int] | None = None) -> None:
+    def warning(self, subject: str, message: str, figures: Figures | None = None) -> None:
         """Record something that a person should look at, but that does not fail the run."""
-        self._add(Entry("warning", subject, message, dict(counts or {})))
+        self._add(Entry("warning", subject, message, dict(figures or {})))
 
-    def error(self, subject: str, message: str, counts: Mapping[str, int] | None = None) -> None:
+    def error(self, subject: str, message: str, figures: Figures | None = None) -> None:
         """Record a failed check."""
-        self._add(Entry("error", subject, message, dict(counts or {})))
+        self._add(Entry("error", subject, message, dict(figures or {})))
 
-    def exception(self, subject: str, error: Exception) -> None:
-        """Record a step that raised, with its traceback."""
-        headline = str(error).partition("\n")[0]
-        details = "".join(traceback.format_exception(error))
-        self._add(Entry("error", subject, f"{type(error).__name__}: {headline}", traceback=details))
+    @contextmanager
+    def catching(self, subject: str) -> Iterator[None]:
+        """Record an exception from the block as an error, with its traceback, and go on."""
+        try:
+            yield
+        except Exception as error:
+            headline = f"{type(error).__name__}: {error}".partition("\n")[0]
+            self._add(Entry("error", subject, headline, traceback=traceback.format_exc()))
 
     def save(self, folder: SharedPath) -> SharedPath:
         """Write the report as a JSON file named for the present moment, and return its path."""
@@ -81,14 +87,15 @@ class RunReport:
         return path
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The entries as rows, with their counts as JSON text."""
+        """The entries as rows, with their figures as JSON text."""
         rows = [
-            (entry.level, entry.subject, entry.message, json.dumps(entry.counts, sort_keys=True))
+            (entry.level, entry.subject, entry.message, json.dumps(entry.figures, sort_keys=True))
             for entry in self.entries
         ]
-        return local_frame(spark, sorted(rows), struct(fields(TEXT, "level subject message counts")))
+        schema = struct(fields(TEXT, "level subject message figures"))
+        return local_frame(spark, sorted(rows), schema)
 
     def _add(self, entry: Entry) -> None:
         self.entries.append(entry)
         level = _LOG_LEVELS[entry.level]
-        logger.log(level, "%s: %s %s", entry.subject, entry.message, entry.counts or "")
+        logger.log(level, "%s: %s %s", entry.subject, entry.message, entry.figures or "")

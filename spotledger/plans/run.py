@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, TypeVar
@@ -24,19 +24,26 @@ from spotledger.storage.writes import observed
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The mark that tells at which version the latest run found a table.
+_STARTED_FROM = "started_from"
+
 
 @dataclass(frozen=True)
 class Step:
-    """A named change: ``change`` takes the run and the table's state and writes the next state."""
+    """A named change: ``change`` takes the run and the table's state and writes the next state.
+
+    ``after`` lists the steps whose results it builds on.
+    """
 
     name: str
     table: Table
     change: Callable[[Run, Snapshot], Snapshot]
+    after: Sequence[Step] = ()
 
 
-def step(table: Table) -> Callable[[Callable[[Run, Snapshot], Snapshot]], Step]:
+def step(table: Table, after: Sequence[Step] = ()) -> Callable[[Callable], Step]:
     """Declare a function as a step on a table."""
-    return lambda change: Step(change.__name__, table, change)
+    return lambda change: Step(change.__name__, table, change, after)
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,8 @@ class Run:
     """One pass of inputs into a warehouse.
 
     Each step commits the run's id together with its rows. To resume a run that stopped, start it
-    again with the same ``run_id``: the steps that committed are skipped.
+    again with the same ``run_id``. A step that committed is then skipped, unless a step that it
+    builds on had failed and has been made up for since.
     """
 
     inputs: Inputs
@@ -69,15 +77,23 @@ class Run:
 
     def apply(self, step: Step) -> Snapshot:
         """Carry out a step, unless this run has done so before, and return the table's state."""
-        stored = self.warehouse.open(step.table)
-        if stored.marks.get(step.name) == self.run_id:
-            self.report.operation(step.name, "skipped: committed before the restart")
-            return stored
-        started = time.monotonic()
-        committed = step.change(self, stored).marked(step.name, self.run_id).commit()
-        message = f"committed version {committed.version} of {step.table.name}"
-        self.report.operation(step.name, message, committed.counts, time.monotonic() - started)
-        return committed
+        return self._prepare(step)()
+
+    def apply_in_order(self, steps: Sequence[Step], keep_going: bool = False) -> None:
+        """Carry out steps on different tables: all write at once, and commit in the given order.
+
+        With ``keep_going``, a step that fails is recorded in the report and the others commit.
+        """
+        with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+            prepared = [pool.submit(self._in_session(self._prepare), step) for step in steps]
+            for step, future in zip(steps, prepared):
+                with self.report.catching(step.name) if keep_going else nullcontext():
+                    commit = future.result()
+                    commit()
+
+    def state_before(self, current: Snapshot) -> Snapshot:
+        """The state in which this run first found a table, even if it was restarted since."""
+        return self.warehouse.open(current.table, self._first_version(current))
 
     def together(self, *tasks: Callable[[], Any]) -> list[Any]:
         """Submit the Spark jobs of several tasks side by side, so that they share the cluster."""
@@ -102,7 +118,7 @@ class Run:
 
     @contextmanager
     def setting_aside(self, name: str, rows: DataFrame) -> Iterator[None]:
-        """Quarantine rows while the block works on the others; the block ends when both are done."""
+        """Quarantine rows while the block works on the others; it ends when both are done."""
         with ThreadPoolExecutor(1) as pool:
             pending = pool.submit(self._in_session(self.quarantine), name, rows)
             yield
@@ -112,6 +128,30 @@ class Run:
         """Save the report of a failed run and return its path. A clean run leaves only its log."""
         return self.report.save(self.report_folder) if self.report.failed else None
 
+    def _prepare(self, step: Step) -> Callable[[], Snapshot]:
+        """Write a step's data, and return the function that commits it."""
+        stored = self.warehouse.open(step.table)
+        basis = [self.warehouse.open(other.table).marks.get(other.name) for other in step.after]
+        receipt = [self.run_id, *basis]
+        if stored.marks.get(step.name) == receipt:
+            self.report.operation(step.name, "skipped: committed before the restart")
+            return lambda: stored
+        started = time.monotonic()
+        written = step.change(self, stored).marked(step.name, receipt)
+        written = written.marked(_STARTED_FROM, {self.run_id: self._first_version(stored)})
+        seconds = time.monotonic() - started
+
+        def commit() -> Snapshot:
+            state = written.commit()
+            message = f"committed version {state.version} of {step.table.name}"
+            self.report.operation(step.name, message, state.counts, seconds)
+            return state
+
+        return commit
+
+    def _first_version(self, current: Snapshot) -> int:
+        return current.marks.get(_STARTED_FROM, {}).get(self.run_id, current.version)
+
     def _in_session(self, work: Callable[..., Result]) -> Callable[..., Result]:
         """Carry the caller's job group and scheduler pool over to another thread."""
         return inheritable_thread_target(self.spark)(work)

@@ -9,6 +9,7 @@ from spotledger.quality.feeds import (
     incremental_window,
 )
 from spotledger.quality.integrity import orphan_references
+from spotledger.quality.losses import api_line_outcomes, deal_overrides
 from spotledger.quality.raw_lines import (
     activity_date_validation,
     ndjson_line_audit,
@@ -18,8 +19,10 @@ from spotledger.quality.raw_lines import (
 
 __all__ = [
     "activity_date_validation",
+    "api_line_outcomes",
     "daily_poll_coverage",
     "deal_change_set",
+    "deal_overrides",
     "dues_changed_cells",
     "feed_quality_report",
     "feed_time_parse",

@@ -33,9 +33,10 @@ def deal_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dues_changed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of a stored installment that the delivery contradicts, and whether it is applied."""
+    """Every cell of a stored installment that the delivery contradicts, and if that is applied."""
     inputs = Inputs(spark, data_dir)
-    cells = changed_cells(inputs.read("stored_dues"), incoming_dues(inputs.read("deal_feed")), "dues_id")
+    incoming = incoming_dues(inputs.read("deal_feed"))
+    cells = changed_cells(inputs.read("stored_dues"), incoming, "dues_id")
     return cells.selectExpr("*", "new_value IS NOT NULL AS applied")
 
 
@@ -57,7 +58,7 @@ def merge_metrics(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
 
 
 def report_pending_changes(run: Run) -> DataFrame:
-    """Count what a sync would do to each large table, and save the counts among the run's reports."""
+    """Count what a sync would do to each large table, and save that among the run's reports."""
     read = run.inputs.read
     deliveries = {
         DEALS: incoming_deals(read("deal_feed")),

@@ -32,11 +32,11 @@ def shared_identities(feed: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFr
         .distinct()
     )
     shared = (
-        holdings.groupBy("kind", "value")
+        holdings.groupBy("value", "kind")
         .agg(*exprs("min(id) AS first_holder", "count(*) AS holders"))
         .where(f"holders BETWEEN 2 AND {max_holders}")
     )
-    linked = spread_join(holdings, shared, ["kind", "value"], "inner", spread_by="id")
+    linked = spread_join(holdings, shared, ["value", "kind"], "inner", spread_by="id")
     return linked.select("id", "first_holder")
 
 

@@ -22,12 +22,9 @@ DAILY_RUN = time(8, 0)
 
 
 def key_quality(keys: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named frame, even an empty one, that counts the null and repeated values of ``id``."""
-    occurrences = (
-        union_all(rows.selectExpr(f"{literal(entity)} AS entity", "id") for entity, rows in keys.items())
-        .groupBy("entity", "id")
-        .count()
-    )
+    """One row per named frame, even an empty one, that counts its null and repeated ``id``s."""
+    labeled = [rows.selectExpr(f"{literal(name)} AS entity", "id") for name, rows in keys.items()]
+    occurrences = union_all(labeled).groupBy("entity", "id").count()
     entities = local_frame(occurrences.sparkSession, zip(keys), struct(fields(TEXT, "entity")))
     return (
         union_all([occurrences, entities.selectExpr("*", "0L AS count")])
@@ -48,7 +45,7 @@ def key_quality(keys: Mapping[str, DataFrame]) -> DataFrame:
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of every delivered entity, before it is merged."""
     deals, proposals, organizations = map(Inputs(spark, data_dir).read, FEEDS)
-    items = [proposals.selectExpr(f"explode({name}.id) AS id") for name in ("items", "itemsdigital")]
+    items = [proposals.selectExpr(f"explode({key}.id) AS id") for key in ("items", "itemsdigital")]
     return key_quality(
         {
             "deals": deals,
@@ -77,14 +74,14 @@ def parsed_times(feed: DataFrame) -> DataFrame:
 
 
 def feed_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deals' mixed time spellings as UTC timestamps and dates; bad ones are counted, not fatal."""
+    """The deals' mixed time spellings as UTC timestamps and dates; bad ones are only counted."""
     return parsed_times(Inputs(spark, data_dir).read("deal_feed"))
 
 
 def polled_records(
     feeds: Mapping[str, DataFrame], end: datetime | None = None, minutes: int = policy.POLL_MINUTES
 ) -> DataFrame:
-    """The records edited in the ``minutes`` before ``end``, by default the time of the last poll."""
+    """The records edited in the ``minutes`` before ``end``, by default the last poll."""
     records = union_all(
         rows.selectExpr(
             f"{literal(name)} AS feed",
@@ -105,7 +102,9 @@ def polled_records(
     )
 
 
-def incremental_window(spark: SparkSession, data_dir: str, end: datetime | None = None) -> DataFrame:
+def incremental_window(
+    spark: SparkSession, data_dir: str, end: datetime | None = None
+) -> DataFrame:
     """The deal, proposal and organization records that one 45-minute poll covers."""
     inputs = Inputs(spark, data_dir)
     return polled_records({name: inputs.read(name) for name in FEEDS}, end)
@@ -114,7 +113,7 @@ def incremental_window(spark: SparkSession, data_dir: str, end: datetime | None
 def poll_coverage(
     feed: DataFrame, run_at: time = DAILY_RUN, minutes: int = policy.POLL_MINUTES
 ) -> DataFrame:
-    """Per day, the edits that one daily poll would catch or miss, and those that came late or twice."""
+    """Per day, the edits that one daily poll catches or misses, and those sent late or twice."""
     edits = (
         dated_records(feed, "fetched_at")
         .groupBy("id", "edited_at")

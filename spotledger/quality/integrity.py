@@ -31,12 +31,12 @@ def orphan_counts(
         )
 
     def valid_values(table: str, column: str) -> DataFrame:
-        return parents[table, column].toDF("value").selectExpr(
-            f"{literal(table)} AS child_table", f"{literal(column)} AS child_column", "value", "false AS is_use"
-        )
+        link = (f"{literal(table)} AS child_table", f"{literal(column)} AS child_column")
+        return parents[table, column].toDF("value").selectExpr(*link, "value", "false AS is_use")
 
     uses = union_all(map(used_values, children))
-    declared = local_frame(uses.sparkSession, parents, struct(fields(TEXT, "child_table child_column")))
+    link_schema = struct(fields(TEXT, "child_table child_column"))
+    declared = local_frame(uses.sparkSession, parents, link_schema)
     values = (
         union_all([uses, declared, *(valid_values(*link) for link in parents)])
         .groupBy("child_table", "child_column", "value")
@@ -53,7 +53,7 @@ def orphan_counts(
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each foreign key of the stored tables, the rows that point at something that is not there."""
+    """For each foreign key of the stored tables, the rows that point at something missing."""
     inputs = Inputs(spark, data_dir)
     deals = inputs.read("stored_deals").select("main_id")
     organizations = inputs.read("stored_organizations").select("organization_id")

@@ -12,7 +12,7 @@ from spotledger.crm import lines
 from spotledger.crm.activities import TIME_KEYS
 from spotledger.crm.step_log import NUMBER_KEYS
 from spotledger.functions.expressions import exprs, literal
-from spotledger.functions.numbers import beyond_bigint, whole_part
+from spotledger.functions.numbers import beyond_bigint, to_decimal
 from spotledger.functions.times import is_unreadable, utc_time
 from spotledger.operators.shape import fenced, local_frame, union_all
 from spotledger.plans.opening import trial_run
@@ -43,7 +43,8 @@ def audit_lines(run: Run) -> DataFrame:
         "IF(line_status = 'malformed', line, NULL) AS line",
     )
     verdicts = staged(verdicts.distinct())
-    run.quarantine("malformed_lines", verdicts.where("line IS NOT NULL").select("line_id", "endpoint", "line"))
+    malformed = verdicts.where("line IS NOT NULL").select("line_id", "endpoint", "line")
+    run.quarantine("malformed_lines", malformed)
     return verdicts.groupBy("endpoint", "fetch_date").agg(
         *exprs(
             "count(*) AS line_count",
@@ -55,7 +56,7 @@ def audit_lines(run: Run) -> DataFrame:
 
 
 def ndjson_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable, blank and malformed response lines per endpoint and day; quarantines the malformed."""
+    """Usable, blank and malformed lines per endpoint and day; quarantines the malformed."""
     return audit_lines(trial_run(spark, data_dir))
 
 
@@ -64,12 +65,11 @@ def key_usage(api_lines: DataFrame) -> DataFrame:
 
     Records come in few shapes, so shapes are counted first and only those are taken apart.
     """
-    endpoints = ", ".join(map(literal, EXPECTED_KEYS))
     entries = "map_entries(CAST(record AS MAP<STRING, VARIANT>))"
-    is_filled = "coalesce(NOT is_variant_null(entry.value), false)"
-    shape = f"transform({entries}, entry -> struct(entry.key AS field_name, {is_filled} AS is_filled))"
+    usage = "struct(entry.key AS field_name, NOT is_variant_null(entry.value) AS is_filled)"
+    shape = f"transform({entries}, entry -> {usage})"
     shapes = staged(
-        classify_lines(api_lines.where(f"endpoint IN ({endpoints})"))
+        lines.endpoint_lines(api_lines, *EXPECTED_KEYS)
         .where("line_status = 'record'")
         .selectExpr("line_id", "endpoint", f"{shape} AS shape")
         .distinct()
@@ -81,7 +81,7 @@ def key_usage(api_lines: DataFrame) -> DataFrame:
         [(endpoint, key, True) for endpoint, keys in EXPECTED_KEYS.items() for key in keys],
         struct(fields(TEXT, "endpoint field_name"), fields(FLAG, "expected")),
     )
-    usage = (
+    per_key = (
         union_all([shapes.selectExpr("endpoint", "count", "inline(shape)"), expected])
         .groupBy("endpoint", "field_name")
         .agg(
@@ -93,7 +93,7 @@ def key_usage(api_lines: DataFrame) -> DataFrame:
         )
     )
     totals = shapes.groupBy("endpoint").agg(*exprs("sum(count) AS records"))
-    return usage.join(totals, "endpoint", "left").selectExpr(
+    return per_key.join(totals, "endpoint", "left").selectExpr(
         "* EXCEPT (records)", "coalesce(records, 0) - filled - nulls AS absent"
     )
 
@@ -112,7 +112,8 @@ def unreadable_activity_times(api_lines: DataFrame) -> DataFrame:
 
 def validate_activity_times(run: Run) -> DataFrame:
     """List the unreadable activity times, and fail the run's report if there are any."""
-    findings, seen = observed(unreadable_activity_times(run.inputs.read("api_lines")), values="count(*)")
+    findings = unreadable_activity_times(run.inputs.read("api_lines"))
+    findings, seen = observed(findings, values="count(*)")
     findings = staged(findings)
     counts = seen.get
     if counts["values"]:
@@ -131,13 +132,14 @@ def activity_date_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unfit_step_log_numbers(api_lines: DataFrame) -> DataFrame:
-    """Each step-log number that is ``unreadable``, ``out_of_range``, or as an id gets ``floored``."""
+    """Each step-log number that is ``unreadable``, ``out_of_range``, or as an id ``floored``."""
     texts = with_fields(lines.endpoint_lines(api_lines, lines.STEP_LOGS), numbers=NUMBER_KEYS)
     cells = _one_row_per_field(texts, NUMBER_KEYS).where("raw_text != ''")
-    numbers = fenced(cells.selectExpr("*", f"{whole_part('raw_text')} AS number"), "number")
+    numbers = fenced(cells.selectExpr("*", f"{to_decimal('raw_text')} AS number"), "number")
     outcomes = numbers.selectExpr(
         "*",
-        f"CASE WHEN number IS NULL THEN 'unreadable' WHEN {beyond_bigint('number')} THEN 'out_of_range'"
+        "CASE WHEN number IS NULL THEN 'unreadable'"
+        f" WHEN {beyond_bigint('number')} THEN 'out_of_range'"
         " WHEN field_name != 'value' AND number != floor(number) THEN 'floored' END AS outcome",
     )
     coerced = "IF(outcome = 'floored', try_cast(floor(number) AS BIGINT), NULL) AS coerced"

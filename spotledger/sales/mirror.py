@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.mirror import mirror_states, with_presence
@@ -39,10 +40,13 @@ def mirror_sales(run: Run, stored: Snapshot) -> Snapshot:
         lambda: stored.replaced(states.where("is_current")),
         lambda: changes_per_pull(states).where(f"pulled_at > {last_pull}").collect(),
     )
+    totals = Counter(inserted=0, updated=0, deleted=0)
     for tally in sorted(tallies):
-        run.report.operation("mirror_sales", f"pull of {tally.pulled_at}", _counts(tally))
+        counts = {name: tally[name] for name in totals}
+        run.report.operation("mirror_sales", f"pull of {tally.pulled_at}", counts)
+        totals.update(counts)
         mirrored = mirrored.marked(LAST_PULL, tally.pulled_at.isoformat())
-    return mirrored
+    return mirrored.counted(dict(totals))
 
 
 def changes_per_pull(states: DataFrame) -> DataFrame:
@@ -70,7 +74,8 @@ def sales_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_deletes(sheet: DataFrame, rules: RuleBook) -> DataFrame:
     """The sales that each pull removes, with the pull in which they return, if any."""
-    listed = screened(sheet, rules).where("reason IS NULL").select("sale_id", "pulled_at").distinct()
+    sales = screened(sheet, rules).where("reason IS NULL")
+    listed = sales.select("sale_id", "pulled_at").distinct()
     return (
         with_presence(staged_if_large(listed), "sale_id", "pulled_at")
         .where("removed_at IS NOT NULL")
@@ -82,7 +87,3 @@ def sales_mirror_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows that each pull of the sheet deletes, and whether they come back."""
     inputs = Inputs(spark, data_dir)
     return mirror_deletes(inputs.read("sales_sheet"), RuleBook.load(inputs.read("relabel_rules")))
-
-
-def _counts(tally: Row) -> dict[str, int]:
-    return {name: count for name, count in tally.asDict().items() if name != "pulled_at"}

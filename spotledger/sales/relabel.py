@@ -21,9 +21,9 @@ MAX_RULES = 10_000
 class RuleBook:
     """The relabeling rules in the order in which they apply.
 
-    The rules of a cell apply once each, each to the result so far. A rule fires if that contains its
-    ``pattern`` and the row's original platform and region contain its patterns for them, if any. The
-    whole cell then becomes the ``replacement``, or the row's ``fonte_dados`` if there is none.
+    The rules of a cell apply once each, each to the result so far. A rule fires if that contains
+    its ``pattern`` and the row's original platform and region contain its patterns for them, if
+    any. The whole cell then becomes the ``replacement``, or without one the row's ``fonte_dados``.
     """
 
     rules: list[dict]
@@ -79,7 +79,7 @@ def sales_executive_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_platform_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel name that each sheet row's platform label leads to, and how many rules it took."""
+    """The channel name that each sheet row's platform label leads to, and the rules it took."""
     inputs = Inputs(spark, data_dir)
     rules = RuleBook.load(inputs.read("relabel_rules"))
     return rules.apply(inputs.read("sales_sheet"), "plataforma").selectExpr(

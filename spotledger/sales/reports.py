@@ -56,7 +56,7 @@ def reported_against_billed(sales: DataFrame, dues: DataFrame, deals: DataFrame)
 
 
 def sheet_vs_dues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales reported in the sheet against the installments of won deals, by month and channel."""
+    """The sheet's sales against the installments of won deals, by month and channel."""
     inputs = Inputs(spark, data_dir)
     return reported_against_billed(
         current_sales(inputs), inputs.read("stored_dues"), inputs.read("stored_deals")
@@ -68,8 +68,9 @@ def unmatched_labels(sales: DataFrame) -> DataFrame:
     attempts = ", ".join(
         f"'{kind}', {empty_to_null(label)}, {kind}_id" for kind, label in LABELS.items()
     )
+    lookups = f"stack({len(LABELS)}, {attempts}) AS (lookup_kind, label, found)"
     return (
-        sales.selectExpr("realizado", f"stack({len(LABELS)}, {attempts}) AS (lookup_kind, label, found)")
+        sales.selectExpr("realizado", lookups)
         .where("found IS NULL")
         .groupBy("lookup_kind", "label")
         .agg(*exprs("count(*) AS row_count", f"{money_sum('realizado')} AS realizado"))
@@ -77,7 +78,7 @@ def unmatched_labels(sales: DataFrame) -> DataFrame:
 
 
 def sales_unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seller, platform and funnel labels that match nothing, with the sales they leave unassigned."""
+    """Seller, platform and funnel labels that match nothing, with the sales left unassigned."""
     return unmatched_labels(current_sales(Inputs(spark, data_dir)))
 
 

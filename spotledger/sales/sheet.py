@@ -56,7 +56,7 @@ def latest_pull(sheet: DataFrame) -> DataFrame:
 
 
 def sales_rows(sheet: DataFrame, inputs: Inputs, report: RunReport) -> DataFrame:
-    """The sales table that each pull of the sheet amounts to, with ``pulled_at`` and the ``LABELS``.
+    """The sales table that each pull amounts to, with ``pulled_at`` and the ``LABELS``.
 
     An unfilled amount is 0, while one that cannot be read is null.
     """
@@ -88,7 +88,7 @@ def sales_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def excluded_rows(sheet: DataFrame, rules: RuleBook) -> DataFrame:
     """The rows that are no sale, or that repeat the id of a sale higher up in their pull."""
     keys = ["sale_id", "pulled_at"]
-    rows = staged_if_large(screened(sheet, rules).select("row_id", "pulled_at", "sale_id", "reason"))
+    rows = staged_if_large(screened(sheet, rules).select("row_id", *keys, "reason"))
     repeated = (
         rows.where("reason IS NULL")
         .groupBy(*keys)
@@ -122,7 +122,8 @@ def _resolve_labels(sales: DataFrame, inputs: Inputs, report: RunReport) -> Data
         warn=report.warning,
     )
     is_institutional = (
-        f"user_id = {policy.INSTITUTIONAL_SELLER} OR praca RLIKE r'{policy.INSTITUTIONAL_SPELLINGS}'"
+        f"user_id = {policy.INSTITUTIONAL_SELLER}"
+        f" OR praca RLIKE r'{policy.INSTITUTIONAL_SPELLINGS}'"
     )
     labeled = sales.selectExpr(
         "*", f"{stripped('executivo')} AS user_label", f"{stripped('plataforma')} AS channel_label"

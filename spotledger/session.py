@@ -13,6 +13,10 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a fused scan of a nested feed easily gets longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loading the ICU tables for the first upper() or lower() stalls each executor for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 CLUSTER_SQL_DEFAULTS = {
@@ -31,7 +35,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and ``spark-submit`` options win over the defaults."""
-    spark = SparkSession.builder.appName("spotledger").config(map=dict(settings or {})).getOrCreate()
+    settings = dict(settings or {})
+    spark = SparkSession.builder.appName("spotledger").config(map=settings).getOrCreate()
     defaults = dict(SQL_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -39,6 +44,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         defaults.update(CLUSTER_SQL_DEFAULTS)
     submitted = spark.sparkContext.getConf()
     for name, value in defaults.items():
-        if name not in (settings or {}) and not submitted.contains(name):
+        if name not in settings and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark

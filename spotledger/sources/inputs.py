@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger import tables
 from spotledger.functions.expressions import literal
 from spotledger.operators.dedup import keep_best, smallest
+from spotledger.operators.shape import conform
 from spotledger.sources import schemas
 from spotledger.sources.sheets import read_sheet
 from spotledger.storage.paths import SharedPath
@@ -30,17 +33,35 @@ SOURCES = {
     "stored_organizations": tables.ORGANIZATION_ROW,
 }
 
+SHEETS = ("sales_sheet", "user_sheet", "relabel_rules", "lookups")
+
 
 class Inputs:
-    """A folder with one Parquet file or folder, ``<name>.parquet``, for each of the ``SOURCES``.
+    """A folder with a file or folder ``<name>.parquet`` for each of the ``SOURCES``.
 
+    The ``SHEETS`` may be ``<name>.csv`` instead, with the column names in the first line.
     ``team_sheet`` is the path of a delimited file to use in place of the teams in ``lookups``.
+
+    The feeds grow with every poll. ``since`` and ``until`` restrict them to the polls from the one
+    time up to, but excluding, the other, so that a scheduled run reads only its own interval.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, team_sheet: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        team_sheet: str | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = SharedPath(spark, str(folder))
         self.team_sheet = team_sheet
+        self._interval = [
+            f"fetched_at {comparison} {literal(bound)}"
+            for comparison, bound in ((">=", since), ("<", until))
+            if bound is not None
+        ]
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, source: str) -> SharedPath:
@@ -53,8 +74,7 @@ class Inputs:
         Its files are listed once, so all steps of a run see the same ones while more are landing.
         """
         if source not in self._opened:
-            opened = read_parquet(self.spark, SOURCES[source], self.path(source))
-            self._opened.setdefault(source, opened)
+            self._opened.setdefault(source, self._open(source))
         return self._opened[source]
 
     def lookup(self, kind: str) -> DataFrame:
@@ -65,7 +85,16 @@ class Inputs:
         """The team sheet: ``equipe_id``, ``name`` and the row order ``entry_id``."""
         if self.team_sheet is None:
             return self.lookup("team")
-        return read_sheet(self.spark, self.team_sheet, ["equipe_id", "name"], order="entry_id")
+        return read_sheet(self.spark, self.team_sheet, "entry_id", columns=["equipe_id", "name"])
+
+    def _open(self, source: str) -> DataFrame:
+        schema, exported = SOURCES[source], self.folder / f"{source}.csv"
+        if source in SHEETS and exported.exists():
+            return conform(read_sheet(self.spark, str(exported), order=schema.names[0]), schema)
+        rows = read_parquet(self.spark, schema, self.path(source))
+        if self._interval and "fetched_at" in schema.names:
+            return rows.where(" AND ".join(self._interval))
+        return rows
 
 
 def first_entries(lookup: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from spotledger.functions.text import stripped
 from spotledger.operators.shape import fenced
 
-# Everything up to the next number literal of a JSON text, skipping strings, and that literal.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# A JSON string, and everything up to the next number outside strings followed by that number.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # The parser stops after the first value. Wrapped in an array and followed by its own hash, a
     # line is a single value exactly if that hash comes out as the second element.
     wrapped = "try_parse_json(concat('[', line, ',', xxhash64(line), ']')) AS _wrapped"
-    is_object = r"line RLIKE r'^\s*\{' AND try_variant_get(_wrapped, '$[1]', 'long') = xxhash64(line)"
+    is_single = "try_variant_get(_wrapped, '$[1]', 'BIGINT') = xxhash64(line)"
+    is_object = r"line RLIKE r'^\s*\{' AND " + is_single
     parsed = lines.selectExpr("*", wrapped).selectExpr(
         "* EXCEPT (_wrapped)", f"IF({is_object}, try_variant_get(_wrapped, '$[0]'), NULL) AS record"
     )
@@ -66,24 +68,41 @@ def with_fields(
     # digits. Those rare lines are parsed again with their numbers in quotes.
     inexact = f"'DOUBLE' IN ({', '.join(map(_type_at, numbers.values()))})"
     requoted = f"""try_parse_json(regexp_replace(line, r'{_NEXT_NUMBER}', '$1"$2"'))"""
-    columns += [f"{_value_at('_exact', path, 'STRING')} AS {name}" for name, path in numbers.items()]
+    columns += [f"{_value_at('_exact', key, 'STRING')} AS {name}" for name, key in numbers.items()]
     exact = classified.selectExpr("*", f"IF({inexact}, {requoted}, record) AS _exact")
     return exact.selectExpr("* EXCEPT (_exact)", *columns)
 
 
-def read_ndjson(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_ndjson(
+    spark: SparkSession, folder: str, schema: StructType, lower_keys: bool = False
+) -> DataFrame:
     """Read a folder of JSON lines under a declared schema, skipping blank lines.
 
-    Absent keys are typed nulls and unknown keys are dropped. A malformed line gives a row of nulls
-    that carries the text in ``malformed_line`` and its origin in ``malformed_file``.
+    Absent keys are typed nulls and unknown keys are dropped. ``lower_keys`` lets camel-case keys
+    fill a schema in lower case. A malformed line gives a row of nulls that carries the text in
+    ``malformed_line`` and its origin in ``malformed_file``.
     """
-    lines = spark.read.text(folder).selectExpr("value AS line", "_metadata.file_path AS file")
-    typed = classify_lines(lines).where("line_status != 'blank'").selectExpr(
-        f"try_cast(record AS {schema.simpleString()}) AS typed",
-        "IF(record IS NULL, line, NULL) AS malformed_line",
-        "IF(record IS NULL, file, NULL) AS malformed_file",
+    lines = spark.read.text(folder).selectExpr(
+        "value",
+        f"{_with_lower_keys('value') if lower_keys else 'value'} AS line",
+        "_metadata.file_path AS file",
+    )
+    return (
+        classify_lines(lines)
+        .where("line_status != 'blank'")
+        .selectExpr("*", f"try_cast(record AS {schema.simpleString()}) AS typed")
+        .selectExpr(
+            "typed.*",
+            "IF(record IS NULL, value, NULL) AS malformed_line",
+            "IF(record IS NULL, file, NULL) AS malformed_file",
+        )
     )
-    return typed.selectExpr("typed.*", "malformed_line", "malformed_file")
+
+
+def _with_lower_keys(text: str) -> str:
+    pieces = rf"""regexp_extract_all({text}, r'{_STRING}\s*:?|[^"]++|"', 0)"""
+    lowered = """IF(startswith(piece, '"') AND endswith(piece, ':'), lower(piece), piece)"""
+    return f"array_join(transform({pieces}, piece -> {lowered}), '')"
 
 
 def _type_at(path: str) -> str:

@@ -10,19 +10,21 @@ from spotledger.functions.expressions import quoted
 
 
 def read_sheet(
-    spark: SparkSession, path: str, columns: Sequence[str], order: str, delimiter: str = ","
+    spark: SparkSession,
+    path: str,
+    order: str,
+    columns: Sequence[str] = (),
+    delimiter: str = ",",
 ) -> DataFrame:
-    """Read a sheet's cells as text, naming them by position, and number its rows in ``order``.
+    """Read a sheet's cells as text, and number its rows in the column ``order`` if it lacks one.
 
-    The header line is skipped, since people retitle columns. Cells may hold quoted line breaks, so
-    each file is read by one task, which also keeps the row numbers the same if that task is retried.
+    ``columns`` names the cells by position, for sheets whose headings people change. Cells may hold
+    quoted line breaks, so a file is never split, which also keeps its row numbers stable.
     """
+    by_position = ", ".join(f"{quoted(name)} STRING" for name in columns)
     cells = spark.read.csv(
-        path,
-        schema=", ".join(f"{quoted(name)} STRING" for name in columns),
-        sep=delimiter,
-        header=True,
-        multiLine=True,
-        escape='"',
+        path, schema=by_position or None, sep=delimiter, header=True, multiLine=True, escape='"'
     )
+    if order in map(str.lower, cells.columns):
+        return cells
     return cells.selectExpr("*", f"monotonically_increasing_id() AS {order}")

@@ -7,7 +7,7 @@ saved together. Nothing is overwritten, and a job that stops before its commit l
 a reader could see.
 
 A sync touches a sliver of a large table, so it writes only the changed rows, as a *patch*. Reading
-hides the older rows of patched keys. After ``MAX_PATCHES`` the table is rewritten in one piece.
+hides the older rows of patched keys.
 """
 
 from __future__ import annotations
@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from spotledger.operators.shape import conform, union_all
+from spotledger.operators.sizing import input_bytes
 from spotledger.storage.paths import SharedPath
 from spotledger.storage.scratch import read_parquet, write_parquet
 
+# This many patches are folded into one, or into the table once they reach this share of its size.
 MAX_PATCHES = 16
+MAX_PATCH_SHARE = 0.2
 
 _PATCH_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
@@ -73,27 +76,20 @@ class Snapshot:
 
     def rows(self) -> DataFrame:
         """The table's rows in this state, whatever is committed later."""
-        spark, schema, key = self.folder.spark, self.table.schema, self.table.key
-        files = [self.adopted_files] if self.adopted_files else []
-        files += [self.folder / part for part in self.parts]
-        base = read_parquet(spark, schema, *files) if files else conform(spark.range(0), schema)
         if not self.patches:
-            return base
-        patches = read_parquet(
-            spark, self._patch_schema, *(self.folder / patch for patch in self.patches)
-        )
-        newest = patches
-        if len(self.patches) > 1:
-            newest = patches.selectExpr(
-                "*", f"max(_version) OVER (PARTITION BY {key}) AS _newest"
-            ).where("_version = _newest")
-        current = newest.where("_removed IS NULL").selectExpr(*self.table.columns)
-        return base.join(patches.select(key), key, "left_anti").union(current)
-
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write added or changed; of a deleted row, only the key."""
-        latest = (self.patches or self.parts)[-1]
-        return read_parquet(self.folder.spark, self.table.schema, self.folder / latest)
+            return self._base_rows()
+        key = self.table.key
+        unpatched = self._base_rows().join(self._patch_rows().select(key), key, "left_anti")
+        patched = self._newest_patch_rows().where("_removed IS NULL")
+        return unpatched.union(patched.selectExpr(*self.table.columns))
+
+    def written_since(self, earlier: Snapshot) -> DataFrame:
+        """The rows appended or patched after an earlier state; of deleted ones, the key."""
+        known = {*earlier.parts, *earlier.patches}
+        if not known <= {*self.parts, *self.patches} or self.adopted_files != earlier.adopted_files:
+            raise ValueError(f"{self.table.name} was rewritten after version {earlier.version}")
+        added = [part for part in (*self.parts, *self.patches) if part not in known]
+        return Snapshot(self.table, self.folder, parts=added).rows()
 
     def adopted(self, files: SharedPath) -> Snapshot:
         """The state that consists of existing Parquet files. They are read in place, not copied."""
@@ -118,7 +114,7 @@ class Snapshot:
         changes = [] if rows is None else [rows]
         if cleared is not None:
             changes.append(cleared.selectExpr(self.table.key, "true AS _removed"))
-        state = self.compacted() if len(self.patches) >= MAX_PATCHES else self
+        state = self._folded() if len(self.patches) >= MAX_PATCHES else self
         stamped = union_all(changes).selectExpr("*", f"{len(state.patches)} AS _version")
         patch = self._write(conform(stamped, self._patch_schema))
         return replace(state, patches=[*state.patches, patch])
@@ -146,6 +142,27 @@ class Snapshot:
     def _patch_schema(self) -> StructType:
         return StructType([*self.table.schema, *_PATCH_FIELDS])
 
+    def _base_rows(self) -> DataFrame:
+        spark, schema = self.folder.spark, self.table.schema
+        files = [self.adopted_files] if self.adopted_files else []
+        files += [self.folder / part for part in self.parts]
+        return read_parquet(spark, schema, *files) if files else conform(spark.range(0), schema)
+
+    def _patch_rows(self) -> DataFrame:
+        folders = [self.folder / patch for patch in self.patches]
+        return read_parquet(self.folder.spark, self._patch_schema, *folders)
+
+    def _newest_patch_rows(self) -> DataFrame:
+        if len(self.patches) == 1:
+            return self._patch_rows()
+        newest = f"max(_version) OVER (PARTITION BY {self.table.key}) AS _newest"
+        return self._patch_rows().selectExpr("*", newest).where("_version = _newest")
+
+    def _folded(self) -> Snapshot:
+        if input_bytes(self._patch_rows()) >= MAX_PATCH_SHARE * input_bytes(self._base_rows()):
+            return self.compacted()
+        return replace(self, patches=[]).patched(self._newest_patch_rows().drop("_version"))
+
     def _write(self, rows: DataFrame) -> str:
         part = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         write_parquet(rows, self.folder / part)
@@ -162,7 +179,10 @@ class Warehouse:
     def open(self, table: Table, version: int | None = None) -> Snapshot:
         """The last committed state of a table, or an earlier version. Version 0 is empty."""
         folder = self.root / table.name
-        version = _last_version(folder) if version is None else version
+        last = _last_version(folder)
+        version = last if version is None else version
+        if not 0 <= version <= last:
+            raise ValueError(f"{table.name} has no version {version}; its last is {last}")
         saved = json.loads(_commit_file(folder, version).read_text()) if version else {}
         return Snapshot(table, folder, version, **saved)
 

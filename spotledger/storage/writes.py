@@ -15,15 +15,14 @@ def upsert(stored: Snapshot, incoming: DataFrame) -> Snapshot:
     ``incoming`` has one row per key and may leave out columns.
     """
     if not stored.has_files:
-        rows, seen = observed(incoming, inserted="count(*)")
-        return stored.appended(rows).counted({**seen.get, "updated": 0, "unchanged": 0})
-    merged, seen = observed(
+        filled = append_new(stored, incoming)
+        return filled.counted({**filled.counts, "updated": 0})
+    changes, seen = observed(
         merge_rows(stored.rows(), incoming, stored.table.key),
         inserted="count_if(change_type = 'insert')",
         updated="count_if(change_type = 'update')",
-        unchanged="count_if(change_type = 'unchanged')",
     )
-    return stored.patched(merged.where("change_type != 'unchanged'")).counted(seen.get)
+    return _unless_idle(stored, stored.patched(changes.where("change_type != 'unchanged'")), seen)
 
 
 def append_new(stored: Snapshot, incoming: DataFrame) -> Snapshot:
@@ -31,25 +30,25 @@ def append_new(stored: Snapshot, incoming: DataFrame) -> Snapshot:
     if stored.has_files:
         incoming = new_rows(stored.rows(), incoming, stored.table.key)
     rows, seen = observed(incoming, inserted="count(*)")
-    return stored.appended(rows).counted(seen.get)
-
-
-def overwrite(stored: Snapshot, rows: DataFrame) -> Snapshot:
-    """Replace the whole table."""
-    rows, seen = observed(rows, written="count(*)")
-    return stored.replaced(rows).counted(seen.get)
+    return _unless_idle(stored, stored.appended(rows), seen)
 
 
 def update(stored: Snapshot, rows: DataFrame) -> Snapshot:
     """Put whole rows, derived from stored ones, in the place of those."""
     rows, seen = observed(rows, updated="count(*)")
-    return stored.patched(rows).counted(seen.get)
+    return _unless_idle(stored, stored.patched(rows), seen)
 
 
 def delete(stored: Snapshot, rows: DataFrame) -> Snapshot:
     """Remove the keys of these rows; only the keys are written."""
     keys, seen = observed(rows.select(stored.table.key), deleted="count(*)")
-    return stored.patched(cleared=keys).counted(seen.get)
+    return _unless_idle(stored, stored.patched(cleared=keys), seen)
+
+
+def overwrite(stored: Snapshot, rows: DataFrame) -> Snapshot:
+    """Replace the whole table."""
+    rows, seen = observed(rows, written="count(*)")
+    return stored.replaced(rows).counted(seen.get)
 
 
 def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
@@ -57,3 +56,9 @@ def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observat
     observation = Observation()
     metrics = exprs(*(f"coalesce({value}, 0) AS {name}" for name, value in aggregates.items()))
     return rows.observe(observation, *metrics), observation
+
+
+def _unless_idle(stored: Snapshot, written: Snapshot, seen: Observation) -> Snapshot:
+    """Leave an empty write out of the table, so that quiet polls do not slow its readers."""
+    counts = seen.get
+    return (written if any(counts.values()) else stored).counted(counts)

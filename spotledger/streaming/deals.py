@@ -17,7 +17,7 @@ from spotledger.tables import DEAL_ROW, DEALS
 def follow_deals(run: Run, deal_feed: DataFrame) -> None:
     """Upsert a stream of deal records so that a late delivery never undoes a newer edit.
 
-    The stream's state holds, for each deal and column, the newest value seen and when it was edited.
+    The stream's state holds, for each deal and column, the newest value and when it was edited.
     """
     open_table(run, DEALS)
 
@@ -31,5 +31,5 @@ def follow_deals(run: Run, deal_feed: DataFrame) -> None:
 def stream_deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals table after the feed has streamed into it, each column from its newest edit."""
     run = trial_run(spark, data_dir)
-    replay(run, "deal_feed", follow_deals, columns=["* EXCEPT (dues, company, person)"])
+    replay(run, "deal_feed", follow_deals, ["* EXCEPT (dues, company, person)"], parts=3)
     return run.warehouse.read(DEALS).drop("deal_status")

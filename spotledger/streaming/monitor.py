@@ -63,7 +63,7 @@ def follow_change_windows(run: Run, deal_feed: DataFrame) -> None:
 
 
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deal feed in 45-minute windows of edit time: deliveries, edits, deals and last arrival."""
+    """The deal feed in 45-minute windows of edit time: deliveries, edits, deals, last arrival."""
     run = trial_run(spark, data_dir)
     replay(run, "deal_feed", follow_change_windows, ["fetched_at", "id", "lastupdatedate"])
     return run.warehouse.read(CHANGE_WINDOWS)

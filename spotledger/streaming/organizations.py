@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotledger.analytics.status import ORGANIZATION_STATUS, OUTCOME_COUNTS, with_organization_status
+from spotledger.analytics.status import (
+    ORGANIZATION_STATUS,
+    OUTCOME_COUNTS,
+    with_organization_status,
+)
 from spotledger.crm.deals import DELIVERED_AS_WON
 from spotledger.crm.records import newest_records
 from spotledger.functions.expressions import exprs
@@ -38,14 +42,14 @@ def adjusted_statuses(statuses: DataFrame, before: DataFrame, after: DataFrame)
     Counts are adjusted, not redone, so a change costs the same for a client with millions of deals.
     """
     signed = union_all([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")])
-    shifts = signed.groupBy("organization_id").agg(
-        *exprs(*(f"sum(IF({counted}, sign, 0)) AS more_{name}" for name, counted in OUTCOME_COUNTS.items()))
-    )
+    gains = [f"sum(IF({test}, sign, 0)) AS more_{name}" for name, test in OUTCOME_COUNTS.items()]
+    shifts = signed.groupBy("organization_id").agg(*exprs(*gains))
+    adjusted = [f"{name} + more_{name} AS {name}" for name in OUTCOME_COUNTS]
     return (
         rows_touched(statuses, shifts, "organization_id")
         .join(shifts, "organization_id")
         .where(" OR ".join(f"more_{name} != 0" for name in OUTCOME_COUNTS))
-        .selectExpr("organization_id", *(f"{name} + more_{name} AS {name}" for name in OUTCOME_COUNTS))
+        .selectExpr("organization_id", *adjusted)
         .selectExpr("*", f"{ORGANIZATION_STATUS} AS organization_status")
     )
 
@@ -53,7 +57,7 @@ def adjusted_statuses(statuses: DataFrame, before: DataFrame, after: DataFrame)
 def follow_organization_status(run: Run, deal_feed: DataFrame) -> None:
     """Update the statuses from a stream of deals, starting from the stored deals.
 
-    The stream's state holds the newest record of each deal; where that is null, the stored deal holds.
+    The stream's state holds the newest record of each deal; the stored deal fills its gaps.
     """
     stored_deals = run.inputs.read("stored_deals").select(*COUNTED_DEALS.columns)
     _open_statuses(run, stored_deals)
@@ -62,17 +66,19 @@ def follow_organization_status(run: Run, deal_feed: DataFrame) -> None:
         before = rows_with_keys(run.warehouse.read(COUNTED_DEALS), batch.rows, "main_id")
         after = merge_rows(stored_deals, batch.rows, "main_id")
         # In this order, a batch that is replayed after a stop still finds the deals as they were.
-        batch.apply(STATUSES, lambda stored: update(stored, adjusted_statuses(stored.rows(), before, after)))
+        batch.apply(STATUSES, lambda old: update(old, adjusted_statuses(old.rows(), before, after)))
         batch.apply(COUNTED_DEALS, lambda stored: stored.patched(after))
 
-    newest = newest_records(deal_feed, "organization.id AS organization_id", f"{DELIVERED_AS_WON} AS iswon")
+    newest = newest_records(
+        deal_feed, "organization.id AS organization_id", f"{DELIVERED_AS_WON} AS iswon"
+    )
     catch_up(run, "follow_organization_status", newest.withColumnRenamed("id", "main_id"), handle)
 
 
 def stream_organization_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every organization's client status after the delivered deals have streamed through."""
     run = trial_run(spark, data_dir)
-    read = ["record_id", "id", "lastupdatedate", "iswon", "organization", "pipeline", "pipelinestep"]
+    read = "record_id id lastupdatedate iswon organization pipeline pipelinestep".split()
     replay(run, "deal_feed", follow_organization_status, read)
     return run.warehouse.read(STATUSES).drop("unknown_deals")
 

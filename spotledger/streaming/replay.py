@@ -14,8 +14,6 @@ from spotledger.streaming.runner import watch
 # The column that orders each source by arrival. Rows that share a value arrive together.
 ARRIVAL = {"deal_feed": "record_id", "api_lines": "line_id", "sales_sheet": "pulled_at"}
 
-DEFAULT_PARTS = 3
-
 
 def arrival_cuts(rows: DataFrame, arrival: str, parts: int) -> list[Constant]:
     """The last ``arrival`` value of each of up to ``parts`` consecutive parts of similar size."""
@@ -31,7 +29,7 @@ def replay(
     source: str,
     job: Callable[[Run, DataFrame], None],
     columns: Sequence[str] = ("*",),
-    parts: int = DEFAULT_PARTS,
+    parts: int = 2,
 ) -> None:
     """Land a source part by part, and let the job resume from its checkpoint after each.
 

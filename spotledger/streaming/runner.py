@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import SOURCES
 from spotledger.storage.paths import SharedPath
+from spotledger.storage.scratch import read_parquet, scratch_path, write_parquet
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.types import ddl
 
@@ -54,11 +55,10 @@ def catch_up(run: Run, name: str, stream: DataFrame, handle: Callable[[Batch], N
 
     def each_batch(rows: DataFrame, number: int) -> None:
         # A batch is computed once and in full, even if it is then ignored, as that saves its state.
-        rows.persist().count()
-        try:
-            handle(Batch(run, name, number, rows))
-        finally:
-            rows.unpersist()
+        # Reading it back in the run's own session gives the rest of the work adaptive plans.
+        folder = scratch_path(run.spark, "batch")
+        write_parquet(rows, folder)
+        handle(Batch(run, name, number, read_parquet(run.spark, rows.schema, folder)))
 
     query = (
         stream.writeStream.outputMode("update")

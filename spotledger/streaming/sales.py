@@ -32,7 +32,8 @@ LAST_COPY = Table(
 
 
 def follow_sales_sheet(run: Run, sheet: DataFrame) -> None:
-    """Append the changes between the pulls in a stream, which must arrive whole and in time order."""
+    """Append the changes between a stream's pulls, which must arrive whole and in time order."""
+    both_sides = [f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in _AMOUNTS]
 
     def handle(batch: Batch) -> None:
         previous = run.warehouse.read(LAST_COPY)
@@ -41,7 +42,7 @@ def follow_sales_sheet(run: Run, sheet: DataFrame) -> None:
         changes = (
             change_log(copies, "sale_id", "pulled_at", _AMOUNTS)
             .where(~F.col("pulled_at").eqNullSafe(logged_at))
-            .selectExpr("*", *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in _AMOUNTS))
+            .selectExpr("*", *both_sides)
         )
         # In this order, a batch that is replayed after a stop still finds the copy it started from.
         batch.apply(SALES_CHANGES, lambda stored: stored.appended(changes))

@@ -22,7 +22,7 @@ def stated_result(sql: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Require the same columns, types and rows, in any order; doubles may differ in the last digits."""
+    """Require the same columns, types and rows in any order; doubles may differ very slightly."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for row, other in zip(found, wanted):
