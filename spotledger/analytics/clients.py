@@ -9,7 +9,7 @@ from spotledger import policy
 from spotledger.functions.expressions import exprs
 from spotledger.functions.numbers import money_sum
 from spotledger.functions.times import month_of
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 
 _ATTRIBUTABLE = "organization_id IS NOT NULL AND criacao_data IS NOT NULL"
 
@@ -50,9 +50,9 @@ def top_clients(
     )
 
 
-def top_clients_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clients_per_channel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ten largest clients of each channel and year, by the value of their won items."""
-    read = Inputs(spark, data_dir).read
+    read = Inputs.of(spark, data_dir).read
     return top_clients(read("stored_items"), read("stored_deals"), read("stored_organizations"))
 
 
@@ -76,9 +76,9 @@ def cohort_retention(deals: DataFrame) -> DataFrame:
     ).selectExpr("*", "active_clients / cohort_size AS retention")
 
 
-def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many of each quarter's first-time buyers buy again in later quarters."""
-    return cohort_retention(Inputs(spark, data_dir).read("stored_deals"))
+    return cohort_retention(Inputs.of(spark, data_dir).read("stored_deals"))
 
 
 def trailing_clients(deals: DataFrame, months: int = policy.CLIENT_MEMORY_MONTHS) -> DataFrame:
@@ -111,6 +111,6 @@ def trailing_clients(deals: DataFrame, months: int = policy.CLIENT_MEMORY_MONTHS
     )
 
 
-def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_clients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """About how many distinct clients each funnel served in the trailing 18 months."""
-    return trailing_clients(Inputs(spark, data_dir).read("stored_deals"))
+    return trailing_clients(Inputs.of(spark, data_dir).read("stored_deals"))

@@ -14,7 +14,7 @@ from spotledger.functions.times import hours_between, month_of
 from spotledger.operators.absorption import success_probabilities
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.timeline import validity_periods, with_next
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged
 
 _PLACED_IN_TIME = "enterdate IS NOT NULL AND pipelinestep_id IS NOT NULL"
@@ -57,9 +57,9 @@ def step_durations(history: DataFrame) -> DataFrame:
     )
 
 
-def funnel_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_step_durations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The moves between funnel steps, and how long deals stay in a step before each."""
-    return step_durations(delivered_history(Inputs(spark, data_dir)))
+    return step_durations(delivered_history(Inputs.of(spark, data_dir)))
 
 
 def month_end_stock(history: DataFrame) -> DataFrame:
@@ -93,9 +93,9 @@ def month_end_stock(history: DataFrame) -> DataFrame:
     )
 
 
-def funnel_month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_month_end_stock(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many deals, and how much value, stood in each funnel step at every month's end."""
-    return month_end_stock(delivered_history(Inputs(spark, data_dir)))
+    return month_end_stock(delivered_history(Inputs.of(spark, data_dir)))
 
 
 def win_probabilities(history: DataFrame) -> DataFrame:
@@ -114,9 +114,9 @@ def win_probabilities(history: DataFrame) -> DataFrame:
     )
 
 
-def funnel_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_win_probability(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The chance that a deal standing in each funnel step ends up won."""
-    return win_probabilities(delivered_history(Inputs(spark, data_dir)))
+    return win_probabilities(delivered_history(Inputs.of(spark, data_dir)))
 
 
 def deal_versions(feed: DataFrame) -> DataFrame:
@@ -134,6 +134,6 @@ def deal_versions(feed: DataFrame) -> DataFrame:
     return validity_periods(edits, "main_id", "edited_at", list(tracked))
 
 
-def deal_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_version_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The successive versions of each delivered deal, which the deals table overwrites."""
-    return deal_versions(Inputs(spark, data_dir).read("deal_feed"))
+    return deal_versions(Inputs.of(spark, data_dir).read("deal_feed"))

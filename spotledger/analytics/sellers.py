@@ -10,7 +10,7 @@ from spotledger.crm.deals import OUTCOME, known_deals
 from spotledger.functions.expressions import exprs
 from spotledger.functions.numbers import money_sum, ratio
 from spotledger.functions.times import month_of
-from spotledger.sources.inputs import Inputs, first_entries
+from spotledger.sources.inputs import DataDir, Inputs, first_entries
 from spotledger.storage.scratch import staged_if_large
 
 
@@ -42,9 +42,9 @@ def scorecard(deals: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def executive_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each seller's year in deals won and lost, ranked within their team."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     users = first_entries(inputs.lookup("user"), "user_id", "equipe_id")
     return scorecard(inputs.read("stored_deals"), users)
 
@@ -64,9 +64,9 @@ def monthly_activity(activities: DataFrame) -> DataFrame:
     )
 
 
-def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each seller's monthly calls and visits: planned, done, checked in, and on won deals."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     needed = ["main_id", "organization_id", "user_id", "startdate", "isdone", "checkin_date"]
     records = staged_if_large(parse_activities(inputs.read("api_lines"), needed))
     deals = known_deals(inputs.read("stored_deals"), inputs.read("deal_feed"))

@@ -13,7 +13,7 @@ from spotledger.operators.shape import union_all
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import update, upsert
@@ -85,20 +85,20 @@ def with_organization_status(organizations: DataFrame, deals: DataFrame) -> Data
     )
 
 
-def deal_status(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def deal_status(spark: SparkSession, data_dir: DataDir, strict: bool = False) -> DataFrame:
     """Each deal as new, repeated, seasonal or recurring business, with the counts behind that."""
-    labeled = with_deal_status(Inputs(spark, data_dir).read("stored_deals"), strict)
+    labeled = with_deal_status(Inputs.of(spark, data_dir).read("stored_deals"), strict)
     return labeled.select("main_id", *_HISTORY_COUNTS, "deal_status")
 
 
-def deal_status_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_status_strict(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Deal labels in which repeated business needs an earlier deal of equal value."""
     return deal_status(spark, data_dir, strict=True)
 
 
-def organization_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_status(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each organization as absent, prospect or active client, with the counts behind the label."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     organizations = inputs.read("stored_organizations").select("organization_id")
     return with_organization_status(organizations, inputs.read("stored_deals"))
 
@@ -131,7 +131,7 @@ def refresh_statuses(run: Run) -> DataFrame:
     )
 
 
-def client_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_status_refresh(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Write the status of every deal and organization into their tables, and list the labels."""
     return refresh_statuses(trial_run(spark, data_dir, DEALS, ORGANIZATIONS))
 
@@ -153,9 +153,9 @@ def status_mix(deals: DataFrame) -> DataFrame:
     return mix.selectExpr("*", f"deal_count / {all_deals} AS deal_share")
 
 
-def client_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_status_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The monthly business that comes from new, repeated, seasonal and recurring clients."""
-    return status_mix(Inputs(spark, data_dir).read("stored_deals"))
+    return status_mix(Inputs.of(spark, data_dir).read("stored_deals"))
 
 
 def _daily_counts(deals: DataFrame, keys: list[str]) -> DataFrame:

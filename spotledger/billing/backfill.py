@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotledger.functions.expressions import exprs
 from spotledger.operators.shape import union_all
 from spotledger.operators.skew import spread_join
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 
 # Where a channel can come from, most trusted first, and the column that holds each candidate.
 CHANNEL_SOURCES = {
@@ -73,9 +73,9 @@ def fill_dues(dues: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def dues_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_backfill(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The seller and channel that each installment gets, and where the channel comes from."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     filled = fill_dues(inputs.read("stored_dues"), Evidence.as_stored(inputs))
     return filled.select("dues_id", "user_id", "channel_id", "channel_source")
 

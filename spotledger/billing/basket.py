@@ -18,7 +18,7 @@ from spotledger.functions.times import month_of
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import overwrite
 from spotledger.tables import BASKET, DUES, ITEMS
@@ -76,14 +76,14 @@ def rebuild_basket(run: Run, stored: Snapshot) -> Snapshot:
     return overwrite(stored, allocate(run.warehouse.read(DUES), shares))
 
 
-def basket_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_rebuild(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The revenue basket: every installment spread over its deal's channels and locations."""
     return trial_run(spark, data_dir, DUES, ITEMS).apply(rebuild_basket).rows()
 
 
-def channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each channel and location's share of its deal's proposed net value."""
-    return placement_shares(Inputs(spark, data_dir).read("stored_items"))
+    return placement_shares(Inputs.of(spark, data_dir).read("stored_items"))
 
 
 def reconciliation(dues: DataFrame, items: DataFrame) -> DataFrame:
@@ -112,9 +112,9 @@ def reconciliation(dues: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def basket_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much of each deal's installments reaches the basket, and why the rest does not."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return reconciliation(inputs.read("stored_dues"), inputs.read("stored_items"))
 
 
@@ -140,7 +140,7 @@ def revenue_rollup(dues: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def basket_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_revenue_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Allocated revenue by month, channel and location, with subtotals, for the dashboard."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return revenue_rollup(inputs.read("stored_dues"), inputs.read("stored_items"))

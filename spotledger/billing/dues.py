@@ -13,7 +13,7 @@ from spotledger.operators.shape import coerce
 from spotledger.operators.skew import join_on, spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import upsert
 from spotledger.tables import DUES
@@ -45,14 +45,14 @@ def sync_dues(run: Run, stored: Snapshot) -> Snapshot:
         return upsert(stored, incoming_dues(feed))
 
 
-def dues_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The dues table after the installments nested in delivered deals are merged into it."""
     return trial_run(spark, data_dir, DUES).apply(sync_dues).rows()
 
 
-def keyed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_snapshot(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Those stored installments that the delivery mentions, as they are stored."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     mentioned = inputs.read("deal_feed").selectExpr("explode(dues.id) AS dues_id")
     return rows_with_keys(inputs.read("stored_dues"), mentioned, "dues_id")
 
@@ -74,7 +74,7 @@ def unlisted_dues(dues: DataFrame, deal_feed: DataFrame) -> DataFrame:
     return join_on(of_delivered_deals, listed, ["dues_id", "main_id"], "left_anti")
 
 
-def stale_dues(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_dues(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stored installments that their deal no longer lists, which an upsert alone never removes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return unlisted_dues(inputs.read("stored_dues"), inputs.read("deal_feed"))

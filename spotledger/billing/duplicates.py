@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Step
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.scratch import staged
 from spotledger.storage.writes import overwrite
 from spotledger.tables import DUES
@@ -45,7 +46,7 @@ def payments_with_copies(dues: DataFrame, /, **conditions: str) -> DataFrame:
     return keep_best(per_deal, SAME_PAYMENT, SURVIVOR, [*dues.columns, *in_deal], overall)
 
 
-def dues_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_dedup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Remove repeated installments from the dues table; list the survivors and their copies."""
     run = trial_run(spark, data_dir, DUES)
     survivors = staged(payments_with_copies(run.warehouse.read(DUES), copies="true"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.operators.guarded_join import JOIN_MODES, Lookup, guard
 from spotledger.operators.shape import union_all
 from spotledger.plans.report import RunReport
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 
 
 def with_location_names(dues: DataFrame, locations: DataFrame, report: RunReport) -> DataFrame:
@@ -23,9 +23,9 @@ def with_location_names(dues: DataFrame, locations: DataFrame, report: RunReport
     )
 
 
-def guarded_join_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_join_modes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Installments with their location's name as an inner, left, right and outer join."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     locations = inputs.lookup("displaylocation")
     return with_location_names(inputs.read("stored_dues"), locations, RunReport())
 
@@ -45,9 +45,9 @@ def with_client_and_proposal(
     )
 
 
-def guarded_join_large_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_join_large_side(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Installments enriched from the deals and items, refusing a join that could multiply them."""
-    read = Inputs(spark, data_dir).read
+    read = Inputs.of(spark, data_dir).read
     return with_client_and_proposal(
         read("stored_dues"), read("stored_deals"), read("stored_items"), RunReport()
     )

@@ -12,7 +12,7 @@ from spotledger.functions.expressions import exprs
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import delete
 from spotledger.tables import DEALS, DUES
@@ -52,9 +52,9 @@ def mark_outdated(dues: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def overpaid_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def overpaid_deals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Won deals whose installments add up to more than the deal is worth."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return overpaid(inputs.read("stored_dues"), inputs.read("stored_deals")).selectExpr(
         "main_id",
         "deal_netvalue",
@@ -71,7 +71,7 @@ def prune_outdated_dues(run: Run, stored: Snapshot) -> Snapshot:
     return delete(stored, marked.where("is_outdated"))
 
 
-def dues_prune_old(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_prune_old(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Delete the older installments of overpaid deals from the dues table, and list them."""
     run = trial_run(spark, data_dir, DEALS, DUES)
     before = run.warehouse.open(DUES)

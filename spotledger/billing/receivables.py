@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotledger.functions.expressions import exprs, literal
 from spotledger.functions.numbers import money_sum
 from spotledger.functions.times import month_of
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 
 DEFAULT_REPORTING_DATE = date(2025, 4, 1)
 
@@ -62,10 +62,10 @@ def aging(dues: DataFrame, deals: DataFrame, as_of: date) -> DataFrame:
 
 
 def receivables_aging(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORTING_DATE
+    spark: SparkSession, data_dir: DataDir, as_of: date = DEFAULT_REPORTING_DATE
 ) -> DataFrame:
     """Each client's unpaid installments, grouped by how long they are overdue."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return aging(inputs.read("stored_dues"), inputs.read("stored_deals"), as_of)
 
 
@@ -95,6 +95,6 @@ def delay_percentiles(dues: DataFrame) -> DataFrame:
     )
 
 
-def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_payment_delay_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The median and the tail of payment delays per channel and year."""
-    return delay_percentiles(Inputs(spark, data_dir).read("stored_dues"))
+    return delay_percentiles(Inputs.of(spark, data_dir).read("stored_dues"))

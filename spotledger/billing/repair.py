@@ -19,7 +19,7 @@ from spotledger.functions.numbers import money_sum
 from spotledger.functions.times import month_of
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import observed
@@ -57,7 +57,7 @@ def repair_dues(run: Run, stored: Snapshot) -> Snapshot:
     return stored.replaced(marked.where("NOT is_outdated")).counted(cleaned.get | pruned.get)
 
 
-def dues_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_repair(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The dues table with gaps filled, and duplicates and outdated installments deleted."""
     return trial_run(spark, data_dir, DEALS, DUES, ITEMS).apply(repair_dues).rows()
 
@@ -94,7 +94,7 @@ def repair_impact(dues: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def dues_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_repair_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much billed value the repair keeps and removes in each month; changes no table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return repair_impact(inputs.read("stored_dues"), Evidence.as_stored(inputs))

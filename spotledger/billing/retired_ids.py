@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger import policy
 from spotledger.functions.expressions import literal, mapped
 from spotledger.operators.shape import union_all
-from spotledger.plans.opening import EXPORTS, trial_run
+from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, Step
+from spotledger.sources.inputs import EXPORTS, DataDir
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.storage.writes import update
 from spotledger.tables import DUES, ITEMS
@@ -55,6 +56,6 @@ def migrate(run: Run) -> DataFrame:
     return union_all(run.concurrently(migrate_table, list(REPLACEMENTS)))
 
 
-def legacy_id_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_id_migration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Replace retired channel and location ids in the stored dues and items; list the changes."""
     return migrate(trial_run(spark, data_dir, DUES, ITEMS))

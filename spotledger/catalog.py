@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger import analytics, billing, crm, models, quality, sales, streaming
 from spotledger.plans.full_sync import crm_full_sync, feed_to_basket_run
 from spotledger.plans.recovery import sync_restart_recovery
+from spotledger.sources.inputs import DataDir
 
 _PACKAGES = (crm, billing, sales, analytics, quality, models, streaming)
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES: dict[str, Callable[[SparkSession, DataDir], DataFrame]] = {
     "crm_full_sync": crm_full_sync,
     "feed_to_basket_run": feed_to_basket_run,
     "sync_restart_recovery": sync_restart_recovery,

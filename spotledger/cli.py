@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from spotledger.analytics.status import refresh_statuses
 from spotledger.billing.retired_ids import migrate
 from spotledger.catalog import QUERIES
-from spotledger.crm.ingest import land_poll
-from spotledger.plans import full_sync, recovery
+from spotledger.crm.lines import ACTIVITIES, STEP_LOGS
+from spotledger.plans import full_sync, landing, recovery
 from spotledger.plans.opening import open_tables, start_empty
 from spotledger.plans.run import Run
 from spotledger.quality.changes import report_pending_changes
 from spotledger.quality.feeds import FEEDS
 from spotledger.quality.raw_lines import audit_lines, validate_activity_times
 from spotledger.session import build_session
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import Inputs, LiveInputs
 from spotledger.storage.warehouse import Table, Warehouse
 from spotledger.streaming import basket, deals, monitor, organizations, sales, step_log
 from spotledger.streaming.runner import watch
@@ -51,6 +51,13 @@ STREAMS: dict[str, tuple[Callable[[Run, DataFrame], None], str]] = {
     "sales-changes": (sales.follow_sales_sheet, "sales_sheet"),
 }
 
+# Each kind of delivery, and how it is added to the input folder.
+DELIVERIES = {
+    **dict.fromkeys(FEEDS, landing.land_poll),
+    **dict.fromkeys((STEP_LOGS, ACTIVITIES), landing.land_lines),
+    "sales_sheet": landing.land_pull,
+}
+
 _DERIVED = (recovery.REGISTER, organizations.STATUSES, monitor.CHANGE_WINDOWS, sales.SALES_CHANGES)
 TABLES = {table.name: table for table in (*full_sync.TABLES, *_DERIVED)}
 
@@ -71,7 +78,8 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    _deliver(QUERIES[args.name](build_session(), args.inputs), args)
+    inputs = LiveInputs(args.inputs, _warehouse(args)) if args.warehouse else args.inputs
+    _deliver(QUERIES[args.name](build_session(), inputs), args)
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -100,7 +108,7 @@ def _stream_job(run: Run, args: argparse.Namespace) -> None:
 
 
 def _land(run: Run, args: argparse.Namespace) -> None:
-    land_poll(run, args.feed, args.responses, args.fetched_at)
+    DELIVERIES[args.kind](run, args.kind, args.path, args.fetched_at)
 
 
 def _as_run(job: Callable[[Run, argparse.Namespace], None]) -> Callable[[argparse.Namespace], int]:
@@ -168,9 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _as_run(_stream_job), "let a stream catch up", inputs, warehouse, run)
     stream.add_argument("job", choices=STREAMS)
 
-    land = add("land", _as_run(_land), "add a poll's responses to a feed", inputs, warehouse, run)
-    land.add_argument("feed", choices=FEEDS)
-    land.add_argument("responses", help="a file or folder of JSON lines")
+    land = add("land", _as_run(_land), "add a delivery to the inputs", inputs, warehouse, run)
+    land.add_argument("kind", choices=DELIVERIES)
+    land.add_argument("path", help="a file or folder of JSON lines, or the sheet as CSV")
     land.add_argument("--fetched-at", **_TIME, required=True, help="when the poll was made")
 
     export = add("export", _export, "print or write a table", warehouse, shown, output)
@@ -182,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "print or write a query's result", inputs, shown, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--warehouse", help="read the stored tables from here, not from the export")
 
     add("start-empty", _start_empty, "begin without the export of an old database", warehouse)
     add("list", _list, "list the queries")

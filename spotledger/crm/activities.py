@@ -12,6 +12,7 @@ from spotledger.operators.shape import coerce, fenced
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
+from spotledger.sources.inputs import DataDir
 from spotledger.sources.ndjson import with_fields
 from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
@@ -87,7 +88,7 @@ def sync_activities(run: Run, stored: Snapshot) -> Snapshot:
         return upsert(stored, incoming_activities(records, known_deal_ids(run, records)))
 
 
-def activity_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The activities table after the raw lines of known deals, or of none, are merged into it."""
     return trial_run(spark, data_dir, DEALS).apply(sync_activities).rows()
 
@@ -110,6 +111,6 @@ def sync_activity_types(run: Run, stored: Snapshot) -> Snapshot:
     return upsert(stored, activity_types(run.inputs.read("api_lines")))
 
 
-def activity_type_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_type_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The table of activity types, as named in the raw activity lines."""
     return trial_run(spark, data_dir).apply(sync_activity_types).rows()

@@ -14,7 +14,7 @@ from spotledger.operators.merge import rows_touched
 from spotledger.operators.shape import coerce, flatten_structs, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import upsert
 from spotledger.tables import DEAL_ROW, DEALS
@@ -87,14 +87,14 @@ def sync_deals(run: Run, stored: Snapshot) -> Snapshot:
         return upsert(stored, incoming_deals(feed))
 
 
-def deal_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The deals table after the feed is merged into it, without erasing any known value."""
     return trial_run(spark, data_dir, DEALS).apply(sync_deals).rows().drop("deal_status")
 
 
-def deal_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_feed_flatten(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every delivery of a deal with its nested records as plain columns, for simpler tools."""
-    feed = Inputs(spark, data_dir).read("deal_feed")
+    feed = Inputs.of(spark, data_dir).read("deal_feed")
     structs = [field.name for field in feed.schema if isinstance(field.dataType, StructType)]
     records = feed.selectExpr("record_id", "id AS main_id", *structs)
     return flatten_structs(records, keep_lists=False)
@@ -115,6 +115,6 @@ def product_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def deal_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_product_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All products of each delivered deal, of which the deals table keeps only the first."""
-    return product_lines(Inputs(spark, data_dir).read("deal_feed"))
+    return product_lines(Inputs.of(spark, data_dir).read("deal_feed"))

@@ -19,7 +19,7 @@ from spotledger.operators.dedup import keep_best
 from spotledger.operators.shape import coerce, conform, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, Step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.storage.writes import upsert
 from spotledger.types import BIGINT, FLAG, TEXT, fields, struct
@@ -109,27 +109,27 @@ sync_segments = _dimension(tables.SEGMENTS, _segments)
 sync_portfolios = _dimension(tables.PORTFOLIOS, _portfolios)
 
 
-def funnel_step_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_step_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The table of funnel steps, with their order and goals, as named in delivered deals."""
     return trial_run(spark, data_dir).apply(sync_pipeline_steps).rows()
 
 
-def channel_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The table of channels from proposal items, with retired ones folded into their successors."""
     return trial_run(spark, data_dir).apply(sync_channels).rows()
 
 
-def segment_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The table of market segments, as listed in delivered organizations."""
     return trial_run(spark, data_dir).apply(sync_segments).rows()
 
 
-def portfolio_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The table of the sellers' client portfolios, as listed in delivered organizations."""
     return trial_run(spark, data_dir).apply(sync_portfolios).rows()
 
 
-def deal_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_dimensions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The funnel, company, deal type, contact person and product tables, stacked."""
     steps = [sync_pipelines, sync_companies, sync_deal_types, sync_persons, sync_products]
     shared_names = {"title": "name", "description": "name", "cnpjcpf": "tax_id", "cpf": "tax_id"}
@@ -137,7 +137,7 @@ def deal_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synced_and_stacked(trial_run(spark, data_dir), steps, shared_names, columns)
 
 
-def media_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_dimensions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The display location, format and program tables, stacked."""
     steps = [sync_locations, sync_formats, sync_programs]
     columns = struct(fields(TEXT, "name initials"))

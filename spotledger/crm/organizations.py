@@ -9,7 +9,7 @@ from spotledger.operators.dedup import keep_best
 from spotledger.operators.shape import coerce, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import upsert
 from spotledger.tables import ORGANIZATION_ROW, ORGANIZATIONS
@@ -52,7 +52,7 @@ def sync_organizations(run: Run, stored: Snapshot) -> Snapshot:
         return upsert(stored, incoming_organizations(run.inputs.read("deal_feed"), feed))
 
 
-def organization_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The organization table after agencies, clients of deals and the feed are merged into it."""
     run = trial_run(spark, data_dir, ORGANIZATIONS)
     return run.apply(sync_organizations).rows().drop("organization_status")
@@ -74,9 +74,9 @@ def contacts(organization_feed: DataFrame, deal_feed: DataFrame) -> DataFrame:
     )
 
 
-def organization_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_contacts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The e-mail addresses and phone numbers of clients and agencies, one per row."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return contacts(inputs.read("organization_feed"), inputs.read("deal_feed"))
 
 

@@ -13,6 +13,7 @@ from spotledger.operators.shape import coerce, flatten_structs, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
 from spotledger.plans.run import Run, step
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import upsert
 from spotledger.tables import ITEMS, PROPOSALS
@@ -45,7 +46,7 @@ def sync_proposals(run: Run, stored: Snapshot) -> Snapshot:
         return upsert(stored, incoming_proposals(feed))
 
 
-def proposal_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposal_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The proposals table as successive polls leave it, each updating the fields it carries."""
     return trial_run(spark, data_dir).apply(sync_proposals).rows()
 
@@ -89,6 +90,6 @@ def sync_items(run: Run, stored: Snapshot) -> Snapshot:
         return upsert(stored, incoming_items(feed, geotargets, run.report))
 
 
-def proposal_item_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposal_item_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The items table after the classic and digital items of the feed are merged into it."""
     return trial_run(spark, data_dir, ITEMS).apply(sync_items).rows()

@@ -12,7 +12,7 @@ from spotledger.operators.shape import coerce
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.ndjson import with_fields
 from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
@@ -67,7 +67,7 @@ def append_step_logs(run: Run, stored: Snapshot) -> Snapshot:
     return append_lines(run, stored, run.inputs.read("api_lines"))
 
 
-def step_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_log_append(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The funnel history after the raw step logs of known deals are appended to it."""
     return trial_run(spark, data_dir, DEALS).apply(append_step_logs).rows()
 

@@ -11,7 +11,7 @@ from spotledger.operators.shape import coerce, fenced, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import Inputs, first_entries
+from spotledger.sources.inputs import DataDir, first_entries
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import append_new, upsert
 from spotledger.tables import TEAMS, USERS
@@ -64,20 +64,20 @@ def sync_users(run: Run, stored: Snapshot) -> Snapshot:
     return merged.counted({**merged.counts, "inserted_from_sheet": extended.counts["inserted"]})
 
 
-def team_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The table of sales teams, from the hand-kept team sheet."""
     return trial_run(spark, data_dir).apply(sync_teams).rows()
 
 
-def sheet_user_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_user_insert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The users that the hand-kept sheet adds to the users table."""
     run = trial_run(spark, data_dir, USERS)
     before = run.warehouse.open(USERS)
     return run.apply(insert_sheet_users).written_since(before)
 
 
-def user_sync(spark: SparkSession, data_dir: str, team_sheet: str | None = None) -> DataFrame:
+def user_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The users table after the hand-kept sheet and the users named in deals are merged into it."""
-    run = trial_run(spark, Inputs(spark, data_dir, team_sheet), USERS)
+    run = trial_run(spark, data_dir, USERS)
     run.apply_in_order([sync_teams, sync_users])
     return run.warehouse.read(USERS)

@@ -14,6 +14,7 @@ from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.scratch import staged
 
 DEFAULT_TEST_FROM = date(2024, 10, 1)
@@ -70,7 +71,7 @@ def suggest_channels(
     return predicted.select("dues_id", "split", "predicted_channel_id", "confidence")
 
 
-def dues_channel_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_channel_prediction(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A suggested channel, with its confidence, for installments without one and recent ones."""
     run = trial_run(spark, data_dir)
     dues, deals = run.inputs.read("stored_dues"), run.inputs.read("stored_deals")

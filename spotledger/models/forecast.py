@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.billing.receivables import monthly_billing
 from spotledger.functions.expressions import exprs, literal
 from spotledger.functions.numbers import money_sum
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged
 
 DEFAULT_FIRST_MONTH = date(2024, 10, 1)
@@ -54,10 +54,10 @@ def forecast_billing(billing: DataFrame, first_month: date, horizon: int = 3) ->
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, first_month: date = DEFAULT_FIRST_MONTH
+    spark: SparkSession, data_dir: DataDir, first_month: date = DEFAULT_FIRST_MONTH
 ) -> DataFrame:
     """Each channel's billed value forecast for three months, next to what really happened."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     billing = monthly_billing(inputs.read("stored_dues"), inputs.read("stored_deals"))
     return forecast_billing(billing, first_month)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spotledger.analytics.clients import purchases
 from spotledger.functions.expressions import exprs
 from spotledger.functions.numbers import money_sum
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged
 
 # On a logarithmic scale, or the few very large clients would each claim a segment.
@@ -56,9 +56,9 @@ def with_segment(profiles: DataFrame, segments: int = 4) -> DataFrame:
     )
 
 
-def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Buying clients in four segments, by how recently, how often and how much they buy."""
-    return with_segment(staged(buying_profiles(Inputs(spark, data_dir).read("stored_deals"))))
+    return with_segment(staged(buying_profiles(Inputs.of(spark, data_dir).read("stored_deals"))))
 
 
 def _fit_centers(positions: DataFrame, segments: int) -> KMeansModel:

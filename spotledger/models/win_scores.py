@@ -14,6 +14,7 @@ from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.scratch import staged
 
 DEFAULT_TEST_FROM = date(2024, 7, 1)
@@ -113,7 +114,7 @@ def win_scores(
     return scored.drop("dealtype_id")
 
 
-def deal_win_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_win_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every deal's chance of being won, learned from earlier decided deals, for forecasting."""
     run = trial_run(spark, data_dir)
     scores = win_scores(run.inputs.read("stored_deals"), run.report)

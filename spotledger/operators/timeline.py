@@ -1,8 +1,8 @@
 """Walking the history of each key in time order, when one key may hold most of the rows.
 
 A window partitioned by the key alone would sort a hot key's whole history in one task. Here a
-history is cut into hours, which are processed apart. Only a summary of each hour meets the other
-hours of its key, and the calendar bounds their number.
+history is cut into slices of time, which are processed apart. Only the ends or a summary of each
+slice meet the other slices of their key, and the calendar bounds their number.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spotledger.functions.expressions import exprs
+from spotledger.operators.sizing import is_large
+
+_MINUTE, _HOUR, _DAY = 1, 60, 24 * 60
 
 
 def with_next(
@@ -20,16 +23,26 @@ def with_next(
     """Add ``next``, a struct of the ``columns`` of the key's following row; null for its last.
 
     Rows are ordered by the timestamp ``at``, which must not be null, and then by ``tiebreak``.
+
+    Rows are linked within a minute, then within a day, then within the key. Each time only the
+    first and last rows of the finer slices move on to the coarser one. A row between them is done,
+    and stays in the slice that it has ``_settled`` in. Small inputs start with the day.
     """
     following = f"lead(struct({', '.join(columns)}))"
-    order = f"ORDER BY {at}, {tiebreak}"
-    in_hour = f"OVER (PARTITION BY {key}, _hour {order})"
-    linked = _with_hour(rows, at).selectExpr(
-        "*", f"{following} {in_hour} AS _next", f"row_number() {in_hour} = 1 AS _opens_hour"
-    )
-    # The first and last rows of all hours share a partition; the rows between stay with their hour.
-    at_edges = f"OVER (PARTITION BY {key}, IF(_opens_hour OR _next IS NULL, NULL, _hour) {order})"
-    return linked.selectExpr(*rows.columns, f"coalesce(_next, {following} {at_edges}) AS next")
+    lengths = [_MINUTE, _DAY] if is_large(rows) else [_DAY]
+    linked = rows.selectExpr("*", "NULL AS next", "CAST(NULL AS ARRAY<BIGINT>) AS _settled")
+    in_part = f"OVER (PARTITION BY {key}, _part ORDER BY {at}, {tiebreak})"
+    for part in [*(f"array({length}, {_slice(at, length)})" for length in lengths), "NULL"]:
+        linked = (
+            linked.selectExpr("*", f"coalesce(_settled, {part}) AS _part")
+            .selectExpr("*", f"{following} {in_part} AS _next", f"row_number() {in_part} AS _rank")
+            .selectExpr(
+                *rows.columns,
+                "coalesce(next, _next) AS next",
+                "IF(_rank > 1 AND _next IS NOT NULL, _part, _settled) AS _settled",
+            )
+        )
+    return linked.drop("_settled")
 
 
 def validity_periods(rows: DataFrame, key: str, at: str, tracked: Sequence[str]) -> DataFrame:
@@ -39,8 +52,9 @@ def validity_periods(rows: DataFrame, key: str, at: str, tracked: Sequence[str])
     ``valid_from``, ``valid_to`` (null for the current version) and the tracked columns.
     """
     in_hour = f"OVER (PARTITION BY {key}, _hour ORDER BY {at})"
+    state = f"struct({', '.join(tracked)})"
     changes = (
-        _with_hour(rows.selectExpr(key, at, f"struct({', '.join(tracked)}) AS _state"), at)
+        rows.selectExpr(key, at, f"{_slice(at, _HOUR)} AS _hour", f"{state} AS _state")
         .selectExpr("*", f"lag(_state) {in_hour} AS _before")
         .where("_state IS DISTINCT FROM _before")
         .selectExpr("*", f"row_number() {in_hour} AS _number", f"lead({at}) {in_hour} AS _until")
@@ -83,5 +97,7 @@ def validity_periods(rows: DataFrame, key: str, at: str, tracked: Sequence[str])
     )
 
 
-def _with_hour(rows: DataFrame, at: str) -> DataFrame:
-    return rows.selectExpr("*", f"unix_date(CAST({at} AS DATE)) * 24 + hour({at}) AS _hour")
+def _slice(at: str, minutes: int) -> str:
+    """The number of the slice of some minutes' length into which a timestamp falls."""
+    minute = f"unix_date(CAST({at} AS DATE)) * {_DAY}L + hour({at}) * {_HOUR} + minute({at})"
+    return f"floor(({minute}) / {minutes})"

@@ -19,6 +19,7 @@ from spotledger.operators.shape import local_frame, union_all
 from spotledger.plans.opening import open_table, trial_run
 from spotledger.plans.run import Run
 from spotledger.sales.mirror import mirror_sales
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.tables import BASKET, DEALS, DUES, ITEMS
 from spotledger.types import TEXT, fields, struct
@@ -81,12 +82,12 @@ def refresh_basket(run: Run) -> DataFrame:
     return run.apply(rebuild_basket).rows()
 
 
-def crm_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_full_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Load all feeds and sheets, repair the dues, rebuild the basket, and report table sizes."""
     return sync_everything(trial_run(spark, data_dir))
 
 
-def feed_to_basket_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_basket_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The basket after deals, dues and items are synced and the dues repaired."""
     return refresh_basket(trial_run(spark, data_dir, DEALS, DUES, ITEMS))
 

@@ -8,19 +8,11 @@ from pyspark.sql import SparkSession
 
 from spotledger import tables
 from spotledger.plans.run import Run
-from spotledger.sources.inputs import Inputs, first_entries
+from spotledger.sources.inputs import EXPORTS, DataDir, Inputs, first_entries
 from spotledger.storage.scratch import scratch_path
 from spotledger.storage.warehouse import Snapshot, Table, Warehouse
 
-# The large tables are read where the export lies.
-EXPORTS = {
-    tables.DEALS: "stored_deals",
-    tables.DUES: "stored_dues",
-    tables.ITEMS: "stored_items",
-    tables.ORGANIZATIONS: "stored_organizations",
-}
-
-# The small ones are cut out of the lookups, by kind.
+# The small tables are cut out of the lookups, by kind.
 _LOOKUP_KINDS = {
     tables.USERS: "user",
     tables.CHANNELS: "channel",
@@ -39,10 +31,7 @@ def open_table(run: Run, table: Table) -> Snapshot:
     if stored.version:
         return stored
     if table in EXPORTS:
-        export = run.inputs.path(EXPORTS[table])
-        if not export.exists():
-            raise FileNotFoundError(f"No export of {table.name} at {export}")
-        return stored.adopted(export).commit()
+        return run.inputs.opening_state(stored, EXPORTS[table]).commit()
     if table in _LOOKUP_KINDS:
         entries = run.inputs.lookup(_LOOKUP_KINDS[table]).selectExpr("*", *_LOOKUP_ALIASES)
         known = [name for name in table.columns if name in entries.columns]
@@ -63,12 +52,11 @@ def start_empty(warehouse: Warehouse) -> None:
             stored.commit()
 
 
-def trial_run(spark: SparkSession, inputs: Inputs | str, *opened: Table) -> Run:
+def trial_run(spark: SparkSession, data_dir: DataDir, *opened: Table) -> Run:
     """A run on a new warehouse in scratch space, in which only the ``opened`` tables have rows.
 
     It shows what a job makes of an input folder without touching a real warehouse.
     """
-    inputs = inputs if isinstance(inputs, Inputs) else Inputs(spark, inputs)
-    run = Run(inputs, Warehouse(spark, str(scratch_path(spark, "warehouse"))))
+    run = Run(Inputs.of(spark, data_dir), Warehouse(spark, str(scratch_path(spark, "warehouse"))))
     open_tables(run, opened)
     return run

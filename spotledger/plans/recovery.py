@@ -12,6 +12,7 @@ from spotledger.functions.expressions import exprs
 from spotledger.operators.merge import rows_with_keys
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.streaming.replay import arrival_cuts
 from spotledger.types import BIGINT, TEXT, fields, struct
@@ -82,11 +83,11 @@ def sync_register(run: Run, through: int | None = None) -> Snapshot:
     return committed
 
 
-def sync_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_restart_recovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A recovery drill: sync organizations in several runs, one of which stops uncommitted."""
     run = trial_run(spark, data_dir)
     feed = run.inputs.read("organization_feed")
-    for number, through in enumerate(arrival_cuts(feed, "record_id", parts=2)):
+    for number, through in enumerate(arrival_cuts(feed, "record_id", parts=3)):
         if number == 1:
             # The stopped run: its files are written, but it never commits.
             take_in(open_register(run), feed, through)

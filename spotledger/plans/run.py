@@ -53,12 +53,16 @@ class Run:
     Each step commits the run's id together with its rows. To resume a run that stopped, start it
     again with the same ``run_id``. A step that committed is then skipped, unless a step that it
     builds on had failed and has been made up for since.
+
+    ``state_partitions`` divides the state of a stream that starts for the first time; it cannot be
+    changed later. The default is the session's number of shuffle partitions.
     """
 
     inputs: Inputs
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     report: RunReport = field(default_factory=RunReport)
+    state_partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:

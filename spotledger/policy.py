@@ -17,6 +17,17 @@ WINNING_STEP = 6865
 LOST_STEP = 61124
 LOST_STEP_POSITION = 7
 
+# The headings of the sales sheet that differ from their columns' names by more than case.
+SHEET_HEADINGS = {
+    "AREA DE NEGÓCIO": "area_negocio",
+    "FONTE DE DADOS": "fonte_dados",
+    "ID POWER BI": "sale_id",
+    "MÊS/ANO": "mes_ano",
+    "NEGÓCIO": "negocio",
+    "PRAÇA": "praca",
+    "REGIÃO": "regiao",
+}
+
 # What the spreadsheet shows in a cell whose formula points at a deleted range.
 BROKEN_CELL = "#REF!"
 

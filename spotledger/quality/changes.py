@@ -14,13 +14,13 @@ from spotledger.operators.merge import changed_cells, compare_rows, merge_rows
 from spotledger.operators.shape import union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.tables import DEAL_ROW, DEALS, DUES, ITEMS, ORGANIZATIONS
 
 
-def deal_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_change_set(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each deal as an insert, an update, unchanged or stored only, with the columns that differ."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     # The day a deal was opened follows from registerdate, so it is no change of its own.
     compared = [name for name in DEAL_ROW.names if name not in ("main_id", "criacao_data")]
     incoming = incoming_deals(inputs.read("deal_feed"))
@@ -32,9 +32,9 @@ def deal_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dues_changed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_changed_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every cell of a stored installment that the delivery contradicts, and if that is applied."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     incoming = incoming_dues(inputs.read("deal_feed"))
     cells = changed_cells(inputs.read("stored_dues"), incoming, "dues_id")
     return cells.selectExpr("*", "new_value IS NOT NULL AS applied")
@@ -77,6 +77,6 @@ def report_pending_changes(run: Run) -> DataFrame:
     return run.spark.read.json(folder, metrics.schema)
 
 
-def sync_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_run_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many rows of each large table a sync would insert, update or leave alone."""
     return report_pending_changes(trial_run(spark, data_dir, DEALS, DUES, ITEMS, ORGANIZATIONS))

@@ -8,7 +8,7 @@ from spotledger.functions.expressions import exprs
 from spotledger.functions.text import stripped
 from spotledger.operators.components import connected_components
 from spotledger.operators.skew import spread_join
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged_if_large
 
 # A value that more organizations than this share is a placeholder, such as a switchboard number.
@@ -55,6 +55,6 @@ def duplicate_groups(feed: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFra
     )
 
 
-def organization_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Organizations grouped by a shared tax id, e-mail address or phone, also through others."""
-    return duplicate_groups(Inputs(spark, data_dir).read("organization_feed"))
+    return duplicate_groups(Inputs.of(spark, data_dir).read("organization_feed"))

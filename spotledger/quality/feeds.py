@@ -13,7 +13,7 @@ from spotledger.crm.records import dated_records
 from spotledger.functions.expressions import exprs, literal
 from spotledger.functions.times import is_unreadable, utc_time
 from spotledger.operators.shape import fenced, local_frame, union_all
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.types import TEXT, fields, struct
 
 FEEDS = ("deal_feed", "proposal_feed", "organization_feed")
@@ -42,9 +42,9 @@ def key_quality(keys: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quality_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The null and repeated keys of every delivered entity, before it is merged."""
-    deals, proposals, organizations = map(Inputs(spark, data_dir).read, FEEDS)
+    deals, proposals, organizations = map(Inputs.of(spark, data_dir).read, FEEDS)
     items = [proposals.selectExpr(f"explode({key}.id) AS id") for key in ("items", "itemsdigital")]
     return key_quality(
         {
@@ -73,9 +73,9 @@ def parsed_times(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_time_parse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The deals' mixed time spellings as UTC timestamps and dates; bad ones are only counted."""
-    return parsed_times(Inputs(spark, data_dir).read("deal_feed"))
+    return parsed_times(Inputs.of(spark, data_dir).read("deal_feed"))
 
 
 def polled_records(
@@ -103,10 +103,10 @@ def polled_records(
 
 
 def incremental_window(
-    spark: SparkSession, data_dir: str, end: datetime | None = None
+    spark: SparkSession, data_dir: DataDir, end: datetime | None = None
 ) -> DataFrame:
     """The deal, proposal and organization records that one 45-minute poll covers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return polled_records({name: inputs.read(name) for name in FEEDS}, end)
 
 
@@ -132,6 +132,6 @@ def poll_coverage(
     )
 
 
-def daily_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_poll_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many deal edits a daily 08:00 run would miss, and how many arrive late or twice."""
-    return poll_coverage(Inputs(spark, data_dir).read("deal_feed"))
+    return poll_coverage(Inputs.of(spark, data_dir).read("deal_feed"))

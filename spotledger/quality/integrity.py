@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.shape import local_frame, union_all
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.types import TEXT, fields, struct
 
 
@@ -52,9 +52,9 @@ def orphan_counts(
     )
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each foreign key of the stored tables, the rows that point at something missing."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     deals = inputs.read("stored_deals").select("main_id")
     organizations = inputs.read("stored_organizations").select("organization_id")
 

@@ -11,7 +11,7 @@ from spotledger.crm.records import newest_records
 from spotledger.crm.step_log import parse_step_logs
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.shape import union_all
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 
 
 def overruled_values(feed: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def overruled_values(feed: DataFrame) -> DataFrame:
     )
 
 
-def deal_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_overrides(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Where the deals table disagrees with the CRM on purpose, by the won and lost rules."""
-    return overruled_values(Inputs(spark, data_dir).read("deal_feed"))
+    return overruled_values(Inputs.of(spark, data_dir).read("deal_feed"))
 
 
 def line_outcomes(api_lines: DataFrame, deals: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def line_outcomes(api_lines: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def api_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_line_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many step logs and activities reach their tables, and why the others do not."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     deals = known_deals(inputs.read("stored_deals"), inputs.read("deal_feed"))
     return line_outcomes(inputs.read("api_lines"), deals)

@@ -17,7 +17,7 @@ from spotledger.functions.times import is_unreadable, utc_time
 from spotledger.operators.shape import fenced, local_frame, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.ndjson import classify_lines, with_fields
 from spotledger.storage.scratch import staged
 from spotledger.storage.writes import observed
@@ -55,7 +55,7 @@ def audit_lines(run: Run) -> DataFrame:
     )
 
 
-def ndjson_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndjson_line_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Usable, blank and malformed lines per endpoint and day; quarantines the malformed."""
     return audit_lines(trial_run(spark, data_dir))
 
@@ -98,9 +98,9 @@ def key_usage(api_lines: DataFrame) -> DataFrame:
     )
 
 
-def ndjson_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndjson_schema_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which expected keys the raw records lack, and which unknown keys they bring."""
-    return key_usage(Inputs(spark, data_dir).read("api_lines"))
+    return key_usage(Inputs.of(spark, data_dir).read("api_lines"))
 
 
 def unreadable_activity_times(api_lines: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def validate_activity_times(run: Run) -> DataFrame:
     return findings
 
 
-def activity_date_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_date_validation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every activity time that a strict load cannot read; any finding fails the run's report."""
     run = trial_run(spark, data_dir)
     findings = validate_activity_times(run)
@@ -150,9 +150,9 @@ def unfit_step_log_numbers(api_lines: DataFrame) -> DataFrame:
     )
 
 
-def step_log_number_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_log_number_guard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The step-log numbers that must be floored, nulled or rejected to fit 64-bit columns."""
-    return unfit_step_log_numbers(Inputs(spark, data_dir).read("api_lines"))
+    return unfit_step_log_numbers(Inputs.of(spark, data_dir).read("api_lines"))
 
 
 def _one_row_per_field(records: DataFrame, keys: dict[str, str]) -> DataFrame:

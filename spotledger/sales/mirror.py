@@ -14,7 +14,7 @@ from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
 from spotledger.sales.relabel import RuleBook
 from spotledger.sales.sheet import sales_rows, screened
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged, staged_if_large
 from spotledger.storage.warehouse import Snapshot
 from spotledger.tables import SALES
@@ -67,7 +67,7 @@ def changes_per_pull(states: DataFrame) -> DataFrame:
     )
 
 
-def sales_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_mirror_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sales table after every pull of the sheet has inserted, updated and deleted in it."""
     return trial_run(spark, data_dir).apply(mirror_sales).rows()
 
@@ -83,7 +83,7 @@ def mirror_deletes(sheet: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def sales_mirror_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_mirror_deletes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sales rows that each pull of the sheet deletes, and whether they come back."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return mirror_deletes(inputs.read("sales_sheet"), RuleBook.load(inputs.read("relabel_rules")))

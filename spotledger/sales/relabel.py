@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.functions.expressions import literal
 from spotledger.functions.text import stripped
 from spotledger.operators.shape import fenced
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.schemas import RELABEL_RULES
 
 # The rules travel inside the query plan. People write them, so more than this is a wrong input.
@@ -69,18 +69,18 @@ class RuleBook:
         return self.apply(sheet, target).drop("last_rule", "rules_fired")
 
 
-def sales_executive_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_executive_relabel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The seller of each sheet row once placeholders are replaced, and the rule that decided it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     rules = RuleBook.load(inputs.read("relabel_rules"))
     return rules.apply(inputs.read("sales_sheet"), "executivo").selectExpr(
         "row_id", f"{stripped('executivo')} AS executivo", "last_rule AS rule_id"
     )
 
 
-def sales_platform_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_platform_relabel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The channel name that each sheet row's platform label leads to, and the rules it took."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     rules = RuleBook.load(inputs.read("relabel_rules"))
     return rules.apply(inputs.read("sales_sheet"), "plataforma").selectExpr(
         "row_id", f"{stripped('plataforma')} AS channel_name", "rules_fired"

@@ -11,7 +11,7 @@ from spotledger.functions.text import empty_to_null
 from spotledger.functions.times import sheet_month
 from spotledger.operators.shape import union_all
 from spotledger.sales.sheet import LABELS, current_sales
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 
 
 def target_attainment(sales: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def target_attainment(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_target_attainment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sold value against target per seller and month, and for the year to date."""
-    return target_attainment(current_sales(Inputs(spark, data_dir)))
+    return target_attainment(current_sales(Inputs.of(spark, data_dir)))
 
 
 def reported_against_billed(sales: DataFrame, dues: DataFrame, deals: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def reported_against_billed(sales: DataFrame, dues: DataFrame, deals: DataFrame)
     return both.selectExpr("*", f"CAST({difference} AS DECIMAL(28, 2)) AS difference")
 
 
-def sheet_vs_dues(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_vs_dues(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sheet's sales against the installments of won deals, by month and channel."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return reported_against_billed(
         current_sales(inputs), inputs.read("stored_dues"), inputs.read("stored_deals")
     )
@@ -77,9 +77,9 @@ def unmatched_labels(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_unmatched_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Seller, platform and funnel labels that match nothing, with the sales left unassigned."""
-    return unmatched_labels(current_sales(Inputs(spark, data_dir)))
+    return unmatched_labels(current_sales(Inputs.of(spark, data_dir)))
 
 
 def _with_month(sales: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
 from spotledger.plans.run import Run, step
 from spotledger.sales.relabel import RuleBook
-from spotledger.sources.inputs import Inputs
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import overwrite
@@ -80,7 +80,7 @@ def load_sales(run: Run, stored: Snapshot) -> Snapshot:
     return overwrite(stored, current_sales(run.inputs, run.report))
 
 
-def sales_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_sheet_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sales table made from the current sheet: relabeled, screened, looked up and typed."""
     return trial_run(spark, data_dir).apply(load_sales).rows()
 
@@ -102,9 +102,9 @@ def excluded_rows(sheet: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def sales_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_exclusions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sheet rows that never reach the sales table, each with its reason."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return excluded_rows(inputs.read("sales_sheet"), RuleBook.load(inputs.read("relabel_rules")))
 
 

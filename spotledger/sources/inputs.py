@@ -14,6 +14,7 @@ from spotledger.sources import schemas
 from spotledger.sources.sheets import read_sheet
 from spotledger.storage.paths import SharedPath
 from spotledger.storage.scratch import read_parquet
+from spotledger.storage.warehouse import Snapshot, Warehouse
 
 SOURCES = {
     # Polls of the CRM: three decoded feeds, and the raw lines of the other endpoints.
@@ -33,6 +34,14 @@ SOURCES = {
     "stored_organizations": tables.ORGANIZATION_ROW,
 }
 
+# The warehouse tables that continue the exported ones.
+EXPORTS = {
+    tables.DEALS: "stored_deals",
+    tables.DUES: "stored_dues",
+    tables.ITEMS: "stored_items",
+    tables.ORGANIZATIONS: "stored_organizations",
+}
+
 SHEETS = ("sales_sheet", "user_sheet", "relabel_rules", "lookups")
 
 
@@ -64,6 +73,11 @@ class Inputs:
         ]
         self._opened: dict[str, DataFrame] = {}
 
+    @staticmethod
+    def of(spark: SparkSession, data_dir: DataDir) -> Inputs:
+        """The inputs that a query was given, be it as a path or ready-made."""
+        return data_dir if isinstance(data_dir, Inputs) else Inputs(spark, data_dir)
+
     def path(self, source: str) -> SharedPath:
         """Where a source lies."""
         return self.folder / f"{source}.parquet"
@@ -87,6 +101,13 @@ class Inputs:
             return self.lookup("team")
         return read_sheet(self.spark, self.team_sheet, "entry_id", columns=["equipe_id", "name"])
 
+    def opening_state(self, empty: Snapshot, source: str) -> Snapshot:
+        """The state in which a new table holds the rows of an export, read where they lie."""
+        export = self.path(source)
+        if not export.exists():
+            raise FileNotFoundError(f"No export of {empty.table.name} at {export}")
+        return empty.adopted(export)
+
     def _open(self, source: str) -> DataFrame:
         schema, exported = SOURCES[source], self.folder / f"{source}.csv"
         if source in SHEETS and exported.exists():
@@ -97,6 +118,32 @@ class Inputs:
         return rows
 
 
+class LiveInputs(Inputs):
+    """An input folder whose stored tables are those of a warehouse as they stand now.
+
+    Given to a query, it reports on current data. A job tried on it works on a copy.
+    """
+
+    def __init__(self, folder: str, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, folder)
+        self._current = {source: warehouse.open(table) for table, source in EXPORTS.items()}
+        if not any(state.version for state in self._current.values()):
+            raise FileNotFoundError(f"No warehouse at {warehouse.root}")
+
+    def opening_state(self, empty: Snapshot, source: str) -> Snapshot:
+        """The state in which a new table holds a copy of a current one."""
+        return empty.replaced(self.read(source))
+
+    def _open(self, source: str) -> DataFrame:
+        if source in self._current:
+            return conform(self._current[source].rows(), SOURCES[source])
+        return super()._open(source)
+
+
+# What the queries read from: the path of an input folder, or inputs that are set up already.
+DataDir = str | Inputs
+
+
 def first_entries(lookup: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per non-null key of a hand-kept table: the entry nearest the top."""
     return keep_best(lookup.where(f"{key} IS NOT NULL"), [key], [smallest("entry_id")], columns)

@@ -9,6 +9,7 @@ from spotledger.billing.dues import incoming_dues
 from spotledger.operators.merge import merge_rows, rows_touched
 from spotledger.plans.opening import open_tables, trial_run
 from spotledger.plans.run import Run
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
 from spotledger.streaming.replay import replay
@@ -38,7 +39,7 @@ def follow_basket(run: Run, deal_feed: DataFrame) -> None:
     catch_up(run, "follow_basket", incoming_dues(deal_feed), handle)
 
 
-def stream_basket_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_basket_refresh(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The basket after the delivered installments have streamed into it, without a rebuild."""
     run = trial_run(spark, data_dir)
     replay(run, "deal_feed", follow_basket, ["record_id", "id", "lastupdatedate", "dues"])

@@ -8,6 +8,7 @@ from spotledger.crm.deals import NEWEST_EDIT, deal_rows
 from spotledger.operators.dedup import best_values
 from spotledger.plans.opening import open_table, trial_run
 from spotledger.plans.run import Run
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.writes import upsert
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
@@ -28,7 +29,7 @@ def follow_deals(run: Run, deal_feed: DataFrame) -> None:
     catch_up(run, "follow_deals", newest, handle)
 
 
-def stream_deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deal_upsert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The deals table after the feed has streamed into it, each column from its newest edit."""
     run = trial_run(spark, data_dir)
     replay(run, "deal_feed", follow_deals, ["* EXCEPT (dues, company, person)"], parts=3)

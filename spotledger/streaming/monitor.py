@@ -10,6 +10,7 @@ from spotledger.functions.expressions import exprs
 from spotledger.operators.shape import union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Table
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
@@ -62,7 +63,7 @@ def follow_change_windows(run: Run, deal_feed: DataFrame) -> None:
     catch_up(run, "follow_change_windows", change_windows(deal_feed), handle)
 
 
-def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_windows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The deal feed in 45-minute windows of edit time: deliveries, edits, deals, last arrival."""
     run = trial_run(spark, data_dir)
     replay(run, "deal_feed", follow_change_windows, ["fetched_at", "id", "lastupdatedate"])

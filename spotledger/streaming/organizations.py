@@ -16,6 +16,7 @@ from spotledger.operators.merge import merge_rows, rows_touched, rows_with_keys
 from spotledger.operators.shape import union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Table
 from spotledger.storage.writes import update
 from spotledger.streaming.replay import replay
@@ -75,7 +76,7 @@ def follow_organization_status(run: Run, deal_feed: DataFrame) -> None:
     catch_up(run, "follow_organization_status", newest.withColumnRenamed("id", "main_id"), handle)
 
 
-def stream_organization_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_organization_status(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every organization's client status after the delivered deals have streamed through."""
     run = trial_run(spark, data_dir)
     read = "record_id id lastupdatedate iswon organization pipeline pipelinestep".split()
@@ -86,7 +87,7 @@ def stream_organization_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def _open_statuses(run: Run, stored_deals: DataFrame) -> None:
     counted, statuses = run.warehouse.open(COUNTED_DEALS), run.warehouse.open(STATUSES)
     if not counted.version:
-        counted.adopted(run.inputs.path("stored_deals")).commit()
+        run.inputs.opening_state(counted, "stored_deals").commit()
     if not statuses.version:
         organizations = run.inputs.read("stored_organizations").select("organization_id")
         statuses.replaced(with_organization_status(organizations, stored_deals)).commit()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from spotledger.functions.expressions import Constant, literal
+from spotledger.operators.sizing import input_bytes
 from spotledger.plans.run import Run
 from spotledger.storage.scratch import scratch_path
 from spotledger.streaming.runner import watch
@@ -14,6 +16,10 @@ from spotledger.streaming.runner import watch
 # The column that orders each source by arrival. Rows that share a value arrive together.
 ARRIVAL = {"deal_feed": "record_id", "api_lines": "line_id", "sales_sheet": "pulled_at"}
 
+# Every state partition costs files in every batch, so a small archive gets only a few.
+_SMALL_ARCHIVE_BYTES = 8 * 2**20
+_FEW_PARTITIONS = 4
+
 
 def arrival_cuts(rows: DataFrame, arrival: str, parts: int) -> list[Constant]:
     """The last ``arrival`` value of each of up to ``parts`` consecutive parts of similar size."""
@@ -41,6 +47,8 @@ def replay(
     archive, landing = scratch_path(run.spark, "archive"), scratch_path(run.spark, "landing")
     rows.selectExpr(*columns, f"{part} AS part").write.partitionBy("part").parquet(str(archive))
 
+    if input_bytes(rows) <= _SMALL_ARCHIVE_BYTES:
+        run = replace(run, state_partitions=run.state_partitions or _FEW_PARTITIONS)
     landing.make_folder()
     stream = watch(run.spark, source, landing)
     if not cuts:

@@ -9,10 +9,12 @@ No stream sets a watermark: the CRM delivers edits weeks late, and each of them
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import SOURCES
@@ -21,6 +23,9 @@ from spotledger.storage.scratch import read_parquet, scratch_path, write_parquet
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.types import ddl
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -60,14 +65,25 @@ def catch_up(run: Run, name: str, stream: DataFrame, handle: Callable[[Batch], N
         write_parquet(rows, folder)
         handle(Batch(run, name, number, read_parquet(run.spark, rows.schema, folder)))
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(each_batch)
         .option("checkpointLocation", str(run.warehouse.root / f"_checkpoints/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start(writer, run)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(writer: DataStreamWriter, run: Run) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so they change only for that moment."""
+    with _STARTING:
+        usual = run.spark.conf.get(_PARTITIONS)
+        run.spark.conf.set(_PARTITIONS, run.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            run.spark.conf.set(_PARTITIONS, usual)

@@ -10,6 +10,7 @@ from spotledger.operators.mirror import change_log
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
 from spotledger.sales.sheet import first_rows, is_unfilled, latest_pull
+from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Table
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
@@ -54,7 +55,7 @@ def follow_sales_sheet(run: Run, sheet: DataFrame) -> None:
     catch_up(run, "follow_sales_sheet", cells, handle)
 
 
-def stream_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The inserts, updates and deletes between successive copies of the sales sheet."""
     run = trial_run(spark, data_dir)
     replay(run, "sales_sheet", follow_sales_sheet, ["row_id", "pulled_at", "sale_id", *_AMOUNTS])

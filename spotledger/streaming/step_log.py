@@ -9,6 +9,7 @@ from spotledger.crm.step_log import append_lines
 from spotledger.functions.expressions import literal
 from spotledger.plans.opening import open_table, trial_run
 from spotledger.plans.run import Run
+from spotledger.sources.inputs import DataDir
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
 from spotledger.tables import DEALS, STEP_HISTORY
@@ -28,7 +29,7 @@ def follow_step_logs(run: Run, api_lines: DataFrame) -> None:
     catch_up(run, "follow_step_logs", api_lines.where(f"endpoint = {literal(STEP_LOGS)}"), handle)
 
 
-def stream_step_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_step_log_append(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The funnel history after the raw step logs have streamed into it."""
     run = trial_run(spark, data_dir)
     replay(run, "api_lines", follow_step_logs)

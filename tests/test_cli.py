@@ -6,6 +6,8 @@ import pytest
 
 from spotledger.catalog import QUERIES
 from spotledger.cli import main
+from spotledger.crm.deals import sync_deals
+from spotledger.tables import DEALS, ORGANIZATIONS
 from tests.builders import raw_lines, tuples
 
 
@@ -46,3 +48,14 @@ def test_a_query_is_printed(spark, make_inputs, capsys):
     inputs = make_inputs(stored_organizations=[{}])
     assert main(["query", "organization_status", "--inputs", inputs]) == 0
     assert "Cliente Ausente" in capsys.readouterr().out
+
+
+def test_queries_can_read_a_warehouse_but_never_change_it(make_run, capsys):
+    won = {"id": 1, "organization": {"id": 1}, "iswon": True}
+    run = make_run(DEALS, ORGANIZATIONS, stored_organizations=[{}], deal_feed=[won])
+    run.apply(sync_deals)
+    places = ["--inputs", str(run.inputs.folder), "--warehouse", str(run.warehouse.root)]
+    for name in ("organization_status", "client_status_refresh"):
+        assert main(["query", name, *places]) == 0
+        assert "Cliente Ativo" in capsys.readouterr().out
+    assert run.warehouse.open(ORGANIZATIONS).version == 1

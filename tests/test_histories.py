@@ -35,9 +35,10 @@ def by_key(rows):
     return [list(history) for _, history in groupby(ordered, key=lambda row: row[1])]
 
 
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_next_rows_are_found_across_hours_and_ties(spark, seed):
-    rows = observations(seed)
+def test_next_rows_are_found_across_slices_and_ties(request, session, seed):
+    spark, rows = request.getfixturevalue(session), observations(seed)
     expected = [
         pair for history in by_key(rows) for pair in pairwise([*(row[0] for row in history), None])
     ]

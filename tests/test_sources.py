@@ -8,7 +8,8 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from spotledger.crm.ingest import delivery_digest, ingest_feed, land_poll
+from spotledger.crm.ingest import delivery_digest, ingest_feed
+from spotledger.plans.landing import land_lines, land_poll, land_pull
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import SOURCES, Inputs
 from spotledger.sources.ndjson import classify_lines, with_fields
@@ -85,6 +86,25 @@ def test_polls_in_the_spelling_of_the_crm_are_landed_in_order(spark, tmp_path):
     assert set(tuples(kept, "line")) == {('{"id": 3, "Cut": "OFF',)}
 
 
+def test_raw_lines_and_sheet_copies_are_landed_in_order(spark, tmp_path):
+    (tmp_path / "logs.ndjson").write_text('{"id": 1}\n\nbroken\n')
+    sheet = "ID POWER BI,REGIÃO,META,FORECAST 1.5\na,Sul,#REF!,9\n"
+    (tmp_path / "sheet.csv").write_text(sheet, encoding="utf-8")
+    run = Run(Inputs(spark, tmp_path / "inputs"), Warehouse(spark, str(tmp_path / "warehouse")))
+
+    land_lines(run, "step_logs", str(tmp_path / "logs.ndjson"), datetime(2025, 4, 1))
+    for day in (1, 8):
+        land_pull(run, "sales_sheet", str(tmp_path / "sheet.csv"), datetime(2025, 4, day))
+
+    lines = run.inputs.read("api_lines").where("endpoint = 'step_logs'")
+    assert tuples(lines, "line_id", "line") == [(1, '{"id": 1}'), (2, ""), (3, "broken")]
+    shown = ("row_id", "day(pulled_at)", "sale_id", "regiao", "meta")
+    assert tuples(run.inputs.read("sales_sheet"), *shown) == [
+        (1, 1, "a", "Sul", "#REF!"),
+        (2, 8, "a", "Sul", "#REF!"),
+    ]
+
+
 def test_a_source_gets_its_declared_columns(spark, tmp_path):
     pq.write_table(pa.table({"record_id": [1], "surplus": ["x"]}), tmp_path / "deal_feed.parquet")
     feed = Inputs(spark, tmp_path).read("deal_feed")
