@@ -49,6 +49,22 @@ def fill_dues(dues: DataFrame, evidence: Evidence) -> DataFrame:
     location, else of the deal's product, else the channel whose items add up to exactly this
     installment, else that of any item's product. Of several candidates the smallest id wins.
     """
+    has_gap = "user_id IS NULL OR channel_id IS NULL"
+    complete = dues.where(f"NOT ({has_gap})").selectExpr(
+        "*", "false AS user_filled", "'stored' AS channel_source"
+    )
+    # After the first repair nearly all dues are complete, and those bypass the joins.
+    return complete.unionByName(_filled(dues.where(has_gap), evidence))
+
+
+def dues_backfill(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The seller and channel that each installment gets, and where the channel comes from."""
+    inputs = Inputs.of(spark, data_dir)
+    filled = fill_dues(inputs.read("stored_dues"), Evidence.as_stored(inputs))
+    return filled.select("dues_id", "user_id", "channel_id", "channel_source")
+
+
+def _filled(dues: DataFrame, evidence: Evidence) -> DataFrame:
     locations = _channel_of(evidence.locations, "displaylocation_id", "location_channel")
     located = spread_join(dues, locations, ["displaylocation_id"], "left", spread_by="dues_id")
     hinted = spread_join(
@@ -73,13 +89,6 @@ def fill_dues(dues: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def dues_backfill(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The seller and channel that each installment gets, and where the channel comes from."""
-    inputs = Inputs.of(spark, data_dir)
-    filled = fill_dues(inputs.read("stored_dues"), Evidence.as_stored(inputs))
-    return filled.select("dues_id", "user_id", "channel_id", "channel_source")
-
-
 def _deal_hints(evidence: Evidence) -> DataFrame:
     """All that deals and items say about a deal, in one row, so that the dues are shuffled once.
 

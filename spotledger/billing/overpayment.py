@@ -52,6 +52,11 @@ def mark_outdated(dues: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def outdated_dues(dues: DataFrame, deals: DataFrame) -> DataFrame:
+    """The dues that pruning deletes."""
+    return mark_outdated(dues, deals).where("is_outdated").drop("is_outdated")
+
+
 def overpaid_deals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Won deals whose installments add up to more than the deal is worth."""
     inputs = Inputs.of(spark, data_dir)
@@ -67,8 +72,7 @@ def overpaid_deals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 @step(DUES)
 def prune_outdated_dues(run: Run, stored: Snapshot) -> Snapshot:
     """Delete the outdated installments of overpaid deals."""
-    marked = mark_outdated(stored.rows(), run.warehouse.read(DEALS))
-    return delete(stored, marked.where("is_outdated"))
+    return delete(stored, outdated_dues(stored.rows(), run.warehouse.read(DEALS)))
 
 
 def dues_prune_old(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.billing.backfill import Evidence, fill_dues
 from spotledger.billing.dues import sync_dues
 from spotledger.billing.duplicates import SAME_PAYMENT, distinct_payments, payments_with_copies
-from spotledger.billing.overpayment import mark_outdated
+from spotledger.billing.overpayment import mark_outdated, outdated_dues
 from spotledger.crm.deals import sync_deals
 from spotledger.crm.proposals import sync_items
 from spotledger.functions.expressions import exprs
@@ -22,7 +22,7 @@ from spotledger.plans.run import Run, step
 from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.scratch import staged
 from spotledger.storage.warehouse import Snapshot
-from spotledger.storage.writes import observed
+from spotledger.storage.writes import delete, observed
 from spotledger.tables import DEALS, DUES, ITEMS
 
 _CHANNEL_FILLED = "channel_source != 'stored'"
@@ -51,10 +51,9 @@ def repair_dues(run: Run, stored: Snapshot) -> Snapshot:
         channels_filled="sum(channels_filled)",
         duplicates_deleted="sum(duplicates)",
     )
-    # Pruning reads the dues twice, for the totals per deal and for the verdicts per due.
-    marked = mark_outdated(staged(payments.selectExpr(*DUES.columns)), evidence.deals)
-    marked, pruned = observed(marked, outdated_deleted="count_if(is_outdated)")
-    return stored.replaced(marked.where("NOT is_outdated")).counted(cleaned.get | pruned.get)
+    deduplicated = stored.replaced(payments)
+    pruned = delete(deduplicated, outdated_dues(deduplicated.rows(), evidence.deals))
+    return pruned.counted({**cleaned.get, "outdated_deleted": pruned.counts["deleted"]})
 
 
 def dues_repair(spark: SparkSession, data_dir: DataDir) -> DataFrame:

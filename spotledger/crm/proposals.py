@@ -82,11 +82,12 @@ def incoming_items(feed: DataFrame, geotargets: DataFrame, report: RunReport) ->
 def sync_items(run: Run, stored: Snapshot) -> Snapshot:
     """Upsert the items of the delivered proposals."""
     feed, geotargets = run.inputs.read("proposal_feed"), run.inputs.lookup("geotarget")
-    keyless = union_all(
-        elements(feed, name, "id AS proposal_id").where("id IS NULL")
-        for name in ("items", "itemsdigital")
+    # Items are the bulk of the feed, so the quarantine only points at them and reads just ids.
+    places = union_all(
+        feed.selectExpr("record_id", f"'{key}' AS list", f"posexplode({key}.id) AS (position, id)")
+        for key in ("items", "itemsdigital")
     )
-    with run.setting_aside("items_without_id", keyless):
+    with run.setting_aside("items_without_id", places.where("id IS NULL").drop("id")):
         return upsert(stored, incoming_items(feed, geotargets, run.report))
 
 

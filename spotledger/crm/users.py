@@ -64,11 +64,6 @@ def sync_users(run: Run, stored: Snapshot) -> Snapshot:
     return merged.counted({**merged.counts, "inserted_from_sheet": extended.counts["inserted"]})
 
 
-def team_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The table of sales teams, from the hand-kept team sheet."""
-    return trial_run(spark, data_dir).apply(sync_teams).rows()
-
-
 def sheet_user_insert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The users that the hand-kept sheet adds to the users table."""
     run = trial_run(spark, data_dir, USERS)

@@ -56,7 +56,8 @@ def suggest_channels(
     """Learn from dues with a channel before ``test_from``, and predict one for all other dues.
 
     The report gets the accuracy on the later dues with a channel, next to that of guessing each
-    seller's commonest channel.
+    seller's commonest channel. The ``confidence`` is good for ranking suggestions, but as usual
+    with naive Bayes it runs higher than the accuracy.
     """
     rows = staged(examples(dues, deals, test_from))
     training, others = rows.where("split = 'train'"), rows.where("split != 'train'")

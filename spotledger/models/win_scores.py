@@ -29,7 +29,7 @@ _WEIGHTS = 2**15
 # The ridge penalty. It leaves a common id its own effect and pulls a rare one to the mean.
 _SHRINKAGE = 12.0
 
-_MAX_ITERATIONS = 15
+_MAX_ITERATIONS = 20
 
 
 def with_split(deals: DataFrame, test_from: date) -> DataFrame:

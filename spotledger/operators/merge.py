@@ -15,8 +15,8 @@ from spotledger.functions.text import as_text, empty_to_null
 from spotledger.operators.sizing import is_large
 from spotledger.storage.scratch import staged
 
-# Delivered keys are broadcast up to this count, which is about 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 2_000_000
+# Delivered keys are broadcast up to this count, which is about 50 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def rows_with_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
@@ -62,7 +62,7 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
         f"coalesce(new.{name}, old.{name}) AS {name}" if name in delivered else f"old.{name}"
         for name in stored.columns
     ]
-    return _side_by_side(rows_touched(stored, incoming, key), incoming, key, "left").selectExpr(
+    return _side_by_side(stored, incoming, key, "left").selectExpr(
         *merged,
         f"CASE WHEN old.{key} IS NULL THEN 'insert'"
         f" WHEN array_contains(array({differs}), true) THEN 'update'"
@@ -87,18 +87,23 @@ def compare_rows(
         return f"IF({old} <=> {new}, NULL, {literal(name)})"
 
     changed = f"array_compact(array({', '.join(map(name_if_changed, sorted(columns)))}))"
-    compared = _side_by_side(stored, incoming, key, "full").selectExpr(
-        f"coalesce(new.{key}, old.{key}) AS {key}",
-        f"old.{key} IS NOT NULL AS is_stored",
-        f"new.{key} IS NOT NULL AS is_delivered",
-        f"IF(old.{key} = new.{key}, {changed}, array()) AS changed_columns",
-    )
-    return compared.selectExpr(
-        key,
-        "CASE WHEN NOT is_stored THEN 'insert' WHEN NOT is_delivered THEN 'stored_only'"
-        " WHEN size(changed_columns) > 0 THEN 'update' ELSE 'unchanged' END AS change_type",
-        "changed_columns",
+    delivered = (
+        _side_by_side(stored, incoming, key, "left")
+        .selectExpr(
+            f"new.{key}",
+            f"old.{key} IS NULL AS is_new",
+            f"IF(old.{key} IS NULL, array(), {changed}) AS changed_columns",
+        )
+        .selectExpr(
+            key,
+            "CASE WHEN is_new THEN 'insert' WHEN size(changed_columns) > 0 THEN 'update'"
+            " ELSE 'unchanged' END AS change_type",
+            "changed_columns",
+        )
     )
+    # Most stored rows are not delivered. Unlike a full outer join, this moves only their keys.
+    undelivered = stored.select(key).join(incoming, key, "left_anti")
+    return delivered.union(undelivered.selectExpr(key, "'stored_only'", "array()"))
 
 
 def changed_cells(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -111,10 +116,11 @@ def changed_cells(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
         for field in stored.schema
         if field.name != key and field.name in incoming.columns
     )
-    pairs = _side_by_side(rows_touched(stored, incoming, key), incoming, key, "inner")
+    pairs = _side_by_side(stored, incoming, key, "inner")
     compared = pairs.selectExpr(f"new.{key}", f"inline(array({cells}))")
     return compared.where("column_name IS NOT NULL")
 
 
 def _side_by_side(stored: DataFrame, incoming: DataFrame, key: str, how: str) -> DataFrame:
-    return incoming.alias("new").join(stored.alias("old"), F.expr(f"new.{key} = old.{key}"), how)
+    old = rows_touched(stored, incoming, key).alias("old")
+    return incoming.alias("new").join(old, F.expr(f"new.{key} = old.{key}"), how)

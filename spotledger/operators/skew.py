@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from spotledger.operators.sizing import is_large
 
-# A key is cut into pieces of this fraction of an average shuffle partition.
-PIECES_PER_PARTITION = 4
+# Hot keys are cut so fine that this many pieces fill an average shuffle partition.
+PIECES_PER_PARTITION = 16
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -26,10 +26,10 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = facts.sparkSession
     pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = facts.count() // pieces + 1
+    counts = facts.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     hot = (
-        facts.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {piece_rows}) AS _pieces"))
+        counts.withColumn("_total", counts.selectExpr("sum(_rows)").scalar())
+        .selectExpr(*keys, f"least(ceil(_rows / _total * {pieces}), _rows) AS _pieces")
         .where("_pieces > 1")
     )
     found = hot.toArrow()

@@ -111,14 +111,13 @@ class Run:
         """Do the same work for several items side by side."""
         return self.together(*(partial(work, item) for item in items))
 
-    def quarantine(self, name: str, rows: DataFrame) -> int:
+    def quarantine(self, name: str, rows: DataFrame) -> None:
         """Keep rejected input for inspection, and warn with its count if there is any."""
         rows, seen = observed(rows, rows="count(*)")
         write_parquet(rows, self.quarantine_folder / f"{name}/attempt={uuid.uuid4().hex}")
         counts = seen.get
         if counts["rows"]:
             self.report.warning(name, "set aside in quarantine", counts)
-        return counts["rows"]
 
     @contextmanager
     def setting_aside(self, name: str, rows: DataFrame) -> Iterator[None]:

@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotledger.billing.basket import allocate, placement_shares, rebuild_basket
+from spotledger.billing.basket import allocate, placement_shares
 from spotledger.billing.dues import incoming_dues
 from spotledger.operators.merge import merge_rows, rows_touched
 from spotledger.plans.opening import open_tables, trial_run
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import DataDir
 from spotledger.storage.scratch import staged_if_large
-from spotledger.storage.warehouse import Snapshot
+from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
 from spotledger.tables import BASKET, DUES, ITEMS
+from spotledger.types import BIGINT, DOUBLE, fields, struct
+
+# The shares are kept, so that no batch has to add up the items of a large deal again.
+SHARES = Table(
+    "placement_shares",
+    struct(fields(BIGINT, "main_id channel_id displaylocation_id"), fields(DOUBLE, "share")),
+)
+
+# The mark that tells from which version of the items the shares were computed.
+_ITEMS_VERSION = "items_version"
 
 
 def follow_basket(run: Run, deal_feed: DataFrame) -> None:
@@ -24,15 +34,16 @@ def follow_basket(run: Run, deal_feed: DataFrame) -> None:
     dues table. That table and the items are only read, and no repair runs.
     """
     dues, items, basket = open_tables(run, [DUES, ITEMS, BASKET])
+    shares = _shares_of(run, items)
     if not basket.version:
-        run.apply(rebuild_basket)
+        basket.replaced(allocate(dues.rows(), shares)).commit()
 
     def handle(batch: Batch) -> None:
         def refresh(stored: Snapshot) -> Snapshot:
             changed = staged_if_large(merge_rows(dues.rows(), batch.rows, DUES.key))
-            shares = placement_shares(rows_touched(items.rows(), changed, "main_id"))
+            pieces = allocate(changed, rows_touched(shares, changed, "main_id"))
             # A due that has moved to a deal without placements must still lose its old rows.
-            return stored.patched(allocate(changed, shares), cleared=batch.rows)
+            return stored.patched(pieces, cleared=batch.rows)
 
         batch.apply(BASKET, refresh)
 
@@ -44,3 +55,11 @@ def stream_basket_refresh(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     run = trial_run(spark, data_dir)
     replay(run, "deal_feed", follow_basket, ["record_id", "id", "lastupdatedate", "dues"])
     return run.warehouse.read(BASKET)
+
+
+def _shares_of(run: Run, items: Snapshot) -> DataFrame:
+    shares = run.warehouse.open(SHARES)
+    if shares.marks.get(_ITEMS_VERSION) != items.version:
+        shares = shares.replaced(placement_shares(items.rows()))
+        shares = shares.marked(_ITEMS_VERSION, items.version).commit()
+    return shares.rows()

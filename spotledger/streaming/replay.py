@@ -51,8 +51,10 @@ def replay(
         run = replace(run, state_partitions=run.state_partitions or _FEW_PARTITIONS)
     landing.make_folder()
     stream = watch(run.spark, source, landing)
-    if not cuts:
+    folders = (archive / f"part={number}" for number in range(len(cuts)))
+    filled = [folder for folder in folders if folder.exists()]
+    if not filled:
         job(run, stream)
-    for number in range(len(cuts)):
-        (archive / f"part={number}").move_to(landing / f"part-{number}")
+    for number, folder in enumerate(filled):
+        folder.move_to(landing / f"part-{number}")
         job(run, stream)

@@ -11,8 +11,12 @@ from spotledger.crm.deals import incoming_deals, sync_deals
 from spotledger.crm.dimensions import sync_products
 from spotledger.crm.proposals import sync_items
 from spotledger.crm.step_log import append_step_logs
+from spotledger.crm.users import sync_teams
+from spotledger.plans.opening import trial_run
 from spotledger.sources.inputs import Inputs
+from spotledger.statements import statement
 from tests.builders import figures, physical_plan, raw_lines, tuples
+from tests.comparison import assert_same_rows, stated_result
 
 
 def quarantined(run, name, *columns):
@@ -165,3 +169,9 @@ def test_the_sheet_only_adds_users_and_deals_only_bring_executives(spark, make_i
     )
     users = crm.user_sync(spark, inputs)
     assert tuples(users, "user_id", "name", "equipe_id") == [(1, "Stored", None), (2, "Added", 4)]
+
+
+def test_each_team_comes_from_its_first_entry(spark, data_root):
+    sample = str(data_root / "sf0.001")
+    teams = trial_run(spark, sample).apply(sync_teams).rows()
+    assert_same_rows(teams.toArrow(), stated_result(statement("teams"), sample))

@@ -152,6 +152,12 @@ def test_windows_count_a_replayed_batch_once(make_run, deliver):
     assert tuples(windows) == [(datetime(2025, 4, 1), 4, 2, 1), (datetime(2025, 4, 30), 1, 1, 1)]
 
 
+def test_a_replay_loses_no_record_whose_number_a_double_cannot_hold(spark, make_inputs):
+    feed = [edit(deal, 1, record_id=2**60 + 1 + deal) for deal in range(4)]
+    windows = stream_change_windows(spark, make_inputs(deal_feed=feed))
+    assert tuples(windows, "deliveries") == [(4,)]
+
+
 def test_the_state_store_of_clusters_gives_the_same_result(spark, data_root):
     session, sample = spark.newSession(), str(data_root / "sf0.001")
     for name, value in CLUSTER_SQL_DEFAULTS.items():
