@@ -39,7 +39,7 @@ OUTCOME_COUNTS = {"deal_count": "true", "won_deals": "iswon", "unknown_deals": "
 
 
 def with_deal_status(deals: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``deal_status`` and the three counts of the client's other deals that decide it.
+    """Add ``deal_status`` and the three counts of the client's deals that decide it.
 
     ``prior_18m`` counts those of the 18 months before the deal's day, and ``season_deals`` those 14
     to 10 months before. ``same_value_2m`` counts those of equal value from 2 months before. As the

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -11,15 +13,15 @@ from spotledger.operators.shape import local_frame
 from spotledger.operators.skew import spread_join
 from spotledger.storage.scratch import staged
 
-# Up to this many distinct transitions the equations are solved directly, as one dense matrix.
-MAX_DIRECT_TRANSITIONS = 4_000
+# Up to this many states the equations are solved directly, as one dense matrix of at most 32 MB.
+MAX_DIRECT_STATES = 2_000
 
 # Beyond that, walks are followed until no state has more than this share of them still going.
 TOLERANCE = 1e-10
 
 
 def success_probabilities(
-    transitions: DataFrame, max_direct: int = MAX_DIRECT_TRANSITIONS, tolerance: float = TOLERANCE
+    transitions: DataFrame, max_direct: int = MAX_DIRECT_STATES, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Solve an absorbing Markov chain for the ``probability`` of success from each ``state``.
 
@@ -27,23 +29,21 @@ def success_probabilities(
     null next state ends the walk, and ``successes`` counts the moves that ended it well. Every
     state must be able to reach an end.
     """
-    few = transitions.limit(max_direct + 1).collect()
-    if len(few) > max_direct:
+    if transitions.select("state").distinct().count() > max_direct:
         return _iterate(transitions, tolerance)
     schema = StructType([transitions.schema["state"], StructField("probability", DoubleType())])
-    return local_frame(transitions.sparkSession, _solve(few).items(), schema)
+    return local_frame(transitions.sparkSession, _solve(transitions.toArrow()).items(), schema)
 
 
-def _solve(transitions: list[Row]) -> dict[int, float]:
-    states = sorted({row.state for row in transitions})
-    position = {state: index for index, state in enumerate(states)}
-    moves, successes = np.zeros(len(states)), np.zeros(len(states))
-    onward = np.zeros((len(states), len(states)))
-    for row in transitions:
-        moves[position[row.state]] += row.moves
-        successes[position[row.state]] += row.successes
-        if row.next_state is not None:
-            onward[position[row.state], position[row.next_state]] += row.moves
+def _solve(transitions: pa.Table) -> dict[int, float]:
+    states = transitions["state"].unique()
+    end = len(states)
+    origins = pc.index_in(transitions["state"], states).to_numpy()
+    targets = pc.index_in(transitions["next_state"], states).fill_null(end).to_numpy()
+    counts = np.zeros((end, end + 1))
+    counts[origins, targets] = transitions["moves"].to_numpy()
+    moves, onward = counts.sum(axis=1), counts[:, :end]
+    successes = np.bincount(origins, transitions["successes"].to_numpy(), minlength=end)
 
     # States that cannot reach a success are left out of the equations, so they get exactly 0.
     hopeful = frontier = successes > 0
@@ -51,9 +51,9 @@ def _solve(transitions: list[Row]) -> dict[int, float]:
         frontier = onward[:, frontier].any(axis=1) & ~hopeful
         hopeful = hopeful | frontier
     equations = (np.diag(moves) - onward)[np.ix_(hopeful, hopeful)]
-    probabilities = np.zeros(len(states))
+    probabilities = np.zeros(end)
     probabilities[hopeful] = np.linalg.solve(equations, successes[hopeful])
-    return dict(zip(states, probabilities.clip(0, 1).tolist()))
+    return dict(zip(states.to_pylist(), probabilities.clip(0, 1).tolist()))
 
 
 def _iterate(transitions: DataFrame, tolerance: float) -> DataFrame:

@@ -1,8 +1,8 @@
 """Walking the history of each key in time order, when one key may hold most of the rows.
 
 A window partitioned by the key alone would sort a hot key's whole history in one task. Here a
-history is cut into slices of time, which are processed apart. Only the ends or a summary of each
-slice meet the other slices of their key, and the calendar bounds their number.
+history is cut into consecutive slices, which are processed apart. Only the ends or a summary of
+each slice meet the other slices of their key.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from spotledger.functions.expressions import exprs
 from spotledger.operators.sizing import is_large
-
-_MINUTE, _HOUR, _DAY = 1, 60, 24 * 60
+from spotledger.storage.scratch import staged
 
 
 def with_next(
@@ -23,26 +22,16 @@ def with_next(
     """Add ``next``, a struct of the ``columns`` of the key's following row; null for its last.
 
     Rows are ordered by the timestamp ``at``, which must not be null, and then by ``tiebreak``.
-
-    Rows are linked within a minute, then within a day, then within the key. Each time only the
-    first and last rows of the finer slices move on to the coarser one. A row between them is done,
-    and stays in the slice that it has ``_settled`` in. Small inputs start with the day.
     """
     following = f"lead(struct({', '.join(columns)}))"
-    lengths = [_MINUTE, _DAY] if is_large(rows) else [_DAY]
-    linked = rows.selectExpr("*", "NULL AS next", "CAST(NULL AS ARRAY<BIGINT>) AS _settled")
-    in_part = f"OVER (PARTITION BY {key}, _part ORDER BY {at}, {tiebreak})"
-    for part in [*(f"array({length}, {_slice(at, length)})" for length in lengths), "NULL"]:
-        linked = (
-            linked.selectExpr("*", f"coalesce(_settled, {part}) AS _part")
-            .selectExpr("*", f"{following} {in_part} AS _next", f"row_number() {in_part} AS _rank")
-            .selectExpr(
-                *rows.columns,
-                "coalesce(next, _next) AS next",
-                "IF(_rank > 1 AND _next IS NOT NULL, _part, _settled) AS _settled",
-            )
-        )
-    return linked.drop("_settled")
+    order = f"ORDER BY {at}, {tiebreak}"
+    in_slice = f"OVER (PARTITION BY {key}, _slice {order})"
+    linked = sliced(rows, key, at, tiebreak).selectExpr(
+        "*", f"{following} {in_slice} AS _next", f"row_number() {in_slice} = 1 AS _is_first"
+    )
+    # The first and last rows of all slices share a partition; the rows between stay where they are.
+    at_ends = f"OVER (PARTITION BY {key}, IF(_is_first OR _next IS NULL, NULL, _slice) {order})"
+    return linked.selectExpr(*rows.columns, f"coalesce(_next, {following} {at_ends}) AS next")
 
 
 def validity_periods(rows: DataFrame, key: str, at: str, tracked: Sequence[str]) -> DataFrame:
@@ -51,23 +40,22 @@ def validity_periods(rows: DataFrame, key: str, at: str, tracked: Sequence[str])
     There must be one row per key and timestamp ``at``. The result has the key, ``version_no``,
     ``valid_from``, ``valid_to`` (null for the current version) and the tracked columns.
     """
-    in_hour = f"OVER (PARTITION BY {key}, _hour ORDER BY {at})"
-    state = f"struct({', '.join(tracked)})"
+    in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {at})"
     changes = (
-        rows.selectExpr(key, at, f"{_slice(at, _HOUR)} AS _hour", f"{state} AS _state")
-        .selectExpr("*", f"lag(_state) {in_hour} AS _before")
+        sliced(rows.selectExpr(key, at, f"struct({', '.join(tracked)}) AS _state"), key, at)
+        .selectExpr("*", f"lag(_state) {in_slice} AS _before")
         .where("_state IS DISTINCT FROM _before")
-        .selectExpr("*", f"row_number() {in_hour} AS _number", f"lead({at}) {in_hour} AS _until")
+        .selectExpr("*", f"row_number() {in_slice} AS _number", f"lead({at}) {in_slice} AS _until")
     )
 
-    # An hour's first row starts no version if it repeats the state in which the last hour ended.
-    forward = f"OVER (PARTITION BY {key} ORDER BY _hour)"
+    # A slice's first row starts no version if it repeats the state in which the last slice ended.
+    forward = f"OVER (PARTITION BY {key} ORDER BY _slice)"
     later = (
-        f"OVER (PARTITION BY {key} ORDER BY _hour DESC"
+        f"OVER (PARTITION BY {key} ORDER BY _slice DESC"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    hours = (
-        changes.groupBy(key, "_hour")
+    summaries = (
+        changes.groupBy(key, "_slice")
         .agg(
             *exprs(
                 "count(*) AS _changes",
@@ -78,14 +66,14 @@ def validity_periods(rows: DataFrame, key: str, at: str, tracked: Sequence[str])
         .selectExpr("*", f"CAST(_first._state <=> lag(_last_state) {forward} AS INT) AS _repeats")
         .selectExpr(
             key,
-            "_hour",
+            "_slice",
             "_repeats",
             f"sum(_changes - _repeats) {forward} - _changes AS _offset",
             f"min(IF(_repeats = 1, _first._until, _first.{at})) {later} AS _next_start",
         )
     )
     return (
-        changes.join(hours, [key, "_hour"])
+        changes.join(summaries, [key, "_slice"])
         .where("_number > _repeats")
         .selectExpr(
             key,
@@ -97,7 +85,14 @@ def validity_periods(rows: DataFrame, key: str, at: str, tracked: Sequence[str])
     )
 
 
-def _slice(at: str, minutes: int) -> str:
-    """The number of the slice of some minutes' length into which a timestamp falls."""
-    minute = f"unix_date(CAST({at} AS DATE)) * {_DAY}L + hour({at}) * {_HOUR} + minute({at})"
-    return f"floor(({minute}) / {minutes})"
+def sliced(rows: DataFrame, key: str, at: str, *tiebreaks: str) -> DataFrame:
+    """Add ``_slice``, a number that never falls along a key's history.
+
+    A large input is cut into ranges of equal size, which splits even a burst of rows that share one
+    key and one instant. It is staged so that every reader sees the same cuts. For a small input the
+    calendar day is fine enough.
+    """
+    if not is_large(rows):
+        return rows.selectExpr("*", f"unix_date(CAST({at} AS DATE)) AS _slice")
+    ranges = rows.repartitionByRange(key, at, *tiebreaks)
+    return staged(ranges.selectExpr("*", "spark_partition_id() AS _slice"))

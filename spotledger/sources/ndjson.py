@@ -26,7 +26,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The status is ``record`` if the line is exactly one JSON object, ``blank`` if it is only white
     space, and otherwise ``malformed``. ``record`` is the object as a VARIANT, else null.
     """
-    # Of a key that an object repeats the last value counts; the parser has no option but this one.
+    # Of a key that an object repeats the last value counts. Only the session can say so.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     # The parser stops after the first value. Wrapped in an array and followed by its own hash, a
@@ -78,9 +78,9 @@ def read_ndjson(
 ) -> DataFrame:
     """Read a folder of JSON lines under a declared schema, skipping blank lines.
 
-    Absent keys are typed nulls and unknown keys are dropped. ``lower_keys`` lets camel-case keys
-    fill a schema in lower case. A malformed line gives a row of nulls that carries the text in
-    ``malformed_line`` and its origin in ``malformed_file``.
+    Absent keys are typed nulls, unknown keys are dropped, and a value of another type is cast or
+    null. ``lower_keys`` lets camel-case keys fill a schema in lower case. A malformed line gives a
+    row of nulls that carries the text in ``malformed_line`` and its origin in ``malformed_file``.
     """
     lines = spark.read.text(folder).selectExpr(
         "value",

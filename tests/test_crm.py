@@ -121,7 +121,7 @@ def test_the_first_usable_step_log_stays_as_it_is(make_run):
         {"id": 1, "dealId": 1, "value": 2**63},
         {"id": "1.9", "dealId": 1.0},
         {"id": 1, "dealId": 1, "value": 4},
-        {"id": 2, "dealId": 2, "value": 2**63 - 1},
+        '{"id": 7, "id": 2, "dealId": 2, "value": 9.223372036854775807e18}',
         {"id": 1e30, "dealId": 1},
         "<html>",
         " ",

@@ -51,3 +51,8 @@ def test_loops_and_hopeless_states(spark, max_direct):
     rows = [(1, 1, 1, 0), (1, 2, 50, 0), (1, None, 49, 33), (2, 2, 1, 0), (2, None, 99, 0)]
     found = dict(tuples(success_probabilities(frame(spark, TRANSITIONS, rows), max_direct)))
     assert found == {1: pytest.approx(1 / 3, abs=1e-9), 2: 0}
+
+
+def test_a_chain_without_states_or_without_successes(spark):
+    assert success_probabilities(frame(spark, TRANSITIONS, [])).isEmpty()
+    assert tuples(success_probabilities(frame(spark, TRANSITIONS, [(1, None, 3, 0)]))) == [(1, 0)]

@@ -9,21 +9,22 @@ from itertools import groupby, pairwise
 import pytest
 
 from spotledger.operators.mirror import change_log, mirror_states
-from spotledger.operators.timeline import validity_periods, with_next
+from spotledger.operators.timeline import sliced, validity_periods, with_next
 from spotledger.sales.mirror import changes_per_pull
 from tests.builders import frame, in_order, tuples
 
-START = datetime(1969, 12, 31, 12)
+START = datetime(1969, 12, 20)
+COLUMNS = "id INT, key INT, at TIMESTAMP_NTZ, value INT"
 
 
 def observations(seed):
-    """Rows of (id, key, at, value); key 0 has many per hour, the others few."""
+    """Rows of (id, key, at, value); key 0 has many per day, the others few."""
     chance = random.Random(seed)
     return [
         (
             number,
             chance.choice([0, 0, 1, chance.randrange(40)]),
-            START + timedelta(minutes=chance.randrange(0, 1_800, 5)),
+            START + timedelta(hours=chance.randrange(0, 720, 2)),
             chance.choice([1, 1, 1, 2, None]),
         )
         for number in range(600)
@@ -35,19 +36,39 @@ def by_key(rows):
     return [list(history) for _, history in groupby(ordered, key=lambda row: row[1])]
 
 
-@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+@pytest.fixture(scope="module")
+def many_ranges(spark):
+    """A session that cuts even a few hundred rows into 64 ranges."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    return session
+
+
+@pytest.fixture(params=["spark", "many_ranges"], ids=["by day", "by range"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_a_burst_at_one_instant_is_split(many_ranges):
+    burst = frame(many_ranges, COLUMNS, [(number, 0, START, 1) for number in range(6_400)])
+    sizes = sliced(burst, "key", "at", "id").groupBy("_slice").count()
+    assert max(size for _, size in sizes.collect()) <= 200
+
+
 @pytest.mark.parametrize("seed", [1, 2])
-def test_next_rows_are_found_across_slices_and_ties(request, session, seed):
-    spark, rows = request.getfixturevalue(session), observations(seed)
+def test_next_rows_are_found_across_slices_and_ties(session, seed):
+    rows = observations(seed)
     expected = [
         pair for history in by_key(rows) for pair in pairwise([*(row[0] for row in history), None])
     ]
-    table = frame(spark, "id INT, key INT, at TIMESTAMP_NTZ, value INT", rows)
+    table = frame(session, COLUMNS, rows)
     assert tuples(with_next(table, "key", "at", "id", ["id"]), "id", "next.id") == sorted(expected)
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_periods_are_numbered_and_closed_across_hours(spark, seed):
+def test_periods_are_numbered_and_closed_across_slices(session, seed):
     rows = list({row[1:3]: row for row in observations(seed)}.values())
     expected = []
     for history in by_key(rows):
@@ -55,7 +76,7 @@ def test_periods_are_numbered_and_closed_across_hours(spark, seed):
         ends = [*(row[2] for row in starts[1:]), None]
         for number, ((_, key, start, value), end) in enumerate(zip(starts, ends), 1):
             expected.append((key, number, start, end, value))
-    table = frame(spark, "id INT, key INT, at TIMESTAMP_NTZ, value INT", rows)
+    table = frame(session, COLUMNS, rows)
     assert tuples(validity_periods(table, "key", "at", ["value"])) == expected
 
 
