@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from spotledger import policy, tables
 from spotledger.crm.records import BEST_SOURCE, ORIGIN, elements, nested
+from spotledger.datatypes import BIGINT, FLAG, TEXT, fields, struct
 from spotledger.functions.expressions import literal, mapped
 from spotledger.functions.text import stripped
 from spotledger.operators.dedup import keep_best
@@ -22,7 +23,6 @@ from spotledger.plans.run import Run, Step
 from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.storage.writes import upsert
-from spotledger.types import BIGINT, FLAG, TEXT, fields, struct
 
 
 def best_occurrences(occurrences: DataFrame, table: Table) -> DataFrame:

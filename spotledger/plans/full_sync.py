@@ -14,6 +14,7 @@ from spotledger.crm.organizations import sync_organizations
 from spotledger.crm.proposals import sync_items, sync_proposals
 from spotledger.crm.step_log import append_step_logs
 from spotledger.crm.users import sync_teams, sync_users
+from spotledger.datatypes import TEXT, fields, struct
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.shape import local_frame, union_all
 from spotledger.plans.opening import open_table, trial_run
@@ -22,7 +23,6 @@ from spotledger.sales.mirror import mirror_sales
 from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.tables import BASKET, DEALS, DUES, ITEMS
-from spotledger.types import TEXT, fields, struct
 
 # In the order of their commits: a table becomes visible after those that its rows point to.
 SYNC_STEPS = (

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotledger.datatypes import BIGINT, TEXT, fields, struct
 from spotledger.functions.expressions import exprs
 from spotledger.operators.merge import rows_with_keys
 from spotledger.plans.opening import trial_run
@@ -15,7 +16,6 @@ from spotledger.plans.run import Run
 from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.streaming.replay import arrival_cuts
-from spotledger.types import BIGINT, TEXT, fields, struct
 
 _IDENTITY = ("name", "corporatename", "cpf", "cnpj")
 

@@ -12,9 +12,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotledger.datatypes import TEXT, fields, struct
 from spotledger.operators.shape import local_frame
 from spotledger.storage.paths import SharedPath
-from spotledger.types import TEXT, fields, struct
 
 logger = logging.getLogger("spotledger")
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from spotledger import policy
 from spotledger.crm.records import dated_records
+from spotledger.datatypes import TEXT, fields, struct
 from spotledger.functions.expressions import exprs, literal
 from spotledger.functions.times import is_unreadable, utc_time
 from spotledger.operators.shape import fenced, local_frame, union_all
 from spotledger.sources.inputs import DataDir, Inputs
-from spotledger.types import TEXT, fields, struct
 
 FEEDS = ("deal_feed", "proposal_feed", "organization_feed")
 

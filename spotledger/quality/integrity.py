@@ -6,10 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotledger.datatypes import TEXT, fields, struct
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.shape import local_frame, union_all
 from spotledger.sources.inputs import DataDir, Inputs
-from spotledger.types import TEXT, fields, struct
 
 
 def orphan_counts(

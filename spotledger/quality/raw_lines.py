@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.crm import lines
 from spotledger.crm.activities import TIME_KEYS
 from spotledger.crm.step_log import NUMBER_KEYS
+from spotledger.datatypes import FLAG, TEXT, fields, struct
 from spotledger.functions.expressions import exprs, literal
 from spotledger.functions.numbers import beyond_bigint, to_decimal
 from spotledger.functions.times import is_unreadable, utc_time
@@ -21,7 +22,6 @@ from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.ndjson import classify_lines, with_fields
 from spotledger.storage.scratch import staged
 from spotledger.storage.writes import observed
-from spotledger.types import FLAG, TEXT, fields, struct
 
 # The top-level keys that each endpoint is known to send.
 EXPECTED_KEYS = {

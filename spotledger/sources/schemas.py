@@ -1,6 +1,6 @@
 """The declared schemas of the sources. Nothing is inferred; times arrive as text."""
 
-from spotledger.types import BIGINT, FLAG, MONEY, TEXT, TIME, fields, list_of, struct
+from spotledger.datatypes import BIGINT, FLAG, MONEY, TEXT, TIME, fields, list_of, struct
 
 _ID = fields(BIGINT, "id")
 _NAME = fields(TEXT, "name")

@@ -8,10 +8,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spotledger.datatypes import ddl
 from spotledger.operators.sizing import is_large
 from spotledger.session import is_local
 from spotledger.storage.paths import SharedPath
-from spotledger.types import ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

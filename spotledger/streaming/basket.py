@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.billing.basket import allocate, placement_shares
 from spotledger.billing.dues import incoming_dues
+from spotledger.datatypes import BIGINT, DOUBLE, fields, struct
 from spotledger.operators.merge import merge_rows, rows_touched
 from spotledger.plans.opening import open_tables, trial_run
 from spotledger.plans.run import Run
@@ -15,7 +16,6 @@ from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
 from spotledger.tables import BASKET, DUES, ITEMS
-from spotledger.types import BIGINT, DOUBLE, fields, struct
 
 # The shares are kept, so that no batch has to add up the items of a large deal again.
 SHARES = Table(

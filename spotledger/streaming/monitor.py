@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger import policy
 from spotledger.crm.records import dated_records
+from spotledger.datatypes import BIGINT, TIME, fields, struct
 from spotledger.functions.expressions import exprs
 from spotledger.operators.shape import union_all
 from spotledger.plans.opening import trial_run
@@ -14,7 +15,6 @@ from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Table
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
-from spotledger.types import BIGINT, TIME, fields, struct
 
 CHANGE_WINDOWS = Table(
     "change_windows",

@@ -11,6 +11,7 @@ from spotledger.analytics.status import (
 )
 from spotledger.crm.deals import DELIVERED_AS_WON
 from spotledger.crm.records import newest_records
+from spotledger.datatypes import BIGINT, FLAG, TEXT, fields, struct
 from spotledger.functions.expressions import exprs
 from spotledger.operators.merge import merge_rows, rows_touched, rows_with_keys
 from spotledger.operators.shape import union_all
@@ -21,7 +22,6 @@ from spotledger.storage.warehouse import Table
 from spotledger.storage.writes import update
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
-from spotledger.types import BIGINT, FLAG, TEXT, fields, struct
 
 STATUSES = Table(
     "organization_statuses",

@@ -16,12 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spotledger.datatypes import ddl
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import SOURCES
 from spotledger.storage.paths import SharedPath
 from spotledger.storage.scratch import read_parquet, scratch_path, write_parquet
 from spotledger.storage.warehouse import Snapshot, Table
-from spotledger.types import ddl
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotledger.datatypes import TEXT, TIME, fields, struct
 from spotledger.functions.text import empty_to_null
 from spotledger.operators.mirror import change_log
 from spotledger.plans.opening import trial_run
@@ -14,7 +15,6 @@ from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Table
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
-from spotledger.types import TEXT, TIME, fields, struct
 
 _AMOUNTS = ("meta", "realizado")
 

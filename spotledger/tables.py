@@ -1,7 +1,7 @@
 """The tables of the warehouse, under the names by which the dashboards know them."""
 
+from spotledger.datatypes import BIGINT, DATE, DOUBLE, FLAG, MONEY, TEXT, TIME, fields, struct
 from spotledger.storage.warehouse import Table
-from spotledger.types import BIGINT, DATE, DOUBLE, FLAG, MONEY, TEXT, TIME, fields, struct
 
 TEAMS = Table("teams", struct(fields(BIGINT, "equipe_id"), fields(TEXT, "name")))
 

@@ -10,11 +10,11 @@ from fractions import Fraction
 
 import pytest
 
+from spotledger.datatypes import TIME
 from spotledger.functions.expressions import literal, mapped, one_of
 from spotledger.functions.numbers import beyond_bigint, to_bigint, to_decimal, to_double, to_money
 from spotledger.functions.text import as_text, stripped
 from spotledger.functions.times import hours_between, sheet_month, utc_date, utc_time
-from spotledger.types import TIME
 from tests.builders import frame
 
 NOT_NUMBERS = [None, "", " 7", "7 ", "7\n", *"7. .5 1,5 1e 0x10 NaN 7d ٧ --7".split()]

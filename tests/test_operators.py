@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from spotledger.datatypes import BIGINT, DATE, DOUBLE, TEXT, fields, struct
 from spotledger.operators import guarded_join, merge
 from spotledger.operators.dedup import best_values, keep_best, smallest
 from spotledger.operators.guarded_join import JOIN_MODES, Lookup, guard
@@ -14,7 +15,6 @@ from spotledger.operators.shape import coerce, conform, fenced, flatten_structs
 from spotledger.operators.skew import hot_keys, join_on, spread_join
 from spotledger.plans.report import RunReport
 from spotledger.storage.scratch import staged
-from spotledger.types import BIGINT, DATE, DOUBLE, TEXT, fields, struct
 from tests.builders import frame, physical_plan, tuples
 
 

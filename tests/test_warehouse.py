@@ -7,11 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from spotledger.datatypes import BIGINT, TEXT, fields, struct
 from spotledger.storage import warehouse as warehouse_module
 from spotledger.storage.scratch import CHECKPOINT_SETTING, shared_folder, staged
 from spotledger.storage.warehouse import Table, Warehouse
 from spotledger.storage.writes import append_new, delete, upsert
-from spotledger.types import BIGINT, TEXT, fields, struct
 from tests.builders import frame, tuples
 
 NOTES = Table("notes", struct(fields(BIGINT, "id"), fields(TEXT, "text")))
