@@ -1,3 +1,4 @@
+-- How many of each quarter's first-time buyers buy again in later quarters.
 WITH purchases AS (
     SELECT *, date_trunc('quarter', min(criacao_data) OVER (PARTITION BY organization_id))::DATE
               AS cohort_quarter

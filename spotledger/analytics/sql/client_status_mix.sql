@@ -1,3 +1,4 @@
+-- The monthly business that comes from new, repeated, seasonal and recurring clients.
 SELECT *, deal_count / sum(deal_count) OVER (PARTITION BY deal_month, pipeline_id) AS deal_share
 FROM (SELECT ${month_of: criacao_data} AS deal_month, pipeline_id, deal_status,
              count(*) AS deal_count, count(*) FILTER (iswon) AS won_deals,

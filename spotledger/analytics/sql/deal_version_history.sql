@@ -1,3 +1,4 @@
+-- The successive versions of each delivered deal, which the deals table overwrites.
 WITH edits AS (
     SELECT id AS main_id, edited_at,
            struct_pack(pipelinestep_id := pipelinestep.id, responsible_id := responsibleuser.id,

@@ -1,3 +1,4 @@
+-- Each seller's year in deals won and lost, ranked within their team.
 WITH teams AS (
     SELECT user_id, first(equipe_id ORDER BY entry_id) AS equipe_id
     FROM lookups WHERE kind = 'user' GROUP BY user_id

@@ -1,3 +1,4 @@
+-- How many deals, and how much value, stood in each funnel step at every month's end.
 WITH moves AS ${step_moves},
 months AS (
     SELECT unnest(generate_series(date_trunc('month', min(enterdate)), max(enterdate),

@@ -1,3 +1,4 @@
+-- The moves between funnel steps, and how long deals stay in a step before each.
 SELECT pipelinestep_id AS from_step, to_step, count(*) AS moves,
        count(DISTINCT main_id) AS deal_count,
        count(*) / sum(count(*)) OVER (PARTITION BY pipelinestep_id) AS move_share,

@@ -1,3 +1,4 @@
+-- Each organization as absent, prospect or active client, with the counts behind the label.
 SELECT organization_id, count(main_id) AS deal_count, count(main_id) FILTER (iswon) AS won_deals,
        count(main_id) FILTER (iswon IS NULL) AS unknown_deals,
        CASE WHEN count(main_id) = 0 THEN 'Cliente Ausente'

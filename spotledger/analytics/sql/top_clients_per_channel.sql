@@ -1,3 +1,4 @@
+-- The ten largest clients of each channel and year, by the value of their won items.
 WITH totals AS (
     SELECT year(criacao_data)::INT AS deal_year, channel_id, organization_id,
            ${money_sum: i.netvalue} AS netvalue, count(DISTINCT main_id) AS deal_count

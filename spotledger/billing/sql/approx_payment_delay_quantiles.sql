@@ -1,3 +1,4 @@
+-- The median and the tail of payment delays per channel and year.
 SELECT channel_id, due_year, len(delays) AS dues_count,
        delays[(len(delays) * 50 + 99) // 100] AS p50_days,
        delays[(len(delays) * 90 + 99) // 100] AS p90_days,

@@ -1,3 +1,4 @@
+-- How much of each deal's installments reaches the basket, and why the rest does not.
 WITH billed AS (
     SELECT main_id, ${money_sum: netvalue} AS dues_netvalue
     FROM stored_dues WHERE main_id IS NOT NULL GROUP BY main_id

@@ -1,3 +1,4 @@
+-- Allocated revenue by month, channel and location, with subtotals, for the dashboard.
 WITH pieces AS (
     SELECT main_id, ${month_of: duedate} AS due_month, s.channel_id, s.displaylocation_id,
            netvalue::DOUBLE * share AS piece

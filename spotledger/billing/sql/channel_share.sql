@@ -1,3 +1,4 @@
+-- Each channel and location's share of its deal's proposed net value.
 WITH totals AS (SELECT main_id, ${money_sum: netvalue} AS total FROM stored_items GROUP BY main_id),
 placed AS (
     SELECT main_id, channel_id, displaylocation_id, ${money_sum: netvalue} AS amount

@@ -1,3 +1,4 @@
+-- Installments enriched from the deals and items, refusing a join that could multiply them.
 SELECT dues_id, main_id,
        (SELECT min(organization_id) FROM stored_deals d
         WHERE deals_joined AND d.main_id IS NOT DISTINCT FROM u.main_id) AS organization_id,

@@ -1,3 +1,4 @@
+-- Installments with their location's name as an inner, left, right and outer join.
 WITH locations AS (SELECT * FROM lookups WHERE kind = 'displaylocation'),
 repeated AS (SELECT 1 FROM locations GROUP BY displaylocation_id HAVING count(*) > 1),
 paired AS (

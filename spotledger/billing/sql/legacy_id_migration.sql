@@ -1,3 +1,4 @@
+-- Replace retired channel and location ids in the stored dues and items; list the changes.
 SELECT * FROM (
     SELECT 'stored_dues' AS table_name, dues_id AS row_key,
            u.channel_id AS old_channel_id, ${current_channel: u.channel_id} AS channel_id,

@@ -1,3 +1,4 @@
+-- Each client's unpaid installments, grouped by how long they are overdue.
 SELECT organization_id,
        CASE WHEN days IS NULL THEN 'undated' WHEN days > 90 THEN 'over_90' WHEN days > 60 THEN '61_90'
             WHEN days > 30 THEN '31_60' WHEN days > 0 THEN '1_30' ELSE 'not_due' END AS age_band,

@@ -1,3 +1,4 @@
+-- Stored installments that their deal no longer lists, which an upsert alone never removes.
 SELECT dues_id, main_id, netvalue, duedate, record_id
 FROM stored_dues
 JOIN (SELECT id, record_id, [due.id FOR due IN dues IF due.id IS NOT NULL] AS listed

@@ -1,3 +1,4 @@
+-- The activities table after the raw lines of known deals, or of none, are merged into it.
 WITH texts AS (
     SELECT *, ${json_text: startDate} AS starts, ${json_text: endDate} AS ends,
            ${json_text: doneDate} AS done, ${json_text: checkin.date} AS checked

@@ -1,3 +1,4 @@
+-- The table of channels from proposal items, with retired ones folded into their successors.
 SELECT channel_id,
        CASE channel_id WHEN 934 THEN 'DIGITAL' WHEN 941 THEN 'REVISTA'
             ELSE nullif(${stripped: channel.name}, '') END AS channel_name,

@@ -1,3 +1,4 @@
+-- The funnel, company, deal type, contact person and product tables, stacked.
 SELECT dimension, id, nullif(name, '') AS name, nullif(tax_id, '') AS tax_id, isactive, isdeleted
 FROM (
     SELECT 'pipeline' AS dimension, *, title AS name FROM ${newest_in_deals: [pipeline]}

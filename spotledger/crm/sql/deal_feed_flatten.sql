@@ -1,3 +1,4 @@
+-- Every delivery of a deal with its nested records as plain columns, for simpler tools.
 SELECT record_id, id AS main_id,
        pipeline.id AS pipeline_id, pipeline.title AS pipeline_title,
        pipeline.isactive AS pipeline_isactive, pipeline.isdeleted AS pipeline_isdeleted,

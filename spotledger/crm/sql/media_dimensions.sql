@@ -1,3 +1,4 @@
+-- The display location, format and program tables, stacked.
 WITH delivered AS ${delivered_items},
 candidates AS (
     SELECT 'displaylocations' AS dimension, source, edited_at, record_id, place, displaylocation.*

@@ -1,3 +1,4 @@
+-- The e-mail addresses and phone numbers of clients and agencies, one per row.
 WITH listed AS (
     SELECT 'email' AS kind, unnest(emails) AS contact, * FROM ${dated_feed: organization_feed}
     UNION ALL

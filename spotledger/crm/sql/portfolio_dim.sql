@@ -1,3 +1,4 @@
+-- The table of the sellers' client portfolios, as listed in delivered organizations.
 SELECT id AS portfolio_id, user_id, IF(companyid = 12, 782, companyid) AS company_id,
        nullif(description, '') AS description, isactive,
        ${utc_time: p.startdate} AS startdate, ${utc_time: p.enddate} AS enddate,

@@ -1,3 +1,4 @@
+-- The proposals table as successive polls leave it, each updating the fields it carries.
 WITH polled AS (
     SELECT fetched_at, id AS proposal_id, deal.id AS main_id, executive.id AS executive_id, version,
            nullif(title, '') AS title, nullif(description, '') AS description,

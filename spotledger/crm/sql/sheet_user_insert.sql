@@ -1,3 +1,4 @@
+-- The users that the hand-kept sheet adds to the users table.
 SELECT id AS user_id, nullif(cpf, '') AS cpf, nullif(name, '') AS name, nullif(login, '') AS login,
        nullif(lastname, '') AS lastname, ${floored_id: s.equipe_id} AS equipe_id
 FROM (SELECT *, ${floored_id: user_id} AS id FROM user_sheet) s

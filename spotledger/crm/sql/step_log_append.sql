@@ -1,3 +1,4 @@
+-- The funnel history after the raw step logs of known deals are appended to it.
 WITH entries AS (
     SELECT line_id, ${json_id: id} AS id, ${json_id: dealId} AS main_id,
            ${json_id: pipelineId} AS pipeline_id, ${json_id: pipelineStepId} AS pipelinestep_id,

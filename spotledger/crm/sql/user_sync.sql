@@ -1,3 +1,4 @@
+-- The users table after the hand-kept sheet and the users named in deals are merged into it.
 WITH stored AS (
     SELECT user_id, cpf, name, login, lastname, equipe_id
     FROM lookups WHERE kind = 'user' AND user_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Load all feeds and sheets, repair the dues, rebuild the basket, and report table sizes.
 WITH opening AS (
     SELECT 'deals' AS table_name, main_id AS id FROM stored_deals
     UNION SELECT 'dues', dues_id FROM stored_dues

@@ -1,3 +1,4 @@
+-- How many step logs and activities reach their tables, and why the others do not.
 WITH fields AS (
     SELECT endpoint, record, ${json_id: id} AS id, ${json_id: dealId} AS deal,
            ${json_double: value} AS value,

@@ -1,3 +1,4 @@
+-- How many deal edits a daily 08:00 run would miss, and how many arrive late or twice.
 SELECT edited_at::DATE AS edit_date, count(*) AS edits,
        count(*) FILTER (edited_at::TIME >= '07:15' AND edited_at::TIME < '08:00') AS caught,
        count(*) FILTER (edited_at::TIME < '07:15' OR edited_at::TIME >= '08:00') AS missed,

@@ -1,3 +1,4 @@
+-- Each deal as an insert, an update, unchanged or stored only, with the columns that differ.
 WITH incoming AS ${incoming_deals},
 sides AS (
     SELECT *, 'old' AS side FROM stored_deals UNION ALL BY NAME SELECT *, 'new' AS side FROM incoming

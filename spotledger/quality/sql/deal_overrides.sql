@@ -1,3 +1,4 @@
+-- Where the deals table disagrees with the CRM on purpose, by the won and lost rules.
 SELECT * FROM (
     SELECT main_id, unnest(['iswon', 'pipelinestep_id', 'sequenceorder']) AS column_name,
            unnest([d.iswon::TEXT, d.pipelinestep.id::TEXT, d.sequenceorder::TEXT]) AS delivered_value,

@@ -1,3 +1,4 @@
+-- The null and repeated keys of every delivered entity, before it is merged.
 WITH keys AS (
     SELECT 'deals' AS entity, id FROM deal_feed
     UNION ALL SELECT 'proposals', id FROM proposal_feed

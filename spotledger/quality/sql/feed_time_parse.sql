@@ -1,3 +1,4 @@
+-- The deals' mixed time spellings as UTC timestamps and dates; bad ones are only counted.
 SELECT record_id, registered AS registerdate, edited_at AS lastupdatedate,
        registered::DATE AS criacao_data, edited_at::DATE AS atualizacao_data,
        list_count([nullif(f.registerdate, ''), nullif(f.lastupdatedate, '')])

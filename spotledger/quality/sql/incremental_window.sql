@@ -1,3 +1,4 @@
+-- The deal, proposal and organization records that one 45-minute poll covers.
 WITH records AS (
     SELECT 'deal_feed' AS feed, record_id, id, fetched_at, lastupdatedate FROM deal_feed
     UNION ALL SELECT 'proposal_feed', record_id, id, fetched_at, lastupdatedate FROM proposal_feed

@@ -1,3 +1,4 @@
+-- Which expected keys the raw records lack, and which unknown keys they bring.
 WITH records AS (
     SELECT * FROM ${parsed_lines} WHERE record IS NOT NULL AND endpoint IN ('step_logs', 'activities')
 ), sightings AS (

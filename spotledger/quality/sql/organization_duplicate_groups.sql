@@ -1,3 +1,4 @@
+-- Organizations grouped by a shared tax id, e-mail address or phone, also through others.
 WITH RECURSIVE holdings AS (
     SELECT DISTINCT id, kind, lower(${stripped: entry}) AS value
     FROM (SELECT id, 'cnpj' AS kind, cnpj AS entry FROM organization_feed

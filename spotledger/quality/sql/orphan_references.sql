@@ -1,3 +1,4 @@
+-- For each foreign key of the stored tables, the rows that point at something missing.
 WITH links (child_table, child_column, used, valid) AS (VALUES
     ('stored_dues', 'main_id', ARRAY(SELECT main_id FROM stored_dues),
      ARRAY(SELECT main_id FROM stored_deals)),

@@ -1,3 +1,4 @@
+-- The step-log numbers that must be floored, nulled or rejected to fit 64-bit columns.
 WITH cells AS (
     SELECT line_id, field_name, record ->> field_name AS text
     FROM (SELECT *, unnest(['id', 'dealId', 'pipelineId', 'pipelineStepId', 'companyId', 'value'])

@@ -1,3 +1,4 @@
+-- How many rows of each large table a sync would insert, update or leave alone.
 (WITH stored AS (FROM stored_deals), delivered AS ${incoming_deals}, merged AS ${deal_sync}
  SELECT 'deals' AS table_name, * FROM ${merge_counts: main_id})
 UNION ALL

@@ -10,7 +10,8 @@ from spotledger.functions.numbers import money_sum, ratio
 from spotledger.functions.text import empty_to_null
 from spotledger.functions.times import sheet_month
 from spotledger.operators.shape import union_all
-from spotledger.sales.sheet import LABELS, current_sales
+from spotledger.plans.report import RunReport
+from spotledger.sales.sheet import LABELS, latest_pull, sales_rows
 from spotledger.sources.inputs import DataDir, Inputs
 
 
@@ -32,7 +33,7 @@ def target_attainment(sales: DataFrame) -> DataFrame:
 
 def sales_target_attainment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sold value against target per seller and month, and for the year to date."""
-    return target_attainment(current_sales(Inputs.of(spark, data_dir)))
+    return target_attainment(_current_sales(Inputs.of(spark, data_dir)))
 
 
 def reported_against_billed(sales: DataFrame, dues: DataFrame, deals: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def sheet_vs_dues(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sheet's sales against the installments of won deals, by month and channel."""
     inputs = Inputs.of(spark, data_dir)
     return reported_against_billed(
-        current_sales(inputs), inputs.read("stored_dues"), inputs.read("stored_deals")
+        _current_sales(inputs), inputs.read("stored_dues"), inputs.read("stored_deals")
     )
 
 
@@ -79,7 +80,13 @@ def unmatched_labels(sales: DataFrame) -> DataFrame:
 
 def sales_unmatched_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Seller, platform and funnel labels that match nothing, with the sales left unassigned."""
-    return unmatched_labels(current_sales(Inputs.of(spark, data_dir)))
+    return unmatched_labels(_current_sales(Inputs.of(spark, data_dir)))
+
+
+def _current_sales(inputs: Inputs) -> DataFrame:
+    # No report uses these, but Spark cannot prune through the choice of one whole row per sale.
+    unused = ("area_negocio", "produto", "negocio", "origem", "porcentagem")
+    return sales_rows(latest_pull(inputs.read("sales_sheet")).drop(*unused), inputs, RunReport())
 
 
 def _with_month(sales: DataFrame) -> DataFrame:

@@ -69,15 +69,11 @@ def sales_rows(sheet: DataFrame, inputs: Inputs, report: RunReport) -> DataFrame
     return coerce(resolved, SALES.schema, keep=["pulled_at", *LABELS.values()])
 
 
-def current_sales(inputs: Inputs, report: RunReport | None = None) -> DataFrame:
-    """The ``sales_rows`` of the latest pull."""
-    return sales_rows(latest_pull(inputs.read("sales_sheet")), inputs, report or RunReport())
-
-
 @step(SALES)
 def load_sales(run: Run, stored: Snapshot) -> Snapshot:
     """Replace the sales table by the latest pull, forgetting what earlier pulls knew."""
-    return overwrite(stored, current_sales(run.inputs, run.report))
+    sheet = latest_pull(run.inputs.read("sales_sheet"))
+    return overwrite(stored, sales_rows(sheet, run.inputs, run.report))
 
 
 def sales_sheet_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:

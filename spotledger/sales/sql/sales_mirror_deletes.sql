@@ -1,3 +1,4 @@
+-- The sales rows that each pull of the sheet deletes, and whether they come back.
 WITH listed AS (SELECT pulled_at, sale_id FROM ${screened_sheet} WHERE reason IS NULL),
 ahead AS (
     SELECT (SELECT min(pulled_at) FROM listed l WHERE l.pulled_at > s.pulled_at) AS pulled_at,

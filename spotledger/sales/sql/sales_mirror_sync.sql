@@ -1,3 +1,4 @@
+-- The sales table after every pull of the sheet has inserted, updated and deleted in it.
 -- A row still counts if its sale is in every later pull.
 WITH sales AS (SELECT * EXCLUDE (user_label, channel_label, pipeline_label) FROM ${sales_per_pull}),
 unbroken AS (

@@ -1,3 +1,4 @@
+-- Sold value against target per seller and month, and for the year to date.
 SELECT *, CAST(sum(meta) OVER to_date AS DECIMAL(28, 2)) AS meta_ytd,
        CAST(sum(realizado) OVER to_date AS DECIMAL(28, 2)) AS realizado_ytd,
        realizado::DOUBLE / nullif(meta, 0)::DOUBLE AS attainment

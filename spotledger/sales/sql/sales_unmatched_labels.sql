@@ -1,3 +1,4 @@
+-- Seller, platform and funnel labels that match nothing, with the sales left unassigned.
 WITH sales AS ${current_sales}
 SELECT lookup_kind, nullif(text, '') AS label, count(*) AS row_count,
        ${money_sum: realizado} AS realizado

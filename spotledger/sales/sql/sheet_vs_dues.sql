@@ -1,3 +1,4 @@
+-- The sheet's sales against the installments of won deals, by month and channel.
 WITH reported AS (
     SELECT sales_month, channel_id, ${money_sum: realizado} AS sheet_value
     FROM ${current_sales} WHERE sales_month IS NOT NULL GROUP BY ALL

@@ -8,11 +8,12 @@ from spotledger import policy
 from spotledger.crm.records import dated_records
 from spotledger.datatypes import BIGINT, TIME, fields, struct
 from spotledger.functions.expressions import exprs
+from spotledger.operators.merge import rows_with_keys
 from spotledger.operators.shape import union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import DataDir
-from spotledger.storage.warehouse import Table
+from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
 
@@ -26,29 +27,51 @@ CHANGE_WINDOWS = Table(
 )
 
 
-def change_windows(deal_feed: DataFrame, minutes: int = policy.POLL_MINUTES) -> DataFrame:
-    """Deliveries, distinct edits and distinct deals per window of edit time.
+def sightings(deal_feed: DataFrame, minutes: int = policy.POLL_MINUTES) -> DataFrame:
+    """Running totals for each window of edit time, and for each deal and each edit within it.
 
-    A stream cannot count distinct values, and a set per window would pile up in one state row. So
-    each edit and each deal passes a deduplication, in which it has a state row of its own, and the
-    window counts those that come through.
+    A stream cannot count distinct values, and its deduplication would send all records of a busy
+    deal to one task. So every deal and edit is a group of its own, which is reduced before the
+    shuffle, and ``is_new`` as long as it has been seen in a single batch.
     """
-    records = dated_records(deal_feed, "fetched_at").selectExpr(
-        "*", f"window(edited_at, '{minutes} minutes').start AS window_start"
+    groups = "'window', NULL, NULL, 'deal', id, NULL, 'edit', id, edited_at"
+    return (
+        dated_records(deal_feed, "fetched_at")
+        .selectExpr("*", f"window(edited_at, '{minutes} minutes').start AS window_start")
+        .selectExpr(
+            "window_start",
+            f"stack(3, {groups}) AS (kind, deal, instant)",
+            "fetched_at",
+            # In a stream this is the time of the batch, which the checkpoint keeps for a replay.
+            "current_timestamp() AS batch_time",
+        )
+        .groupBy("window_start", "kind", "deal", "instant")
+        .agg(
+            *exprs(
+                "count(*) AS deliveries",
+                "max(fetched_at) AS last_fetched_at",
+                "min(batch_time) = max(batch_time) AS is_new",
+            )
+        )
+    )
+
+
+def updated_windows(windows: DataFrame, sighted: DataFrame) -> DataFrame:
+    """The windows that a batch of ``sightings`` touches, with its new edits and deals added."""
+    gains = sighted.selectExpr(
+        "*",
+        "bigint(is_new AND kind = 'edit') AS edits",
+        "bigint(is_new AND kind = 'deal') AS deal_count",
     )
-    first_sightings = records.selectExpr(
-        "window_start", "id", "stack(2, 'edit', edited_at, 'deal', NULL) AS (kind, instant)"
-    ).dropDuplicates()
-    deliveries = records.selectExpr("window_start", "'delivery' AS kind", "fetched_at")
     return (
-        union_all([deliveries, first_sightings])
+        union_all([rows_with_keys(windows, sighted, "window_start"), gains])
         .groupBy("window_start")
         .agg(
             *exprs(
-                "count_if(kind = 'delivery') AS deliveries",
-                "count_if(kind = 'edit') AS edits",
-                "count_if(kind = 'deal') AS deal_count",
-                "max(fetched_at) AS last_fetched_at",
+                "max(deliveries) AS deliveries",
+                "sum(edits) AS edits",
+                "sum(deal_count) AS deal_count",
+                "max(last_fetched_at) AS last_fetched_at",
             )
         )
     )
@@ -58,9 +81,12 @@ def follow_change_windows(run: Run, deal_feed: DataFrame) -> None:
     """Keep the table of windows current from a stream of deals."""
 
     def handle(batch: Batch) -> None:
-        batch.apply(CHANGE_WINDOWS, lambda stored: stored.patched(batch.rows))
+        def add(stored: Snapshot) -> Snapshot:
+            return stored.patched(updated_windows(stored.rows(), batch.rows))
+
+        batch.apply(CHANGE_WINDOWS, add)
 
-    catch_up(run, "follow_change_windows", change_windows(deal_feed), handle)
+    catch_up(run, "follow_change_windows", sightings(deal_feed), handle)
 
 
 def stream_change_windows(spark: SparkSession, data_dir: DataDir) -> DataFrame:

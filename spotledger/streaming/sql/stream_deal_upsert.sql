@@ -1,3 +1,4 @@
+-- The deals table after the feed has streamed into it, each column from its newest edit.
 SELECT main_id, arg_max(COLUMNS(* EXCLUDE (main_id, layer)), layer)
 FROM (SELECT *, 0 AS layer FROM stored_deals
       UNION ALL BY NAME

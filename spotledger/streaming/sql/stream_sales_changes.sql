@@ -1,3 +1,4 @@
+-- The inserts, updates and deletes between successive copies of the sales sheet.
 WITH cells AS (
     SELECT pulled_at, sale_id, nullif(meta, '') AS meta, nullif(realizado, '') AS realizado
     FROM sales_sheet WHERE sale_id NOT IN ('', '#REF!')

@@ -141,10 +141,11 @@ def test_a_reassigned_deal_counts_once_despite_a_stop(make_run, deliver):
     assert statuses() == [(1, 0, "Cliente Ausente"), (2, 0, "Cliente Ausente"), (3, 1, "Prospect")]
 
 
-def test_windows_count_a_replayed_batch_once(make_run, deliver):
+@pytest.mark.parametrize("just_after", [False, True], ids=["before the commit", "after it"])
+def test_windows_count_a_replayed_batch_once(make_run, deliver, just_after):
     run = make_run()
     feed = deliver("deal_feed", edit(1, 1), edit(1, 1), edit(2, 30))
-    with stop_at_commit(CHANGE_WINDOWS, just_after=True):
+    with stop_at_commit(CHANGE_WINDOWS, just_after):
         follow_change_windows(run, feed)
     deliver("deal_feed", edit(1, 1), {"id": 1, "lastupdatedate": "2025-04-01T00:44:59.999999"})
     follow_change_windows(run, feed)
