@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from spotledger.functions.expressions import exprs
 from spotledger.operators.skew import spread_join
-from spotledger.storage.scratch import staged, staged_if_large
+from spotledger.storage.scratch import iterated, staged_if_large
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Map each ``node`` to its ``root``, the smallest node it can reach. Roots have no row."""
-    links = staged(
+    links = (
         edges.where(f"{one_end} != {other_end}")
         .selectExpr(
             f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS peer"
         )
         .distinct()
     )
-    while not _is_settled(links):
-        links = staged(_link_smaller_peers(staged_if_large(_link_larger_peers(links))))
-    return links.withColumnRenamed("peer", "root")
+    return iterated(links, _contracted, _is_settled).withColumnRenamed("peer", "root")
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    return _link_smaller_peers(staged_if_large(_link_larger_peers(links)))
 
 
 def _link_larger_peers(links: DataFrame) -> DataFrame:

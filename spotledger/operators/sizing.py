@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -18,3 +18,8 @@ def is_large(rows: DataFrame) -> bool:
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return input_bytes(rows) > settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -68,6 +70,16 @@ class SharedPath:
         self._file_system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def transient_child(self, purpose: str) -> Iterator[SharedPath]:
+        """Make a new, empty folder in this one, which is removed when the block ends."""
+        child = self.unique_child(purpose)
+        child.make_folder()
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._path, True)
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)

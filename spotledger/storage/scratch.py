@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from spotledger.storage.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -32,8 +37,19 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> SharedPath:
-    """A new path in the shared folder. What is written there lasts as long as the application."""
-    return _application_folder(shared_folder(spark)).unique_child(purpose)
+    """A new path in the shared folder. It lasts as long as its scope, or else the application."""
+    return _current_folder(spark).unique_child(purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of the block, the scratch space that this thread takes inside it."""
+    with _current_folder(spark).transient_child("scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -42,9 +58,35 @@ def staged(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. As Parquet, the rows also keep a known size, and
     later passes read only the columns they need.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    write_parquet(rows, path)
-    return read_parquet(rows.sparkSession, rows.schema, path)
+    return _staged_at(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a computation, and free whatever it staged on the way."""
+    path = scratch_path(spark, "stage")
+    with scratch_scope(spark):
+        return _staged_at(compute(), path)
+
+
+def iterated(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until the rows are ``done``. At most two passes take up scratch space."""
+    spark, rows = start.sparkSession, staged(start)
+    if done(rows):
+        return rows
+    with ExitStack() as previous:
+        while True:
+            with ExitStack() as current:
+                path = current.enter_context(_current_folder(spark).transient_child("pass")) / "rows"
+                with scratch_scope(spark):
+                    rows = _staged_at(step(rows), path)
+                previous.close()
+                if done(rows):
+                    result = scratch_path(spark, "stage")
+                    path.move_to(result)
+                    return read_parquet(spark, rows.schema, result)
+                previous.push(current.pop_all())
 
 
 def staged_if_large(rows: DataFrame) -> DataFrame:
@@ -62,6 +104,15 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: SharedPath | s
     return spark.read.schema(ddl(schema)).parquet(*map(str, paths))
 
 
+def _staged_at(rows: DataFrame, path: SharedPath) -> DataFrame:
+    write_parquet(rows, path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
+
+
+def _current_folder(spark: SparkSession) -> SharedPath:
+    return _SCOPE.get() or _application_folder(shared_folder(spark))
+
+
 @cache
 def _application_folder(shared: SharedPath) -> SharedPath:
     return shared.temporary_child("spotledger")

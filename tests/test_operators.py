@@ -131,7 +131,8 @@ class TestSpreadJoin:
         return frame(as_if_large, "key BIGINT, label STRING", rows)
 
     def test_hot_keys_include_null(self, facts):
-        assert tuples(hot_keys(facts, ["key"]), "key") == [(None,), (7,)]
+        hashed = facts.selectExpr("key", "xxhash64(key) AS _key_hash").distinct()
+        assert tuples(hashed.join(hot_keys(facts, ["key"]), "_key_hash"), "key") == [(None,), (7,)]
         assert hot_keys(facts, ["id"]) is None
 
     @pytest.mark.parametrize("null_safe", [False, True])
