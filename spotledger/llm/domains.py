@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.llm.arrays import split_words
@@ -17,6 +17,7 @@ from spotledger.llm.frames import text_of
 FEATURES = 1 << 16
 # How far each domain's word frequencies are drawn towards those of all domains together.
 SMOOTHING = 0.1
+DOMAIN_FIELDS = "posterior array<double>, domain string"
 
 
 class DomainModel(NamedTuple):
@@ -68,13 +69,19 @@ def predict_domains(documents: DataFrame, model: DomainModel) -> DataFrame:
 
     A null or empty text gets the priors. Of equally likely ones, the first is the ``domain``.
     """
-    shared = broadcast(documents.sparkSession, model)
+    predictor = domain_predictor(documents.sparkSession, model)
+    return with_computed(documents, text_of(), DOMAIN_FIELDS, predictor)
+
+
+def domain_predictor(spark: SparkSession, model: DomainModel) -> Callable[[pa.Array], list]:
+    """The work of ``predict_domains`` as a function of a batch of texts."""
+    shared = broadcast(spark, model)
 
     def predicted(texts: pa.Array) -> list:
         posteriors = shared.value.posteriors(texts)
         return [posteriors.tolist(), np.take(shared.value.domains, posteriors.argmax(axis=1))]
 
-    return with_computed(documents, text_of(), "posterior array<double>, domain string", predicted)
+    return predicted
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

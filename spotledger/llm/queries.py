@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spotledger.llm import bpe
 from spotledger.llm.arrays import flat_values
 from spotledger.llm.batches import with_computed
-from spotledger.llm.domains import fit_domains, predict_domains
+from spotledger.llm.domains import DOMAIN_FIELDS, domain_predictor, fit_domains
 from spotledger.llm.frames import broadcast_if_few, text_of, words_of
 from spotledger.llm.licences import scan_licences
 from spotledger.llm.main_text import extract_main_text, fit_weights
@@ -26,7 +26,7 @@ from spotledger.llm.near_duplicates import duplicate_groups
 from spotledger.llm.pretokens import tokenizer_file
 from spotledger.llm.quality_rules import BASE_RULES, judge_quality
 from spotledger.llm.substrings import mark_repeats
-from spotledger.llm.token_counts import count_tokens
+from spotledger.llm.token_counts import COUNT_FIELDS, count_tokens, token_counter
 from spotledger.llm.token_files import read_token_files, write_token_files
 from spotledger.llm.vocabulary import load_vocabulary
 from spotledger.storage.scratch import scratch_path
@@ -107,8 +107,10 @@ def language_rates(
     documents: DataFrame, labelled: DataFrame, mixture: Mixture = LANGUAGE_MIXTURE
 ) -> DataFrame:
     """Count the documents' tokens, classify them as the labelled texts teach, and fit their rates."""
-    model = fit_domains(labelled, list(mixture.weights))
-    classified = predict_domains(count_tokens(documents, tokenizer_file(COUNTING_MODEL)), model)
+    predict = domain_predictor(documents.sparkSession, fit_domains(labelled, list(mixture.weights)))
+    count = token_counter(documents, tokenizer_file(COUNTING_MODEL))
+    fields = f"{COUNT_FIELDS}, {DOMAIN_FIELDS}"
+    classified = with_computed(documents, text_of(), fields, lambda one: count(one) + predict(one))
     return fit_rates(classified.select("doc_id", "n_tokens", "domain", "posterior"), mixture)
 
 

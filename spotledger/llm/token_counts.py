@@ -6,6 +6,7 @@ ones, then in its worker's cache, and only then given to the tokenizer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -34,26 +35,36 @@ from spotledger.llm.vocabulary import load_vocabulary
 
 TABLE_SLOTS = 1 << 18
 CACHE_SLOTS = 1 << 22
-# The table is filled from excerpts of this length.
+# The table is filled from so many excerpts of this length.
+EXCERPTS = 2000
 EXCERPT_CHARS = 2000
+COUNT_FIELDS = "n_tokens long"
 
 
-def count_tokens(documents: DataFrame, tokenizer: str | Path, excerpts: int = 2000) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer: str | Path, excerpts: int = EXCERPTS
+) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of each whole ``text`` without begin or end tokens.
 
     ``tokenizer`` is a SentencePiece ``.model``, a ``tokenizers`` file or ``.tiktoken`` ranks. The
     broadcast table is filled from at most ``excerpts`` random excerpts. They decide where a length
     is found, never what it is. A null or empty text has 0 tokens, and repeated rows stay.
     """
+    counter = token_counter(documents, tokenizer, excerpts)
+    return with_computed(documents, text_of(), COUNT_FIELDS, counter)
+
+
+def token_counter(
+    documents: DataFrame, tokenizer: str | Path, excerpts: int = EXCERPTS
+) -> Callable[[pa.Array], list]:
+    """The work of ``count_tokens`` as a function of a batch of texts, to be combined with others."""
     path = Path(tokenizer)
     lengths = PieceLengths(path) if path.suffix == ".model" else BpeLengths(path)
     share = min(1.0, excerpts * EXCERPT_CHARS / max(known_bytes(documents), 1))
     sample = documents.sample(share, seed=0).select(F.left(text_of(), F.lit(EXCERPT_CHARS)))
     texts = pa.array([row[0] for row in sample.take(excerpts)], pa.string())
     counter = broadcast(documents.sparkSession, TokenCounter(lengths, texts))
-    return with_computed(
-        documents, text_of(), "n_tokens long", lambda batch: [counter.value.count(batch)]
-    )
+    return lambda batch: [counter.value.count(batch)]
 
 
 class TokenCounter:
