@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotledger.crm.activities import incoming_activities, parse_activities
-from spotledger.crm.deals import OUTCOME, known_deals
+from spotledger.crm.activities import delivered_activities
+from spotledger.crm.deals import OUTCOME
 from spotledger.functions.expressions import exprs
 from spotledger.functions.numbers import money_sum, ratio
 from spotledger.functions.times import month_of
 from spotledger.sources.inputs import DataDir, Inputs, first_entries
-from spotledger.storage.scratch import staged_if_large
 
 
 def scorecard(deals: DataFrame, users: DataFrame) -> DataFrame:
@@ -66,8 +65,5 @@ def monthly_activity(activities: DataFrame) -> DataFrame:
 
 def activity_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each seller's monthly calls and visits: planned, done, checked in, and on won deals."""
-    inputs = Inputs.of(spark, data_dir)
     needed = ["main_id", "organization_id", "user_id", "startdate", "isdone", "checkin_date"]
-    records = staged_if_large(parse_activities(inputs.read("api_lines"), needed))
-    deals = known_deals(inputs.read("stored_deals"), inputs.read("deal_feed"))
-    return monthly_activity(incoming_activities(records, deals))
+    return monthly_activity(delivered_activities(Inputs.of(spark, data_dir), needed))

@@ -14,7 +14,6 @@ from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
 from spotledger.sources.inputs import DataDir, Inputs
-from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import update, upsert
 from spotledger.tables import DEALS, ORGANIZATIONS
@@ -109,7 +108,7 @@ def label_deals(run: Run, stored: Snapshot) -> Snapshot:
     labeled = with_deal_status(stored.rows().withColumnRenamed("deal_status", "stored_status"))
     # Only the labels go through the counting; the wide rows are fetched for the changed ones alone.
     news = labeled.where(_is_news("deal_status")).select("main_id", "deal_status")
-    return upsert(stored, staged_if_large(news))
+    return upsert(stored, news)
 
 
 @step(ORGANIZATIONS)

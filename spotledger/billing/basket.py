@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.billing.dues import sync_dues
-from spotledger.billing.repair import repair_dues
+from spotledger.billing.repair import billing_rows, repair_dues
 from spotledger.crm.proposals import sync_items
 from spotledger.functions.expressions import exprs
 from spotledger.functions.numbers import money_sum, ratio
@@ -72,7 +72,7 @@ def allocate(dues: DataFrame, shares: DataFrame) -> DataFrame:
 @step(BASKET, after=[sync_dues, sync_items, repair_dues])
 def rebuild_basket(run: Run, stored: Snapshot) -> Snapshot:
     """Replace the basket by that of the dues and items as they now stand."""
-    shares = placement_shares(run.warehouse.read(ITEMS))
+    shares = placement_shares(billing_rows(run, ITEMS))
     return overwrite(stored, allocate(run.warehouse.read(DUES), shares))
 
 

@@ -46,9 +46,8 @@ def payments_with_copies(dues: DataFrame, /, **conditions: str) -> DataFrame:
     return keep_best(per_deal, SAME_PAYMENT, SURVIVOR, [*dues.columns, *in_deal], overall)
 
 
-def dues_dedup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def remove_repeated_dues(run: Run) -> DataFrame:
     """Remove repeated installments from the dues table; list the survivors and their copies."""
-    run = trial_run(spark, data_dir, DUES)
     survivors = staged(payments_with_copies(run.warehouse.read(DUES), copies="true"))
     run.apply(Step("remove_repeated_dues", DUES, lambda _, stored: overwrite(stored, survivors)))
     return survivors.selectExpr(
@@ -57,3 +56,8 @@ def dues_dedup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         "copies - 1 AS removed",
         "copies - copies_in_deal AS removed_other_deal",
     )
+
+
+def dues_dedup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The installments that are left once the repeated ones are removed, with their copies."""
+    return remove_repeated_dues(trial_run(spark, data_dir, DUES))

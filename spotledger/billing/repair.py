@@ -20,20 +20,31 @@ from spotledger.functions.times import month_of
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
 from spotledger.sources.inputs import DataDir, Inputs
-from spotledger.storage.scratch import staged
-from spotledger.storage.warehouse import Snapshot
-from spotledger.storage.writes import delete, observed
+from spotledger.storage.scratch import staged, staged_if_large
+from spotledger.storage.warehouse import Snapshot, Table, Warehouse
+from spotledger.storage.writes import observed
 from spotledger.tables import DEALS, DUES, ITEMS
 
 _CHANNEL_FILLED = "channel_source != 'stored'"
 
+# All that the repair and the basket need to know about deals and items.
+_BILLING_COLUMNS = {
+    DEALS: "main_id responsible_id product_id iswon netvalue",
+    ITEMS: "item_id main_id product_id channel_id displaylocation_id isgroupingproduct netvalue",
+}
+
+
+def billing_rows(run: Run, table: Table) -> DataFrame:
+    """The deals or items as they now stand. Their patches are resolved once for all readers."""
+    return run.once(_resolved, run.warehouse, table, run.warehouse.open(table).version)
+
 
 @step(DUES, after=[sync_deals, sync_dues, sync_items])
 def repair_dues(run: Run, stored: Snapshot) -> Snapshot:
     """Apply all three repairs in one commit, against the deals and items as they now stand."""
     evidence = Evidence(
-        deals=run.warehouse.read(DEALS),
-        items=run.warehouse.read(ITEMS),
+        deals=billing_rows(run, DEALS),
+        items=billing_rows(run, ITEMS),
         products=run.inputs.lookup("product"),
         locations=run.inputs.lookup("displaylocation"),
     )
@@ -51,9 +62,11 @@ def repair_dues(run: Run, stored: Snapshot) -> Snapshot:
         channels_filled="sum(channels_filled)",
         duplicates_deleted="sum(duplicates)",
     )
-    deduplicated = stored.replaced(payments)
-    pruned = delete(deduplicated, outdated_dues(deduplicated.rows(), evidence.deals))
-    return pruned.counted({**cleaned.get, "outdated_deleted": pruned.counts["deleted"]})
+    marked, pruned = observed(
+        mark_outdated(staged(payments.select(*DUES.columns)), evidence.deals),
+        outdated_deleted="count_if(is_outdated)",
+    )
+    return stored.replaced(marked.where("NOT is_outdated")).counted(cleaned.get | pruned.get)
 
 
 def dues_repair(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -97,3 +110,9 @@ def dues_repair_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much billed value the repair keeps and removes in each month; changes no table."""
     inputs = Inputs.of(spark, data_dir)
     return repair_impact(inputs.read("stored_dues"), Evidence.as_stored(inputs))
+
+
+def _resolved(warehouse: Warehouse, table: Table, version: int) -> DataFrame:
+    state = warehouse.open(table, version)
+    rows = state.rows().select(*_BILLING_COLUMNS[table].split())
+    return staged_if_large(rows) if state.patches else rows

@@ -14,7 +14,8 @@ from spotledger.analytics.status import refresh_statuses
 from spotledger.billing.retired_ids import migrate
 from spotledger.catalog import QUERIES
 from spotledger.crm.lines import ACTIVITIES, STEP_LOGS
-from spotledger.plans import full_sync, landing, recovery
+from spotledger.dashboards.revenue import REVENUE_MART, publish_revenue
+from spotledger.plans import full_sync, landing, recovery, responses
 from spotledger.plans.opening import open_tables, start_empty
 from spotledger.plans.run import Run
 from spotledger.quality.changes import report_pending_changes
@@ -34,6 +35,8 @@ JOBS: dict[str, tuple[Callable[[Run], object], Sequence[Table]]] = {
     "sync": (full_sync.sync_everything, ()),
     "basket": (full_sync.refresh_basket, (DEALS, DUES, ITEMS)),
     "statuses": (refresh_statuses, (DEALS, ORGANIZATIONS)),
+    "revenue-mart": (publish_revenue, (DEALS, ORGANIZATIONS)),
+    "responses": (responses.land_responses, ()),
     "register": (recovery.sync_register, ()),
     "retired-ids": (migrate, (DUES, ITEMS)),
     "pending-changes": (report_pending_changes, (DEALS, DUES, ITEMS, ORGANIZATIONS)),
@@ -58,7 +61,14 @@ DELIVERIES = {
     "sales_sheet": landing.land_pull,
 }
 
-_DERIVED = (recovery.REGISTER, organizations.STATUSES, monitor.CHANGE_WINDOWS, sales.SALES_CHANGES)
+_DERIVED = (
+    REVENUE_MART,
+    responses.LANDED_RESPONSES,
+    recovery.REGISTER,
+    organizations.STATUSES,
+    monitor.CHANGE_WINDOWS,
+    sales.SALES_CHANGES,
+)
 TABLES = {table.name: table for table in (*full_sync.TABLES, *_DERIVED)}
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
@@ -190,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "print or write a query's result", inputs, shown, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--warehouse", help="read the stored tables from here, not from the export")
+    query.add_argument("--warehouse", help="read the synced tables from here, not their sources")
 
     add("start-empty", _start_empty, "begin without the export of an old database", warehouse)
     add("list", _list, "list the queries")

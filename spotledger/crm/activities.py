@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.crm import lines
-from spotledger.crm.deals import known_deal_ids
+from spotledger.crm.deals import known_deal_ids, known_deals, with_outcome
+from spotledger.datatypes import TEXT, fields, struct
 from spotledger.functions.times import is_unreadable
 from spotledger.operators.dedup import best_values
-from spotledger.operators.shape import coerce, fenced
+from spotledger.operators.shape import coerce
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
-from spotledger.sources.inputs import DataDir
+from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.ndjson import with_fields
-from spotledger.storage.scratch import staged_if_large
+from spotledger.storage.scratch import staged
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import upsert
 from spotledger.tables import ACTIVITIES, ACTIVITY_TYPES, DEALS
@@ -37,7 +38,7 @@ TIME_KEYS = {
     "donedate": "doneDate",
     "checkin_date": "checkin.date",
 }
-TEXT_KEYS = {"title": "title", "notes": "notes"}
+TEXT_KEYS = {"title": "title", "notes": "notes", "type_description": "type.description"}
 FLAG_KEYS = {"isdone": "isDone", "isallday": "isAllDay"}
 
 
@@ -45,7 +46,7 @@ def parse_activities(api_lines: DataFrame, columns: list[str] | None = None) ->
     """The activity lines as table rows, or only their id and ``columns``, accepted or rejected.
 
     Times are strict here: an activity with a time that cannot be read is rejected whole. A check-in
-    without a date does not count.
+    without a date does not count. Whole rows also get a ``type_description``. The result is staged.
     """
     raw = with_fields(
         lines.endpoint_lines(api_lines, lines.ACTIVITIES),
@@ -58,11 +59,12 @@ def parse_activities(api_lines: DataFrame, columns: list[str] | None = None) ->
         "IF(checkin_date != '', longitude, NULL) AS checkin_longitude",
     )
     time_texts = f"struct({', '.join(TIME_KEYS)}) AS time_texts"
-    typed = coerce(raw, ACTIVITIES.schema, keep=[*lines.LINE_COLUMNS, time_texts])
+    whole = struct(ACTIVITIES.schema, fields(TEXT, "type_description"))
+    typed = coerce(raw, whole, keep=[*lines.LINE_COLUMNS, time_texts])
     bad_time = " OR ".join(is_unreadable(f"time_texts.{name}", name) for name in TIME_KEYS)
     faults = {"no_id": "activity_id IS NULL", "unreadable_time": bad_time}
-    wanted = [ACTIVITIES.key, *columns] if columns else ACTIVITIES.columns
-    return lines.judged(typed, wanted, faults)
+    wanted = [ACTIVITIES.key, *columns] if columns else whole.names
+    return staged(lines.judged(typed, wanted, faults), api_lines.sparkSession)
 
 
 def incoming_activities(records: DataFrame, deals: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def incoming_activities(records: DataFrame, deals: DataFrame) -> DataFrame:
 @step(ACTIVITIES)
 def sync_activities(run: Run, stored: Snapshot) -> Snapshot:
     """Upsert the delivered activities."""
-    records = staged_if_large(parse_activities(run.inputs.read("api_lines")))
+    records = run.once(parse_activities, run.inputs.read("api_lines")).drop("type_description")
     with run.setting_aside("rejected_activities", lines.rejected(records)):
         return upsert(stored, incoming_activities(records, known_deal_ids(run, records)))
 
@@ -93,22 +95,25 @@ def activity_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return trial_run(spark, data_dir, DEALS).apply(sync_activities).rows()
 
 
-def activity_types(api_lines: DataFrame) -> DataFrame:
-    """Each type that any activity names, with the last description given for it."""
-    raw = with_fields(
-        lines.endpoint_lines(api_lines, lines.ACTIVITIES),
-        numbers={"type_id": NUMBER_KEYS["type_id"]},
-        texts={"description": "type.description"},
-    )
-    typed = fenced(coerce(raw, ACTIVITY_TYPES.schema, keep=["line_id"]))
-    named = typed.where("type_id IS NOT NULL")
+def delivered_activities(inputs: Inputs, columns: list[str]) -> DataFrame:
+    """The activities, with each deal's outcome ``won``: as synced, or else from the raw lines."""
+    if inputs.warehouse:
+        activities, deals = map(inputs.warehouse.read, (ACTIVITIES, DEALS))
+        return with_outcome(activities, deals, spread_by="activity_id")
+    deals = known_deals(inputs.read("stored_deals"), inputs.read("deal_feed"))
+    return incoming_activities(parse_activities(inputs.read("api_lines"), columns), deals)
+
+
+def activity_types(records: DataFrame) -> DataFrame:
+    """Each type that any parsed activity names, with the last description given for it."""
+    named = records.where("type_id IS NOT NULL").withColumnRenamed("type_description", "description")
     return best_values(named, ["type_id"], ["line_id"], ["description"])
 
 
 @step(ACTIVITY_TYPES)
 def sync_activity_types(run: Run, stored: Snapshot) -> Snapshot:
     """Upsert the activity types."""
-    return upsert(stored, activity_types(run.inputs.read("api_lines")))
+    return upsert(stored, activity_types(run.once(parse_activities, run.inputs.read("api_lines"))))
 
 
 def activity_type_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -12,9 +12,11 @@ from spotledger.functions.text import empty_to_null
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.merge import rows_touched
 from spotledger.operators.shape import coerce, flatten_structs, union_all
+from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
 from spotledger.sources.inputs import DataDir, Inputs
+from spotledger.storage.scratch import staged_if_large
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import upsert
 from spotledger.tables import DEAL_ROW, DEALS
@@ -76,7 +78,14 @@ def known_deals(deals: DataFrame, feed: DataFrame) -> DataFrame:
 def known_deal_ids(run: Run, records: DataFrame) -> DataFrame:
     """The known deals against which to check the ``main_id`` of some records during a run."""
     stored = rows_touched(run.warehouse.read(DEALS), records, "main_id")
-    return known_deals(stored, run.inputs.read("deal_feed")).select("main_id")
+    delivered = run.once(_delivered_ids, run.inputs.read("deal_feed"))
+    return known_deals(stored, delivered).select("main_id")
+
+
+def with_outcome(rows: DataFrame, deals: DataFrame, spread_by: str) -> DataFrame:
+    """Add the outcome ``won`` of each row's deal."""
+    outcomes = deals.selectExpr("main_id", f"{OUTCOME} AS won")
+    return spread_join(rows, outcomes, ["main_id"], "left", spread_by=spread_by)
 
 
 @step(DEALS)
@@ -118,3 +127,7 @@ def product_lines(feed: DataFrame) -> DataFrame:
 def deal_product_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All products of each delivered deal, of which the deals table keeps only the first."""
     return product_lines(Inputs.of(spark, data_dir).read("deal_feed"))
+
+
+def _delivered_ids(feed: DataFrame) -> DataFrame:
+    return staged_if_large(feed.select("id").distinct())

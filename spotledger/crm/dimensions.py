@@ -1,7 +1,7 @@
 """The small tables that the CRM delivers only as records nested in deals, proposals and clients.
 
 Each is extracted the same way: list every occurrence, and let the best one supply the whole row.
-Every extraction reads only the nested columns it needs.
+One pass over a feed does that for all its tables, and reads only the nested columns they need.
 """
 
 from __future__ import annotations
@@ -12,101 +12,126 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spotledger import policy, tables
-from spotledger.crm.records import BEST_SOURCE, ORIGIN, elements, nested
+from spotledger.crm.records import BEST_SOURCE, EDITED_AT
 from spotledger.datatypes import BIGINT, FLAG, TEXT, fields, struct
 from spotledger.functions.expressions import literal, mapped
 from spotledger.functions.text import stripped
 from spotledger.operators.dedup import keep_best
-from spotledger.operators.shape import coerce, conform, union_all
+from spotledger.operators.shape import coerce, conform, fenced, union_all
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, Step
 from spotledger.sources.inputs import DataDir, Inputs
+from spotledger.storage.scratch import staged
 from spotledger.storage.warehouse import Snapshot, Table
 from spotledger.storage.writes import upsert
 
 
-def best_occurrences(occurrences: DataFrame, table: Table) -> DataFrame:
-    """One row of the table per non-null ``id``: from the best source, and there the newest."""
-    keyed = occurrences.where("id IS NOT NULL").withColumnRenamed("id", table.key)
-    typed = coerce(keyed, table.schema, keep=ORIGIN)
-    return keep_best(typed, [table.key], BEST_SOURCE, table.columns)
+def _in_items(name: str, *item_lists: str) -> list[str]:
+    """The struct ``name`` of the proposal items that have an id."""
+    return [
+        f"zip_with({items}.id, {items}.{name}, (item, entry) -> IF(item IS NULL, NULL, entry))"
+        for items in item_lists
+    ]
+
+
+# Where each table's entries occur in a record of each feed: as lists of structs, the best first.
+_PLACES: dict[str, dict[Table, list[str]]] = {
+    "deal_feed": {
+        tables.PIPELINES: ["array(pipeline)"],
+        tables.PIPELINE_STEPS: ["array(pipelinestep)"],
+        tables.COMPANIES: ["array(company)"],
+        tables.DEAL_TYPES: ["array(dealtype)"],
+        tables.PERSONS: ["array(person)"],
+        tables.PRODUCTS: ["arrays_zip(products.id, products.name)"],
+    },
+    "proposal_feed": {
+        tables.CHANNELS: _in_items("channel", "items", "itemsdigital"),
+        tables.LOCATIONS: _in_items("displaylocation", "items"),
+        tables.FORMATS: _in_items("format", "items", "itemsdigital"),
+        tables.PROGRAMS: _in_items("program", "items"),
+    },
+    "organization_feed": {
+        tables.SEGMENTS: ["segments"],
+        tables.PORTFOLIOS: ["customerportfolios"],
+    },
+}
+
+
+def feed_catalog(inputs: Inputs, feed_name: str) -> DataFrame:
+    """The best occurrence of each ``id`` of each ``dimension`` in a feed, from a single scan.
+
+    A row has its ``ORIGIN`` and the raw fields of all dimensions, null where its own lacks them.
+    """
+    feed = inputs.read(feed_name)
+    places = [
+        (table, rank, entries)
+        for table, lists in _PLACES[feed_name].items()
+        for rank, entries in enumerate(lists)
+    ]
+    listed = feed.selectExpr(*(entries for _, _, entries in places))
+    own_fields = [column.dataType.elementType.names for column in listed.schema]
+    all_fields = sorted(set().union(*own_fields))
+    widened = [
+        f"coalesce(transform({entries}, (entry, position) -> struct("
+        f"{literal(table.name)} AS dimension, {rank} AS source_rank, position, "
+        + ", ".join(f"{f'entry.{name}' if name in own else 'NULL'} AS {name}" for name in all_fields)
+        + ")), array())"
+        for (table, rank, entries), own in zip(places, own_fields)
+    ]
+    records = feed.selectExpr(EDITED_AT, "record_id", f"concat({', '.join(widened)}) AS entries")
+    occurrences = fenced(records, "entries").selectExpr("* EXCEPT (entries)", "inline(entries)")
+    return staged(keep_best(occurrences.where("id IS NOT NULL"), ["id", "dimension"], BEST_SOURCE))
+
+
+def _dimension(
+    table: Table, refine: Callable[[DataFrame, Inputs], DataFrame] = lambda entries, _: entries
+) -> Step:
+    [feed_name] = (name for name, places in _PLACES.items() if table in places)
 
-
-def _dimension(table: Table, occurrences: Callable[[Inputs], DataFrame]) -> Step:
     def sync(run: Run, stored: Snapshot) -> Snapshot:
-        return upsert(stored, best_occurrences(occurrences(run.inputs), table))
+        catalog = run.once(feed_catalog, run.inputs, feed_name)
+        entries = refine(catalog.where(f"dimension = {literal(table.name)}"), run.inputs)
+        return upsert(stored, coerce(entries.withColumnRenamed("id", table.key), table.schema))
 
     return Step(f"sync_{table.name}", table, sync)
 
 
-def _in_deals(name: str) -> Callable[[Inputs], DataFrame]:
-    return lambda inputs: nested(inputs.read("deal_feed"), name)
-
-
-def _in_items(inputs: Inputs, name: str, *item_lists: str) -> DataFrame:
-    """The struct ``name`` of all proposal items with an id; the first list is the best source."""
-    feed = inputs.read("proposal_feed")
-    items = union_all(
-        elements(feed, f"arrays_zip({items}.id, {items}.{name})", source_rank=rank)
-        for rank, items in enumerate(item_lists)
-    )
-    return items.where("id IS NOT NULL").selectExpr(f"{name}.*", *ORIGIN)
-
-
-def _products(inputs: Inputs) -> DataFrame:
-    return elements(inputs.read("deal_feed"), "arrays_zip(products.id, products.name)")
-
-
-def _channels(inputs: Inputs) -> DataFrame:
-    current = _in_items(inputs, "channel", "items", "itemsdigital").selectExpr(
-        "* EXCEPT (id)", f"{mapped('id', policy.RETIRED_CHANNELS)} AS id"
-    )
-    return current.selectExpr(
-        "*",
+def _current_channels(entries: DataFrame, inputs: Inputs) -> DataFrame:
+    current = entries.selectExpr("* EXCEPT (id)", f"{mapped('id', policy.RETIRED_CHANNELS)} AS id")
+    return keep_best(current, ["id"], BEST_SOURCE).selectExpr(
+        "id",
         f"{mapped('id', policy.CHANNEL_NAMES, stripped('name'))} AS channel_name",
         f"{mapped('id', policy.CHANNEL_INITIALS, 'initials')} AS channel_initials",
     )
 
 
-def _locations(inputs: Inputs) -> DataFrame:
+def _with_geotargets(entries: DataFrame, inputs: Inputs) -> DataFrame:
     geotargets = inputs.lookup("geotarget").selectExpr(
         "displaylocation_id AS id", "name", "initials", "1 AS source_rank", "entry_id AS record_id"
     )
-    return union_all([_in_items(inputs, "displaylocation", "items"), geotargets])
-
-
-def _formats(inputs: Inputs) -> DataFrame:
-    return _in_items(inputs, "format", "items", "itemsdigital")
-
-
-def _programs(inputs: Inputs) -> DataFrame:
-    return _in_items(inputs, "program", "items")
-
-
-def _segments(inputs: Inputs) -> DataFrame:
-    return elements(inputs.read("organization_feed"), "segments")
+    return keep_best(union_all([entries, geotargets.where("id IS NOT NULL")]), ["id"], BEST_SOURCE)
 
 
-def _portfolios(inputs: Inputs) -> DataFrame:
-    return elements(inputs.read("organization_feed"), "customerportfolios").selectExpr(
+def _current_portfolios(entries: DataFrame, inputs: Inputs) -> DataFrame:
+    return entries.selectExpr(
         "*",
         f"{mapped('companyid', policy.RETIRED_COMPANIES)} AS company_id",
         "lastupdatedate AS atualizacao_data",
     )
 
 
-sync_pipelines = _dimension(tables.PIPELINES, _in_deals("pipeline"))
-sync_pipeline_steps = _dimension(tables.PIPELINE_STEPS, _in_deals("pipelinestep"))
-sync_companies = _dimension(tables.COMPANIES, _in_deals("company"))
-sync_deal_types = _dimension(tables.DEAL_TYPES, _in_deals("dealtype"))
-sync_persons = _dimension(tables.PERSONS, _in_deals("person"))
-sync_products = _dimension(tables.PRODUCTS, _products)
-sync_channels = _dimension(tables.CHANNELS, _channels)
-sync_locations = _dimension(tables.LOCATIONS, _locations)
-sync_formats = _dimension(tables.FORMATS, _formats)
-sync_programs = _dimension(tables.PROGRAMS, _programs)
-sync_segments = _dimension(tables.SEGMENTS, _segments)
-sync_portfolios = _dimension(tables.PORTFOLIOS, _portfolios)
+sync_pipelines = _dimension(tables.PIPELINES)
+sync_pipeline_steps = _dimension(tables.PIPELINE_STEPS)
+sync_companies = _dimension(tables.COMPANIES)
+sync_deal_types = _dimension(tables.DEAL_TYPES)
+sync_persons = _dimension(tables.PERSONS)
+sync_products = _dimension(tables.PRODUCTS)
+sync_channels = _dimension(tables.CHANNELS, _current_channels)
+sync_locations = _dimension(tables.LOCATIONS, _with_geotargets)
+sync_formats = _dimension(tables.FORMATS)
+sync_programs = _dimension(tables.PROGRAMS)
+sync_segments = _dimension(tables.SEGMENTS)
+sync_portfolios = _dimension(tables.PORTFOLIOS, _current_portfolios)
 
 
 def funnel_step_dim(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -4,29 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from spotledger.functions.numbers import money_total
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import SOURCES
-from spotledger.sources.ndjson import read_ndjson
+from spotledger.sources.ndjson import as_written, classify_lines, read_lines
 from spotledger.storage.scratch import staged
 
 
-def ingest_feed(run: Run, feed: str, folder: str, lower_keys: bool = False) -> DataFrame:
-    """Decode a folder of JSON lines under the schema of a feed; quarantine its malformed lines."""
-    decoded = staged(read_ndjson(run.spark, folder, SOURCES[feed], lower_keys))
-    malformed = decoded.where("malformed_line IS NOT NULL").selectExpr(
-        "malformed_file AS file", "malformed_line AS line"
+def decode_lines(run: Run, feed: str, lines: DataFrame, decoder: str) -> DataFrame:
+    """Put the fields of each JSON ``line`` in its place, as a decoder of ``ndjson`` reads them.
+
+    Blank lines are skipped, and malformed ones go into quarantine with their other columns.
+    """
+    origin = [name for name in lines.columns if name != "line"]
+    decoded = staged(
+        classify_lines(lines)
+        .where("line_status != 'blank'")
+        .selectExpr(*origin, "IF(record IS NULL, line, NULL) AS line", f"inline(array({decoder}))"),
+        run.spark,
     )
+    malformed = decoded.where("line IS NOT NULL").select(*lines.columns)
     run.quarantine(f"malformed_{feed}_lines", malformed)
-    return decoded.where("malformed_line IS NULL").drop("malformed_line", "malformed_file")
+    return decoded.where("line IS NULL").drop("line")
+
+
+def ingest_feed(run: Run, feed: str, folder: str) -> DataFrame:
+    """Decode a folder of JSON lines under the schema of a feed; quarantine its malformed lines."""
+    lines = read_lines(run.spark, folder).drop("position")
+    return decode_lines(run, feed, lines, as_written(SOURCES[feed])).drop("file")
 
 
 def delivery_digest(deal_feed: DataFrame) -> DataFrame:
     """One row per delivered deal with the sizes and totals of its lists, to check a load by."""
     amounts = "array_compact(dues.netvalue)"
-    total = (
-        f"aggregate({amounts}, CAST(0 AS DECIMAL(28, 2)),"
-        " (total, amount) -> CAST(total + amount AS DECIMAL(28, 2)))"
-    )
     return deal_feed.selectExpr(
         "record_id",
         "id AS main_id",
@@ -36,5 +46,5 @@ def delivery_digest(deal_feed: DataFrame) -> DataFrame:
         "organization.id AS organization_id",
         "coalesce(array_size(agencies.id), 0L) AS agency_count",
         "coalesce(array_size(dues.netvalue), 0L) AS dues_count",
-        f"IF(array_size({amounts}) > 0, {total}, NULL) AS dues_netvalue",
+        f"IF(array_size({amounts}) > 0, {money_total(amounts)}, NULL) AS dues_netvalue",
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from spotledger.functions.expressions import literal
-from spotledger.operators.shape import fenced
+from spotledger.operators.skew import spread_join
 from spotledger.sources.ndjson import classify_lines
 
 STEP_LOGS = "step_logs"
@@ -18,24 +18,22 @@ LINE_COLUMNS = ("line_id", "line", "line_status")
 
 
 def endpoint_lines(api_lines: DataFrame, *endpoints: str) -> DataFrame:
-    """The parsed lines of some endpoints, without the blank ones."""
-    wanted = api_lines.where(f"endpoint IN ({', '.join(map(literal, endpoints))})")
-    return classify_lines(wanted).where("line_status != 'blank'")
+    """The classified lines of some endpoints."""
+    return classify_lines(api_lines.where(f"endpoint IN ({', '.join(map(literal, endpoints))})"))
 
 
 def judged(records: DataFrame, columns: list[str], faults: Mapping[str, str]) -> DataFrame:
-    """Each line once, with its ``line_id``, the ``columns`` and a ``rejection`` if it is unusable.
+    """Each line with its ``line_id``, the ``columns`` and a ``rejection`` if it is unusable.
 
-    The rejection is ``malformed``, or the name of the first of the ``faults`` that holds. Only
-    rejected rows keep the text of their ``line``, so the shuffle that drops the copies of a
-    retried landing does not carry raw JSON.
+    The rejection is ``blank``, ``malformed``, or the name of the first of the ``faults`` that
+    holds. Only rejected rows keep the text of their ``line``. The copies of a retried landing stay,
+    since choosing one record per id removes them anyway.
     """
     cases = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in faults.items())
-    rejection = f"CASE WHEN line_status = 'malformed' THEN 'malformed' {cases} END AS rejection"
-    verdicts = records.selectExpr("*", rejection).selectExpr(
+    rejection = f"CASE WHEN line_status != 'record' THEN line_status {cases} END AS rejection"
+    return records.selectExpr("*", rejection).selectExpr(
         "line_id", *columns, "rejection", "IF(rejection IS NULL, NULL, line) AS line"
     )
-    return fenced(verdicts, *columns, "rejection").distinct()
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -44,5 +42,22 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The other lines of ``judged``, unchanged, with the reason."""
-    return records.where("rejection IS NOT NULL").select("line_id", "rejection", "line")
+    """The other lines of ``judged`` that are not blank, each once and unchanged, with the reason."""
+    return records.where("rejection != 'blank'").select("line_id", "rejection", "line").distinct()
+
+
+def with_deal_check(endpoint: str, records: DataFrame, deals: DataFrame) -> DataFrame:
+    """The ``id`` and ``main_id`` of each judged line once, rejected also for want of a known deal.
+
+    That rejection is ``unknown_deal``, or ``no_deal`` for a step log; an activity needs no deal.
+    """
+    once = records.select("line_id", "id", "main_id", "rejection").distinct()
+    known = deals.selectExpr("main_id", "true AS is_known")
+    checked = spread_join(once, known, ["main_id"], "left", spread_by="line_id", skewed_like=records)
+    without_deal = "'no_deal'" if endpoint == STEP_LOGS else "NULL"
+    return checked.selectExpr(
+        f"{literal(endpoint)} AS endpoint",
+        "* EXCEPT (rejection, is_known)",
+        f"CASE WHEN rejection IS NOT NULL THEN rejection WHEN main_id IS NULL THEN {without_deal}"
+        " WHEN is_known IS NULL THEN 'unknown_deal' END AS rejection",
+    )

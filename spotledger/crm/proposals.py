@@ -83,9 +83,9 @@ def sync_items(run: Run, stored: Snapshot) -> Snapshot:
     """Upsert the items of the delivered proposals."""
     feed, geotargets = run.inputs.read("proposal_feed"), run.inputs.lookup("geotarget")
     # Items are the bulk of the feed, so the quarantine only points at them and reads just ids.
-    places = union_all(
-        feed.selectExpr("record_id", f"'{key}' AS list", f"posexplode({key}.id) AS (position, id)")
-        for key in ("items", "itemsdigital")
+    lists = "stack(2, 'items', items.id, 'itemsdigital', itemsdigital.id) AS (list, ids)"
+    places = feed.selectExpr("record_id", lists).selectExpr(
+        "record_id", "list", "posexplode(ids) AS (position, id)"
     )
     with run.setting_aside("items_without_id", places.where("id IS NULL").drop("id")):
         return upsert(stored, incoming_items(feed, geotargets, run.report))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.crm import lines
-from spotledger.crm.deals import known_deal_ids, known_deals
+from spotledger.crm.deals import known_deal_ids, known_deals, with_outcome
 from spotledger.functions.numbers import beyond_bigint, to_decimal, to_double
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.shape import coerce
@@ -14,7 +14,7 @@ from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
 from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.ndjson import with_fields
-from spotledger.storage.scratch import staged_if_large
+from spotledger.storage.scratch import staged
 from spotledger.storage.warehouse import Snapshot
 from spotledger.storage.writes import append_new
 from spotledger.tables import DEALS, STEP_HISTORY
@@ -31,7 +31,7 @@ NUMBER_KEYS = {
 
 
 def parse_step_logs(api_lines: DataFrame) -> DataFrame:
-    """The step-log lines as history rows, each accepted or rejected."""
+    """The step-log lines as history rows, each accepted or rejected. The result is staged."""
     raw = with_fields(
         lines.endpoint_lines(api_lines, lines.STEP_LOGS),
         numbers=NUMBER_KEYS,
@@ -42,7 +42,7 @@ def parse_step_logs(api_lines: DataFrame) -> DataFrame:
     too_large = f"IF({near_limit}, {beyond_bigint(to_decimal('value'))}, false) AS too_large"
     typed = coerce(raw, STEP_HISTORY.schema, keep=[*lines.LINE_COLUMNS, too_large])
     faults = {"no_id": "id IS NULL", "out_of_range": "too_large"}
-    return lines.judged(typed, STEP_HISTORY.columns, faults)
+    return staged(lines.judged(typed, STEP_HISTORY.columns, faults), api_lines.sparkSession)
 
 
 def history_entries(records: DataFrame, deals: DataFrame) -> DataFrame:
@@ -54,9 +54,8 @@ def history_entries(records: DataFrame, deals: DataFrame) -> DataFrame:
     return keep_best(known, ["id"], [smallest("line_id")]).drop("line_id")
 
 
-def append_lines(run: Run, stored: Snapshot, api_lines: DataFrame) -> Snapshot:
-    """Add the new entries among some raw lines to the history, and quarantine the bad lines."""
-    records = staged_if_large(parse_step_logs(api_lines))
+def append_records(run: Run, stored: Snapshot, records: DataFrame) -> Snapshot:
+    """Add the new entries among some parsed lines to the history, and quarantine the bad lines."""
     with run.setting_aside("rejected_step_logs", lines.rejected(records)):
         return append_new(stored, history_entries(records, known_deal_ids(run, records)))
 
@@ -64,7 +63,7 @@ def append_lines(run: Run, stored: Snapshot, api_lines: DataFrame) -> Snapshot:
 @step(STEP_HISTORY)
 def append_step_logs(run: Run, stored: Snapshot) -> Snapshot:
     """Append the delivered step logs of known deals."""
-    return append_lines(run, stored, run.inputs.read("api_lines"))
+    return append_records(run, stored, run.once(parse_step_logs, run.inputs.read("api_lines")))
 
 
 def step_log_append(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -73,7 +72,10 @@ def step_log_append(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def delivered_history(inputs: Inputs) -> DataFrame:
-    """The history that the inputs amount to, with each deal's outcome ``won``; writes no table."""
-    records = staged_if_large(parse_step_logs(inputs.read("api_lines")))
+    """The history, with each deal's outcome ``won``: as synced, or else as the raw lines have it."""
+    if inputs.warehouse:
+        entries, deals = map(inputs.warehouse.read, (STEP_HISTORY, DEALS))
+        return with_outcome(entries, deals, spread_by="id")
+    records = parse_step_logs(inputs.read("api_lines"))
     deals = known_deals(inputs.read("stored_deals"), inputs.read("deal_feed"))
     return history_entries(records, deals)

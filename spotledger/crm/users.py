@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotledger.crm.records import BEST_SOURCE, nested
+from spotledger.crm.records import BEST_SOURCE, elements
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.guarded_join import Lookup, guard
-from spotledger.operators.shape import coerce, fenced, union_all
+from spotledger.operators.shape import coerce, fenced
 from spotledger.plans.opening import trial_run
 from spotledger.plans.report import RunReport
 from spotledger.plans.run import Run, step
@@ -28,10 +28,8 @@ def deal_users(feed: DataFrame, executives: DataFrame, report: RunReport) -> Dat
 
     If that list repeats a login it cannot be trusted, and all users are kept without a team.
     """
-    named = union_all(
-        nested(feed, role, source_rank=rank)
-        for rank, role in enumerate(["registeredbyuser", "responsibleuser"])
-    )
+    roles = elements(feed, "array(registeredbyuser, responsibleuser)")
+    named = roles.selectExpr("* EXCEPT (source_rank)", "position AS source_rank")
     users = keep_best(
         named.where("id IS NOT NULL"), ["id"], BEST_SOURCE, ["name", "lastname", "login", "cpf"]
     ).withColumnRenamed("id", "user_id")

@@ -69,6 +69,14 @@ def money_sum(amount: str, over: str = "") -> str:
     return f"CAST(coalesce(sum({amount}){window}, 0) AS DECIMAL(28, 2))"
 
 
+def money_total(amounts: str) -> str:
+    """The exact sum of a list of amounts; nulls count as 0."""
+    return (
+        f"aggregate({amounts}, CAST(0 AS DECIMAL(28, 2)),"
+        " (total, amount) -> CAST(total + coalesce(amount, 0) AS DECIMAL(28, 2)))"
+    )
+
+
 def ratio(part: str, whole: str) -> str:
     """One number divided by another as a double; null when dividing by zero."""
     return f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))"

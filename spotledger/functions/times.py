@@ -48,6 +48,11 @@ def sheet_month(text: str) -> str:
     return f"IF({text} RLIKE r'{_SHEET_MONTH}', try_cast({first_day} AS DATE), NULL)"
 
 
+def seconds_between(start: str, end: str) -> str:
+    """The time from one timestamp to another in seconds, to the microsecond."""
+    return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE)"
+
+
 def hours_between(start: str, end: str) -> str:
     """The time from one timestamp to another in hours, to the microsecond."""
-    return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE) / 3600"
+    return f"{seconds_between(start, end)} / 3600"

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from spotledger.functions.expressions import literal
+from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.skew import spread_join
 from spotledger.plans.opening import trial_run
@@ -26,9 +24,8 @@ _INPUTS = {
     "client": "organization_id",
 }
 
-# The model has a weight per channel and hash bucket, so both are bounded.
-_BUCKETS = 2**15
-MAX_CHANNELS = 1_000
+# How far a channel's frequencies are drawn towards those of all channels together.
+_SMOOTHING = 0.3
 
 
 def examples(dues: DataFrame, deals: DataFrame, test_from: date) -> DataFrame:
@@ -46,7 +43,7 @@ def examples(dues: DataFrame, deals: DataFrame, test_from: date) -> DataFrame:
         "user_id",
         f"CASE WHEN channel_id IS NULL THEN 'fill' WHEN duedate < {literal(test_from)} THEN 'train'"
         " ELSE 'test' END AS split",
-        *(f"CAST({value} AS STRING) AS {name}" for name, value in _INPUTS.items()),
+        *(f"coalesce(string({value}), '') AS {name}" for name, value in _INPUTS.items()),
     )
 
 
@@ -61,13 +58,17 @@ def suggest_channels(
     """
     rows = staged(examples(dues, deals, test_from))
     training, others = rows.where("split = 'train'"), rows.where("split != 'train'")
-    channels = _commonest_first(training)
-    if not channels:
+    channels = staged(training.groupBy("channel_id").agg(F.expr("count(*) AS channel_dues")))
+    commonest = keep_best(
+        channels, [], ["channel_dues", smallest("channel_id")], totals=["sum(channel_dues) AS dues"]
+    ).first()
+    if not commonest.dues:
         return others.selectExpr(
             "dues_id", "split", "bigint(NULL) AS predicted_channel_id", "double(NULL) AS confidence"
         )
-    predicted = _predict(training, others, channels)
-    accuracies = _accuracies(training, predicted.where("split = 'test'"), channels[0])
+    cases = _predict(others.select(*_INPUTS).distinct(), _lifts(training, channels), commonest)
+    predicted = spread_join(others, staged(cases), list(_INPUTS), "inner", spread_by="dues_id")
+    accuracies = _accuracies(training, predicted.where("split = 'test'"), commonest.channel_id)
     report.operation("suggest_channels", "quality on the test dues", accuracies)
     return predicted.select("dues_id", "split", "predicted_channel_id", "confidence")
 
@@ -81,23 +82,42 @@ def dues_channel_prediction(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return suggestions
 
 
-def _commonest_first(training: DataFrame) -> list[int]:
-    counts = training.groupBy("channel_id").count().limit(MAX_CHANNELS + 1).collect()
-    if len(counts) > MAX_CHANNELS:
-        raise ValueError(f"The dues name more than {MAX_CHANNELS} channels")
-    return [channel for channel, _ in sorted(counts, key=lambda row: (-row[1], row[0]))]
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"posexplode(array({', '.join(_INPUTS)})) AS (feature, value)")
 
 
-def _predict(training: DataFrame, others: DataFrame, channels: list[int]) -> DataFrame:
-    catalog = f"array({', '.join(f'{channel}L' for channel in channels)})"
-    hasher = FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=_BUCKETS)
-    labeled = training.selectExpr("*", f"array_position({catalog}, channel_id) - 1 AS label")
-    model = NaiveBayes(smoothing=0.1).fit(hasher.transform(labeled))
-    scored = model.transform(hasher.transform(others))
-    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-        *others.columns,
-        f"{catalog}[int(prediction)] AS predicted_channel_id",
-        "array_max(chances) AS confidence",
+def _lifts(training: DataFrame, channels: DataFrame) -> DataFrame:
+    """The model: a row for each value of an input and each channel that was seen with it.
+
+    ``lift``, times the number of training dues, is how much the value raises the channel's share.
+    """
+    counts = staged(_with_features(training).groupBy("feature", "value", "channel_id").count())
+    values = counts.groupBy("feature", "value").agg(F.expr("sum(count) AS value_dues"))
+    of_value = spread_join(counts, values, ["feature", "value"], "inner", spread_by="channel_id")
+    of_both = spread_join(of_value, channels, ["channel_id"], "inner", spread_by="value")
+    return of_both.selectExpr("*", "count / value_dues / channel_dues AS lift")
+
+
+def _predict(cases: DataFrame, lifts: DataFrame, commonest: Row) -> DataFrame:
+    """The likeliest channel of each combination of inputs, by naive Bayes.
+
+    A channel that was seen with none of the values keeps its prior weight, so of all those only the
+    commonest can win. The others are never listed, and enter the confidence by their total.
+    """
+    boost = f"{(1 - _SMOOTHING) / _SMOOTHING * commonest.dues}D"
+    seen = spread_join(
+        _with_features(cases), lifts, ["feature", "value"], "inner", spread_by=", ".join(_INPUTS)
+    ).selectExpr(*_INPUTS, "channel_id", "channel_dues", f"log1p({boost} * lift) AS evidence")
+    fallback = cases.selectExpr("*", f"{commonest.channel_id}L", f"{commonest.channel_dues}L", "0D")
+    weights = (
+        seen.union(fallback)
+        .groupBy(*_INPUTS, "channel_id", "channel_dues")
+        .agg(*exprs("channel_dues * exp(sum(CAST(evidence AS DECIMAL(12, 9)))) AS weight"))
+    )
+    total = f"{commonest.dues} + sum(weight - channel_dues) AS total"
+    best = keep_best(weights, list(_INPUTS), ["weight", smallest("channel_id")], totals=[total])
+    return best.selectExpr(
+        *_INPUTS, "channel_id AS predicted_channel_id", "least(weight / total, 1) AS confidence"
     )
 
 

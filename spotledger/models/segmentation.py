@@ -18,9 +18,6 @@ _MEASURES = [f"log1p(greatest({name}, 0))" for name in ("recency_days", "won_dea
 
 _SEED = 7
 
-# Among fewer distinct positions than this, the sampling start of k-means may miss some and fail.
-_FEW_POSITIONS = 50
-
 
 def buying_profiles(deals: DataFrame) -> DataFrame:
     """Per buyer, the days from its last purchase to anyone's last, and what it has bought."""
@@ -62,9 +59,8 @@ def client_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def _fit_centers(positions: DataFrame, segments: int) -> KMeansModel:
-    learner = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01)
-    distinct = positions.distinct()
-    found = distinct.limit(_FEW_POSITIONS).count()
-    if found < _FEW_POSITIONS:
-        return learner.setK(min(segments, found)).setInitMode("random").fit(distinct)
-    return learner.fit(positions)
+    """Fit on each distinct position, weighted by its clients, from distinct starting centers."""
+    weighted = positions.groupBy("features").count()
+    found = weighted.limit(segments).count()
+    learner = KMeans(k=found, weightCol="count", initMode="random", seed=_SEED, maxIter=50, tol=0.01)
+    return learner.fit(weighted)

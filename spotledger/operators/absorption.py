@@ -2,75 +2,58 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from spotledger.operators.shape import local_frame
+from spotledger.functions.expressions import exprs
 from spotledger.operators.skew import spread_join
-from spotledger.storage.scratch import staged
+from spotledger.storage.scratch import iterated
 
-# Up to this many states the equations are solved directly, as one dense matrix of at most 32 MB.
-MAX_DIRECT_STATES = 2_000
+# Walks are followed until no state has more than this share of them still going.
+TOLERANCE = 1e-13
 
-# Beyond that, walks are followed until no state has more than this share of them still going.
-TOLERANCE = 1e-10
 
-
-def success_probabilities(
-    transitions: DataFrame, max_direct: int = MAX_DIRECT_STATES, tolerance: float = TOLERANCE
-) -> DataFrame:
+def success_probabilities(transitions: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Solve an absorbing Markov chain for the ``probability`` of success from each ``state``.
 
     ``transitions`` has one row per ``state`` and ``next_state`` with the number of ``moves``. A
     null next state ends the walk, and ``successes`` counts the moves that ended it well. Every
-    state must be able to reach an end.
+    state must be able to reach an end; one that can reach no success gets exactly 0.
+
+    Each pass squares the table of transitions, so n passes follow walks of 2 ** n moves.
     """
-    if transitions.select("state").distinct().count() > max_direct:
-        return _iterate(transitions, tolerance)
-    schema = StructType([transitions.schema["state"], StructField("probability", DoubleType())])
-    return local_frame(transitions.sparkSession, _solve(transitions.toArrow()).items(), schema)
 
+    def is_decided(chain: DataFrame) -> bool:
+        return chain.where(f"undecided > {tolerance}").isEmpty()
 
-def _solve(transitions: pa.Table) -> dict[int, float]:
-    states = transitions["state"].unique()
-    end = len(states)
-    origins = pc.index_in(transitions["state"], states).to_numpy()
-    targets = pc.index_in(transitions["next_state"], states).fill_null(end).to_numpy()
-    counts = np.zeros((end, end + 1))
-    counts[origins, targets] = transitions["moves"].to_numpy()
-    moves, onward = counts.sum(axis=1), counts[:, :end]
-    successes = np.bincount(origins, transitions["successes"].to_numpy(), minlength=end)
+    ends = iterated(_shares(transitions), _squared, is_decided).where("next_state IS NULL")
+    return ends.selectExpr("state", "least(successes / moves, 1) AS probability")
 
-    # States that cannot reach a success are left out of the equations, so they get exactly 0.
-    hopeful = frontier = successes > 0
-    while frontier.any():
-        frontier = onward[:, frontier].any(axis=1) & ~hopeful
-        hopeful = hopeful | frontier
-    equations = (np.diag(moves) - onward)[np.ix_(hopeful, hopeful)]
-    probabilities = np.zeros(end)
-    probabilities[hopeful] = np.linalg.solve(equations, successes[hopeful])
-    return dict(zip(states.to_pylist(), probabilities.clip(0, 1).tolist()))
 
+def _squared(chain: DataFrame) -> DataFrame:
+    onward = chain.selectExpr("state AS next_state", "struct(next_state, moves, successes) AS second")
+    return _shares(
+        spread_join(chain, onward, ["next_state"], "left", spread_by="state").selectExpr(
+            "state",
+            "second.next_state",
+            "moves * coalesce(second.moves, 1) AS moves",
+            "successes + moves * coalesce(second.successes, 0) AS successes",
+        )
+    )
 
-def _iterate(transitions: DataFrame, tolerance: float) -> DataFrame:
-    """Extend all walks by one move per pass; ``undecided`` bounds the error that is left."""
-    ahead = transitions.selectExpr(
-        "*", "0D AS probability", "IF(next_state IS NULL, 0D, 1D) AS undecided"
+
+def _shares(transitions: DataFrame) -> DataFrame:
+    """Moves as shares of their state's. A move back to the same state changes no outcome."""
+    merged = (
+        transitions.where("state IS DISTINCT FROM next_state")
+        .groupBy("state", "next_state")
+        .agg(*exprs("sum(moves) AS weight", "sum(successes) AS won"))
+    )
+    total = "sum(weight) OVER (PARTITION BY state)"
+    going_on = "sum(IF(next_state IS NULL, 0, weight)) OVER (PARTITION BY state)"
+    return merged.selectExpr(
+        "state",
+        "next_state",
+        f"weight / {total} AS moves",
+        f"won / {total} AS successes",
+        f"{going_on} / {total} AS undecided",
     )
-    while True:
-        values = staged(
-            ahead.groupBy("state").agg(
-                F.expr(
-                    "sum(successes + moves * coalesce(probability, 0)) / sum(moves) AS probability"
-                ),
-                F.expr("sum(moves * coalesce(undecided, 0)) / sum(moves) AS undecided"),
-            )
-        )
-        if values.where(f"undecided > {tolerance}").isEmpty():
-            return values.drop("undecided")
-        of_next = values.withColumnRenamed("state", "next_state")
-        ahead = spread_join(transitions, of_next, ["next_state"], "left", spread_by="state")

@@ -29,8 +29,11 @@ def rows_with_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFra
     keys = delivered.select(key).distinct()
     if is_large(stored):
         keys = staged(keys)
-        count, low, high = keys.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-        in_range = f"{key} >= {literal(low)} AND {key} <= {literal(high)}"
+        # The bounds travel as text, since Python's own types lack some values, such as year 10000.
+        bounds = (f"string({bound}({key}))" for bound in ("min", "max"))
+        count, *texts = keys.selectExpr(f"count({key})", *bounds).first()
+        low, high = (f"CAST({literal(text)} AS {dict(keys.dtypes)[key]})" for text in texts)
+        in_range = f"{key} >= {low} AND {key} <= {high}"
         stored = stored.where(in_range if count else "false")
         if count <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)

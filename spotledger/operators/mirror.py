@@ -11,6 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from spotledger.operators.skew import spread_join
+from spotledger.storage.scratch import staged
+
 
 def with_presence(copies: DataFrame, key: str, taken_at: str) -> DataFrame:
     """Tell for each row how its key fares in the neighbouring copies.
@@ -19,12 +22,13 @@ def with_presence(copies: DataFrame, key: str, taken_at: str) -> DataFrame:
     last copy; ``removed_at``, the time of the next copy if that lacks the key; and
     ``seen_again_at``, the time of the next copy that has it.
     """
-    times = copies.selectExpr(f"sort_array(collect_set({taken_at}))").scalar()
-    numbered = (
-        copies.withColumn("_times", times)
-        .selectExpr("*", f"CAST(array_position(_times, {taken_at}) AS INT) AS _number")
-        .selectExpr("* EXCEPT (_times)", "get(_times, _number) AS _next_copy")
+    # One row per copy passes through this window.
+    in_order = f"OVER (ORDER BY {taken_at})"
+    times = copies.select(taken_at).distinct()
+    sequence = times.selectExpr(
+        "*", f"row_number() {in_order} AS _number", f"lead({taken_at}) {in_order} AS _next_copy"
     )
+    numbered = spread_join(copies, staged(sequence), [taken_at], "inner", spread_by=key)
     by_key = f"OVER (PARTITION BY {key} ORDER BY {taken_at})"
     return numbered.selectExpr(
         *copies.columns,

@@ -14,15 +14,16 @@ from spotledger.crm.organizations import sync_organizations
 from spotledger.crm.proposals import sync_items, sync_proposals
 from spotledger.crm.step_log import append_step_logs
 from spotledger.crm.users import sync_teams, sync_users
-from spotledger.datatypes import TEXT, fields, struct
+from spotledger.datatypes import BIGINT, TEXT, fields, struct
 from spotledger.functions.expressions import exprs, literal
 from spotledger.operators.shape import local_frame, union_all
+from spotledger.plans.accounting import accounted, accounts_of
 from spotledger.plans.opening import open_table, trial_run
-from spotledger.plans.run import Run
+from spotledger.plans.run import Run, Step
 from spotledger.sales.mirror import mirror_sales
 from spotledger.sources.inputs import DataDir
 from spotledger.storage.warehouse import Snapshot, Table
-from spotledger.tables import BASKET, DEALS, DUES, ITEMS
+from spotledger.tables import ACTIVITIES, BASKET, DEALS, DUES, ITEMS, STEP_HISTORY
 
 # In the order of their commits: a table becomes visible after those that its rows point to.
 SYNC_STEPS = (
@@ -53,13 +54,17 @@ SYNC_STEPS = (
 
 TABLES = (*(step.table for step in SYNC_STEPS), BASKET)
 
+# These take in only the lines whose deal is stored or delivered.
+_OF_KNOWN_DEALS = (STEP_HISTORY, ACTIVITIES)
+
 
 def sync_everything(run: Run) -> DataFrame:
     """Sync all tables, repair the dues and rebuild the basket; count the rows before and after.
 
-    A step that fails leaves its table as it was, and the others go on with what is there. The
+    A step that fails leaves its table as it was, and the others go on. Only the steps that build on
+    it are held back: a repair against stale deals or items would delete valid dues for good. The
     failure is recorded in ``run.report``, which is then saved. Running again with the same run id
-    makes up for the steps that did not commit.
+    makes up for the steps that did not commit. The report also accounts for every input row.
     """
     before: dict[Table, Snapshot] = {}
 
@@ -67,10 +72,20 @@ def sync_everything(run: Run) -> DataFrame:
         with run.report.catching(f"open_{table.name}"):
             before[table] = run.state_before(open_table(run, table))
 
-    run.concurrently(open_or_report, TABLES)
-    for steps in (SYNC_STEPS, [repair_dues], [rebuild_basket]):
+    def may_start(step: Step) -> bool:
         # Writing a table that failed to open would bury its opening state for good.
-        run.apply_in_order([step for step in steps if step.table in before], keep_going=True)
+        needed = [step.table, DEALS] if step.table in _OF_KNOWN_DEALS else [step.table]
+        missing = [f"open_{table.name}" for table in needed if table not in before]
+        missing += [other.name for other in step.after if not run.has_committed(other)]
+        if missing:
+            run.report.warning(step.name, f"held back for want of {', '.join(missing)}")
+        return not missing
+
+    run.concurrently(open_or_report, TABLES)
+    for steps in (map(accounted, SYNC_STEPS), [repair_dues], [rebuild_basket]):
+        run.apply_in_order(list(filter(may_start, steps)), keep_going=True)
+    for source, outcomes in accounts_of(run).items():
+        run.report.operation(f"rows_of_{source}", "accepted and skipped rows", outcomes)
     run.save_report_if_failed()
     return _table_sizes(run, list(before.values()), list(map(run.warehouse.open, TABLES)))
 
@@ -87,6 +102,23 @@ def crm_full_sync(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return sync_everything(trial_run(spark, data_dir))
 
 
+def synced_trial(spark: SparkSession, data_dir: DataDir) -> Run:
+    """A trial run that has synced everything. Raises ``RuntimeError`` if a step failed."""
+    run = trial_run(spark, data_dir)
+    sync_everything(run)
+    run.report.raise_if_failed()
+    return run
+
+
+def sync_row_accounting(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How many rows of each source a full sync accepts, and why it skips the others."""
+    run = synced_trial(spark, data_dir)
+    run.report.save(run.report_folder)
+    rows = [(source, *one) for source, counts in accounts_of(run).items() for one in counts.items()]
+    schema = struct(fields(TEXT, "source outcome"), fields(BIGINT, "row_count"))
+    return local_frame(spark, rows, schema)
+
+
 def feed_to_basket_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The basket after deals, dues and items are synced and the dues repaired."""
     return refresh_basket(trial_run(spark, data_dir, DEALS, DUES, ITEMS))

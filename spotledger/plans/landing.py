@@ -1,57 +1,105 @@
 """Adding what was fetched from the CRM and the spreadsheets to the input folder.
 
-Every row gets the time of its poll and an arrival number above those already landed. The numbers
-follow the order within a file. Land one delivery of a source at a time.
+Every row gets the time of its poll and the next arrival number of its source. A delivery becomes
+one subfolder of the source, which appears whole or not at all, and landing it again adds nothing.
+Land one delivery of a source at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from spotledger import policy
-from spotledger.crm.ingest import ingest_feed
+from spotledger.crm.ingest import decode_lines
+from spotledger.datatypes import struct
 from spotledger.functions.expressions import literal
+from spotledger.operators.numbering import numbered
 from spotledger.operators.shape import conform
 from spotledger.plans.run import Run
-from spotledger.sources.inputs import SOURCES
+from spotledger.sources.inputs import SOURCES, read_deliveries
+from spotledger.sources.ndjson import in_any_case, read_lines
 from spotledger.sources.sheets import read_sheet
-from spotledger.storage.scratch import read_parquet
+from spotledger.storage.paths import SharedPath
+from spotledger.storage.scratch import write_parquet
 from spotledger.storage.writes import observed
 
+_LINE_ORDER = ("file", "position")
+
 
 def land_poll(run: Run, feed: str, responses: str, fetched_at: datetime) -> None:
     """Decode JSON-line responses, saved as the CRM sent them, into one of the three feeds."""
-    _append(run, feed, ingest_feed(run, feed, responses, lower_keys=True), fetched_at)
+
+    def records() -> DataFrame:
+        return decode_responses(run, feed, read_lines(run.spark, responses))
+
+    _land_files(run, feed, responses, fetched_at, records, _LINE_ORDER)
 
 
 def land_lines(run: Run, endpoint: str, responses: str, fetched_at: datetime) -> None:
     """Add the responses of the step-log or the activity endpoint to the raw lines, undecoded."""
-    lines = run.spark.read.text(responses)
-    labeled = lines.selectExpr("value AS line", f"{literal(endpoint)} AS endpoint")
-    _append(run, "api_lines", labeled, fetched_at)
+
+    def lines() -> DataFrame:
+        return read_lines(run.spark, responses).selectExpr("*", f"{literal(endpoint)} AS endpoint")
+
+    _land_files(run, "api_lines", f"{responses}#{endpoint}", fetched_at, lines, _LINE_ORDER)
 
 
 def land_pull(run: Run, sheet: str, export: str, pulled_at: datetime) -> None:
     """Add a whole copy of the sales sheet, exported as delimited text under its own headings."""
-    cells = read_sheet(run.spark, export, order="row_id").withColumnsRenamed(policy.SHEET_HEADINGS)
-    _append(run, sheet, cells, pulled_at)
 
+    def cells() -> DataFrame:
+        headings = {**policy.SHEET_HEADINGS, "row_id": "sheet_row"}
+        return read_sheet(run.spark, export, order="row_id").withColumnsRenamed(headings)
+
+    _land_files(run, sheet, export, pulled_at, cells, ["sheet_row"])
 
-def _append(run: Run, source: str, rows: DataFrame, polled_at: datetime) -> None:
+
+def decode_responses(run: Run, feed: str, lines: DataFrame) -> DataFrame:
+    """The records of a feed in some lines of the CRM's own spelling, not yet stamped."""
+    delivered = struct(SOURCES[feed].fields[2:])
+    return decode_lines(run, feed, lines, in_any_case(delivered, policy.RESPONSE_KEYS))
+
+
+def append_delivery(
+    run: Run,
+    source: str,
+    folder: SharedPath,
+    rows: DataFrame,
+    order: Sequence[str],
+    keep: Sequence[str] = (),
+) -> None:
+    """Number rows on from the last of their source, and publish them as a new folder of it."""
     schema, target = SOURCES[source], run.inputs.path(source)
-    number, time = schema.names[:2]
-    last = 0
-    if target.exists():
-        last = read_parquet(run.spark, schema, target).selectExpr(f"max({number})").first()[0] or 0
-    stamped, seen = observed(
-        conform(rows, schema).selectExpr(
-            f"{last + 1} + monotonically_increasing_id() AS {number}",
-            f"{literal(polled_at)} AS {time}",
-            f"* EXCEPT ({number}, {time})",
-        ),
-        rows="count(*)",
-    )
-    stamped.write.parquet(str(target), mode="append")
-    run.report.operation(f"land_{source}", f"delivery of {polled_at}", seen.get)
+    number = schema.names[0]
+    # Readers skip a folder whose name begins with an underscore.
+    with target.transient_child("_draft") as draft:
+        last = read_deliveries(target, schema).selectExpr(f"max({number})").first()[0] or 0
+        stamped = conform(numbered(rows, order, number, last + 1), schema, keep)
+        stamped, seen = observed(stamped, rows="count(*)")
+        write_parquet(stamped, draft / "rows")
+        if seen.get["rows"]:
+            (draft / "rows").move_to(folder)
+    run.report.operation(f"land_{source}", f"landed after {number} {last}", seen.get)
+
+
+def _land_files(
+    run: Run,
+    source: str,
+    path: str,
+    polled_at: datetime,
+    read: Callable[[], DataFrame],
+    order: Sequence[str],
+) -> None:
+    """A delivery of files is known by their path and the time of their poll."""
+    identity = f"{SharedPath(run.spark, path).absolute()} {literal(polled_at)}"
+    folder = run.inputs.path(source) / f"files-{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
+    if folder.exists():
+        run.report.operation(f"land_{source}", f"skipped: the delivery of {polled_at} is there")
+        return
+    time = SOURCES[source].names[1]
+    rows = read().drop(time).selectExpr("*", f"{literal(polled_at)} AS {time}")
+    append_delivery(run, source, folder, rows, order)

@@ -46,6 +46,12 @@ class RunReport:
         """Whether any error was recorded."""
         return any(entry.level == "error" for entry in self.entries)
 
+    def raise_if_failed(self) -> None:
+        """Raise a ``RuntimeError`` that names all errors, if there are any."""
+        errors = [entry for entry in self.entries if entry.level == "error"]
+        if errors:
+            raise RuntimeError("; ".join(f"{error.subject}: {error.message}" for error in errors))
+
     def operation(
         self,
         subject: str,

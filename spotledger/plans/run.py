@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
+from contextvars import Context, copy_context
 from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.plans.report import RunReport
 from spotledger.sources.inputs import Inputs
 from spotledger.storage.paths import SharedPath
-from spotledger.storage.scratch import write_parquet
+from spotledger.storage.scratch import scratch_scope, write_parquet
 from spotledger.storage.warehouse import Snapshot, Table, Warehouse
 from spotledger.storage.writes import observed
 
@@ -52,7 +54,7 @@ class Run:
 
     Each step commits the run's id together with its rows. To resume a run that stopped, start it
     again with the same ``run_id``. A step that committed is then skipped, unless a step that it
-    builds on had failed and has been made up for since.
+    builds on has committed since.
 
     ``state_partitions`` divides the state of a stream that starts for the first time; it cannot be
     changed later. The default is the session's number of shuffle partitions.
@@ -63,6 +65,7 @@ class Run:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     report: RunReport = field(default_factory=RunReport)
     state_partitions: int | None = None
+    _shared: dict[tuple, tuple[Lock, list]] = field(default_factory=dict, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -95,6 +98,18 @@ class Run:
                     commit = future.result()
                     commit()
 
+    def has_committed(self, step: Step) -> bool:
+        """Whether this run has carried out a step, be it before a restart."""
+        return self.warehouse.open(step.table).marks.get(step.name, [None])[0] == self.run_id
+
+    def once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
+        """Make a call once for all steps that need it. What it stages outlasts the step."""
+        lock, results = self._shared.setdefault((compute, *arguments), (Lock(), []))
+        with lock:
+            if not results:
+                results.append(Context().run(compute, *arguments))
+        return results[0]
+
     def state_before(self, current: Snapshot) -> Snapshot:
         """The state in which this run first found a table, even if it was restarted since."""
         return self.warehouse.open(current.table, self._first_version(current))
@@ -140,7 +155,8 @@ class Run:
             self.report.operation(step.name, "skipped: committed before the restart")
             return lambda: stored
         started = time.monotonic()
-        written = step.change(self, stored).marked(step.name, receipt)
+        with scratch_scope(self.spark):
+            written = step.change(self, stored).marked(step.name, receipt)
         written = written.marked(_STARTED_FROM, {self.run_id: self._first_version(stored)})
         seconds = time.monotonic() - started
 
@@ -156,5 +172,5 @@ class Run:
         return current.marks.get(_STARTED_FROM, {}).get(self.run_id, current.version)
 
     def _in_session(self, work: Callable[..., Result]) -> Callable[..., Result]:
-        """Carry the caller's job group and scheduler pool over to another thread."""
-        return inheritable_thread_target(self.spark)(work)
+        """Carry the caller's job group, scheduler pool and scratch scope over to another thread."""
+        return inheritable_thread_target(self.spark)(partial(copy_context().run, work))

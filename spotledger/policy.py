@@ -60,3 +60,6 @@ ACTIVE_CLIENT = "Cliente Ativo"
 
 # How far back one poll of the CRM reaches.
 POLL_MINUTES = 45
+
+# The fields of the feeds that the CRM's responses call by another name, given in lower case.
+RESPONSE_KEYS = {"issendtoadmanager": "issendtogoogleadmanager", "user_id": "userid"}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,25 +81,27 @@ def feed_time_parse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def polled_records(
     feeds: Mapping[str, DataFrame], end: datetime | None = None, minutes: int = policy.POLL_MINUTES
 ) -> DataFrame:
-    """The records edited in the ``minutes`` before ``end``, by default the last poll."""
+    """The records edited in the ``minutes`` before ``end``, by default the last poll.
+
+    No offset moves a time by a whole day, so a range of the unparsed text is pushed into the scans.
+    """
+    polls = union_all(rows.select("fetched_at") for rows in feeds.values())
+    closes = literal(end or polls.selectExpr("max(fetched_at)").first()[0] or datetime.min)
+    opens = f"{closes} - INTERVAL '{minutes}' MINUTE"
+    last_day = f"least(date({closes}) + 1, {literal(date.max)})"
+    # All times of a day continue its date with a T, and so sort before that date with a U.
+    nearby = f"lastupdatedate >= string(date({opens}) - 1) AND lastupdatedate < {last_day} || 'U'"
     records = union_all(
-        rows.selectExpr(
+        rows.where(nearby).selectExpr(
             f"{literal(name)} AS feed",
             "record_id",
             "id AS entity_id",
             f"{utc_time('lastupdatedate')} AS lastupdatedate",
-            "fetched_at",
         )
         for name, rows in feeds.items()
     )
-    window_end = F.expr(literal(end)) if end else records.selectExpr("max(fetched_at)").scalar()
-    return (
-        fenced(records, "lastupdatedate")
-        .withColumn("window_end", window_end)
-        .where(f"lastupdatedate >= window_end - INTERVAL '{minutes}' MINUTE")
-        .where("lastupdatedate < window_end")
-        .drop("fetched_at", "window_end")
-    )
+    within = f"lastupdatedate >= {opens} AND lastupdatedate < {closes}"
+    return fenced(records, "lastupdatedate").where(within)
 
 
 def incremental_window(

@@ -10,8 +10,10 @@ from spotledger.crm.deals import OVERRIDES, known_deals
 from spotledger.crm.records import newest_records
 from spotledger.crm.step_log import parse_step_logs
 from spotledger.functions.expressions import exprs, literal
+from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.shape import union_all
 from spotledger.sources.inputs import DataDir, Inputs
+from spotledger.storage.scratch import staged
 
 
 def overruled_values(feed: DataFrame) -> DataFrame:
@@ -34,28 +36,31 @@ def deal_overrides(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def line_outcomes(api_lines: DataFrame, deals: DataFrame) -> DataFrame:
-    """Per endpoint, how many non-blank lines are accepted, and how many dropped for each reason."""
-    parsed = {
-        lines.STEP_LOGS: parse_step_logs(api_lines),
-        lines.ACTIVITIES: parse_activities(api_lines, ["main_id"]),
-    }
-    per_deal = (
+    """Per endpoint, how many non-blank lines are accepted, and how many dropped for each reason.
+
+    One line per id is ``accepted``, so these are the rows of the table. The later ones have a
+    ``repeated_id``: such a step log is ignored, and such an activity is merged into the first.
+    """
+    step_logs = parse_step_logs(api_lines)
+    activities = parse_activities(api_lines, ["main_id"]).withColumnRenamed("activity_id", "id")
+    checked = staged(
         union_all(
-            records.selectExpr(f"{literal(endpoint)} AS endpoint", "main_id", "rejection")
-            for endpoint, records in parsed.items()
+            lines.with_deal_check(endpoint, records.where("NOT rejection <=> 'blank'"), deals)
+            for endpoint, records in ((lines.STEP_LOGS, step_logs), (lines.ACTIVITIES, activities))
         )
-        .groupBy("main_id", "endpoint", "rejection")
-        .count()
-    )
-    outcome = (
-        "CASE WHEN rejection IS NOT NULL THEN rejection"
-        f" WHEN main_id IS NULL AND endpoint = {literal(lines.STEP_LOGS)} THEN 'no_deal'"
-        " WHEN main_id IS NULL OR is_known THEN 'accepted' ELSE 'unknown_deal' END AS outcome"
     )
+    usable = checked.where("rejection IS NULL")
+    firsts = keep_best(usable, ["endpoint", "id"], [smallest("line_id")], ["main_id"])
+    # Every usable line counts as a repeat at first, and then the first of each id is moved over.
+    moved = "stack(2, 'repeated_id', -1, 'accepted', 1) AS (outcome, lines)"
     return (
-        per_deal.join(deals.selectExpr("main_id", "true AS is_known"), "main_id", "left")
-        .groupBy(*exprs("endpoint", outcome))
-        .agg(*exprs("sum(count) AS line_count", "count(main_id) AS deal_count"))
+        firsts.selectExpr("endpoint", "main_id", moved)
+        .union(checked.selectExpr("endpoint", "main_id", "coalesce(rejection, 'repeated_id')", "1"))
+        .groupBy("endpoint", "outcome", "main_id")
+        .agg(*exprs("sum(lines) AS lines"))
+        .where("lines > 0")
+        .groupBy("endpoint", "outcome")
+        .agg(*exprs("sum(lines) AS line_count", "count(main_id) AS deal_count"))
     )
 
 

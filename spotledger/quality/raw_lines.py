@@ -21,7 +21,6 @@ from spotledger.plans.run import Run
 from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.ndjson import classify_lines, with_fields
 from spotledger.storage.scratch import staged
-from spotledger.storage.writes import observed
 
 # The top-level keys that each endpoint is known to send.
 EXPECTED_KEYS = {
@@ -42,7 +41,7 @@ def audit_lines(run: Run) -> DataFrame:
         "line_status",
         "IF(line_status = 'malformed', line, NULL) AS line",
     )
-    verdicts = staged(verdicts.distinct())
+    verdicts = staged(verdicts.distinct(), run.spark)
     malformed = verdicts.where("line IS NOT NULL").select("line_id", "endpoint", "line")
     run.quarantine("malformed_lines", malformed)
     return verdicts.groupBy("endpoint", "fetch_date").agg(
@@ -74,7 +73,8 @@ def key_usage(api_lines: DataFrame) -> DataFrame:
         .selectExpr("line_id", "endpoint", f"{shape} AS shape")
         .distinct()
         .groupBy("endpoint", "shape")
-        .count()
+        .count(),
+        api_lines.sparkSession,
     )
     expected = local_frame(
         api_lines.sparkSession,
@@ -107,15 +107,14 @@ def unreadable_activity_times(api_lines: DataFrame) -> DataFrame:
     """Each time field of an activity that holds text, but no readable time."""
     times = with_fields(lines.endpoint_lines(api_lines, lines.ACTIVITIES), texts=TIME_KEYS)
     cells = _one_row_per_field(times, TIME_KEYS)
-    return cells.where(is_unreadable("raw_text", utc_time("raw_text"))).distinct()
+    findings = cells.where(is_unreadable("raw_text", utc_time("raw_text")))
+    return staged(findings.distinct(), api_lines.sparkSession)
 
 
 def validate_activity_times(run: Run) -> DataFrame:
     """List the unreadable activity times, and fail the run's report if there are any."""
     findings = unreadable_activity_times(run.inputs.read("api_lines"))
-    findings, seen = observed(findings, values="count(*)")
-    findings = staged(findings)
-    counts = seen.get
+    counts = {"values": findings.count()}
     if counts["values"]:
         run.report.error("validate_activity_times", "activities have unreadable times", counts)
     else:
@@ -143,11 +142,10 @@ def unfit_step_log_numbers(api_lines: DataFrame) -> DataFrame:
         " WHEN field_name != 'value' AND number != floor(number) THEN 'floored' END AS outcome",
     )
     coerced = "IF(outcome = 'floored', try_cast(floor(number) AS BIGINT), NULL) AS coerced"
-    return (
-        outcomes.where("outcome IS NOT NULL")
-        .selectExpr("line_id", "field_name", "outcome", coerced)
-        .distinct()
+    findings = outcomes.where("outcome IS NOT NULL").selectExpr(
+        "line_id", "field_name", "outcome", coerced
     )
+    return staged(findings.distinct(), api_lines.sparkSession)
 
 
 def step_log_number_guard(spark: SparkSession, data_dir: DataDir) -> DataFrame:

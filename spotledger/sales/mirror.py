@@ -30,11 +30,10 @@ def mirror_sales(run: Run, stored: Snapshot) -> Snapshot:
     The stored table takes part as the copy before the first. A pull without usable rows changes
     nothing, so a sheet that failed to load cannot wipe the table.
     """
-    last_pull = literal(datetime.fromisoformat(stored.marks.get(LAST_PULL, "0001-01-01")))
-    sheet = run.inputs.read("sales_sheet").where(f"pulled_at > {last_pull}")
+    sheet, last_pull = new_pulls(run, stored), _last_pull(stored)
     pulls = staged(sales_rows(sheet, run.inputs, run.report).select(*SALES.columns, "pulled_at"))
     before = stored.rows().selectExpr("*", f"{last_pull} AS pulled_at")
-    states = mirror_states(union_all([before, pulls]), SALES.key, "pulled_at")
+    states = staged(mirror_states(union_all([before, pulls]), SALES.key, "pulled_at"))
 
     mirrored, tallies = run.together(
         lambda: stored.replaced(states.where("is_current")),
@@ -49,6 +48,11 @@ def mirror_sales(run: Run, stored: Snapshot) -> Snapshot:
     return mirrored.counted(dict(totals))
 
 
+def new_pulls(run: Run, stored: Snapshot) -> DataFrame:
+    """The rows of the pulls that the sales table has not taken in yet."""
+    return run.inputs.read("sales_sheet").where(f"pulled_at > {_last_pull(stored)}")
+
+
 def changes_per_pull(states: DataFrame) -> DataFrame:
     """One row per pull of ``mirror_states``: the rows it inserts, updates and deletes."""
     events = states.selectExpr(
@@ -87,3 +91,7 @@ def sales_mirror_deletes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sales rows that each pull of the sheet deletes, and whether they come back."""
     inputs = Inputs.of(spark, data_dir)
     return mirror_deletes(inputs.read("sales_sheet"), RuleBook.load(inputs.read("relabel_rules")))
+
+
+def _last_pull(stored: Snapshot) -> str:
+    return literal(datetime.fromisoformat(stored.marks.get(LAST_PULL, "0001-01-01")))

@@ -12,9 +12,10 @@ from spotledger.functions.text import stripped
 from spotledger.operators.shape import fenced
 from spotledger.sources.inputs import DataDir, Inputs
 from spotledger.sources.schemas import RELABEL_RULES
+from spotledger.storage.scratch import staged
 
-# The rules travel inside the query plan. People write them, so more than this is a wrong input.
-MAX_RULES = 10_000
+# Rules travel inside the query plan, so many at a time. Each further chunk is one more pass.
+RULES_PER_PASS = 5_000
 
 
 @dataclass(frozen=True)
@@ -26,38 +27,27 @@ class RuleBook:
     any. The whole cell then becomes the ``replacement``, or without one the row's ``fonte_dados``.
     """
 
-    rules: list[dict]
+    rules: DataFrame
+    first_chunk: list[dict]
 
     @classmethod
     def load(cls, rules: DataFrame) -> RuleBook:
-        """Read the table of rules. Raises ``ValueError`` rather than apply only a part of it."""
-        rows = rules.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"More than {MAX_RULES} relabeling rules")
-        return cls([row.asDict() for row in sorted(rows, key=lambda row: row.rule_id)])
+        """Open a table of rules of any length."""
+        return cls(rules, _first_chunk(rules))
 
     def apply(self, sheet: DataFrame, target: str) -> DataFrame:
         """Rewrite the column ``target``, and add ``last_rule`` and the count ``rules_fired``.
 
-        The rules are folded over each row in one expression, so the plan does not grow with them.
+        Each chunk of rules is folded over a row in one expression. The result so far is carried
+        beside the original cells, which the rules of later chunks still look at.
         """
-        own_rules = json.dumps([rule for rule in self.rules if rule["target"] == target])
-        rewritten = f"""
-            aggregate(
-                from_json({literal(own_rules)}, 'array<{RELABEL_RULES.simpleString()}>'),
-                struct({target} AS text, CAST(NULL AS BIGINT) AS last_rule, 0L AS rules_fired),
-                (cell, rule) -> IF(
-                    contains(cell.text, rule.pattern)
-                    AND (rule.plataforma_pattern IS NULL
-                         OR contains(plataforma, rule.plataforma_pattern))
-                    AND (rule.regiao_pattern IS NULL OR contains(regiao, rule.regiao_pattern)),
-                    struct(
-                        coalesce(rule.replacement, fonte_dados) AS text,
-                        rule.rule_id AS last_rule,
-                        cell.rules_fired + 1 AS rules_fired),
-                    cell)
-            ) AS _cell"""
-        return fenced(sheet.selectExpr("*", rewritten), "_cell").selectExpr(
+        untouched = f"struct({target} AS text, bigint(NULL) AS last_rule, 0L AS rules_fired)"
+        chunk = self.first_chunk
+        rows = _folded(sheet.selectExpr("*", f"{untouched} AS _cell"), chunk, target)
+        while len(chunk) == RULES_PER_PASS:
+            chunk = _first_chunk(self.rules.where(f"rule_id > {chunk[-1]['rule_id']}"))
+            rows = _folded(staged(rows), chunk, target)
+        return fenced(rows, "_cell").selectExpr(
             f"* EXCEPT ({target}, _cell)",
             f"_cell.text AS {target}",
             "_cell.last_rule",
@@ -85,3 +75,27 @@ def sales_platform_relabel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return rules.apply(inputs.read("sales_sheet"), "plataforma").selectExpr(
         "row_id", f"{stripped('plataforma')} AS channel_name", "rules_fired"
     )
+
+
+def _first_chunk(rules: DataFrame) -> list[dict]:
+    return [row.asDict() for row in rules.orderBy("rule_id").take(RULES_PER_PASS)]
+
+
+def _folded(rows: DataFrame, rules: list[dict], target: str) -> DataFrame:
+    own_rules = json.dumps([rule for rule in rules if rule["target"] == target])
+    rewritten = f"""
+        aggregate(
+            from_json({literal(own_rules)}, 'array<{RELABEL_RULES.simpleString()}>'),
+            _cell,
+            (cell, rule) -> IF(
+                contains(cell.text, rule.pattern)
+                AND (rule.plataforma_pattern IS NULL
+                     OR contains(plataforma, rule.plataforma_pattern))
+                AND (rule.regiao_pattern IS NULL OR contains(regiao, rule.regiao_pattern)),
+                struct(
+                    coalesce(rule.replacement, fonte_dados) AS text,
+                    rule.rule_id AS last_rule,
+                    cell.rules_fired + 1 AS rules_fired),
+                cell)
+        ) AS _cell"""
+    return rows.selectExpr("* EXCEPT (_cell)", rewritten)

@@ -13,6 +13,7 @@ from spotledger.operators.shape import union_all
 from spotledger.plans.report import RunReport
 from spotledger.sales.sheet import LABELS, latest_pull, sales_rows
 from spotledger.sources.inputs import DataDir, Inputs
+from spotledger.tables import SALES
 
 
 def target_attainment(sales: DataFrame) -> DataFrame:
@@ -80,10 +81,14 @@ def unmatched_labels(sales: DataFrame) -> DataFrame:
 
 def sales_unmatched_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Seller, platform and funnel labels that match nothing, with the sales left unassigned."""
-    return unmatched_labels(_current_sales(Inputs.of(spark, data_dir)))
+    return unmatched_labels(_sheet_sales(Inputs.of(spark, data_dir)))
 
 
 def _current_sales(inputs: Inputs) -> DataFrame:
+    return inputs.warehouse.read(SALES) if inputs.warehouse else _sheet_sales(inputs)
+
+
+def _sheet_sales(inputs: Inputs) -> DataFrame:
     # No report uses these, but Spark cannot prune through the choice of one whole row per sale.
     unused = ("area_negocio", "produto", "negocio", "origem", "porcentagem")
     return sales_rows(latest_pull(inputs.read("sales_sheet")).drop(*unused), inputs, RunReport())

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +33,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a private copy of their session, so that the caller's stays as it is.
+
+    Frames derived from the result run under the settings, unless they are the right-hand side of a
+    join or a union with a frame of another session.
+    """
+    spark = rows.sparkSession
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        private.conf.set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(private._jsparkSession, rows._jdf.logicalPlan()), private)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and ``spark-submit`` options win over the defaults."""
     settings = dict(settings or {})

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spotledger import tables
+from spotledger.datatypes import ddl
 from spotledger.functions.expressions import literal
 from spotledger.operators.dedup import keep_best, smallest
 from spotledger.operators.shape import conform
 from spotledger.sources import schemas
 from spotledger.sources.sheets import read_sheet
 from spotledger.storage.paths import SharedPath
-from spotledger.storage.scratch import read_parquet
 from spotledger.storage.warehouse import Snapshot, Warehouse
 
 SOURCES = {
@@ -22,6 +25,8 @@ SOURCES = {
     "proposal_feed": schemas.PROPOSAL_FEED,
     "organization_feed": schemas.ORGANIZATION_FEED,
     "api_lines": schemas.API_LINES,
+    # Whole responses that are yet to be decoded into the feeds.
+    "api_responses": schemas.API_RESPONSES,
     # Spreadsheets and small tables that are kept by hand.
     "sales_sheet": schemas.SALES_SHEET,
     "user_sheet": schemas.USER_SHEET,
@@ -51,10 +56,14 @@ class Inputs:
     The ``SHEETS`` may be ``<name>.csv`` instead, with the column names in the first line.
     ``team_sheet`` is the path of a delimited file to use in place of the teams in ``lookups``.
 
-    The feeds grow with every poll. ``since`` and ``until`` restrict them to the polls from the one
-    time up to, but excluding, the other, so that a scheduled run reads only its own interval.
+    The feeds and the sales sheet grow with every poll or pull. ``since`` and ``until`` restrict
+    them to those from the one time up to, but excluding, the other, so that a scheduled run reads
+    only its own interval.
     """
 
+    # Where there is one, reports read its synced tables and not the raw sources behind them.
+    warehouse: Warehouse | None = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -66,11 +75,7 @@ class Inputs:
         self.spark = spark
         self.folder = SharedPath(spark, str(folder))
         self.team_sheet = team_sheet
-        self._interval = [
-            f"fetched_at {comparison} {literal(bound)}"
-            for comparison, bound in ((">=", since), ("<", until))
-            if bound is not None
-        ]
+        self._interval = _comparisons(since, until)
         self._opened: dict[str, DataFrame] = {}
 
     @staticmethod
@@ -78,6 +83,12 @@ class Inputs:
         """The inputs that a query was given, be it as a path or ready-made."""
         return data_dir if isinstance(data_dir, Inputs) else Inputs(spark, data_dir)
 
+    def during(self, since: datetime | None = None, until: datetime | None = None) -> Inputs:
+        """The same inputs, restricted further to an interval."""
+        narrowed = copy(self)
+        narrowed._interval, narrowed._opened = self._interval + _comparisons(since, until), {}
+        return narrowed
+
     def path(self, source: str) -> SharedPath:
         """Where a source lies."""
         return self.folder / f"{source}.parquet"
@@ -111,10 +122,11 @@ class Inputs:
     def _open(self, source: str) -> DataFrame:
         schema, exported = SOURCES[source], self.folder / f"{source}.csv"
         if source in SHEETS and exported.exists():
-            return conform(read_sheet(self.spark, str(exported), order=schema.names[0]), schema)
-        rows = read_parquet(self.spark, schema, self.path(source))
-        if self._interval and "fetched_at" in schema.names:
-            return rows.where(" AND ".join(self._interval))
+            rows = conform(read_sheet(self.spark, str(exported), order=schema.names[0]), schema)
+        else:
+            rows = read_deliveries(self.path(source), schema)
+        for arrival, bound in product({"fetched_at", "pulled_at"} & {*schema.names}, self._interval):
+            rows = rows.where(f"{arrival} {bound}")
         return rows
 
 
@@ -126,6 +138,7 @@ class LiveInputs(Inputs):
 
     def __init__(self, folder: str, warehouse: Warehouse) -> None:
         super().__init__(warehouse.spark, folder)
+        self.warehouse = warehouse
         self._current = {source: warehouse.open(table) for table, source in EXPORTS.items()}
         if not any(state.version for state in self._current.values()):
             raise FileNotFoundError(f"No warehouse at {warehouse.root}")
@@ -144,6 +157,16 @@ class LiveInputs(Inputs):
 DataDir = str | Inputs
 
 
+def read_deliveries(path: SharedPath, schema: StructType) -> DataFrame:
+    """A Parquet file, or all those in a folder and its subfolders, under a declared schema."""
+    return path.spark.read.schema(ddl(schema)).parquet(str(path), recursiveFileLookup=True)
+
+
 def first_entries(lookup: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per non-null key of a hand-kept table: the entry nearest the top."""
     return keep_best(lookup.where(f"{key} IS NOT NULL"), [key], [smallest("entry_id")], columns)
+
+
+def _comparisons(since: datetime | None, until: datetime | None) -> list[str]:
+    bounds = ((">=", since), ("<", until))
+    return [f"{comparison} {literal(bound)}" for comparison, bound in bounds if bound is not None]

@@ -10,14 +10,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
+from spotledger.functions.numbers import to_bigint, to_money
 from spotledger.functions.text import stripped
 from spotledger.operators.shape import fenced
+from spotledger.session import with_settings
 
-# A JSON string, and everything up to the next number outside strings followed by that number.
+# A JSON string, a number, and everything up to the next number followed by that number.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -25,9 +28,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     The status is ``record`` if the line is exactly one JSON object, ``blank`` if it is only white
     space, and otherwise ``malformed``. ``record`` is the object as a VARIANT, else null.
+
+    Of a key that an object repeats the last value counts. Only a session can say so, and the result
+    belongs to a private one: stage what you take from it before combining that with other frames.
     """
-    # Of a key that an object repeats the last value counts. Only the session can say so.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines = with_settings(lines, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
     # The parser stops after the first value. Wrapped in an array and followed by its own hash, a
     # line is a single value exactly if that hash comes out as the second element.
@@ -73,36 +78,81 @@ def with_fields(
     return exact.selectExpr("* EXCEPT (_exact)", *columns)
 
 
-def read_ndjson(
-    spark: SparkSession, folder: str, schema: StructType, lower_keys: bool = False
-) -> DataFrame:
-    """Read a folder of JSON lines under a declared schema, skipping blank lines.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of a file or folder with its ``file`` and a ``position`` that orders it there."""
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id() AS row) AS position",
+        "value AS line",
+    )
+
+
+def as_written(schema: T.StructType) -> str:
+    """A classified line's object as a struct, if its keys are spelled like the schema's names.
 
     Absent keys are typed nulls, unknown keys are dropped, and a value of another type is cast or
-    null. ``lower_keys`` lets camel-case keys fill a schema in lower case. A malformed line gives a
-    row of nulls that carries the text in ``malformed_line`` and its origin in ``malformed_file``.
+    null.
     """
-    lines = spark.read.text(folder).selectExpr(
-        "value",
-        f"{_with_lower_keys('value') if lower_keys else 'value'} AS line",
-        "_metadata.file_path AS file",
-    )
-    return (
-        classify_lines(lines)
-        .where("line_status != 'blank'")
-        .selectExpr("*", f"try_cast(record AS {schema.simpleString()}) AS typed")
-        .selectExpr(
-            "typed.*",
-            "IF(record IS NULL, value, NULL) AS malformed_line",
-            "IF(record IS NULL, file, NULL) AS malformed_file",
-        )
-    )
+    return f"try_cast(record AS {schema.simpleString()})"
+
 
+def in_any_case(schema: T.StructType, aliases: Mapping[str, str]) -> str:
+    """A classified line's object as a struct with lower-case names, whatever the case of its keys.
+
+    ``aliases`` gives a second key for some names. At any depth a value that is missing, of the
+    wrong type or out of range becomes null, and nothing around it does. Numbers may be number text.
+    """
+    loose = f"try_cast(try_parse_json({_tagged('line')}) AS {_as_text(schema, aliases)})"
+    typed = _typed(f"array({loose})", T.ArrayType(schema), aliases)
+    return f"IF(record IS NULL, NULL, {typed}[0])"
 
-def _with_lower_keys(text: str) -> str:
-    pieces = rf"""regexp_extract_all({text}, r'{_STRING}\s*:?|[^"]++|"', 0)"""
-    lowered = """IF(startswith(piece, '"') AND endswith(piece, ':'), lower(piece), piece)"""
-    return f"array_join(transform({pieces}, piece -> {lowered}), '')"
+
+def _tagged(text: str) -> str:
+    """Valid JSON with keys in lower case, and each string or number as a string after s or n.
+
+    A cast to text then tells the types apart, and keeps every digit.
+    """
+    pieces = rf"""regexp_extract_all({text}, r'{_STRING}\s*+:?|{_NUMBER}|[^"\d-]++', 0)"""
+    unescaped = "to_json(try_parse_json(left(piece, length(piece) - 1))) || ':'"
+    rewritten = rf"""CASE
+        WHEN NOT startswith(piece, '"')
+            THEN IF(contains('-0123456789', left(piece, 1)), '"n' || piece || '"', piece)
+        WHEN endswith(piece, ':') THEN lower(IF(contains(piece, '\\'), {unescaped}, piece))
+        ELSE '"s' || substr(piece, 2) END"""
+    return f"array_join(transform({pieces}, piece -> {rewritten}), '')"
+
+
+def _as_text(kind: T.DataType, aliases: Mapping[str, str]) -> str:
+    """The type with text in the place of every scalar, and a field for every alias."""
+    if isinstance(kind, T.StructType):
+        keyed = ((key, field.dataType) for field in kind for key in _keys(field.name, aliases))
+        return f"struct<{', '.join(f'{key}: {_as_text(inner, aliases)}' for key, inner in keyed)}>"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_as_text(kind.elementType, aliases)}>"
+    return "string"
+
+
+def _typed(value: str, kind: T.DataType, aliases: Mapping[str, str]) -> str:
+    """Read a tagged value of the type that ``_as_text`` gives."""
+    if isinstance(kind, T.StructType):
+        fields = []
+        for field in kind:
+            found = ", ".join(f"{value}.{key}" for key in _keys(field.name, aliases))
+            fields.append(f"{_typed(f'coalesce({found})', field.dataType, aliases)} AS {field.name}")
+        return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    if isinstance(kind, T.ArrayType):
+        return f"transform({value}, element -> {_typed('element', kind.elementType, aliases)})"
+    content = f"substr({value}, 2)"
+    return {
+        T.StringType: f"IF(startswith({value}, 's'), {content}, NULL)",
+        T.BooleanType: f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END",
+        T.LongType: to_bigint(content),
+        T.DecimalType: to_money(content),
+    }[type(kind)]
+
+
+def _keys(name: str, aliases: Mapping[str, str]) -> list[str]:
+    return [aliases[name], name] if name in aliases else [name]
 
 
 def _type_at(path: str) -> str:

@@ -122,6 +122,10 @@ API_LINES = struct(
     fields(BIGINT, "line_id"), fields(TIME, "fetched_at"), fields(TEXT, "endpoint line")
 )
 
+API_RESPONSES = struct(
+    fields(BIGINT, "response_id"), fields(TIME, "fetched_at"), fields(TEXT, "endpoint body")
+)
+
 SALES_SHEET = struct(
     fields(BIGINT, "row_id"),
     fields(TIME, "pulled_at"),

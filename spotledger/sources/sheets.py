@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.expressions import quoted
+from spotledger.operators.numbering import numbered
 
 
 def read_sheet(
@@ -19,7 +20,8 @@ def read_sheet(
     """Read a sheet's cells as text, and number its rows in the column ``order`` if it lacks one.
 
     ``columns`` names the cells by position, for sheets whose headings people change. Cells may hold
-    quoted line breaks, so a file is never split, which also keeps its row numbers stable.
+    quoted line breaks, so a file is never split. Export a large sheet as a folder of files: they
+    are read side by side, and their rows are numbered in the order of their names.
     """
     by_position = ", ".join(f"{quoted(name)} STRING" for name in columns)
     cells = spark.read.csv(
@@ -27,4 +29,5 @@ def read_sheet(
     )
     if order in map(str.lower, cells.columns):
         return cells
-    return cells.selectExpr("*", f"monotonically_increasing_id() AS {order}")
+    place = "struct(_metadata.file_path, monotonically_increasing_id() AS row) AS _origin"
+    return numbered(cells.selectExpr("*", place), ["_origin"], order).drop("_origin")

@@ -52,13 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(outer)
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute rows once into scratch space and continue from there.
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into scratch space and continue from there, in their session or another.
 
     This cuts the lineage as a checkpoint does. As Parquet, the rows also keep a known size, and
     later passes read only the columns they need.
     """
-    return _staged_at(rows, scratch_path(rows.sparkSession, "stage"))
+    return _staged_at(rows, scratch_path(spark or rows.sparkSession, "stage"))
 
 
 def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -78,7 +78,8 @@ def iterated(
     with ExitStack() as previous:
         while True:
             with ExitStack() as current:
-                path = current.enter_context(_current_folder(spark).transient_child("pass")) / "rows"
+                folder = current.enter_context(_current_folder(spark).transient_child("pass"))
+                path = folder / "rows"
                 with scratch_scope(spark):
                     rows = _staged_at(step(rows), path)
                 previous.close()
@@ -106,11 +107,11 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: SharedPath | s
 
 def _staged_at(rows: DataFrame, path: SharedPath) -> DataFrame:
     write_parquet(rows, path)
-    return read_parquet(rows.sparkSession, rows.schema, path)
+    return read_parquet(path.spark, rows.schema, path)
 
 
 def _current_folder(spark: SparkSession) -> SharedPath:
-    return _SCOPE.get() or _application_folder(shared_folder(spark))
+    return SharedPath(spark, str(_SCOPE.get() or _application_folder(shared_folder(spark))))
 
 
 @cache

@@ -102,7 +102,7 @@ class Snapshot:
 
     def appended(self, rows: DataFrame) -> Snapshot:
         """The state that also has these rows, whose keys must be new."""
-        if self.patches:
+        if self.patches or len(self.parts) >= MAX_PATCHES:
             return self.patched(rows)
         return replace(self, parts=[*self.parts, self._write(conform(rows, self.table.schema))])
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation
 
 from spotledger.functions.expressions import exprs
 from spotledger.operators.merge import merge_rows, new_rows
+from spotledger.operators.sizing import is_large
+from spotledger.storage.scratch import staged
 from spotledger.storage.warehouse import Snapshot
 
 
@@ -17,8 +19,9 @@ def upsert(stored: Snapshot, incoming: DataFrame) -> Snapshot:
     if not stored.has_files:
         filled = append_new(stored, incoming)
         return filled.counted({**filled.counts, "updated": 0})
+    rows = stored.rows()
     changes, seen = observed(
-        merge_rows(stored.rows(), incoming, stored.table.key),
+        merge_rows(rows, _reusable(incoming, rows), stored.table.key),
         inserted="count_if(change_type = 'insert')",
         updated="count_if(change_type = 'update')",
     )
@@ -28,7 +31,8 @@ def upsert(stored: Snapshot, incoming: DataFrame) -> Snapshot:
 def append_new(stored: Snapshot, incoming: DataFrame) -> Snapshot:
     """Insert new keys and leave known ones as they are. ``incoming`` has one row per key."""
     if stored.has_files:
-        incoming = new_rows(stored.rows(), incoming, stored.table.key)
+        known = stored.rows()
+        incoming = new_rows(known, _reusable(incoming, known), stored.table.key)
     rows, seen = observed(incoming, inserted="count(*)")
     return _unless_idle(stored, stored.appended(rows), seen)
 
@@ -58,6 +62,11 @@ def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observat
     return rows.observe(observation, *metrics), observation
 
 
+def _reusable(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """A large table is first narrowed to the incoming keys, so those rows are needed twice."""
+    return staged(incoming) if is_large(stored) else incoming
+
+
 def _unless_idle(stored: Snapshot, written: Snapshot, seen: Observation) -> Snapshot:
     """Leave an empty write out of the table, so that quiet polls do not slow its readers."""
     counts = seen.get

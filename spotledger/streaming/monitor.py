@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger import policy
 from spotledger.crm.records import dated_records
-from spotledger.datatypes import BIGINT, TIME, fields, struct
+from spotledger.datatypes import BIGINT, DOUBLE, TIME, fields, struct
 from spotledger.functions.expressions import exprs
+from spotledger.functions.times import seconds_between
 from spotledger.operators.merge import rows_with_keys
 from spotledger.operators.shape import union_all
 from spotledger.plans.opening import trial_run
@@ -23,6 +24,7 @@ CHANGE_WINDOWS = Table(
         fields(TIME, "window_start"),
         fields(BIGINT, "deliveries edits deal_count"),
         fields(TIME, "last_fetched_at"),
+        fields(DOUBLE, "max_delay_seconds"),
     ),
 )
 
@@ -42,6 +44,7 @@ def sightings(deal_feed: DataFrame, minutes: int = policy.POLL_MINUTES) -> DataF
             "window_start",
             f"stack(3, {groups}) AS (kind, deal, instant)",
             "fetched_at",
+            f"{seconds_between('edited_at', 'fetched_at')} AS delay_seconds",
             # In a stream this is the time of the batch, which the checkpoint keeps for a replay.
             "current_timestamp() AS batch_time",
         )
@@ -50,6 +53,7 @@ def sightings(deal_feed: DataFrame, minutes: int = policy.POLL_MINUTES) -> DataF
             *exprs(
                 "count(*) AS deliveries",
                 "max(fetched_at) AS last_fetched_at",
+                "max(delay_seconds) AS max_delay_seconds",
                 "min(batch_time) = max(batch_time) AS is_new",
             )
         )
@@ -72,6 +76,7 @@ def updated_windows(windows: DataFrame, sighted: DataFrame) -> DataFrame:
                 "sum(edits) AS edits",
                 "sum(deal_count) AS deal_count",
                 "max(last_fetched_at) AS last_fetched_at",
+                "max(max_delay_seconds) AS max_delay_seconds",
             )
         )
     )
@@ -90,7 +95,7 @@ def follow_change_windows(run: Run, deal_feed: DataFrame) -> None:
 
 
 def stream_change_windows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The deal feed in 45-minute windows of edit time: deliveries, edits, deals, last arrival."""
+    """The deal feed in 45-minute windows of edit time: deliveries, edits, deals, worst delay."""
     run = trial_run(spark, data_dir)
     replay(run, "deal_feed", follow_change_windows, ["fetched_at", "id", "lastupdatedate"])
     return run.warehouse.read(CHANGE_WINDOWS)

@@ -9,23 +9,19 @@ No stream sets a watermark: the CRM delivers edits weeks late, and each of them
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spotledger.datatypes import ddl
 from spotledger.plans.run import Run
+from spotledger.session import with_settings
 from spotledger.sources.inputs import SOURCES
 from spotledger.storage.paths import SharedPath
-from spotledger.storage.scratch import read_parquet, scratch_path, write_parquet
+from spotledger.storage.scratch import scratch_scope, staged
 from spotledger.storage.warehouse import Snapshot, Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -61,29 +57,19 @@ def catch_up(run: Run, name: str, stream: DataFrame, handle: Callable[[Batch], N
     def each_batch(rows: DataFrame, number: int) -> None:
         # A batch is computed once and in full, even if it is then ignored, as that saves its state.
         # Reading it back in the run's own session gives the rest of the work adaptive plans.
-        folder = scratch_path(run.spark, "batch")
-        write_parquet(rows, folder)
-        handle(Batch(run, name, number, read_parquet(run.spark, rows.schema, folder)))
+        with scratch_scope(run.spark):
+            handle(Batch(run, name, number, staged(rows, run.spark)))
 
-    writer = (
+    if run.state_partitions:
+        stream = with_settings(stream, {"spark.sql.shuffle.partitions": str(run.state_partitions)})
+    query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(each_batch)
         .option("checkpointLocation", str(run.warehouse.root / f"_checkpoints/{name}"))
         .trigger(availableNow=True)
+        .start()
     )
-    query = _start(writer, run)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _start(writer: DataStreamWriter, run: Run) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so they change only for that moment."""
-    with _STARTING:
-        usual = run.spark.conf.get(_PARTITIONS)
-        run.spark.conf.set(_PARTITIONS, run.state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            run.spark.conf.set(_PARTITIONS, usual)

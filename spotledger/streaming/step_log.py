@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.crm.lines import STEP_LOGS
-from spotledger.crm.step_log import append_lines
+from spotledger.crm.step_log import append_records, parse_step_logs
 from spotledger.functions.expressions import literal
 from spotledger.plans.opening import open_table, trial_run
 from spotledger.plans.run import Run
@@ -24,7 +24,8 @@ def follow_step_logs(run: Run, api_lines: DataFrame) -> None:
     open_table(run, DEALS)
 
     def handle(batch: Batch) -> None:
-        batch.apply(STEP_HISTORY, lambda stored: append_lines(run, stored, batch.rows))
+        records = parse_step_logs(batch.rows)
+        batch.apply(STEP_HISTORY, lambda stored: append_records(run, stored, records))
 
     catch_up(run, "follow_step_logs", api_lines.where(f"endpoint = {literal(STEP_LOGS)}"), handle)
 

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from spotledger.sources.inputs import SOURCES
 
 # Columns that the sources guarantee, besides the first of each table.
-_GUARANTEED = {"fetched_at", "pulled_at", "endpoint", "line", "kind", "target", "pattern"}
+_GUARANTEED = {"fetched_at", "pulled_at", "endpoint", "line", "body", "kind", "target", "pattern"}
 
 # The column of each table in which one value gets a third of the rows.
 _HOT_COLUMNS = {

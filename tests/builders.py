@@ -25,6 +25,11 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     return local_frame(spark, rows, StructType.fromDDL(columns))
 
 
+def records(names: str, *rows: tuple) -> list[dict]:
+    """Rows of a source, from names separated by spaces and a tuple of values per row."""
+    return [dict(zip(names.split(), row, strict=True)) for row in rows]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some expressions over them, as sorted tuples with nulls first."""
     chosen = rows.selectExpr(*columns) if columns else rows

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from spotledger.operators import absorption
 from spotledger.operators.absorption import success_probabilities
 from spotledger.operators.components import connected_components
 from tests.builders import frame, tuples
@@ -46,13 +47,22 @@ def test_a_fair_walk_wins_in_proportion_to_its_position(spark):
     assert found == pytest.approx({1: 0.25, 2: 0.5, 3: 0.75})
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["direct", "distributed"])
-def test_loops_and_hopeless_states(spark, max_direct):
+def test_loops_and_hopeless_states(spark):
     rows = [(1, 1, 1, 0), (1, 2, 50, 0), (1, None, 49, 33), (2, 2, 1, 0), (2, None, 99, 0)]
-    found = dict(tuples(success_probabilities(frame(spark, TRANSITIONS, rows), max_direct)))
+    found = dict(tuples(success_probabilities(frame(spark, TRANSITIONS, rows))))
     assert found == {1: pytest.approx(1 / 3, abs=1e-9), 2: 0}
 
 
+def test_a_cycle_that_is_left_once_in_a_hundred_moves_takes_few_passes(spark, monkeypatch):
+    passes, squared = [], absorption._squared
+    monkeypatch.setattr(absorption, "_squared", lambda chain: passes.append(1) or squared(chain))
+    rows = [(1, 2, 99, 0), (1, None, 1, 1), (2, 1, 99, 0), (2, None, 1, 0)]
+    rows += [(3, 3, 99, 0), (3, 1, 1, 0)]
+    found = dict(tuples(success_probabilities(frame(spark, TRANSITIONS, rows))))
+    assert found == pytest.approx({1: 100 / 199, 2: 99 / 199, 3: 100 / 199}, abs=1e-12)
+    assert len(passes) < 20
+
+
 def test_a_chain_without_states_or_without_successes(spark):
     assert success_probabilities(frame(spark, TRANSITIONS, [])).isEmpty()
     assert tuples(success_probabilities(frame(spark, TRANSITIONS, [(1, None, 3, 0)]))) == [(1, 0)]

@@ -187,3 +187,29 @@ def test_a_single_channel_and_fewer_buyers_than_segments(spark, make_inputs):
     assert tuples(models.dues_channel_prediction(spark, inputs)) == [(2, "fill", 5, 1.0)]
     segments = models.client_segments(spark, inputs)
     assert tuples(segments, "organization_id", "segment") == [(1, 0), (900, 1)]
+
+
+def test_a_thousand_and_one_channels_are_told_apart(spark, make_inputs):
+    known = [
+        {"channel_id": channel, "displaylocation_id": -channel, "duedate": date(2024, 1, 1)}
+        for channel in range(1, 1002)
+    ]
+    asked = [{"dues_id": 2000 + n, "displaylocation_id": -n} for n in (1, 1001, 5000)]
+    suggested = models.dues_channel_prediction(spark, make_inputs(stored_dues=known + asked))
+    assert tuples(suggested, "predicted_channel_id", "confidence > 0.5") == [
+        (1, False),
+        (1, True),
+        (1001, True),
+    ]
+
+
+@pytest.mark.parametrize("positions", [4, 49, 51])
+def test_any_number_of_positions_fills_all_segments(spark, make_inputs, positions):
+    bought = {"iswon": True, "criacao_data": date(2024, 1, 1)}
+    deals = [
+        {"organization_id": client, "netvalue": client % positions, **bought} for client in range(150)
+    ]
+    segments = models.client_segments(spark, make_inputs(stored_deals=deals))
+    by_value = [segment for _, segment in tuples(segments.select("netvalue", "segment").distinct())]
+    assert len(by_value) == positions
+    assert by_value == sorted(by_value) and set(by_value) == {0, 1, 2, 3}

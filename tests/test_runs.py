@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from spotledger import tables
+from spotledger.plans.accounting import accounts_of
 from spotledger.plans.full_sync import refresh_basket, sync_everything
 from spotledger.plans.opening import open_table, start_empty, trial_run
 from spotledger.plans.recovery import POSITION, REGISTER, open_register, sync_register, take_in
@@ -58,10 +59,40 @@ def test_a_failed_source_spares_the_other_tables_and_is_made_up_for(spark, data_
 
     third = restarted(run)
     uninterrupted = stated_result(statement("crm_full_sync"), sample).to_pylist()
-    assert tuples(sync_everything(third), "table_name", "rows_before") == sorted(
-        (row["table_name"], row["rows_before"]) for row in uninterrupted
-    )
+    assert tuples(sync_everything(third)) == sorted(tuple(row.values()) for row in uninterrupted)
     assert committed_steps(third) == []
+    assert accounts_of(third)["deals"]["accepted"] > 0
+
+
+@pytest.mark.parametrize("table", [tables.DEALS, tables.DUES, tables.ITEMS], ids=lambda one: one.name)
+def test_no_due_is_lost_when_a_commit_fails_before_the_repair(spark, data_root, table):
+    sample = str(data_root / "sf0.01")
+    run = trial_run(spark, sample, tables.DEALS, tables.DUES, tables.ITEMS)
+    with stop_at_commit(table):
+        sync_everything(run)
+        run.report.raise_if_failed()
+    held_back = [entry.subject for entry in run.report.entries if "held back" in entry.message]
+    assert held_back == ["repair_dues", "rebuild_basket"]
+
+    again = restarted(run)
+    sync_everything(again)
+    assert committed_steps(again)[1:] == held_back
+    uninterrupted = {tables.DUES: "synced_and_repaired_dues", tables.BASKET: "feed_to_basket_run"}
+    for result, name in uninterrupted.items():
+        assert_same_rows(run.warehouse.read(result).toArrow(), stated_result(statement(name), sample))
+
+
+def test_nothing_builds_on_a_table_that_failed_to_open(make_run):
+    run = make_run()
+    Path(str(run.inputs.path("stored_deals"))).unlink()
+    sync_everything(run)
+    assert {entry.subject for entry in run.report.entries if "held back" in entry.message} == {
+        "sync_deals",
+        "append_step_logs",
+        "sync_activities",
+        "repair_dues",
+        "rebuild_basket",
+    }
 
 
 def test_a_stopped_run_resumes_after_its_last_commit(spark, data_root):

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
 from spotledger import sales
-from spotledger.sales import relabel
 from spotledger.sales.mirror import mirror_sales
-from tests.builders import figures, tuples
+from tests.builders import figures, records, tuples
 
 
 def rule(pattern, replacement, **conditions):
@@ -40,10 +37,116 @@ def test_rules_feed_later_rules_but_test_the_original_cells(spark, make_inputs):
     assert tuples(relabeled) == [(1, "C", 2), (2, "B", 0), (3, None, 1), (4, "north", 2)]
 
 
-def test_an_oversized_rule_table_is_refused_whole(spark, make_inputs, monkeypatch):
-    monkeypatch.setattr(relabel, "MAX_RULES", 1)
-    with pytest.raises(ValueError, match="rules"):
-        sales.sales_platform_relabel(spark, make_inputs(relabel_rules=[rule("a", "b")] * 2))
+def test_ten_thousand_and_one_rules_apply_in_order(spark, make_inputs):
+    rules = [rule(f"<{n}>", f"<{n + 1}>", plataforma_pattern="<0>") for n in range(10_001)]
+    sheet = [{"plataforma": "<0>"}, {"plataforma": "<9000>"}]
+    relabeled = sales.sales_platform_relabel(spark, make_inputs(relabel_rules=rules, sales_sheet=sheet))
+    assert tuples(relabeled) == [(1, "<10001>", 10_001), (2, "<9000>", 0)]
+
+
+def test_the_last_rule_that_fires_names_the_seller(spark, make_inputs):
+    rules = [
+        rule("VAGA", "JOSÉ", target="executivo", regiao_pattern="SUL"),
+        rule("JOSÉ", " ANA ", target="executivo", plataforma_pattern="TV"),
+        rule("GOV", None, target="executivo"),
+        rule("", "of another target"),
+    ]
+    sheet = records(
+        "executivo regiao plataforma",
+        *[("A VAGA", "SUL", "TV"), ("VAGA", "SUL", None), ("VAGA ", None, "TV")],
+        *[("JOSE\u0301", "SUL", "TV"), ("GOV", None, None), ("", None, None), (None, "SUL", "TV")],
+    )
+    relabeled = sales.sales_executive_relabel(spark, make_inputs(relabel_rules=rules, sales_sheet=sheet))
+    assert tuples(relabeled) == [
+        (1, "ANA", 2),
+        (2, "JOSÉ", 1),
+        (3, "VAGA", None),
+        (4, "JOSE\u0301", None),
+        (5, None, 3),
+        (6, "", None),
+        (7, None, None),
+    ]
+
+
+def test_the_first_reason_excludes_and_an_excluded_row_claims_no_id(spark, make_inputs):
+    sheet = [
+        sale(1, "a", regiao="ESP. CEDIDO", executivo="PERFORMANCE"),
+        sale(1, "a", executivo="robot", praca="PROGRAMÁTICA"),
+        sale(1, None, praca="PROGRAMÁTICA"),
+        sale(1, "#REF!"),
+        sale(1, "a", regiao="esp. cedido", executivo="PERFORMANCE "),
+        sale(1, "a"),
+        sale(2, "a"),
+    ]
+    rules = [rule("robot", "PERFORMANCE", target="executivo")]
+    excluded = sales.sales_exclusions(spark, make_inputs(sales_sheet=sheet, relabel_rules=rules))
+    assert tuples(excluded, "row_id", "reason") == [
+        (1, "region"),
+        (2, "executive"),
+        (3, "place"),
+        (4, "no_id"),
+        (6, "repeated_id"),
+    ]
+
+
+def test_a_pull_without_ids_deletes_nothing(spark, make_inputs):
+    sheet = [sale(1, "a"), sale(1, "a"), sale(1, "b"), sale(2, ""), sale(3, "a "), sale(4, "a")]
+    assert tuples(sales.sales_mirror_deletes(spark, make_inputs(sales_sheet=sheet))) == [
+        (datetime(2025, 6, 3), "a", datetime(2025, 6, 4)),
+        (datetime(2025, 6, 3), "b", None),
+        (datetime(2025, 6, 4), "a ", None),
+    ]
+
+
+def test_attainment_starts_anew_each_year(spark, make_inputs):
+    sheet = [
+        sale(1, "earlier pull", mes_ano="01/2025", meta="99"),
+        sale(2, "a", mes_ano="12/2024", meta="4", realizado="1"),
+        sale(2, "b", mes_ano="01/2025", meta="x", realizado="2"),
+        sale(2, "c", mes_ano="03/2025", meta="8", realizado="4", porcentagem="1%"),
+        sale(2, "d", mes_ano="13/2025", meta="99"),
+        sale(2, "e", mes_ano="3/2025", meta="99"),
+    ]
+    assert tuples(sales.sales_target_attainment(spark, make_inputs(sales_sheet=sheet))) == [
+        (date(2024, 12, 1), None, 4, 1, 4, 1, 0.25),
+        (date(2025, 1, 1), None, 0, 2, 0, 2, None),
+        (date(2025, 3, 1), None, 8, 4, 8, 6, 0.5),
+    ]
+
+
+def test_unmatched_labels_are_those_that_were_looked_up(spark, make_inputs):
+    sheet = [
+        sale(1, "a", executivo=" ", plataforma=" TV", praca="Sul ", realizado="1"),
+        sale(1, "b", plataforma="tv ", praca="INSTITUC. SUL", realizado="x"),
+    ]
+    lookups = [{"kind": "channel", "channel_id": 1, "name": "TV "}]
+    unmatched = sales.sales_unmatched_labels(spark, make_inputs(sales_sheet=sheet, lookups=lookups))
+    assert tuples(unmatched) == [
+        ("channel", "tv", 1, 0),
+        ("pipeline", "INSTITUCIONAL", 1, 0),
+        ("pipeline", "Sul ", 1, 1),
+        ("user", None, 2, 1),
+    ]
+
+
+def test_null_channels_meet_across_the_sheet_and_the_dues(spark, make_inputs):
+    inputs = make_inputs(
+        sales_sheet=[
+            sale(1, "a", mes_ano="01/2025", realizado="10"),
+            sale(1, "b", mes_ano="02/2025", realizado="x"),
+        ],
+        stored_deals=[{"iswon": True}, {}],
+        stored_dues=records(
+            "main_id channel_id duedate netvalue",
+            *[(1, None, date(2025, 1, 31), 4), (1, 5, date(2025, 1, 2), 3)],
+            *[(2, None, date(2025, 1, 2), 99), (1, None, None, 99)],
+        ),
+    )
+    assert tuples(sales.sheet_vs_dues(spark, inputs)) == [
+        (date(2025, 1, 1), None, 10, 4, 6),
+        (date(2025, 1, 1), 5, None, 3, -3),
+        (date(2025, 2, 1), None, 0, None, 0),
+    ]
 
 
 def test_amounts_and_the_institutional_funnel(spark, make_inputs):

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from spotledger.crm.ingest import delivery_digest, ingest_feed
 from spotledger.plans.landing import land_lines, land_poll, land_pull
@@ -129,3 +130,11 @@ def test_an_interval_selects_polls_and_leaves_other_sources_whole(spark, make_in
     inputs = Inputs(spark, folder, since=datetime(2025, 4, 1, 8), until=datetime(2025, 4, 1, 10))
     assert tuples(inputs.read("deal_feed"), "hour(fetched_at)") == [(8,), (9,)]
     assert inputs.read("stored_deals").count() == 1
+
+
+def test_parsing_leaves_the_session_of_the_caller_alone(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert tuples(classified(session, ['{"a": 1, "a": 2}']), "line_status") == [("record",)]
+    assert session.conf.getAll == before
+    assert SparkSession.builder.getOrCreate() is spark

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spotledger.catalog import QUERIES
 from spotledger.statements import statement, statement_names
@@ -16,10 +18,28 @@ STATED = [name for name in QUERIES if name in statement_names()]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# The plans of all that the current query has written, in whichever of its threads.
+WRITTEN_PLANS: ContextVar[list[str]] = ContextVar("written_plans")
+# Spark runs the batches of streams in threads of its own, which belong to no query in particular.
+STREAMED_PLANS: list[str] = []
+
+
+@pytest.fixture(scope="module", autouse=True)
+def record_written_plans():
+    write = DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        WRITTEN_PLANS.get(STREAMED_PLANS).append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded)
+        yield
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def outcomes(request, spark, as_if_large, data_root, tmp_path_factory):
-    """An input folder, and the pending result and plan of each selected query on it.
+    """An input folder, and the pending result and plans of each selected query on it.
 
     The awkward tables are treated as large, so that they also go through salting and staging. The
     queries are too small to fill the machine one at a time, so several run at once.
@@ -31,8 +51,9 @@ def outcomes(request, spark, as_if_large, data_root, tmp_path_factory):
         folder = write_empty_copy(folder, tmp_path_factory.mktemp("empty"))
 
     def outcome(name):
+        WRITTEN_PLANS.set(plans := [])
         rows = QUERIES[name](session, str(folder))
-        return rows.toArrow(), physical_plan(rows)
+        return rows.toArrow(), "\n".join([physical_plan(rows), *plans, *STREAMED_PLANS])
 
     selected = {
         item.callspec.params["name"]: None
@@ -52,12 +73,14 @@ def test_query_equals_its_statement(outcomes, name):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_the_queries_without_a_statement_are_those_tested_otherwise():
     assert set(QUERIES) - set(STATED) == {
         "approx_active_clients",
         "client_segments",
         "deal_win_scores",
         "dues_channel_prediction",
         "funnel_win_probability",
+        "raw_poll_landing",
         "revenue_forecast",
+        "second_full_sync",
     }

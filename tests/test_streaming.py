@@ -149,10 +149,21 @@ def test_windows_count_a_replayed_batch_once(make_run, deliver, just_after):
         follow_change_windows(run, feed)
     deliver("deal_feed", edit(1, 1), {"id": 1, "lastupdatedate": "2025-04-01T00:44:59.999999"})
     follow_change_windows(run, feed)
-    windows = run.warehouse.read(CHANGE_WINDOWS).drop("last_fetched_at")
+    windows = run.warehouse.read(CHANGE_WINDOWS).drop("last_fetched_at", "max_delay_seconds")
     assert tuples(windows) == [(datetime(2025, 4, 1), 4, 2, 1), (datetime(2025, 4, 30), 1, 1, 1)]
 
 
+def test_the_worst_delay_and_an_edit_in_the_year_10000_in_a_large_table(as_if_large, make_inputs):
+    edits = ["2025-04-01T07:59:58.5", "9999-12-31T23:59:59-03:00", "2025-04-01T08:00:01"] * 2
+    feed = [{"id": 1, "lastupdatedate": text} for text in edits]
+    windows = stream_change_windows(as_if_large, make_inputs(deal_feed=feed))
+    far_ahead = (datetime(2025, 4, 1, 5) - datetime(9999, 12, 31, 23, 59, 59)).total_seconds()
+    assert tuples(windows, "year(window_start)", "deliveries", "max_delay_seconds") == [
+        (2025, 4, 1.5),
+        (10_000, 2, far_ahead),
+    ]
+
+
 def test_a_replay_loses_no_record_whose_number_a_double_cannot_hold(spark, make_inputs):
     feed = [edit(deal, 1, record_id=2**60 + 1 + deal) for deal in range(4)]
     windows = stream_change_windows(spark, make_inputs(deal_feed=feed))

@@ -9,7 +9,14 @@ import pytest
 
 from spotledger.datatypes import BIGINT, TEXT, fields, struct
 from spotledger.storage import warehouse as warehouse_module
-from spotledger.storage.scratch import CHECKPOINT_SETTING, shared_folder, staged
+from spotledger.storage.paths import SharedPath
+from spotledger.storage.scratch import (
+    CHECKPOINT_SETTING,
+    iterated,
+    shared_folder,
+    staged,
+    staged_result,
+)
 from spotledger.storage.warehouse import Table, Warehouse
 from spotledger.storage.writes import append_new, delete, upsert
 from tests.builders import frame, tuples
@@ -117,6 +124,21 @@ def session_stand_in(master, settings):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
+def test_finished_passes_free_their_scratch_space(spark):
+    seen = []
+
+    def done(rows):
+        seen.append(SharedPath(spark, rows.inputFiles()[0]))
+        assert [path.exists() for path in seen[1:-1]] == [False] * len(seen[1:-1])
+        return rows.first()[0] == 4
+
+    def counted_up():
+        return iterated(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), done)
+
+    assert tuples(staged_result(spark, counted_up)) == [(4,)]
+    assert [path.exists() for path in seen] == [False] * 5
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     named = session_stand_in("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})
     assert str(shared_folder(named)) == "hdfs:///shared"
