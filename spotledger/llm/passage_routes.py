@@ -3,33 +3,46 @@
 A *window* is a run of a fixed number of words, and a *passage* a run of ``PASSAGE_WINDOWS`` windows
 of one document. If a window also occurs in a document with a smaller id, its passage gets a route
 to a passage of such a document. Routes carry no positions and may be spurious; they only spare a
-passage the references in which it can find nothing new.
+passage the references in which it can find nothing new. A window is misrouted only if an earlier,
+different one has its hash.
 
-Window hashes travel in compressed columns, at about seven bytes a window. A slice of the input
-resolves its own repeats and sends each hash for one document, so a passage in a third of all
-documents is no hot key. A window is misrouted only if an earlier, different one has its hash.
+Windows meet by their hash, and then the many copies of each route meet by theirs. Both travel in
+*parcels* of compressed columns, at about seven bytes a window. Every sender first resolves its own
+repeats and sends each hash for one document, so a passage in a third of all documents is no hot key.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from spotledger.llm.arrays import hash_runs, ragged_range, run_starts, split_words
+from spotledger.llm.arrays import hash_runs, mix, ragged_range, run_starts, split_words
 from spotledger.llm.batches import map_groups, map_slices
 from spotledger.llm.frames import parts_for
 
 PASSAGE_WINDOWS = 256
-# One bucket of hashes for so much compressed input; it then holds about half a million windows.
+# One bucket for so much compressed input; it then holds about half a million windows.
 BUCKET_INPUT_BYTES = 2 << 20
+# A sender cuts its rows into no more parcels than this, or they would become too small to pay.
+MAX_FAN_OUT = 8192
 _BITS_WITHIN_BUCKET = 48
-_ROUTE_FIELDS = ("doc_id", "passage", "source_id", "source_passage")
+_PARCEL = "bucket long, windows binary, routes binary"
+_ROUTE = "doc_id long, passage long, source_id long, source_passage long"
+
+
+class _Hop(NamedTuple):
+    """One shuffle: hashes of so many bits fall into ranges, each shared among some buckets."""
+
+    bits: int
+    ranges: int
+    buckets_per_range: int
 
 
 def passage_routes(texts: DataFrame, window_words: int) -> DataFrame:
@@ -37,37 +50,60 @@ def passage_routes(texts: DataFrame, window_words: int) -> DataFrame:
 
     ``texts`` has the columns ``doc_id`` and ``text``, and no nulls.
     """
-    scatter = partial(_scattered, window_words, parts_for(texts, BUCKET_INPUT_BYTES))
-    parcels = map_slices(texts, "bucket long, windows binary, routes binary", scatter)
-    fields = ", ".join(f"{name} array<long>" for name in _ROUTE_FIELDS)
-    found = map_groups(parcels, ["bucket"], fields, _gathered)
-    return found.selectExpr(f"inline(arrays_zip({', '.join(_ROUTE_FIELDS)}))").distinct()
+    hops = _hops(parts_for(texts, BUCKET_INPUT_BYTES))
+    parcels = map_slices(texts, _PARCEL, partial(_first_parcels, window_words, hops[0]))
+    for hop in hops[1:]:
+        parcels = map_groups(parcels, ["bucket"], _PARCEL, partial(_forward_windows, hop))
+    for hop in hops:
+        parcels = map_groups(parcels, ["bucket"], _PARCEL, partial(_forward_routes, hop))
+    return map_groups(parcels, ["bucket"], _ROUTE, lambda bucket: _opened(bucket)[1].T.tolist())
+
+
+def _hops(buckets: int) -> list[_Hop]:
+    """The fewest shuffles into ever finer ranges that end with one range per bucket."""
+    count = max(1, math.ceil(math.log(buckets, MAX_FAN_OUT)))
+    fan_out = math.ceil(buckets ** (1 / count))
+    bits = min(63, _BITS_WITHIN_BUCKET + buckets.bit_length())
+    return [_Hop(bits, fan_out**hop, fan_out ** (count - hop)) for hop in range(1, count + 1)]
 
 
-def _scattered(window_words: int, buckets: int, batch: pa.RecordBatch) -> list:
-    """A parcel per bucket, with a slice's first windows of each hash and the routes among the rest."""
+def _first_parcels(window_words: int, hop: _Hop, batch: pa.RecordBatch) -> list:
     words = split_words(batch["text"])
     rows, places = ragged_range(np.maximum(np.diff(words.bounds) - window_words + 1, 0))
     starts = words.bounds[rows] + places
-    bits = min(63, _BITS_WITHIN_BUCKET + buckets.bit_length())
-    hashes = (hash_runs(words.hashes(), starts, starts + window_words) >> 64 - bits).view(np.int64)
-    firsts, routes = _resolved(
-        np.stack([hashes, batch["doc_id"].to_numpy()[rows], places // PASSAGE_WINDOWS])
-    )
-    targets = firsts[0] // (2**bits // buckets + 1)
-    cuts = np.flatnonzero(run_starts(targets))
-    parcels = [_packed(firsts[:, start:end]) for start, end in pairwise([*cuts, len(targets)])]
-    shares = [_packed(routes[:, number :: len(cuts)]) for number in range(len(cuts))]
-    return [targets[cuts], parcels, shares]
-
-
-def _gathered(parcels: Iterator[dict]) -> Iterator[tuple]:
-    windows, routes = [], []
-    for parcel in parcels:
-        windows.append(_unpacked(parcel["windows"], columns=3))
-        routes.append(_unpacked(parcel["routes"], columns=len(_ROUTE_FIELDS)))
-    _, between_slices = _resolved(np.hstack(windows))
-    yield tuple(np.hstack([between_slices, *routes]))
+    hashes = hash_runs(words.hashes(), starts, starts + window_words) >> 64 - hop.bits
+    windows = [hashes.view(np.int64), batch["doc_id"].to_numpy()[rows], places // PASSAGE_WINDOWS]
+    return list(zip(*_parcels(hop, *_resolved(np.stack(windows))))) or [[], [], []]
+
+
+def _forward_windows(hop: _Hop, bucket: Iterator[dict]) -> Iterator[tuple]:
+    return _parcels(hop, *_opened(bucket))
+
+
+def _forward_routes(hop: _Hop, bucket: Iterator[dict]) -> Iterator[tuple]:
+    windows, routes = _opened(bucket)
+    return _parcels(hop, windows[:, :0], routes)
+
+
+def _parcels(hop: _Hop, windows: np.ndarray, routes: np.ndarray) -> Iterator[tuple]:
+    """Cut windows, which are sorted by hash, and routes into one parcel per range."""
+    width = (2**hop.bits // (hop.ranges * hop.buckets_per_range) + 1) * hop.buckets_per_range
+    route_hashes = mix(mix(routes[0].astype(np.uint64)) + routes[1].astype(np.uint64))
+    route_ranges = (route_hashes >> 64 - hop.bits).view(np.int64) // width
+    order = np.argsort(route_ranges, kind="stable")
+    loads = (windows[0] // width, windows), (route_ranges[order], routes[:, order])
+    lot = (int(windows[0].sum()) + int(route_hashes.sum())) % hop.buckets_per_range
+    for target in np.union1d(*(ranges[run_starts(ranges)] for ranges, _ in loads)).tolist():
+        parts = (table[:, slice(*ranges.searchsorted([target, target + 1]))] for ranges, table in loads)
+        yield target * hop.buckets_per_range + lot, *map(_packed, parts)
+
+
+def _opened(bucket: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The first windows of a bucket, and the distinct routes that it brings or gives rise to."""
+    parcels = list(bucket)
+    firsts, found = _resolved(np.hstack([_unpacked(one["windows"], 3) for one in parcels]))
+    routes = _sorted(np.hstack([found, *(_unpacked(one["routes"], 4) for one in parcels)]))
+    return firsts, routes[:, _is_new(routes)]
 
 
 def _resolved(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

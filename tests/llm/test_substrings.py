@@ -61,6 +61,7 @@ def test_exactly_the_words_of_earlier_windows_go(spark, min_words):
 def test_many_small_and_copied_shards_remove_the_same(as_if_large, monkeypatch):
     monkeypatch.setattr(substrings, "SHARD_PASSAGES", 3)
     monkeypatch.setattr(substrings, "VISITS_PER_COPY", 4)
+    monkeypatch.setattr("spotledger.llm.passage_routes.MAX_FAN_OUT", 2)
     monkeypatch.setattr("spotledger.llm.frames.BROADCAST_ENTRIES", 0)
     assert_equals_all_windows(as_if_large, 13)
 
