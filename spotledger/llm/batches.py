@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,13 +96,28 @@ class _WithCode:
 
 
 def _slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
-    """Halve batches until they are small or hold a single row."""
+    """A task's input in slices. What the allocators keep of a batch is given back after it."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-            middle = len(batch) // 2
-            yield from _slices([batch.slice(0, middle), batch.slice(middle)])
-        elif len(batch):
-            yield batch
+        yield from _halved(batch)
+        del batch
+        _release_memory()
+
+
+def _halved[Batch: (pa.Array, pa.RecordBatch)](batch: Batch) -> Iterator[Batch]:
+    """Halve a batch until the parts are small or hold a single row."""
+    if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
+        yield from _halved(batch.slice(0, len(batch) // 2))
+        yield from _halved(batch.slice(len(batch) // 2))
+    elif len(batch):
+        # A copy, or the last slice would keep its whole batch alive while the next one is read.
+        yield batch.take(np.arange(len(batch)))
+
+
+def _release_memory() -> None:
+    """Spark keeps idle workers for reuse, and each would stay as large as it has ever been."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
