@@ -18,6 +18,7 @@ from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,32 +84,28 @@ def _repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
     routes = staged(passage_routes(texts, min_words))
     passages = staged(_routed_passages(texts, routes, min_words))
     demand = staged(routes.groupBy(*_SOURCE).count())
-    references = passages.withColumnsRenamed(dict(zip(_VISITOR, _SOURCE))).join(demand, _SOURCE)
+    popular = _popular_references(demand, passages)
+    shards = list(batched(popular.to_pylist(), SHARD_PASSAGES))
+    placement = popular.select(_VISITOR).rename_columns(_SOURCE)
+    placement = placement.append_column("shard", [np.arange(len(popular)) // SHARD_PASSAGES])
+    placed = routes.join(F.broadcast(routes.sparkSession.createDataFrame(placement)), _SOURCE, "left")
 
-    popular = (
-        references.where(F.octet_length("text") <= BROADCAST_PASSAGE_BYTES)
-        .orderBy(F.desc("count"), *_SOURCE)
-        .take(BROADCAST_SHARDS * SHARD_PASSAGES)
-    )
-    shards = list(batched(sorted(popular, key=itemgetter(*_SOURCE)), SHARD_PASSAGES))
-    places = {
-        (row.source_id, row.source_passage): number
-        for number, shard in enumerate(shards)
-        for row in shard
-    }
-    placement = documents.sparkSession.createDataFrame(
-        pa.Table.from_pylist(
-            [dict(zip([*_SOURCE, "shard"], (*source, shard))) for source, shard in places.items()],
-            pa.schema([(name, pa.int64()) for name in (*_SOURCE, "shard")]),
-        )
-    )
-    placed = routes.join(F.broadcast(placement), _SOURCE, "left")
     near = _match_in_place(placed.where("shard IS NOT NULL"), passages, shards, min_words)
     other_shards = math.ceil(demand.count() / SHARD_PASSAGES) or 1
     far = _match_by_shuffle(placed.where("shard IS NULL"), passages, other_shards, min_words)
     return near.unionByName(far).select("doc_id", "version", F.inline("spans"))
 
 
+def _popular_references(demand: DataFrame, passages: DataFrame) -> pa.Table:
+    """The passages with the most routes to them that fit into the broadcast shards, in order."""
+    ranked = demand.orderBy(F.desc("count"), *_SOURCE).limit(BROADCAST_SHARDS * SHARD_PASSAGES)
+    chosen = passages.join(F.broadcast(ranked.drop("count").toDF(*_VISITOR)), _VISITOR)
+    # Texts that share an id have several passages of one number. Those are left to the shuffle.
+    single = chosen.groupBy(*_VISITOR).agg(F.min("text").alias("text"), F.max("text").alias("last"))
+    fitting = single.where(f"text = last AND octet_length(text) <= {BROADCAST_PASSAGE_BYTES}")
+    return fitting.drop("last").toArrow().sort_by([(name, "ascending") for name in _VISITOR])
+
+
 def _routed_passages(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFrame:
     """The ``text`` of each ``passage`` at either end of a route."""
     ends = routes.select(*_VISITOR).union(routes.select(*_SOURCE))
@@ -132,14 +129,15 @@ def _match_in_place(
     """Stream the visitors of the given shards through broadcast automata."""
     automata = broadcast(
         passages.sparkSession,
-        [SuffixAutomaton((row.source_id, _words(row)) for row in shard) for shard in shards],
+        [SuffixAutomaton((row["doc_id"], _words(row)) for row in shard) for shard in shards],
     )
 
     def matched(visits: pa.StructArray) -> list[list]:
         rows = visits.to_pylist()
         return [[_spans(automata.value[row["shard"]], row, min_words) for row in rows]]
 
-    visits = routes.select("shard", *_VISITOR).distinct().join(passages, _VISITOR)
+    visitors = staged(routes.select("shard", *_VISITOR).distinct())
+    visits = passages.join(broadcast_if_few(visitors, visitors.count()), _VISITOR)
     found = with_computed(visits, F.struct("shard", *_VISITOR, "text"), _SPANS, matched)
     return found.select("doc_id", "version", "spans")
 
@@ -157,8 +155,9 @@ def _match_by_shuffle(
         "* EXCEPT (n)",
         "explode(IF(visits, array(pmod(xxhash64(doc_id, passage), n)), sequence(0, n - 1))) AS copy",
     )
+    dealt = staged(dealt)
     return map_groups(
-        dealt.join(passages, _VISITOR),
+        passages.join(broadcast_if_few(dealt, dealt.count()), _VISITOR),
         ["shard", "copy"],
         f"doc_id long, version long, {_SPANS}",
         partial(_match_shard, min_words),
