@@ -52,7 +52,8 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def joined(rows: pa.Array) -> list[pa.Array]:
         ids = rows.flatten().fill_null(-1).to_numpy()
-        data, ends = flat_bytes(table.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        places = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, ends = flat_bytes(table.value.take(places))
         return [binaries(data, ends[bounds_of(rows.value_lengths().fill_null(0).to_numpy())])]
 
     decoded = with_computed(encoded, F.col("ids"), "decoded_bytes binary", joined)
@@ -105,7 +106,7 @@ class Encoder:
         return first + bounds[:-1] + np.arange(len(pretokens))
 
     def _library_ids(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pre-tokens and their bounds. They are joined only where a cut would be made."""
+        """The ids of pre-tokens and their bounds. They are joined only where a cut would fall."""
         data, cuts = flat_bytes(pretokens)
         stays_cut = ~np.isin(cuts, after_words(data), kind="table")
         stays_cut[::_PRETOKENS_PER_STRING] = True

@@ -1,4 +1,4 @@
-"""A naive Bayes classifier over hashed words, which says to what degree a text is of each domain."""
+"""A naive Bayes classifier over hashed words, which says how far a text is of each domain."""
 
 from __future__ import annotations
 

@@ -58,7 +58,7 @@ def known_bytes(rows: DataFrame) -> int:
 
 
 def parts_for(rows: DataFrame, part_bytes: int) -> int:
-    """Into how many parts of that size a frame's input falls; one per shuffle partition at least."""
+    """Into how many parts of that size a frame's input falls; at least one per partition."""
     return max(shuffle_partitions(rows.sparkSession), math.ceil(known_bytes(rows) / part_bytes))
 
 
@@ -75,7 +75,8 @@ def id_range(documents: DataFrame, ranges: int) -> Column:
     strides = F.lit([2**power for power in range(len(found).bit_length(), -1, -1)])
 
     def advanced(low: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, low + stride - 1) < F.col("doc_id"), low + stride).otherwise(low)
+        is_beyond = F.get(bounds, low + stride - 1) < F.col("doc_id")
+        return F.when(is_beyond, low + stride).otherwise(low)
 
     return F.aggregate(strides, F.lit(0), advanced)
 

@@ -8,7 +8,7 @@ import numpy as np
 
 
 class HashTable:
-    """Maps 64-bit hashes to numbers from 0, in twelve bytes a slot. A new key evicts the old one."""
+    """Maps 64-bit hashes to numbers from 0, in twelve bytes a slot. A new key evicts the old."""
 
     def __init__(self, slots: int) -> None:
         self._keys = np.zeros(slots, np.uint64)

@@ -32,7 +32,7 @@ LICENCES = (
     Licence("cc0", 0.05, ("cc0", "creative commons zero")),
     Licence("public-domain", 0.05, ("dedicated to the public domain", "into the public domain")),
     Licence("unlicense", 0.05, ("free and unencumbered software",)),
-    Licence("mit", 0.1, ("mit license", "mit licence", "permission is hereby granted free of charge")),
+    Licence("mit", 0.1, ("mit license", "mit licence", "permission is hereby granted free of")),
     Licence("isc", 0.1, ("isc license",)),
     Licence("zlib", 0.1, ("zlib license",)),
     Licence("bsd", 0.1, ("bsd license", "redistribution and use in source and binary forms")),
@@ -76,7 +76,7 @@ def scan_licences(documents: DataFrame, licences: Sequence[Licence] = LICENCES)
     """Add what each whole ``text`` says about its terms.
 
     Words are runs of ASCII letters, digits and any other than ASCII characters; A-Z match a-z.
-    ``n_words`` counts them. ``n_base`` counts the places of the ``BASE_PHRASES``, ``first_word`` and
+    ``n_words`` counts them. ``n_base`` counts places of the ``BASE_PHRASES``, ``first_word`` and
     ``last_word`` are the first and last of those or null, and ``base_labels`` are their families.
     ``labels`` has all families, sorted and joined by commas. ``score`` is the strictest restriction
     of any notice or tag, and 0 without one, as for a null or empty text. A tag that cannot be read

@@ -82,7 +82,8 @@ def fit_weights(
         labelled, label = pages.where(html.rlike(r"(?i)<(article|main)\b")), F.lit(None)
     sample = (
         labelled.where(F.octet_length(html) <= max_page_bytes)
-        .select(html.alias("html"), label.cast("string").alias("label"), F.xxhash64(html).alias("lot"))
+        .select(html.alias("html"), label.cast("string").alias("label"))
+        .withColumn("lot", F.xxhash64("html"))
         .orderBy("lot", "label")
         .take(max_pages)
     )

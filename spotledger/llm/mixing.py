@@ -2,7 +2,7 @@
 
 Document i has t_i tokens and a posterior p_i over the domains. Drawn r_i times on average, it adds
 r_i t_i p_i to the domains' token totals. The rates minimise the squared distance of those totals
-from their targets, each domain weighted by one over its own tokens, within ``0 <= r_i <= max_rate``.
+from their targets, each domain weighted by one over its tokens, within ``0 <= r_i <= max_rate``.
 
 The method is projected gradient descent, with document i's gradient divided by t_i. Under this
 scaling the curvature is at most 1, so a full step is always safe, and one step is enough where
@@ -69,7 +69,8 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
 
 def draw_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Each row as often as the ``copies`` of its ``doc_id`` say; never if its id is not listed."""
-    counts = staged(rates.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")))
+    chosen = rates.where("copies > 0")
+    counts = staged(chosen.groupBy("doc_id").agg(F.max("copies").alias("copies")))
     drawn = broadcast_if_few(counts, counts.count())
     joined = documents.join(drawn, documents["doc_id"].eqNullSafe(drawn["doc_id"]))
     repeated = F.array_repeat(F.struct(documents["*"]), drawn["copies"].cast("int"))

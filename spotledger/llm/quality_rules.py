@@ -36,7 +36,7 @@ COUNTS = (
 
 
 class Rule(NamedTuple):
-    """Bounds on one of the ``COUNTS``: in percent of the count ``per``, or else on the count itself.
+    """Bounds on one of the ``COUNTS``: in percent of the count ``per``, or else absolute.
 
     A text on a bound passes, and so does one with fewer than ``from_words`` words.
     """
@@ -158,7 +158,7 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(entries: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
-            return one["words"].isin(F.get(entries, at - 1)["words"], F.get(entries, at + 1)["words"])
+            return one["words"].isin([F.get(entries, at + step)["words"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(entries, has_twin)["start"])
 

@@ -106,7 +106,7 @@ def reviewed_texts(spark: SparkSession, folder: str, max_labelled: int = 10_000)
 def language_rates(
     documents: DataFrame, labelled: DataFrame, mixture: Mixture = LANGUAGE_MIXTURE
 ) -> DataFrame:
-    """Count the documents' tokens, classify them as the labelled texts teach, and fit their rates."""
+    """Count the documents' tokens, classify them as the labelled texts teach, and fit rates."""
     predict = domain_predictor(documents.sparkSession, fit_domains(labelled, list(mixture.weights)))
     count = token_counter(documents, tokenizer_file(COUNTING_MODEL))
     fields = f"{COUNT_FIELDS}, {DOMAIN_FIELDS}"
@@ -137,7 +137,8 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     files = str(scratch_path(spark, "tokens"))
     write_token_files(encoded.withColumn("ids", F.concat("ids", F.lit([END_OF_DOCUMENT]))), files)
     stored = read_token_files(spark, files)
-    return with_computed(stored, F.col("ids"), "n_tokens long, ids_crc32 long", _checksums).drop("ids")
+    fields = "n_tokens long, ids_crc32 long"
+    return with_computed(stored, F.col("ids"), fields, _checksums).drop("ids")
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

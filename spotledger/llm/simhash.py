@@ -11,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotledger.functions.expressions import exprs
 from spotledger.llm.frames import text_of
 from spotledger.operators.skew import spread_join
 from spotledger.storage.scratch import staged
@@ -62,7 +63,7 @@ def near_documents(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataF
     """
     prints = prints.select("doc_id", "fingerprint")
     classes = staged(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
+        prints.groupBy("fingerprint").agg(*exprs("min(doc_id) AS class_id", "count(*) AS n"))
     )
     totals = (
         near_fingerprints(classes, radius, blocks)
@@ -83,7 +84,7 @@ def near_documents(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataF
 
 
 def near_fingerprints(classes: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
-    """All links among rows with distinct fingerprints, as lists of the rows that are ``neighbours``.
+    """All links among rows with distinct fingerprints, as lists of their ``neighbours``.
 
     A ``fingerprint`` may have several lists, which together name each neighbour exactly once. Two
     fingerprints within the radius agree in ``blocks - radius`` blocks, and there is a table for
@@ -92,7 +93,8 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, blocks: int = 6) -> D
     masks = F.lit(_table_masks(radius, blocks)).cast("array<long>")
     entries = (
         classes.where("fingerprint IS NOT NULL")
-        .select("fingerprint", F.struct("*").alias("own"), F.posexplode(masks).alias("place", "mask"))
+        .select("fingerprint", F.struct("*").alias("own"))
+        .select("*", F.posexplode(masks).alias("place", "mask"))
         .selectExpr("fingerprint", "own", "place", "fingerprint & mask AS prefix")
     )
     bucket = ["place", "prefix"]

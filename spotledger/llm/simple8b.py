@@ -1,4 +1,4 @@
-"""Simple-8b, the word-aligned code of Anh and Moffat, "Index compression using 64-bit words" (2010).
+"""Simple-8b, the code of Anh and Moffat, "Index compression using 64-bit words" (2010).
 
 The top four bits of a word select how many values of what width fill the other sixty, first value
 lowest. Selector 0 is an escape: it holds no value, but the top four bits of the single value in the
@@ -22,10 +22,11 @@ _SINGLE = len(COUNTS) - 1
 
 
 def block_bounds(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut rows into blocks: the bounds of the blocks among the values, and of the rows among them."""
+    """Cut rows into blocks: the blocks' bounds among the values, and the rows' among the blocks."""
     blocks = -(-sizes // BLOCK_VALUES)
     rows, places = ragged_range(blocks)
-    return bounds_of(np.minimum(sizes[rows] - places * BLOCK_VALUES, BLOCK_VALUES)), bounds_of(blocks)
+    block_sizes = np.minimum(sizes[rows] - places * BLOCK_VALUES, BLOCK_VALUES)
+    return bounds_of(block_sizes), bounds_of(blocks)
 
 
 def pack(values: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

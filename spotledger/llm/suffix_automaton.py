@@ -46,7 +46,7 @@ class SuffixAutomaton:
     def maximal_spans(
         self, words: Iterable[Hashable], before: int, min_words: int
     ) -> list[tuple[int, int]]:
-        """The half-open spans that matches of ``min_words`` or more cover, merged where they meet."""
+        """The half-open spans covered by matches of ``min_words`` or more, merged if they meet."""
         spans: list[tuple[int, int]] = []
         for end, length in enumerate(self.matching_statistics(words, before), 1):
             if length >= min_words:

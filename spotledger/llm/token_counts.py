@@ -57,7 +57,7 @@ def count_tokens(
 def token_counter(
     documents: DataFrame, tokenizer: str | Path, excerpts: int = EXCERPTS
 ) -> Callable[[pa.Array], list]:
-    """The work of ``count_tokens`` as a function of a batch of texts, to be combined with others."""
+    """The work of ``count_tokens`` as a function of a batch of texts, to combine with others."""
     path = Path(tokenizer)
     lengths = PieceLengths(path) if path.suffix == ".model" else BpeLengths(path)
     share = min(1.0, excerpts * EXCERPT_CHARS / max(known_bytes(documents), 1))

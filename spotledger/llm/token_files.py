@@ -88,7 +88,8 @@ def _packed(rows: pa.Array) -> list:
     ids, bounds = flat_values(rows)
     blocks, document_blocks = simple8b.block_bounds(np.diff(bounds))
     words, offsets = simple8b.pack(ids, blocks)
-    content = binaries(words.astype("<u8").view(np.uint8), words.itemsize * offsets[document_blocks])
+    data = words.astype("<u8").view(np.uint8)
+    content = binaries(data, words.itemsize * offsets[document_blocks])
     return [np.diff(bounds), content, lists(np.diff(offsets), document_blocks)]
 
 

@@ -17,11 +17,11 @@ ODD_TEXTS = [
     "word",
     "  Two  spaces, a tab\tand\r\n\r\n  an indent.  ",
     "it's they'll I'd 'quoted' 3.14,15 a.b,c end.,..",
-    "no break  wide　   thin \n\u0085 next  line",
-    "Ünïcödé ÉÉ İstanbul ß 日本語のテキスト 👩‍👩‍👧 🦀🦀",
+    "no\u00a0break\u00a0 wide\u3000 \u2003 thin\u2009\n\u0085 next\u2028 line",
+    "Ünïcödé ÉÉ İstanbul ß 日本語のテキスト 👩\u200d👩\u200d👧 🦀🦀",
     "a <|endoftext|> b<|endoftext|>. <s> </s> <unk>",
     "▁ marks▁ ▁▁of▁  pieces ▁",
-    "nul\x00byte \x1c\x1f \x7f ﻿ �",
+    "nul\x00byte \x1c\x1f \x7f \ufeff \ufffd",
     "x" * 5000,
     "long " + "y" * 64 + " " + "y" * 65 + " " + "y" * 64 + "z",
 ]

@@ -20,13 +20,13 @@ from spotledger.llm.vocabulary import from_ranks, load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = st.text(" \n\t\r\x1c\u0085    　.,'astlé1!語", max_size=40)
+TRICKY = st.text(" \n\t\r\x1c\u0085\u00a0\u1680\u2003\u205f\u3000.,'astlé1!語", max_size=40)
 
 
 def by_ranks(ranks: dict[bytes, int] | None = None) -> tiktoken.Encoding:
     lines = map(bytes.split, tokenizer_file(MULTILINGUAL_RANKS).read_bytes().splitlines())
     ranks = ranks or {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,8 @@ def test_neither_the_cuts_nor_a_tiny_cache_change_ids(forgetful, expected, texts
 
 def test_code_points_of_all_planes_split_alike(vocabulary, expected):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
-    texts = ["".join(f"a{chr(point)} {chr(point)}1" for point in run) for run in batched(points, 500)]
+    runs = batched(map(chr, points), 500)
+    texts = ["".join(f"a{character} {character}1" for character in run) for run in runs]
     [ids] = bpe.Encoder(vocabulary, offsets=False).encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected.encode_ordinary, texts))
 
@@ -85,15 +86,17 @@ def test_ids_and_offsets_equal_those_of_the_library(spark):
     found = by_id(bpe.decode(encoded, vocabulary))
     for doc_id, text in enumerate(ODD_TEXTS):
         encoding, row = library.encode(text or "", add_special_tokens=False), found[doc_id]
-        assert (row["ids"], list(zip(row["starts"], row["ends"]))) == (encoding.ids, encoding.offsets)
+        assert row["ids"] == encoding.ids
+        assert list(zip(row["starts"], row["ends"])) == encoding.offsets
         assert row["decoded"] == (text or "")
 
 
 def test_decoding_marks_cut_characters_and_unknown_ids(spark, vocabulary, expected):
     crab, letter = expected.encode_ordinary("🦀"), expected.encode_ordinary("a")
     rows = [(0, crab), (1, crab[:-1] + letter), (2, [-5, None, 10**6]), (3, None)]
-    found = by_id(bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), vocabulary))
-    assert [found[doc_id]["decoded"] for doc_id in range(4)] == ["🦀", "�a", "�" * 3, ""]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    found = by_id(bpe.decode(encoded, vocabulary))
+    assert [found[doc_id]["decoded"] for doc_id in range(4)] == ["🦀", "\ufffda", "\ufffd" * 3, ""]
     assert found[1]["decoded_bytes"] == "🦀".encode()[:-1] + b"a"
 
 

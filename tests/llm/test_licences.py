@@ -40,7 +40,11 @@ def test_incomplete_expressions_are_refused(expression):
         ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc", 0.9),
         ("the GNU Lesser General Public License", "gpl,lgpl", 0.5),
         ("İé // SPDX-License-Identifier: MIT OR GPL-3.0-only", "gpl,mit", 0.1),
-        ("SPDX-License-Identifier: MIT AND (AGPL-3.0 OR CC-BY-NC-4.0)", "agpl,cc-by,cc-by-nc,mit", 0.8),
+        (
+            "SPDX-License-Identifier: MIT AND (AGPL-3.0 OR CC-BY-NC-4.0)",
+            "agpl,cc-by,cc-by-nc,mit",
+            0.8,
+        ),
         ("SPDX-License-Identifier: GPL-2.0 WITH Classpath-exception-2.0", "gpl", 0.525),
         ("SPDX-License-Identifier: ISC\nSPDX-License-Identifier: (MIT", "isc,unknown", 0.6),
     ],
@@ -50,7 +54,7 @@ def test_labels_and_scores(text, labels, score):
 
 
 def test_base_phrases_count_only_as_whole_words(spark):
-    texts = [None, "cc by cc_BY", "é ALL rights—reserved; all\x00rights, Reserved!", "acc by cc byé"]
+    texts = [None, "cc by cc_BY", "é ALL rights—reserved; all\0rights, Reserved!", "acc by cc byé"]
     assert tuples(scan_licences(documents(spark, enumerate(texts))).drop("text", "labels")) == [
         (0, 0, 0, None, None, "", 0),
         (1, 4, 2, 0, 2, "cc-by", 0.2),

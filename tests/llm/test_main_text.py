@@ -13,7 +13,7 @@ from tests.llm.corpus import random_words
 
 FIRST = "The river rose all night and by morning the lower fields lay under a foot of brown water."
 SECOND = "Farmers moved their cattle to the ridge, where the old school was opened to take them in."
-ASIDE = "Readers of this page may also wish to know about many other things that we have to say here."
+ASIDE = "Readers of this page may also wish to know of many other things that we have to say here."
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Flood {FIRST} {SECOND} End."
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a></li>' for n in range(6)) + "</ul>"
@@ -23,7 +23,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a></li>' for n in range(
     "html",
     [
         f"<header>{LINKS}</header><article>{BODY}</article><footer>{ASIDE}</footer>",
-        f"<main><p>{ASIDE}</p><article>{BODY}</article><section><p>{ASIDE * 9}</p></section></main>",
+        f"<main><p>{ASIDE}</p><article>{BODY}</article><section><p>{ASIDE * 9}</section></main>",
         f'<div id="mainMenu">{ASIDE}</div><div class="has-sidebar">{BODY}</div>'
         f'<div class="post-comments"><article><p>{ASIDE * 9}</p></article></div>',
         f"<div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>All ours.</div></div>",
@@ -42,10 +42,10 @@ def test_only_the_article_is_left(html):
     [
         ("<p>un<b>bro</b>ken<br>line\n\t two</p><p> three </p>", "unbroken line two three"),
         ("<p>a &amp;amp; b &lt;i&gt; &#233;&#xE9;&eacute;&nbsp;R&D</p>", "a &amp; b <i> ééé R&D"),
-        ('<p title="a > b">1 < 2 <!-- <p>no</p> -->and<script>x("</p>no")</script> 3', "1 < 2 and 3"),
+        ('<p title="a > b">1 < 2 <!-- <p>no -->and<script>x("</p>no")</script> 3', "1 < 2 and 3"),
         ("<p>see <a href=/x/>this link</a> too</i></span> now</p><a hre", "see this link too now"),
         ("no markup at all", "no markup at all"),
-        ("&#" + "9" * 5000 + ";", "�"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
         (f"<nav>{LINKS}</nav><style>p {{}}</style>", ""),
         ("", ""),
     ],
@@ -66,7 +66,7 @@ def test_weights_from_labels_carry_over_to_held_out_pages(spark):
 
     def page() -> tuple[str, str]:
         paragraphs = [" ".join(random_words(chance, chance.randint(20, 60))) for _ in range(4)]
-        remarks = "".join(f"<div><div>{' '.join(random_words(chance, 25))}</div></div>" for _ in "ab")
+        remarks = f"<div><div>{' '.join(random_words(chance, 25))}</div></div>" * 2
         return f"<div><p>{'</p><p>'.join(paragraphs)}</p></div>{remarks}", " ".join(paragraphs)
 
     labelled, held_out = (

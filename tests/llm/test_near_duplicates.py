@@ -26,10 +26,12 @@ def by_all_pairs(rows: list[tuple], likeness: Likeness) -> list[tuple]:
         sets[doc_id] = {tuple(words[start : start + size]) for start in starts}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for one, other in combinations(sets, 2):
-        if 100 * len(sets[one] & sets[other]) >= likeness.percent * len(sets[one] | sets[other]) > 0:
+        common, union = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        if 100 * common >= likeness.percent * union > 0:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
-    return [(one, len(sets[one]), min(groups[one]), one == min(groups[one])) for one in sorted(sets)]
+    roots = {doc_id: min(groups[doc_id]) for doc_id in sorted(sets)}
+    return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()]
 
 
 def tangled_corpus() -> list[tuple]:

@@ -27,9 +27,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     junk = [[], ["few", "words"], [f"{word}###" for word in prose("en")]]
     planted = [*junk, original, edited(chance, original, 2), own + original[50:110]]
     texts = [(lang, " ".join(words)) for lang, words in [*clean, *(("en", one) for one in planted)]]
-    rows = [(doc_id, text or None, lang, None, len(text)) for doc_id, (lang, text) in enumerate(texts)]
+    rows = [(at, text or None, lang, None, len(text)) for at, (lang, text) in enumerate(texts)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    spark.range(60).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.range(60).selectExpr("id AS doc_id", "1 AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
     docs, results = read_table(spark, folder, "documents"), []
     for _, stage in corpus_pipeline.STAGES:
@@ -55,5 +56,6 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

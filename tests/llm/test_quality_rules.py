@@ -68,5 +68,5 @@ def test_one_projection_agrees_with_the_labels(spark, data_root):
     judged = judge_quality(read_table(spark, folder, "documents"))
     assert "Exchange" not in physical_plan(judged) and "Python" not in physical_plan(judged)
     reviewed = judged.join(read_table(spark, folder, "labels"), "doc_id")
-    kept = dict(reviewed.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(tuples(reviewed.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
     assert kept[0] < 0.02 and kept[1] > 0.93

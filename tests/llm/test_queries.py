@@ -108,7 +108,8 @@ def test_the_token_files_hold_the_ids_of_the_library(spark, folder, texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.TRAINING_VOCABULARY)))
     for doc_id, text in texts.items():
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
-        assert tuple(found[doc_id].values()) == (doc_id, start, len(ids), zlib.crc32(array("I", ids)))
+        checksum = zlib.crc32(array("I", ids))
+        assert tuple(found[doc_id].values()) == (doc_id, start, len(ids), checksum)
         start += len(ids)
 
 

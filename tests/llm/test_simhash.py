@@ -56,7 +56,8 @@ def test_the_tables_find_exactly_the_fingerprints_within_the_radius(
     monkeypatch.setattr(simhash, "CELL_FINGERPRINTS", cell)
     chance = random.Random(3)
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(3))]
-    flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))) for _ in range(400))
+    flipped_bits = (chance.sample(range(64), chance.randint(0, 5)) for _ in range(400))
+    flips = (sum(1 << bit for bit in bits) for bits in flipped_bits)
     rows = [(doc_id, signed(chance.choice(centres) ^ flip)) for doc_id, flip in enumerate(flips)]
     expected = []
     for doc_id, own in rows:
@@ -64,4 +65,5 @@ def test_the_tables_find_exactly_the_fingerprints_within_the_radius(
         equal = min(other_id for other_id, other in rows if other == own)
         expected.append((doc_id, own, equal, min(near), len(near) - 1))
     prints = as_if_large.createDataFrame([*rows, (400, None)], "doc_id long, fingerprint long")
-    assert tuples(simhash.near_documents(prints, radius, blocks)) == [*expected, (400, None, 400, 400, 0)]
+    found = tuples(simhash.near_documents(prints, radius, blocks))
+    assert found == [*expected, (400, None, 400, 400, 0)]

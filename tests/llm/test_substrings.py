@@ -67,7 +67,11 @@ def test_many_small_and_copied_shards_remove_the_same(as_if_large, monkeypatch):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("abc", max_size=12), max_size=5), st.text("abc", max_size=15), st.integers(0, 5))
+@given(
+    st.lists(st.text("abc", max_size=12), max_size=5),
+    st.text("abc", max_size=15),
+    st.integers(0, 5),
+)
 def test_matching_statistics_see_only_earlier_documents(passages, text, before):
     def longest(end: int) -> int:
         sizes = range(1, end + 1)

@@ -57,7 +57,8 @@ def test_each_tier_spares_the_tokenizer_work():
             asked.append(pretoken)
             return super().of(pretoken)
 
-    counter = TokenCounter(Recording(tokenizer_file(COUNTING_MODEL)), pa.array(["often often once"]))
+    lengths = Recording(tokenizer_file(COUNTING_MODEL))
+    counter = TokenCounter(lengths, pa.array(["often often once"]))
     assert asked == [" often"]
     for _ in range(2):
         counter.count(pa.array(["often rare rare"]))
