@@ -106,7 +106,7 @@ def delivered_activities(inputs: Inputs, columns: list[str]) -> DataFrame:
 
 def activity_types(records: DataFrame) -> DataFrame:
     """Each type that any parsed activity names, with the last description given for it."""
-    named = records.where("type_id IS NOT NULL").withColumnRenamed("type_description", "description")
+    named = records.where("type_id IS NOT NULL").selectExpr("*", "type_description AS description")
     return best_values(named, ["type_id"], ["line_id"], ["description"])
 
 

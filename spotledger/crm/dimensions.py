@@ -71,13 +71,12 @@ def feed_catalog(inputs: Inputs, feed_name: str) -> DataFrame:
     listed = feed.selectExpr(*(entries for _, _, entries in places))
     own_fields = [column.dataType.elementType.names for column in listed.schema]
     all_fields = sorted(set().union(*own_fields))
-    widened = [
-        f"coalesce(transform({entries}, (entry, position) -> struct("
-        f"{literal(table.name)} AS dimension, {rank} AS source_rank, position, "
-        + ", ".join(f"{f'entry.{name}' if name in own else 'NULL'} AS {name}" for name in all_fields)
-        + ")), array())"
-        for (table, rank, entries), own in zip(places, own_fields)
-    ]
+    widened = []
+    for (table, rank, entries), own in zip(places, own_fields):
+        values = [f"{literal(table.name)} AS dimension", f"{rank} AS source_rank", "position"]
+        values += [f"{f'entry.{name}' if name in own else 'NULL'} AS {name}" for name in all_fields]
+        uniform = f"transform({entries}, (entry, position) -> struct({', '.join(values)}))"
+        widened.append(f"coalesce({uniform}, array())")
     records = feed.selectExpr(EDITED_AT, "record_id", f"concat({', '.join(widened)}) AS entries")
     occurrences = fenced(records, "entries").selectExpr("* EXCEPT (entries)", "inline(entries)")
     return staged(keep_best(occurrences.where("id IS NOT NULL"), ["id", "dimension"], BEST_SOURCE))

@@ -42,7 +42,7 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The other lines of ``judged`` that are not blank, each once and unchanged, with the reason."""
+    """The other lines of ``judged`` unless blank, each once and unchanged, with the reason."""
     return records.where("rejection != 'blank'").select("line_id", "rejection", "line").distinct()
 
 
@@ -53,7 +53,9 @@ def with_deal_check(endpoint: str, records: DataFrame, deals: DataFrame) -> Data
     """
     once = records.select("line_id", "id", "main_id", "rejection").distinct()
     known = deals.selectExpr("main_id", "true AS is_known")
-    checked = spread_join(once, known, ["main_id"], "left", spread_by="line_id", skewed_like=records)
+    checked = spread_join(
+        once, known, ["main_id"], "left", spread_by="line_id", skewed_like=records
+    )
     without_deal = "'no_deal'" if endpoint == STEP_LOGS else "NULL"
     return checked.selectExpr(
         f"{literal(endpoint)} AS endpoint",

@@ -72,7 +72,7 @@ def step_log_append(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def delivered_history(inputs: Inputs) -> DataFrame:
-    """The history, with each deal's outcome ``won``: as synced, or else as the raw lines have it."""
+    """The history, with each deal's outcome ``won``: as synced, or else from the raw lines."""
     if inputs.warehouse:
         entries, deals = map(inputs.warehouse.read, (STEP_HISTORY, DEALS))
         return with_outcome(entries, deals, spread_by="id")

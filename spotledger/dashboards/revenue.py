@@ -78,7 +78,7 @@ def publish_revenue(run: Run) -> DataFrame:
 
 
 def dashboard_revenue_mart(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """After a full sync, every basket row with its deal, client, labels, team, channel and place."""
+    """After a full sync, every basket row with its deal, client, labels, team and placement."""
     return publish_revenue(synced_trial(spark, data_dir))
 
 

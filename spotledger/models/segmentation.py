@@ -62,5 +62,7 @@ def _fit_centers(positions: DataFrame, segments: int) -> KMeansModel:
     """Fit on each distinct position, weighted by its clients, from distinct starting centers."""
     weighted = positions.groupBy("features").count()
     found = weighted.limit(segments).count()
-    learner = KMeans(k=found, weightCol="count", initMode="random", seed=_SEED, maxIter=50, tol=0.01)
+    learner = KMeans(
+        k=found, weightCol="count", initMode="random", seed=_SEED, maxIter=50, tol=0.01
+    )
     return learner.fit(weighted)

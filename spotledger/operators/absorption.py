@@ -30,7 +30,7 @@ def success_probabilities(transitions: DataFrame, tolerance: float = TOLERANCE)
 
 
 def _squared(chain: DataFrame) -> DataFrame:
-    onward = chain.selectExpr("state AS next_state", "struct(next_state, moves, successes) AS second")
+    onward = chain.selectExpr("state AS next_state", "(next_state, moves, successes) AS second")
     return _shares(
         spread_join(chain, onward, ["next_state"], "left", spread_by="state").selectExpr(
             "state",

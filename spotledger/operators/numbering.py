@@ -24,7 +24,8 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -
         )
     )
     sizes = placed.groupBy("_range").agg(*exprs("count(*) AS size", "min(_place) AS lowest"))
-    shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - lowest AS _shift")
+    before = "sum(size) OVER (ORDER BY _range) - size"
+    shifts = sizes.selectExpr("_range", f"{before} - lowest AS _shift")
     return placed.join(F.broadcast(shifts), "_range").selectExpr(
         "* EXCEPT (_range, _place, _shift)", f"{first} + _place + _shift AS {name}"
     )

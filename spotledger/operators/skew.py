@@ -21,7 +21,7 @@ MAX_TRACKED_KEYS = 1_000_000
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The ``_key_hash`` of each key that would swell a partition, and the ``_pieces`` to cut it into.
+    """The ``_key_hash`` of each key that would swell a partition, and its number of ``_pieces``.
 
     A key is hot if it holds more than 1/n of the rows, with n a small multiple of the number of
     partitions. Fewer than n keys can do so, whatever the size of the table, which makes the result

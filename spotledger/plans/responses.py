@@ -78,7 +78,9 @@ def land_responses(run: Run, responses: DataFrame | None = None) -> None:
 def landed_records(inputs: Inputs, feed: str) -> DataFrame:
     """A feed as it stands now, with the ``response_id`` of each record that came from one."""
     schema, path = struct(SOURCES[feed], fields(BIGINT, "response_id")), inputs.path(feed)
-    return read_deliveries(path, schema) if path.exists() else conform(inputs.spark.range(0), schema)
+    if not path.exists():
+        return conform(inputs.spark.range(0), schema)
+    return read_deliveries(path, schema)
 
 
 def raw_poll_landing(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -49,6 +49,8 @@ EXPORTS = {
 
 SHEETS = ("sales_sheet", "user_sheet", "relabel_rules", "lookups")
 
+_POLL_TIMES = {"fetched_at", "pulled_at"}
+
 
 class Inputs:
     """A folder with a file or folder ``<name>.parquet`` for each of the ``SOURCES``.
@@ -125,7 +127,7 @@ class Inputs:
             rows = conform(read_sheet(self.spark, str(exported), order=schema.names[0]), schema)
         else:
             rows = read_deliveries(self.path(source), schema)
-        for arrival, bound in product({"fetched_at", "pulled_at"} & {*schema.names}, self._interval):
+        for arrival, bound in product(_POLL_TIMES.intersection(schema.names), self._interval):
             rows = rows.where(f"{arrival} {bound}")
         return rows
 

@@ -79,7 +79,7 @@ def with_fields(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a file or folder with its ``file`` and a ``position`` that orders it there."""
+    """Each ``line`` of a file or folder, with its ``file`` and a ``position`` that orders it."""
     return spark.read.text(path).selectExpr(
         "_metadata.file_path AS file",
         "struct(_metadata.file_block_start, monotonically_increasing_id() AS row) AS position",
@@ -138,7 +138,8 @@ def _typed(value: str, kind: T.DataType, aliases: Mapping[str, str]) -> str:
         fields = []
         for field in kind:
             found = ", ".join(f"{value}.{key}" for key in _keys(field.name, aliases))
-            fields.append(f"{_typed(f'coalesce({found})', field.dataType, aliases)} AS {field.name}")
+            typed = _typed(f"coalesce({found})", field.dataType, aliases)
+            fields.append(f"{typed} AS {field.name}")
         return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
     if isinstance(kind, T.ArrayType):
         return f"transform({value}, element -> {_typed('element', kind.elementType, aliases)})"

@@ -11,7 +11,9 @@ from tests.builders import physical_plan, raw_lines, records, tuples
 
 def test_accepted_lines_are_the_rows_of_their_tables(spark, make_inputs):
     logs = records("id dealId", (1, 99), (1, 1), (1, 2), (1, 2), (2, 1), (3, None), (None, 1))
-    activities = records("id dealId startDate", (1, 1, ""), (1, None, None), (2, 99, ""), (3, 1, "x"))
+    activities = records(
+        "id dealId startDate", (1, 1, ""), (1, None, None), (2, 99, ""), (3, 1, "x")
+    )
     lines = [
         *raw_lines("step_logs", *logs, {"id": 4, "dealId": 1, "value": 1e30}, "", "[]"),
         *raw_lines("activities", *activities),
@@ -49,9 +51,9 @@ def test_only_values_that_the_rules_change_are_overrides(spark, make_inputs):
 
 
 def test_changed_cells_are_text_and_nulls_are_not_applied(spark, make_inputs):
-    stored = {"main_id": 1, "value": 5, "netvalue": 4, "channel_id": 934, "duedate": date(2025, 1, 2)}
-    due = {"id": 1, "netvalue": 4, "channel": {"id": 944}, "registerdate": "2025-01-01T00:00:00.5-03:00"}
-    inputs = make_inputs(stored_dues=[stored, stored], deal_feed=[{"id": 1, "dues": [due, {"id": 9}]}])
+    stored = dict(main_id=1, value=5, netvalue=4, channel_id=934, duedate=date(2025, 1, 2))
+    due = dict(id=1, netvalue=4, channel={"id": 944}, registerdate="2025-01-01T00:00:00.5-03:00")
+    inputs = make_inputs(stored_dues=[stored] * 2, deal_feed=[{"id": 1, "dues": [due, {"id": 9}]}])
     assert tuples(quality.dues_changed_cells(spark, inputs)) == [
         (1, "duedate", "2025-01-02", None, False),
         (1, "registerdate", None, "2025-01-01 03:00:00.500000", True),
@@ -75,7 +77,8 @@ def test_null_counts_as_one_key_only_for_uniqueness(spark, make_inputs):
 
 def test_drift_tells_filled_null_and_absent_keys_apart(spark, make_inputs):
     lines = raw_lines("step_logs", {"id": "", "ID": {"x": 1}}, {"id": None}, {}, '{"cut": 1')
-    drift = quality.ndjson_schema_drift(spark, make_inputs(api_lines=[*lines, {"line_id": 1, **lines[0]}]))
+    inputs = make_inputs(api_lines=[*lines, {"line_id": 1, **lines[0]}])
+    drift = quality.ndjson_schema_drift(spark, inputs)
     assert drift.count() == 8 + 15 + 1
     assert tuples(drift.where("lower(field_name) IN ('id', 'value')")) == [
         ("activities", "id", True, 0, 0, 0),
@@ -90,7 +93,9 @@ def test_null_references_are_no_orphans(spark, make_inputs):
         stored_organizations=[{}],
         stored_deals=[{"organization_id": 1, "agencies_id": 2}],
         stored_dues=records("main_id channel_id", (1, 5), (9, 6), (9, 7), (None, 5)),
-        lookups=records("kind channel_id", *[("channel", 5)] * 2, ("channel", None), ("product", 6)),
+        lookups=records(
+            "kind channel_id", ("channel", 5), ("channel", 5), ("channel", None), ("product", 6)
+        ),
     )
     assert tuples(quality.orphan_references(spark, inputs)) == [
         ("stored_deals", "agencies_id", 1, 0, 1, 1),
@@ -131,6 +136,7 @@ def test_the_poll_window_prunes_its_scans_without_losing_far_offsets(spark, make
     inside = ["2025-03-31T23:25:00", "2025-03-30T23:50:00-23:59", "2025-04-02T00:08:00+23:59"]
     outside = ["2025-03-31T23:24:59.999999", "2025-04-01T00:10:00", "2025-04-01T00:00:00-03:00"]
     feed = [{"lastupdatedate": text} for text in [*inside, *outside]]
-    window = quality.incremental_window(spark, make_inputs(deal_feed=feed), datetime(2025, 4, 1, 0, 10))
+    end = datetime(2025, 4, 1, 0, 10)
+    window = quality.incremental_window(spark, make_inputs(deal_feed=feed), end)
     assert tuples(window, "record_id") == [(1,), (2,), (3,)]
     assert "GreaterThanOrEqual(lastupdatedate,2025-03-30)" in physical_plan(window)

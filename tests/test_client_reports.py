@@ -66,7 +66,8 @@ def test_the_status_mix_looks_at_earlier_days_in_all_funnels(spark, make_inputs)
 
 
 def test_sellers_share_a_rank_within_their_first_listed_team(spark, make_inputs):
-    users = records("kind user_id equipe_id", *(("user", user, 7) for user in (1, 2, 3)), ("user", 1, 8))
+    teams = [(1, 7), (2, 7), (3, 7), (1, 8)]
+    users = [{"kind": "user", "user_id": user, "equipe_id": team} for user, team in teams]
     deals = records(
         "responsible_id criacao_data iswon islost netvalue organization_id",
         (1, JANUARY, True, True, 10, 5),
@@ -77,7 +78,8 @@ def test_sellers_share_a_rank_within_their_first_listed_team(spark, make_inputs)
         (None, JANUARY, True, None, 99, None),
         (1, None, True, None, 99, None),
     )
-    assert tuples(analytics.executive_scorecard(spark, make_inputs(stored_deals=deals, lookups=users))) == [
+    inputs = make_inputs(stored_deals=deals, lookups=users)
+    assert tuples(analytics.executive_scorecard(spark, inputs)) == [
         (1, 2025, 7, 2, 1, 1, 1, 10, 0.5, 1),
         (2, 2025, 7, 1, 1, 0, 0, 10, 1, 1),
         (3, 2025, 7, 1, 0, 0, 1, 0, None, 3),

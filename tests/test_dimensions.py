@@ -42,7 +42,10 @@ def test_channels_prefer_classic_items_and_fold_retired_ids(spark, make_inputs):
         {**NEW, "itemsdigital": [item("channel", 1, "digital"), item("channel", 955, "x", "y")]},
         {**UNDATED, "items": [item("channel", 1, " TV\xa0", " T "), item("channel", 1, "second")]},
         {**OLD, "items": [item("channel", 941, "own", "OLD"), item("channel", 2, " ", "")]},
-        {**NEW, "items": [item("channel", 484, "x", "NEW"), item("channel", 3, item_id=None), None]},
+        {
+            **NEW,
+            "items": [item("channel", 484, "x", "NEW"), item("channel", 3, item_id=None), None],
+        },
         {**ALSO_NEW, "items": [item("channel", 1154, "x", "TIE"), item("channel", None, "x")]},
     ]
     assert tuples(crm.channel_dim(spark, make_inputs(proposal_feed=feed))) == [
@@ -119,7 +122,8 @@ def test_media_dimensions_rank_their_sources(spark, make_inputs):
         {"kind": "geotarget", "displaylocation_id": location, "name": name}
         for location, name in [(15661, "sheet"), (5, "first"), (5, "second"), (None, "keyless")]
     ]
-    assert tuples(crm.media_dimensions(spark, make_inputs(proposal_feed=feed, lookups=lookups))) == [
+    inputs = make_inputs(proposal_feed=feed, lookups=lookups)
+    assert tuples(crm.media_dimensions(spark, inputs)) == [
         ("displaylocations", 5, "first", None),
         ("displaylocations", 15661, None, None),
         ("formats", 1, "classic", None),
@@ -138,7 +142,8 @@ def test_a_contact_has_one_client_but_any_number_of_agencies(spark, make_inputs)
     ]
     agencies = [{"id": 5, "emails": [shared, shared]}, {"id": 6, "emails": [shared]}, None]
     deals = [{"agencies": agencies, "organization": {"id": 7, "emails": [shared]}}]
-    contacts = crm.organization_contacts(spark, make_inputs(organization_feed=clients, deal_feed=deals))
+    inputs = make_inputs(organization_feed=clients, deal_feed=deals)
+    contacts = crm.organization_contacts(spark, inputs)
     assert tuples(contacts) == [
         ("agency", "email", shared, 5),
         ("agency", "email", shared, 6),
@@ -170,7 +175,10 @@ def test_a_portfolio_is_as_new_as_its_record(spark, make_inputs):
 def test_segments_come_from_all_elements(spark, make_inputs):
     feed = [
         {**UNDATED, "segments": [{"id": 1, "description": "undated", "isactive": True}]},
-        {**OLD, "segments": [{"id": 1, "description": ""}, None, {"id": 2, "description": "Food "}]},
+        {
+            **OLD,
+            "segments": [{"id": 1, "description": ""}, None, {"id": 2, "description": "Food "}],
+        },
         {**OLD, "segments": [{"id": 2, "description": "tie", "isdeleted": True}]},
         {**NEW, "segments": []},
     ]

@@ -96,7 +96,8 @@ def test_a_deleted_due_returns_from_its_delivery_alone_and_is_repaired_again(syn
         (2, "sales", 2, 1, None, 0, 0),
     ]
     assert (2, "deals", 1, 2, 0, 0, 0) in sizes
-    assert tuples(second.warehouse.read(tables.DUES), "dues_id", "company_id") == [(1, 6), (3, None)]
+    dues = second.warehouse.read(tables.DUES)
+    assert tuples(dues, "dues_id", "company_id") == [(1, 6), (3, None)]
 
 
 def test_a_step_log_that_comes_a_run_before_its_deal_is_counted_and_lost(synced):
@@ -119,7 +120,14 @@ def test_the_report_accounts_for_every_row(synced):
         "clients": {"no_id": 1},
         "proposals": {"accepted": 1},
         "items": {"no_id": 1},
-        "step_logs": dict(accepted=1, blank=1, invalid=1, malformed=1, repeated_id=1, unknown_deal=2),
+        "step_logs": {
+            "accepted": 1,
+            "blank": 1,
+            "invalid": 1,
+            "malformed": 1,
+            "repeated_id": 1,
+            "unknown_deal": 2,
+        },
         "activities": {"accepted": 1, "no_id": 1},
         "sales": {"accepted": 2, "excluded": 1, "no_id": 1, "repeated_id": 1},
         "users": {"accepted": 1, "already_stored": 2, "no_id": 1, "repeated_id": 1},

@@ -39,7 +39,9 @@ def run(spark, tmp_path):
 def plainly_typed(value: object, kind: T.DataType) -> object:
     if isinstance(kind, T.StructType) and isinstance(value, dict):
         return {
-            field.name: plainly_typed(value.get(SPELLINGS.get(field.name, field.name)), field.dataType)
+            field.name: plainly_typed(
+                value.get(SPELLINGS.get(field.name, field.name)), field.dataType
+            )
             for field in kind
         }
     if isinstance(kind, T.ArrayType) and isinstance(value, list):
@@ -49,7 +51,8 @@ def plainly_typed(value: object, kind: T.DataType) -> object:
         if isinstance(kind, T.LongType):
             return math.floor(number) if -(2**63) <= number < 2**63 else None
         return number.quantize(Decimal("0.01"), ROUND_HALF_UP) if abs(number) < 10**16 else None
-    return value if (type(kind), type(value)) in ((T.StringType, str), (T.BooleanType, bool)) else None
+    fits = (type(kind), type(value)) in ((T.StringType, str), (T.BooleanType, bool))
+    return value if fits else None
 
 
 def plainly_parsed(line: str) -> object:
@@ -85,10 +88,11 @@ def test_keys_are_mapped_and_a_bad_value_alone_becomes_null(spark, make_inputs):
     deal = (
         '{"id": 1, "\\u0049D" : 9.223372036854775807e18, "netValue": "-1.005", "description": "",'
         ' "dues": [{"netValue": 1e30}, 7, null, {"NetValue": 2.5, "new": []}]}\r\n'
-        '\n{"id": 1} x\n{"id": -1E-400, "description": 0, "lastUpdateDate": "\\"A\\": 1", "dues": {}}'
+        '\n{"id": 1} x\n'
+        '{"id": -1E-400, "description": 0, "lastUpdateDate": "\\"A\\": 1", "dues": {}}'
     )
     flags = [{"isSendToGoogleAdManager": flag, "netValue": 1} for flag in (True, "true", 1)]
-    client = {"name": "A B", "customerPortfolios": [{"userId": "7.5"}, {"userId": 8}]}
+    client = {"name": "A\u2028B", "customerPortfolios": [{"userId": "7.5"}, {"userId": 8}]}
     responses = records(
         "endpoint body",
         ("deals", deal),
@@ -101,7 +105,7 @@ def test_keys_are_mapped_and_a_bad_value_alone_becomes_null(spark, make_inputs):
     assert tuples(landed) == [
         ("deals", 1, 1, 2**63 - 1, None, None, "", Decimal("-1.01"), 4, 0, Decimal("2.5"), None),
         ("deals", 2, 1, -1, '"A": 1', None, None, None, 0, 0, 0, None),
-        ("organizations", 1, 3, None, None, "A B", None, None, 2, 0, 0, 7),
+        ("organizations", 1, 3, None, None, "A\u2028B", None, None, 2, 0, 0, 7),
         ("proposals", 1, 2, None, None, None, None, None, 3, 1, 3, None),
     ]
 

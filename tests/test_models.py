@@ -207,7 +207,8 @@ def test_a_thousand_and_one_channels_are_told_apart(spark, make_inputs):
 def test_any_number_of_positions_fills_all_segments(spark, make_inputs, positions):
     bought = {"iswon": True, "criacao_data": date(2024, 1, 1)}
     deals = [
-        {"organization_id": client, "netvalue": client % positions, **bought} for client in range(150)
+        {"organization_id": client, "netvalue": client % positions, **bought}
+        for client in range(150)
     ]
     segments = models.client_segments(spark, make_inputs(stored_deals=deals))
     by_value = [segment for _, segment in tuples(segments.select("netvalue", "segment").distinct())]

@@ -64,7 +64,9 @@ def test_a_failed_source_spares_the_other_tables_and_is_made_up_for(spark, data_
     assert accounts_of(third)["deals"]["accepted"] > 0
 
 
-@pytest.mark.parametrize("table", [tables.DEALS, tables.DUES, tables.ITEMS], ids=lambda one: one.name)
+@pytest.mark.parametrize(
+    "table", [tables.DEALS, tables.DUES, tables.ITEMS], ids=lambda table: table.name
+)
 def test_no_due_is_lost_when_a_commit_fails_before_the_repair(spark, data_root, table):
     sample = str(data_root / "sf0.01")
     run = trial_run(spark, sample, tables.DEALS, tables.DUES, tables.ITEMS)
@@ -79,7 +81,8 @@ def test_no_due_is_lost_when_a_commit_fails_before_the_repair(spark, data_root,
     assert committed_steps(again)[1:] == held_back
     uninterrupted = {tables.DUES: "synced_and_repaired_dues", tables.BASKET: "feed_to_basket_run"}
     for result, name in uninterrupted.items():
-        assert_same_rows(run.warehouse.read(result).toArrow(), stated_result(statement(name), sample))
+        expected = stated_result(statement(name), sample)
+        assert_same_rows(run.warehouse.read(result).toArrow(), expected)
 
 
 def test_nothing_builds_on_a_table_that_failed_to_open(make_run):

@@ -40,7 +40,8 @@ def test_rules_feed_later_rules_but_test_the_original_cells(spark, make_inputs):
 def test_ten_thousand_and_one_rules_apply_in_order(spark, make_inputs):
     rules = [rule(f"<{n}>", f"<{n + 1}>", plataforma_pattern="<0>") for n in range(10_001)]
     sheet = [{"plataforma": "<0>"}, {"plataforma": "<9000>"}]
-    relabeled = sales.sales_platform_relabel(spark, make_inputs(relabel_rules=rules, sales_sheet=sheet))
+    inputs = make_inputs(relabel_rules=rules, sales_sheet=sheet)
+    relabeled = sales.sales_platform_relabel(spark, inputs)
     assert tuples(relabeled) == [(1, "<10001>", 10_001), (2, "<9000>", 0)]
 
 
@@ -56,7 +57,8 @@ def test_the_last_rule_that_fires_names_the_seller(spark, make_inputs):
         *[("A VAGA", "SUL", "TV"), ("VAGA", "SUL", None), ("VAGA ", None, "TV")],
         *[("JOSE\u0301", "SUL", "TV"), ("GOV", None, None), ("", None, None), (None, "SUL", "TV")],
     )
-    relabeled = sales.sales_executive_relabel(spark, make_inputs(relabel_rules=rules, sales_sheet=sheet))
+    inputs = make_inputs(relabel_rules=rules, sales_sheet=sheet)
+    relabeled = sales.sales_executive_relabel(spark, inputs)
     assert tuples(relabeled) == [
         (1, "ANA", 2),
         (2, "JOSÉ", 1),
