@@ -6,26 +6,28 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from enum import IntEnum
+from enum import IntEnum, auto
 from html import unescape
 from string import digits
 from typing import NamedTuple
+from zlib import crc32
 
 
 class Token(IntEnum):
     """The kinds of token that get a weight: first those of words, then those of tags."""
 
-    WORD = 0
-    HEADING_WORD = 1
-    LINK_WORD = 2
-    OUTSIDE_WORD = 3
-    INLINE_TAG = 4
-    LINK_TAG = 5
-    TEXT_TAG = 6
-    LIST_TAG = 7
-    LAYOUT_TAG = 8
-    FURNITURE_TAG = 9
-    OUTSIDE_TAG = 10
+    WORD = auto()
+    TITLE_WORD = auto()
+    LINK_WORD = auto()
+    STRAY_WORD = auto()
+    OUTSIDE_WORD = auto()
+    INLINE_TAG = auto()
+    LINK_TAG = auto()
+    TEXT_TAG = auto()
+    LIST_TAG = auto()
+    LAYOUT_TAG = auto()
+    FURNITURE_TAG = auto()
+    OUTSIDE_TAG = auto()
 
 
 def _names(text: str) -> frozenset[str]:
@@ -39,8 +41,7 @@ _INLINE = _names(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr"
 )
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_TEXT = _HEADINGS | _names("blockquote br figcaption figure hr p pre")
+_TEXT = _names("blockquote br figcaption figure h1 h2 h3 h4 h5 h6 hr p pre")
 _LISTS = _names("caption dd dl dt li ol table tbody td tfoot th thead tr ul")
 _ENDED_BY_SIBLING = _names("a dd dt li option p td th tr")
 _HEAD_CONTENT = _RAW_TEXT | _names("base link meta template")
@@ -81,6 +82,8 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     # 2 inside an ``article``, 1 inside ``main``, else 0.
     mark: int = 0
+    # The layout element around the block: a hash of its names and classes, and its own number.
+    container: tuple[int, int] = (0, 0)
 
     @property
     def text(self) -> str:
@@ -93,6 +96,7 @@ class _Element(NamedTuple):
     furniture: str | None
     mark: int
     word: Token
+    container: tuple[int, int]
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -108,7 +112,7 @@ def read_blocks(html: str) -> list[Block]:
             block.pieces.append(text)
             if words := len(text.split()):
                 block.tokens[here.word] += words
-                block.mark, has_words = here.mark, True
+                block.mark, block.container, has_words = here.mark, here.container, True
         if name is None:
             continue
         element = elements.close(name) if attributes is None else elements.open(name, attributes)
@@ -146,7 +150,8 @@ class _OpenElements:
     """The stack of open elements, forgiving of end tags that are missing or stray."""
 
     def __init__(self) -> None:
-        self._stack = [_Element("", None, 0, Token.WORD)]
+        self._stack = [_Element("", None, 0, Token.WORD, (0, 0))]
+        self._opened = 0
         self._counts: Counter[str] = Counter()
 
     @property
@@ -161,7 +166,8 @@ class _OpenElements:
             self.close("p")
         if name in _ENDED_BY_SIBLING and self.innermost.name == name:
             self.close(name)
-        element = _child(self.innermost, name, attributes)
+        self._opened += 1
+        element = _child(self.innermost, name, attributes, self._opened)
         if name not in _VOID and (name == "a" or not attributes.endswith("/")):
             self._stack.append(element)
             self._counts[name] += 1
@@ -175,7 +181,7 @@ class _OpenElements:
         return self.innermost
 
 
-def _child(parent: _Element, name: str, attributes: str) -> _Element:
+def _child(parent: _Element, name: str, attributes: str, number: int) -> _Element:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     is_main = name == "main" or values.get("role") == "main"
     is_article = name == "article" or values.get("itemprop") == "articleBody"
@@ -186,10 +192,13 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
         or (parent.furniture == "header" and parent.mark and name == "h1")
     )
     furniture = None if leaves_furniture else parent.furniture or _furniture(name, values)
-    word = Token.HEADING_WORD if name in _HEADINGS else parent.word
-    if name == "a" and "href" in values:
+    word = Token.TITLE_WORD if name == "h1" else parent.word
+    if name == "a" and "href" in values and word != Token.TITLE_WORD:
         word = Token.LINK_WORD
-    return _Element(name, furniture, max(parent.mark, is_main, 2 * is_article), word)
+    container = parent.container
+    if name == "td" or (name not in _INLINE and _block_tag(name) == Token.LAYOUT_TAG):
+        container = crc32(f"{name} {values.get('class')}".encode(), container[0]), number
+    return _Element(name, furniture, max(parent.mark, is_main, 2 * is_article), word, container)
 
 
 def _furniture(name: str, attributes: dict[str, str]) -> str | None:

@@ -2,8 +2,9 @@
 
 After Pasternack and Roth, "Extracting article text from the web with maximum subsequence
 segmentation" (2009): words score positive and tags negative, and one linear scan finds the
-contiguous region with the best sum. Regions begin and end between blocks. On a page that marks its
-article, the words and tags outside the mark have weights of their own.
+contiguous region with the best sum. Regions begin and end between blocks. Words have a weight of
+their own if they lie *outside* the article that a page marks, or, on a page without a mark, if they
+are *stray*: in another kind of container than the one with the most text.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ Weights = Mapping[Token, float]
 # Where training starts, in units of one word. Kinds that no labelled page gets wrong stay here.
 PRIOR_WEIGHTS: Weights = {
     Token.WORD: 1.0,
-    Token.HEADING_WORD: 3.0,
+    Token.TITLE_WORD: 3.0,
     Token.LINK_WORD: 0.05,
+    Token.STRAY_WORD: 0.06,
     Token.OUTSIDE_WORD: 0.001,
     Token.INLINE_TAG: -0.05,
     Token.LINK_TAG: -0.5,
@@ -37,6 +39,9 @@ PRIOR_WEIGHTS: Weights = {
     Token.OUTSIDE_TAG: -8.0,
 }
 LEAST_WEIGHT = 0.001
+# In choosing the main container, that of the title or of the block after it counts so many times.
+_TITLED_FAVOUR = 4
+_PROSE = frozenset([Token.WORD, Token.TITLE_WORD, Token.STRAY_WORD])
 
 
 class _Step(NamedTuple):
@@ -61,9 +66,11 @@ def extract_main_text(pages: DataFrame, weights: Weights = PRIOR_WEIGHTS) -> Dat
 
 
 def main_text(html: str, weights: Weights = PRIOR_WEIGHTS) -> str:
-    """The main text of one page."""
+    """The main text of one page. A block of nothing but links is a menu, wherever it stands."""
     blocks = read_blocks(html)
-    return " ".join(blocks[place].text for place in _best_region(_steps(blocks), weights))
+    steps = _steps(blocks)
+    region = _best_region(steps, weights)
+    return " ".join(blocks[at].text for at in region if not _PROSE.isdisjoint(steps[at].tokens))
 
 
 def fit_weights(
@@ -91,26 +98,45 @@ def fit_weights(
     for page in sample:
         blocks = read_blocks(page.html)
         if truth := _labelled_region(blocks, page.label):
-            examples += [(_steps(blocks), truth), (_steps(blocks, use_marks=False), truth)]
+            examples += [(_steps(blocks), truth), (_unmarked_steps(blocks), truth)]
     return _perceptron(examples * passes)
 
 
-def _steps(blocks: Sequence[Block], use_marks: bool = True) -> list[_Step]:
-    best_mark = max((block.mark for block in blocks), default=0) if use_marks else 0
+def _steps(blocks: Sequence[Block]) -> list[_Step]:
+    best_mark = max((block.mark for block in blocks), default=0)
+    if not best_mark:
+        return _unmarked_steps(blocks)
     steps, was_inside = [], False
     for block in blocks:
-        gap, tokens, inside = block.gap, block.tokens, block.mark >= best_mark
+        tokens, inside = block.tokens, block.mark == best_mark
         if not inside:
             words = sum(count for token, count in tokens.items() if _is_word(token))
             tokens = {Token.OUTSIDE_WORD: words, Token.OUTSIDE_TAG: 1 + tokens.total() - words}
-        if best_mark:
-            # Layout within a marked article does not say that the article ends.
-            gap = {Token.TEXT_TAG: 1} if inside and was_inside else {Token.OUTSIDE_TAG: gap.total()}
+        # Layout within a marked article does not say that the article ends.
+        within = inside and was_inside
+        gap = {Token.TEXT_TAG: 1} if within else {Token.OUTSIDE_TAG: block.gap.total()}
         steps.append(_Step(gap, tokens))
         was_inside = inside
     return steps
 
 
+def _unmarked_steps(blocks: Sequence[Block]) -> list[_Step]:
+    words: Counter[tuple[int, int]] = Counter()
+    titles = [at for at, block in enumerate(blocks) if Token.TITLE_WORD in block.tokens]
+    titled = {block.container for at in titles for block in blocks[at : at + 2]}
+    for block in blocks:
+        favour = _TITLED_FAVOUR if block.container in titled else 1
+        words[block.container] += favour * block.tokens[Token.WORD]
+    main_kind, _ = max(words, key=words.get, default=(0, 0))
+    steps = []
+    for block in blocks:
+        tokens = dict(block.tokens)
+        if block.container[0] != main_kind and Token.WORD in tokens:
+            tokens[Token.STRAY_WORD] = tokens.pop(Token.WORD)
+        steps.append(_Step(block.gap, tokens))
+    return steps
+
+
 def _best_region(steps: Sequence[_Step], weights: Weights) -> range:
     """Kadane's scan. The region is empty if nothing scores above zero."""
     best, best_score, start, score = range(0), 0.0, 0, 0.0

@@ -27,6 +27,8 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a></li>' for n in range(
         f'<div id="mainMenu">{ASIDE}</div><div class="has-sidebar">{BODY}</div>'
         f'<div class="post-comments"><article><p>{ASIDE * 9}</p></article></div>',
         f"<div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>All ours.</div></div>",
+        f"<div class=x1><h1>Flood</h1><div class=x2>{FIRST}</div>{LINKS}<div class=x2>{SECOND}<br>"
+        f"End.</div></div><div><h3>Your say</h3>{f'<div><b>Someone</b><p>{ASIDE}</div>' * 9}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table>",
         f"<head><title>{ASIDE}</title><BODY><form><input name=q><ARTICLE>{BODY}</ARTICLE></form>",
         f"<article><header><h1>Flood</h1><span>By a writer</span></header><div><p>{FIRST}</div>"
@@ -66,7 +68,7 @@ def test_weights_from_labels_carry_over_to_held_out_pages(spark):
 
     def page() -> tuple[str, str]:
         paragraphs = [" ".join(random_words(chance, chance.randint(20, 60))) for _ in range(4)]
-        remarks = f"<div><div>{' '.join(random_words(chance, 25))}</div></div>" * 2
+        remarks = f"<div>{' '.join(random_words(chance, 25))}</div>" * 2
         return f"<div><p>{'</p><p>'.join(paragraphs)}</p></div>{remarks}", " ".join(paragraphs)
 
     labelled, held_out = (
