@@ -9,7 +9,7 @@ All but the last return the columns they were given, and an empty table gives an
 from __future__ import annotations
 
 import argparse
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +71,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple] = tuple(STAGES)) -> DataFrame:
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and read again, and freed once the next one is written.
+    """
+    if not stages:
+        return queries.read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    return staged_result(spark, lambda: last(spark, run(spark, sf_dir, earlier), sf_dir))
 
 
 def main() -> None:
