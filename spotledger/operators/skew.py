@@ -73,7 +73,7 @@ def spread_join(
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         # Both sides hash the key in the types of the facts, as equal numbers of two types differ.
-        typed = [f"CAST({key} AS {profiled.schema[key].dataType.simpleString()})" for key in keys]
+        typed = [f"try_cast({key} AS {dict(profiled.dtypes)[key]})" for key in keys]
         marked = rows.join(F.broadcast(hot), F.expr(f"{_key_hash(typed)} = _key_hash"), "left")
         return marked.selectExpr("* EXCEPT (_key_hash, _pieces)", f"{salt} AS _salt")
 
