@@ -26,7 +26,7 @@ Weights = Mapping[Token, float]
 # Where training starts, in units of one word. Kinds that no labelled page gets wrong stay here.
 PRIOR_WEIGHTS: Weights = {
     Token.WORD: 1.0,
-    Token.TITLE_WORD: 3.0,
+    Token.TITLE_WORD: 5.0,
     Token.LINK_WORD: 0.05,
     Token.STRAY_WORD: 0.06,
     Token.OUTSIDE_WORD: 0.001,
