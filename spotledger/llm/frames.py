@@ -39,6 +39,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def lot(*values: Column) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever the values are."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
+
+
 def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
     """Add fields of a struct as columns, replacing those of the same name. It is evaluated once."""
     holder = "_record" + "_" * max(map(len, rows.columns))

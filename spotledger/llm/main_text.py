@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.llm.batches import with_computed
-from spotledger.llm.frames import text_of
+from spotledger.llm.frames import known_bytes, lot, text_of
 from spotledger.llm.html_blocks import Block, Token, read_blocks
 
 Weights = Mapping[Token, float]
@@ -87,10 +87,13 @@ def fit_weights(
         labelled, label = pages.where(F.col("main_text").isNotNull()), text_of("main_text")
     else:
         labelled, label = pages.where(html.rlike(r"(?i)<(article|main)\b")), F.lit(None)
+    # Every task would report its own first pages, so a large table is thinned out beforehand.
+    share = max_pages * max_page_bytes / max(known_bytes(pages), 1)
     sample = (
         labelled.where(F.octet_length(html) <= max_page_bytes)
         .select(html.alias("html"), label.cast("string").alias("label"))
-        .withColumn("lot", F.xxhash64("html"))
+        .withColumn("lot", lot(F.col("html")))
+        .where(F.col("lot") < share)
         .orderBy("lot", "label")
         .take(max_pages)
     )

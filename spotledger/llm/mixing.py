@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.llm.frames import broadcast_if_few, constant_array
+from spotledger.llm.frames import broadcast_if_few, constant_array, lot
 from spotledger.storage.scratch import staged
 
 
@@ -62,9 +62,9 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
         before, totals = totals, _domain_tokens(rows, _rate(start, steps, mixture), len(targets))
         if np.abs(totals - before).sum() <= mixture.tolerance * targets.sum():
             break
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(mixture.seed)), 11) / float(2**53)
+    rounds_up = lot(F.col("doc_id"), F.lit(mixture.seed)) < F.col("rate") % 1
     rated = rows.withColumn("rate", _rate(start, steps, mixture))
-    return rated.withColumn("copies", F.floor("rate") + (lot < F.col("rate") % 1).cast("long"))
+    return rated.withColumn("copies", F.floor("rate") + rounds_up.cast("long"))
 
 
 def draw_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:

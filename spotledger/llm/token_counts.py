@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from spotledger.llm.arrays import bounds_of
 from spotledger.llm.batches import broadcast, with_computed
-from spotledger.llm.frames import known_bytes, text_of
+from spotledger.llm.frames import text_of
 from spotledger.llm.hash_table import HashTable
 from spotledger.llm.pretokens import (
     SPACE_MARK,
@@ -35,9 +35,11 @@ from spotledger.llm.vocabulary import load_vocabulary
 
 TABLE_SLOTS = 1 << 18
 CACHE_SLOTS = 1 << 22
-# The table is filled from so many excerpts of this length.
+# The table is filled from so many excerpts of this length, taken from this share of the documents
+# until there are enough. Filling it therefore reads a few partitions, however many there are.
 EXCERPTS = 2000
 EXCERPT_CHARS = 2000
+EXCERPT_SHARE = 0.1
 COUNT_FIELDS = "n_tokens long"
 
 
@@ -60,8 +62,7 @@ def token_counter(
     """The work of ``count_tokens`` as a function of a batch of texts, to combine with others."""
     path = Path(tokenizer)
     lengths = PieceLengths(path) if path.suffix == ".model" else BpeLengths(path)
-    share = min(1.0, excerpts * EXCERPT_CHARS / max(known_bytes(documents), 1))
-    sample = documents.sample(share, seed=0).select(F.left(text_of(), F.lit(EXCERPT_CHARS)))
+    sample = documents.sample(EXCERPT_SHARE, seed=0).select(F.left(text_of(), F.lit(EXCERPT_CHARS)))
     texts = pa.array([row[0] for row in sample.take(excerpts)], pa.string())
     counter = broadcast(documents.sparkSession, TokenCounter(lengths, texts))
     return lambda batch: [counter.value.count(batch)]

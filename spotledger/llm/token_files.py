@@ -27,7 +27,7 @@ from spotledger.llm.shard_file import ShardReader, write_shard
 from spotledger.operators.sizing import shuffle_partitions
 from spotledger.storage.paths import SharedPath
 
-SHARD_INPUT_BYTES = 256 << 20
+SHARD_INPUT_BYTES = 1 << 30
 _IDS_PER_BATCH = 1 << 19
 _WRITE_BUFFER_BYTES = 1 << 20
 _SHARD_FIELDS = "shard int, file string, n_documents long, n_tokens long"
