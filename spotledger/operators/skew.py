@@ -15,30 +15,27 @@ from spotledger.operators.sizing import is_large, shuffle_partitions
 
 # Hot keys are cut so fine that this many pieces fill an average shuffle partition.
 PIECES_PER_PARTITION = 16
-# The sketch tracks this many keys per piece, which keeps its error below half a piece.
-TRACKED_PER_PIECE = 8
-MAX_TRACKED_KEYS = 1_000_000
+# Enough to know the number of pieces of a hot key within about a tenth.
+SAMPLED_PER_PIECE = 32
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The ``_key_hash`` of each key that would swell a partition, and its number of ``_pieces``.
+    """The keys that would swell a shuffle partition, with the ``_pieces`` to cut each into.
 
     A key is hot if it holds more than 1/n of the rows, with n a small multiple of the number of
     partitions. Fewer than n keys can do so, whatever the size of the table, which makes the result
-    safe to collect and to broadcast. They are found in one pass with a frequent-items sketch, so
-    no row is shuffled. Returns None if no key is hot.
+    safe to collect and to broadcast. Salting never changes a result, so the shares come from a
+    sample whose size does not depend on the table's either. Returns None if no key is hot.
     """
     spark = facts.sparkSession
-    pieces = min(
-        PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_TRACKED_KEYS // TRACKED_PER_PIECE
-    )
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
+    rows = max(facts.count(), 1)
+    sampled = min(rows, SAMPLED_PER_PIECE * pieces)
     hot = (
-        facts.selectExpr(
-            f"approx_top_k({_key_hash(keys)}, {pieces}, {TRACKED_PER_PIECE * pieces}) AS top",
-            "count(*) AS total",
-        )
-        .selectExpr("inline(top)", "total")
-        .selectExpr("item AS _key_hash", f"least(ceil(count / total * {pieces}), count) AS _pieces")
+        facts.select(*keys)
+        .sample(sampled / rows, seed=0)
+        .groupBy(*keys)
+        .agg(F.expr(f"least(ceil(count(*) / {sampled} * {pieces}), count(*)) AS _pieces"))
         .where("_pieces > 1")
     )
     found = hot.toArrow()
@@ -72,10 +69,8 @@ def spread_join(
         return join_on(facts, lookup, keys, how, null_safe)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        # Both sides hash the key in the types of the facts, as equal numbers of two types differ.
-        typed = [f"try_cast({key} AS {dict(profiled.dtypes)[key]})" for key in keys]
-        marked = rows.join(F.broadcast(hot), F.expr(f"{_key_hash(typed)} = _key_hash"), "left")
-        return marked.selectExpr("* EXCEPT (_key_hash, _pieces)", f"{salt} AS _salt")
+        marked = join_on(rows, F.broadcast(hot), keys, "left", null_safe=True)
+        return marked.selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
 
     dealt = salted(facts, f"pmod(xxhash64({spread_by}), coalesce(_pieces, 1))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
@@ -91,7 +86,3 @@ def join_on(
     condition = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"

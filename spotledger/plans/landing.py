@@ -20,7 +20,7 @@ from spotledger.functions.expressions import literal
 from spotledger.operators.numbering import numbered
 from spotledger.operators.shape import conform
 from spotledger.plans.run import Run
-from spotledger.sources.inputs import SOURCES, read_deliveries
+from spotledger.sources.inputs import DELIVERIES, SOURCES, read_deliveries
 from spotledger.sources.ndjson import in_any_case, read_lines
 from spotledger.sources.sheets import read_sheet
 from spotledger.storage.paths import SharedPath
@@ -67,12 +67,12 @@ def decode_responses(run: Run, feed: str, lines: DataFrame) -> DataFrame:
 def append_delivery(
     run: Run,
     source: str,
-    folder: SharedPath,
+    name: str,
     rows: DataFrame,
     order: Sequence[str],
     keep: Sequence[str] = (),
 ) -> None:
-    """Number rows on from the last of their source, and publish them as a new folder of it."""
+    """Number rows on from the last of their source, and publish them as a named delivery."""
     schema, target = SOURCES[source], run.inputs.path(source)
     number = schema.names[0]
     # Readers skip a folder whose name begins with an underscore.
@@ -82,7 +82,8 @@ def append_delivery(
         stamped, seen = observed(stamped, rows="count(*)")
         write_parquet(stamped, draft / "rows")
         if seen.get["rows"]:
-            (draft / "rows").move_to(folder)
+            (target / DELIVERIES).make_folder()
+            (draft / "rows").move_to(target / DELIVERIES / name)
     run.report.operation(f"land_{source}", f"landed after {number} {last}", seen.get)
 
 
@@ -96,10 +97,10 @@ def _land_files(
 ) -> None:
     """A delivery of files is known by their path and the time of their poll."""
     identity = f"{SharedPath(run.spark, path).absolute()} {literal(polled_at)}"
-    folder = run.inputs.path(source) / f"files-{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
-    if folder.exists():
+    name = f"files-{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
+    if run.inputs.path(source).holds(f"{DELIVERIES}/{name}"):
         run.report.operation(f"land_{source}", f"skipped: the delivery of {polled_at} is there")
         return
     time = SOURCES[source].names[1]
     rows = read().drop(time).selectExpr("*", f"{literal(polled_at)} AS {time}")
-    append_delivery(run, source, folder, rows, order)
+    append_delivery(run, source, name, rows, order)

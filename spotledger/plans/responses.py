@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,8 @@ def land_responses(run: Run, responses: DataFrame | None = None) -> None:
             "fetched_at", "response_id", r"posexplode(split(body, '\n')) AS (position, line)"
         )
         records = decode_responses(run, feed, lines)
-        folder = run.inputs.path(feed).unique_child("responses")
-        order = ["fetched_at", "response_id", "position"]
-        append_delivery(run, feed, folder, records, order, keep=["response_id"])
+        name, order = f"responses-{uuid.uuid4().hex}", ["fetched_at", "response_id", "position"]
+        append_delivery(run, feed, name, records, order, keep=["response_id"])
 
     with scratch_scope(run.spark):
         unknown = new_rows(landed.rows(), wanted, "response_id")

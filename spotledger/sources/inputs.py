@@ -49,6 +49,9 @@ EXPORTS = {
 
 SHEETS = ("sales_sheet", "user_sheet", "relabel_rules", "lookups")
 
+# The subfolder of a source that holds what was landed. Such a source cannot be partitioned.
+DELIVERIES = "deliveries"
+
 _POLL_TIMES = {"fetched_at", "pulled_at"}
 
 
@@ -160,8 +163,9 @@ DataDir = str | Inputs
 
 
 def read_deliveries(path: SharedPath, schema: StructType) -> DataFrame:
-    """A Parquet file, or all those in a folder and its subfolders, under a declared schema."""
-    return path.spark.read.schema(ddl(schema)).parquet(str(path), recursiveFileLookup=True)
+    """A Parquet source under a declared schema, with all the deliveries that have landed in it."""
+    reader = path.spark.read.schema(ddl(schema))
+    return reader.parquet(str(path), recursiveFileLookup=path.holds(DELIVERIES))
 
 
 def first_entries(lookup: DataFrame, key: str, *columns: str) -> DataFrame:

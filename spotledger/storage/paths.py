@@ -28,6 +28,10 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether this is a folder with a file or folder of that name."""
+        return self._file_system.isDirectory(self._path) and (self / name).exists()
+
     def absolute(self) -> str:
         """The full URI, which means the same in every process."""
         return self._file_system.makeQualified(self._path).toString()

@@ -130,9 +130,12 @@ class TestSpreadJoin:
         rows = [(7, "hot"), (7, "twice"), (4, "cold"), (None, "null"), (-1, "unused")]
         return frame(as_if_large, "key BIGINT, label STRING", rows)
 
+    def test_a_sample_finds_the_share_of_a_hot_key(self, spark):
+        facts = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+        assert tuples(hot_keys(facts, ["key"])) == [(-1, pytest.approx(4 * 16 / 3, abs=4))]
+
     def test_hot_keys_include_null(self, facts):
-        hashed = facts.selectExpr("key", "xxhash64(key) AS _key_hash").distinct()
-        assert tuples(hashed.join(hot_keys(facts, ["key"]), "_key_hash"), "key") == [(None,), (7,)]
+        assert tuples(hot_keys(facts, ["key"]), "key") == [(None,), (7,)]
         assert hot_keys(facts, ["id"]) is None
 
     @pytest.mark.parametrize("null_safe", [False, True])
