@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -37,6 +38,7 @@ class Likeness:
         """The number of minima in a signature."""
         return self.bands * self.band_rows
 
+    @cached_property
     def least_agreement(self) -> int:
         """The number of equal minima that near duplicates all but certainly reach."""
         share, trials = self.percent / 100, self.hashes
@@ -81,9 +83,17 @@ def signature_matrix(packed: Sequence[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(packed), MINIMUM_TYPE).reshape(len(packed), -1)
 
 
-def agreements(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The number of equal minima between each of some signatures and each of the others."""
-    return np.array([(others == signature).sum(axis=1, dtype=np.int16) for signature in some])
+def verified_in_band(
+    some: np.ndarray, others: np.ndarray, wanted: np.ndarray, band: int, likeness: Likeness
+) -> np.ndarray:
+    """Which of the ``wanted`` pairs of signatures agree enough, and share no earlier band."""
+    verified = np.zeros_like(wanted)
+    for row in np.flatnonzero(wanted.any(axis=1)):
+        equal = others[wanted[row]] == some[row]
+        earlier = equal.reshape(-1, likeness.bands, likeness.band_rows)[:, :band]
+        is_new = ~earlier.all(axis=2).any(axis=1)
+        verified[row, wanted[row]] = is_new & (equal.sum(axis=1) >= likeness.least_agreement)
+    return verified
 
 
 def are_alike(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:

@@ -94,12 +94,15 @@ def _components(documents: DataFrame, sketches: DataFrame, likeness: Likeness) -
 
 
 def _bucket_members(classes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``doc_id`` in each ``bucket`` of two or more, and the bucket's lowest id as ``pivot``."""
-    width = likeness.band_rows * minhash.MINIMUM_TYPE.itemsize
+    """The ``doc_id`` in each ``bucket`` of two or more, and the bucket's lowest id as ``pivot``.
+
+    A bucket is a hash of a band's minima, whose remainder by the number of bands is that band.
+    """
+    count, width = likeness.bands, likeness.band_rows * minhash.MINIMUM_TYPE.itemsize
+    minima = f"substring(signature, band * {width} + 1, {width})"
+    bucket = f"xxhash64({minima}) DIV {2 * count} * {count} + band"
     bands = classes.selectExpr(
-        "doc_id",
-        f"explode(transform(sequence(0, {likeness.bands - 1}), "
-        f"band -> xxhash64(band, substring(signature, band * {width} + 1, {width})))) AS bucket",
+        "doc_id", f"explode(transform(sequence(0, {count - 1}), band -> {bucket})) AS bucket"
     )
     buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     shared = staged(buckets.where("size > 1").drop("size"))
@@ -120,7 +123,7 @@ def _anchored(members: DataFrame, classes: DataFrame, likeness: Likeness) -> Dat
         skewed_like=members,
     )
     verified = with_computed(signed, F.struct("signature", "other"), "equal long", _equal_minima)
-    anchor = F.when(F.col("equal") >= likeness.least_agreement(), F.col("pivot"))
+    anchor = F.when(F.col("equal") >= likeness.least_agreement, F.col("pivot"))
     return verified.groupBy(*sketches.columns).agg(F.least(F.min(anchor), "doc_id").alias("anchor"))
 
 
@@ -138,17 +141,19 @@ def _remaining_tiles(members: DataFrame, candidates: DataFrame, likeness: Likene
     """Tiles that bring together all bucket mates of two components whose signatures agree.
 
     Such a tile is a pair of blocks. So a text travels once for each block that holds partners, and
-    not once for each partner or each bucket.
+    not once for each partner or each bucket. Documents that have joined no other get blocks of
+    their own; scattered, a few of them would make a large group's texts travel to all its blocks.
     """
-    homes = members.groupBy("doc_id").agg(F.min("pivot").alias("home"))
-    placed = _with_pieces(staged(candidates.join(homes, "doc_id")))
+    lowest = members.groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
+    home = "xxhash64(pivot, component = doc_id) AS home"
+    placed = _with_pieces(staged(candidates.join(lowest, "doc_id").selectExpr("*", home)))
     blocks = placed.select("doc_id", "component", "signature", _block(seed=0).alias("block"))
     cells = _cell_pairs(members.join(candidates.select("doc_id", "component"), "doc_id"))
     return map_groups(
         cells.join(blocks, "doc_id"),
         ["bucket", "low", "high"],
         "tile string, doc_id long, component long",
-        partial(_plausible_tiles, likeness.least_agreement()),
+        partial(_plausible_tiles, likeness),
     ).distinct()
 
 
@@ -214,7 +219,7 @@ def _equal_minima(pairs: pa.StructArray) -> list[np.ndarray]:
     return [(one == other).sum(axis=1)]
 
 
-def _plausible_tiles(least_agreement: int, members: Iterator[dict]) -> Iterator[tuple]:
+def _plausible_tiles(likeness: Likeness, members: Iterator[dict]) -> Iterator[tuple]:
     """Verify the signatures of a pair of cells, and send each member to its partners' blocks."""
     members = list(members)
     sides = [[one for one in members if one["cell"] == one[side]] for side in ("low", "high")]
@@ -223,8 +228,8 @@ def _plausible_tiles(least_agreement: int, members: Iterator[dict]) -> Iterator[
     signatures = [minhash.signature_matrix([one["signature"] for one in side]) for side in sides]
     components = [np.array([one["component"] for one in side]) for side in sides]
     blocks = [np.array([one["block"] for one in side]) for side in sides]
-    plausible = minhash.agreements(*signatures) >= least_agreement
-    plausible &= components[0][:, None] != components[1]
+    apart, band = components[0][:, None] != components[1], members[0]["bucket"] % likeness.bands
+    plausible = minhash.verified_in_band(*signatures, apart, band, likeness)
     for side, partners, other_blocks in zip(sides, (plausible, plausible.T), reversed(blocks)):
         for place in np.flatnonzero(partners.any(axis=1)):
             member = side[place]
