@@ -27,7 +27,7 @@ Columns = Sequence[Iterable]
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object together with its code. A worker keeps it, and its caches, between tasks."""
+    """Broadcast an object with its code. A worker keeps it, and its caches, between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))
 
 

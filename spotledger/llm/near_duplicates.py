@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotledger.functions.expressions import exprs
 from spotledger.llm import minhash
 from spotledger.llm.batches import map_groups, with_computed
 from spotledger.llm.frames import broadcast_if_few, text_of
@@ -104,7 +105,7 @@ def _bucket_members(classes: DataFrame, likeness: Likeness) -> DataFrame:
     bands = classes.selectExpr(
         "doc_id", f"explode(transform(sequence(0, {count - 1}), band -> {bucket})) AS bucket"
     )
-    buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    buckets = bands.groupBy("bucket").agg(*exprs("min(doc_id) AS pivot", "count(*) AS size"))
     shared = staged(buckets.where("size > 1").drop("size"))
     return spread_join(bands, shared, ["bucket"], "inner", spread_by="doc_id")
 
@@ -129,7 +130,7 @@ def _anchored(members: DataFrame, classes: DataFrame, likeness: Likeness) -> Dat
 
 def _anchor_tiles(candidates: DataFrame) -> DataFrame:
     """Deal each anchor's followers into tiles, and add the anchor to each of them."""
-    followers = _with_pieces(candidates.where("anchor < doc_id").withColumn("home", F.col("anchor")))
+    followers = _with_pieces(candidates.where("anchor < doc_id").selectExpr("*", "anchor AS home"))
     is_bridge = F.xxhash64("doc_id", F.lit("bridge")) % BRIDGE_EVERY == 0
     tiles = F.array(_block(seed=0), F.when(is_bridge, _block(seed=1)))
     visits = followers.select(F.explode(F.array_compact(tiles)).alias("tile"), "doc_id", "anchor")

@@ -8,7 +8,7 @@ different one has its hash.
 
 Windows meet by their hash, and then the many copies of each route meet by theirs. Both travel in
 *parcels* of compressed columns, at about seven bytes a window. Every sender first resolves its own
-repeats and sends each hash for one document, so a passage in a third of all documents is no hot key.
+repeats and sends each hash for one document, so a passage in a third of the corpus is no hot key.
 """
 
 from __future__ import annotations
@@ -94,7 +94,8 @@ def _parcels(hop: _Hop, windows: np.ndarray, routes: np.ndarray) -> Iterator[tup
     loads = (windows[0] // width, windows), (route_ranges[order], routes[:, order])
     lot = (int(windows[0].sum()) + int(route_hashes.sum())) % hop.buckets_per_range
     for target in np.union1d(*(ranges[run_starts(ranges)] for ranges, _ in loads)).tolist():
-        parts = (table[:, slice(*ranges.searchsorted([target, target + 1]))] for ranges, table in loads)
+        edges = [target, target + 1]
+        parts = (table[:, slice(*ranges.searchsorted(edges))] for ranges, table in loads)
         yield target * hop.buckets_per_range + lot, *map(_packed, parts)
 
 
@@ -107,7 +108,7 @@ def _opened(bucket: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _resolved(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split (hash, document, passage) into those of each hash's first document, and routes there."""
+    """Split (hash, document, passage) into those of a hash's first document, and routes there."""
     windows = windows.take(np.argsort(windows[0]), axis=1)
     is_first = run_starts(windows[0])
     repeated = np.flatnonzero(~(is_first & np.roll(is_first, -1)))

@@ -71,7 +71,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     One that loses all of its words is dropped, and one that loses none stays exactly as it was.
     """
-    rows = documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("own"))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    rows = documents.select("doc_id", "text", without_text.alias("own"))
     marked = mark_repeats(rows, min_words).where("n_removed = 0 OR n_removed < n_words")
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     return marked.select(F.col("own").withField("text", text).alias("own")).select("own.*")
@@ -88,7 +89,8 @@ def _repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
     shards = list(batched(popular.to_pylist(), SHARD_PASSAGES))
     placement = popular.select(_VISITOR).rename_columns(_SOURCE)
     placement = placement.append_column("shard", [np.arange(len(popular)) // SHARD_PASSAGES])
-    placed = routes.join(F.broadcast(routes.sparkSession.createDataFrame(placement)), _SOURCE, "left")
+    broadcast_sources = F.broadcast(documents.sparkSession.createDataFrame(placement))
+    placed = routes.join(broadcast_sources, _SOURCE, "left")
 
     near = _match_in_place(placed.where("shard IS NOT NULL"), passages, shards, min_words)
     other_shards = math.ceil(demand.count() / SHARD_PASSAGES) or 1
@@ -117,7 +119,8 @@ def _routed_passages(texts: DataFrame, routes: DataFrame, min_words: int) -> Dat
         text = F.array_join(F.slice(words, first, PASSAGE_WINDOWS + min_words - 1), " ")
         return F.struct(number.alias("passage"), text.alias("text"))
 
-    cut = let(words_of(F.col("text")), lambda words: F.transform("numbers", partial(passage, words)))
+    all_words = words_of(F.col("text"))
+    cut = let(all_words, lambda words: F.transform("numbers", partial(passage, words)))
     found = texts.join(broadcast_if_few(wanted, entries), "doc_id")
     versions = found.select("doc_id", _version(F.col("text")).alias("version"), cut.alias("cut"))
     return versions.select("doc_id", "version", F.inline("cut"))
@@ -153,7 +156,7 @@ def _match_by_shuffle(
     copies = parties.groupBy("shard").agg(F.ceil(F.count_if("visits") / VISITS_PER_COPY).alias("n"))
     dealt = spread_join(parties, copies, ["shard"], "inner", spread_by="doc_id").selectExpr(
         "* EXCEPT (n)",
-        "explode(IF(visits, array(pmod(xxhash64(doc_id, passage), n)), sequence(0, n - 1))) AS copy",
+        "explode(IF(visits, array(pmod(hash(doc_id, passage), n)), sequence(0, n - 1))) AS copy",
     )
     dealt = staged(dealt)
     return map_groups(
@@ -169,7 +172,8 @@ def _match_shard(min_words: int, parties: Iterator[dict]) -> Iterator[tuple]:
     automaton = SuffixAutomaton([])
     for visits, rows in groupby(parties, itemgetter("visits")):
         if not visits:
-            automaton = SuffixAutomaton((row["doc_id"], _words(row)) for row in rows)
+            once = {(row["doc_id"], row["text"]): row for row in rows}.values()
+            automaton = SuffixAutomaton((row["doc_id"], _words(row)) for row in once)
             continue
         for row in rows:
             yield row["doc_id"], row["version"], _spans(automaton, row, min_words)
@@ -200,7 +204,8 @@ def _without_spans(rows: pa.StructArray) -> Iterator[tuple]:
         merged = _merged(found or [])
         gaps = (place for span in merged for place in span)
         cuts = [starts[place] if place < len(starts) else bounds[row + 1] for place in gaps]
-        kept = (content[start:end] for start, end in batched([bounds[row], *cuts, bounds[row + 1]], 2))
+        pieces = batched([bounds[row], *cuts, bounds[row + 1]], 2)
+        kept = (content[start:end] for start, end in pieces)
         removed = sum(end - start for start, end in merged)
         results.append((merged, len(starts), removed, b"".join(kept)))
     return zip(*results)
