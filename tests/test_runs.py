@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import operator
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from spotledger import tables
@@ -15,7 +18,8 @@ from spotledger.plans.opening import open_table, start_empty, trial_run
 from spotledger.plans.recovery import POSITION, REGISTER, open_register, sync_register, take_in
 from spotledger.plans.report import RunReport
 from spotledger.plans.run import Run
-from spotledger.sources.inputs import SOURCES, Inputs
+from spotledger.plans.successive import DEFAULT_CUT, second_full_sync
+from spotledger.sources.inputs import EXPORTS, SOURCES, Inputs
 from spotledger.statements import statement
 from spotledger.storage.warehouse import Warehouse
 from tests.builders import tuples
@@ -85,6 +89,31 @@ def test_no_due_is_lost_when_a_commit_fails_before_the_repair(spark, data_root,
         assert_same_rows(run.warehouse.read(result).toArrow(), expected)
 
 
+def test_two_runs_equal_the_statements_applied_twice(spark, data_root, tmp_path):
+    sample = data_root / "sf0.01"
+    found = {row[:2]: row for row in second_full_sync(spark, str(sample)).collect()}
+    state = {source: pq.read_table(sample / f"{source}.parquet") for source in SOURCES}
+    successors = {
+        tables.DEALS: "deal_sync",
+        tables.DUES: "synced_and_repaired_dues",
+        tables.ITEMS: "proposal_item_sync",
+    }
+    deleted = set()
+    for run_no, is_in_interval in ((1, operator.lt), (2, operator.ge)):
+        for source, rows in state.items():
+            if "fetched_at" in rows.column_names:
+                rows = rows.filter(is_in_interval(pc.field("fetched_at"), DEFAULT_CUT))
+            pq.write_table(rows, tmp_path / f"{source}.parquet")
+        for table, name in successors.items():
+            rows = state[EXPORTS[table]] = stated_result(statement(name), tmp_path)
+            assert found[run_no, table.name][3:5] == (len(rows), pc.sum(rows["netvalue"]).as_py())
+        synced = set(stated_result(statement("dues_sync"), tmp_path)["dues_id"].to_pylist())
+        kept = set(state["stored_dues"]["dues_id"].to_pylist())
+        assert found[run_no, "dues"][5:] == (len(deleted & synced), len(deleted & kept))
+        deleted = synced - kept
+    assert found[2, "dues"].reinserted > 0
+
+
 def test_nothing_builds_on_a_table_that_failed_to_open(make_run):
     run = make_run()
     Path(str(run.inputs.path("stored_deals"))).unlink()
