@@ -130,4 +130,4 @@ def deal_product_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def _delivered_ids(feed: DataFrame) -> DataFrame:
-    return staged_if_large(feed.select("id").distinct())
+    return staged_if_large(feed.select("id"))

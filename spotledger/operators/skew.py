@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.operators.sizing import is_large, shuffle_partitions
+from spotledger.functions.expressions import exprs
+from spotledger.operators.sizing import is_large, known_bytes, shuffle_partitions
 
 # Hot keys are cut so fine that this many pieces fill an average shuffle partition.
 PIECES_PER_PARTITION = 16
-# Enough to know the number of pieces of a hot key within about a tenth.
-SAMPLED_PER_PIECE = 32
+# So much input is sampled for each piece, which comes to some tens of rows or more.
+SAMPLE_BYTES_PER_PIECE = 8 << 10
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -24,22 +25,27 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     A key is hot if it holds more than 1/n of the rows, with n a small multiple of the number of
     partitions. Fewer than n keys can do so, whatever the size of the table, which makes the result
-    safe to collect and to broadcast. Salting never changes a result, so the shares come from a
-    sample whose size does not depend on the table's either. Returns None if no key is hot.
+    safe to collect and to broadcast. Salting never changes a result, so the shares come from one
+    pass that shuffles only a sample of bounded size. Returns None if no key is hot.
     """
-    spark = facts.sparkSession
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
-    rows = max(facts.count(), 1)
-    sampled = min(rows, SAMPLED_PER_PIECE * pieces)
-    hot = (
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    share = min(1.0, pieces * SAMPLE_BYTES_PER_PIECE / max(known_bytes(facts), 1))
+    # The empty grouping set gives the first row, which counts the whole sample.
+    counts = (
         facts.select(*keys)
-        .sample(sampled / rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.expr(f"least(ceil(count(*) / {sampled} * {pieces}), count(*)) AS _pieces"))
-        .where("_pieces > 1")
+        .sample(share, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg(*exprs("count(*) AS _rows", "grouping_id() AS _set"))
+        .where("_rows > 1")
+    )
+    top = counts.orderBy("_rows", "_set", ascending=False).limit(pieces).toArrow()
+    total, *sizes = top["_rows"].to_pylist() or [0]
+    hot = top.slice(1, sum(size * pieces > total for size in sizes))
+    if not hot.num_rows:
+        return None
+    return facts.sparkSession.createDataFrame(hot, counts.schema).selectExpr(
+        *keys, f"least(ceil(_rows / {total} * {pieces}), _rows) AS _pieces"
     )
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def spread_join(

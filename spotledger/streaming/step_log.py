@@ -10,6 +10,7 @@ from spotledger.functions.expressions import literal
 from spotledger.plans.opening import open_table, trial_run
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import DataDir
+from spotledger.storage.warehouse import Snapshot
 from spotledger.streaming.replay import replay
 from spotledger.streaming.runner import Batch, catch_up
 from spotledger.tables import DEALS, STEP_HISTORY
@@ -24,8 +25,10 @@ def follow_step_logs(run: Run, api_lines: DataFrame) -> None:
     open_table(run, DEALS)
 
     def handle(batch: Batch) -> None:
-        records = parse_step_logs(batch.rows)
-        batch.apply(STEP_HISTORY, lambda stored: append_records(run, stored, records))
+        def append(stored: Snapshot) -> Snapshot:
+            return append_records(run, stored, parse_step_logs(batch.rows))
+
+        batch.apply(STEP_HISTORY, append)
 
     catch_up(run, "follow_step_logs", api_lines.where(f"endpoint = {literal(STEP_LOGS)}"), handle)
 
