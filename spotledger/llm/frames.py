@@ -9,15 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.operators.sizing import input_bytes, shuffle_partitions
+from spotledger.operators.sizing import known_bytes, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 # So many ids or positions make a broadcast table of some tens of megabytes.
 BROADCAST_ENTRIES = 1_000_000
-# Spark reports a size of at least this for an input that it cannot measure.
-_UNKNOWN_BYTES = 2**62
 
 
 def text_of(name: str = "text") -> Column:
@@ -56,12 +54,6 @@ def broadcast_if_few(rows: DataFrame, entries: int) -> DataFrame:
     return F.broadcast(rows) if entries <= BROADCAST_ENTRIES else rows
 
 
-def known_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a frame, or 0 if it is not known."""
-    size = input_bytes(rows)
-    return size if size < _UNKNOWN_BYTES else 0
-
-
 def parts_for(rows: DataFrame, part_bytes: int) -> int:
     """Into how many parts of that size a frame's input falls; at least one per partition."""
     return max(shuffle_partitions(rows.sparkSession), math.ceil(known_bytes(rows) / part_bytes))

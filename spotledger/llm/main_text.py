@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.llm.batches import with_computed
-from spotledger.llm.frames import known_bytes, lot, text_of
+from spotledger.llm.frames import lot, text_of
 from spotledger.llm.html_blocks import Block, Token, read_blocks
+from spotledger.operators.sizing import known_bytes
 
 Weights = Mapping[Token, float]
 
