@@ -8,6 +8,7 @@ open the shards through ``pyarrow.fs``: the folder may be on a shared mount, HDF
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -103,5 +104,6 @@ def _documents(reader: ShardReader, start: int) -> Iterator[pa.RecordBatch]:
 
 
 def _resolve(location: str, name: str) -> tuple[FileSystem, str]:
-    """Hadoop prints a location unescaped, whereas Arrow reads it as a strict URI."""
-    return FileSystem.from_uri(quote(f"{location}/{name}", safe=":/@"))
+    """Hadoop prints a location unescaped and calls S3 ``s3a``; Arrow reads a strict URI."""
+    uri = re.sub("^s3a:", "s3:", f"{location}/{name}")
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
