@@ -71,10 +71,11 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     One that loses all of its words is dropped, and one that loses none stays exactly as it was.
     """
-    without_text = F.struct("*").withField("text", F.lit(""))
+    # Of the old text only its being null is carried along.
+    without_text = F.struct("*").withField("text", F.left(F.col("text"), F.lit(0)))
     rows = documents.select("doc_id", "text", without_text.alias("own"))
     marked = mark_repeats(rows, min_words).where("n_removed = 0 OR n_removed < n_words")
-    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
+    text = F.concat("own.text", "kept_text")
     return marked.select(F.col("own").withField("text", text).alias("own")).select("own.*")
 
 
