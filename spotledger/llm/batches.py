@@ -46,7 +46,8 @@ def with_computed(
         for part in _slices(batches):
             yield _record_batch(compute(part), arrow_schema).to_struct_array()
 
-    return with_fields(rows, computed(source), schema.names)
+    # Otherwise Spark repeats the call, in a worker of its own, for each filter on the fields.
+    return with_fields(rows, computed.asNondeterministic()(source), schema.names)
 
 
 def map_slices(

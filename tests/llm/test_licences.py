@@ -6,7 +6,7 @@ import pytest
 
 from spotledger.llm.licence_expressions import to_postfix
 from spotledger.llm.licences import Scanner, scan_licences
-from tests.builders import tuples
+from tests.builders import physical_plan, tuples
 from tests.llm.corpus import documents
 
 
@@ -53,6 +53,11 @@ def test_labels_and_scores(text, labels, score):
     assert Scanner().scan(text)[-2:] == (labels, pytest.approx(score))
 
 
+def test_a_filter_on_the_result_does_not_scan_twice(spark):
+    reusable = scan_licences(documents(spark, [(1, "text")])).where("score < 0.5")
+    assert physical_plan(reusable).count("ArrowEvalPython") == 1
+
+
 def test_base_phrases_count_only_as_whole_words(spark):
     texts = [None, "cc by cc_BY", "é ALL rights—reserved; all\0rights, Reserved!", "acc by cc byé"]
     assert tuples(scan_licences(documents(spark, enumerate(texts))).drop("text", "labels")) == [
