@@ -22,10 +22,21 @@ from spotledger.llm.frames import with_fields
 # The kernels make temporary arrays of some tens of times the size of their input.
 SLICE_BYTES = 2 << 20
 OUTPUT_ROWS = 8192
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[Iterable]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send Python a few slices at a time, unless its owner has chosen a size.
+
+    Spark's default of 64 MB is held twice outside the executor's heap and once more in the worker.
+    No result depends on this, and the operators leave it to the application to call it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(7 * SLICE_BYTES // 2))
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object with its code. A worker keeps it, and its caches, between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))
