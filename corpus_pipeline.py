@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.llm import bpe, queries
+from spotledger.llm.batches import use_small_batches
 from spotledger.llm.mixing import draw_copies
 from spotledger.llm.near_duplicates import drop_near_duplicates
 from spotledger.llm.pretokens import tokenizer_file
@@ -35,6 +36,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without words stay, and rows that share an id stay or go together.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +45,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document of which nothing is left is dropped. Null texts and rows without an id stay.
     """
+    use_small_batches(spark)
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -52,11 +55,13 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The language is predicted from the text, so ``lang`` may be null. Rows that share an id, null
     included, stay or go together.
     """
+    use_small_batches(spark)
     return draw_copies(docs, queries.language_rates(docs, queries.reviewed_texts(spark, sf_dir)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids`` and their number; a null text has none."""
+    use_small_batches(spark)
     vocabulary = load_vocabulary(tokenizer_file(queries.MULTILINGUAL_RANKS))
     encoded = bpe.encode(docs, vocabulary).drop("text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
