@@ -15,7 +15,7 @@ from spotledger.billing.retired_ids import migrate
 from spotledger.catalog import QUERIES
 from spotledger.crm.lines import ACTIVITIES, STEP_LOGS
 from spotledger.dashboards.revenue import REVENUE_MART, publish_revenue
-from spotledger.plans import full_sync, landing, recovery, responses
+from spotledger.plans import full_sync, landing, late_lines, recovery, responses
 from spotledger.plans.opening import open_tables, start_empty
 from spotledger.plans.run import Run
 from spotledger.quality.changes import report_pending_changes
@@ -34,6 +34,7 @@ logger = logging.getLogger("spotledger")
 JOBS: dict[str, tuple[Callable[[Run], object], Sequence[Table]]] = {
     "sync": (full_sync.sync_everything, ()),
     "basket": (full_sync.refresh_basket, (DEALS, DUES, ITEMS)),
+    "late-lines": (late_lines.retry_lines, (DEALS,)),
     "statuses": (refresh_statuses, (DEALS, ORGANIZATIONS)),
     "revenue-mart": (publish_revenue, (DEALS, ORGANIZATIONS)),
     "responses": (responses.land_responses, ()),
@@ -64,6 +65,7 @@ DELIVERIES = {
 _DERIVED = (
     REVENUE_MART,
     responses.LANDED_RESPONSES,
+    late_lines.WAITING_LINES,
     recovery.REGISTER,
     organizations.STATUSES,
     monitor.CHANGE_WINDOWS,

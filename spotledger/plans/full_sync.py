@@ -90,10 +90,15 @@ def sync_everything(run: Run) -> DataFrame:
     return _table_sizes(run, list(before.values()), list(map(run.warehouse.open, TABLES)))
 
 
-def refresh_basket(run: Run) -> DataFrame:
-    """Do only what the basket depends on, and return it. The first failure stops the run."""
+def refresh_dues(run: Run) -> None:
+    """Sync deals, dues and items, and repair the dues. The first failure stops the run."""
     run.apply_in_order([sync_deals, sync_dues, sync_items])
     run.apply(repair_dues)
+
+
+def refresh_basket(run: Run) -> DataFrame:
+    """Do only what the basket depends on, and return it. The first failure stops the run."""
+    refresh_dues(run)
     return run.apply(rebuild_basket).rows()
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from spotledger.functions.expressions import literal, one_of
 from spotledger.functions.numbers import money_total
 from spotledger.operators.merge import new_rows
 from spotledger.operators.shape import conform, union_all
+from spotledger.plans.full_sync import refresh_basket, refresh_dues
 from spotledger.plans.landing import append_delivery, decode_responses
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
@@ -19,6 +19,7 @@ from spotledger.sources.inputs import SOURCES, DataDir, Inputs, read_deliveries
 from spotledger.storage.scratch import scratch_path, scratch_scope, staged
 from spotledger.storage.warehouse import Table
 from spotledger.storage.writes import append_new
+from spotledger.tables import DEALS, DUES, ITEMS
 
 ENDPOINT_FEEDS = {
     "deals": "deal_feed",
@@ -85,15 +86,28 @@ def landed_records(inputs: Inputs, feed: str) -> DataFrame:
 
 def raw_poll_landing(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Decode the raw responses into three new feeds, and summarise each record as written."""
-    trial = trial_run(spark, data_dir)
-    run = replace(trial, inputs=Inputs(spark, str(scratch_path(spark, "feeds"))))
-    land_responses(run, trial.inputs.read("api_responses"))
+    run = _with_new_feeds(trial_run(spark, data_dir))
+    land_responses(run)
     return union_all(
         _summary(endpoint, landed_records(run.inputs, feed))
         for endpoint, feed in ENDPOINT_FEEDS.items()
     )
 
 
+def responses_to_basket_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The basket after one run over the feeds, and a second over the decoded raw responses."""
+    first = trial_run(spark, data_dir, DEALS, DUES, ITEMS)
+    second = _with_new_feeds(first)
+    first.together(lambda: refresh_dues(first), lambda: land_responses(second))
+    return refresh_basket(second)
+
+
+def _with_new_feeds(run: Run) -> Run:
+    """Another run on the same warehouse, whose feeds lie in scratch space and start empty."""
+    feeds = str(scratch_path(run.spark, "feeds"))
+    return Run(run.inputs.relocated(ENDPOINT_FEEDS.values(), feeds), run.warehouse)
+
+
 def _summary(endpoint: str, records: DataFrame) -> DataFrame:
     amounts = f"coalesce({_ELEMENT_AMOUNTS[endpoint]}, array())"
     sent = "array_size(filter(itemsdigital.issendtoadmanager, flag -> flag))"

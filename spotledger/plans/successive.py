@@ -3,7 +3,7 @@
 Each run merges only the records of its own interval, and the warehouse remembers neither what the
 repair deleted nor what a sync dropped. So a deleted due that is delivered again is inserted from
 that delivery alone and faces the repair again, and a line that comes a run before its deal is lost.
-Each run's report counts those lines.
+Each run's report counts those lines, and ``late_lines`` is the job that saves them.
 """
 
 from __future__ import annotations

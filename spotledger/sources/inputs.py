@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from copy import copy
 from datetime import datetime
 from itertools import product
@@ -81,6 +82,7 @@ class Inputs:
         self.folder = SharedPath(spark, str(folder))
         self.team_sheet = team_sheet
         self._interval = _comparisons(since, until)
+        self._elsewhere: dict[str, SharedPath] = {}
         self._opened: dict[str, DataFrame] = {}
 
     @staticmethod
@@ -94,9 +96,16 @@ class Inputs:
         narrowed._interval, narrowed._opened = self._interval + _comparisons(since, until), {}
         return narrowed
 
-    def path(self, source: str) -> SharedPath:
+    def relocated(self, sources: Iterable[str], folder: str) -> Inputs:
+        """The same inputs, except that some sources are read from, and land in, another folder."""
+        moved = copy(self)
+        places = dict.fromkeys(sources, SharedPath(self.spark, folder))
+        moved._elsewhere, moved._opened = self._elsewhere | places, {}
+        return moved
+
+    def path(self, source: str, extension: str = "parquet") -> SharedPath:
         """Where a source lies."""
-        return self.folder / f"{source}.parquet"
+        return self._elsewhere.get(source, self.folder) / f"{source}.{extension}"
 
     def read(self, source: str) -> DataFrame:
         """A source under its declared schema.
@@ -125,7 +134,7 @@ class Inputs:
         return empty.adopted(export)
 
     def _open(self, source: str) -> DataFrame:
-        schema, exported = SOURCES[source], self.folder / f"{source}.csv"
+        schema, exported = SOURCES[source], self.path(source, "csv")
         if source in SHEETS and exported.exists():
             rows = conform(read_sheet(self.spark, str(exported), order=schema.names[0]), schema)
         else:

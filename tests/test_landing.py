@@ -19,12 +19,15 @@ from spotledger.plans.responses import (
     land_responses,
     landed_records,
     raw_poll_landing,
+    responses_to_basket_run,
 )
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import SOURCES, Inputs
 from spotledger.sources.sheets import read_sheet
+from spotledger.statements import statement
 from spotledger.storage.warehouse import Warehouse
 from tests.builders import POLLED, figures, records, tuples
+from tests.comparison import assert_same_rows, stated_result
 from tests.faults import stop_at_commit
 
 NUMBER_TEXT = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
@@ -127,6 +130,29 @@ def test_responses_land_once_despite_a_stop_and_later_ones_continue(spark, make_
     assert figures(run.report, "malformed_organization_feed_lines") == [{"rows": 1}]
 
 
+def test_the_basket_after_the_responses_equals_the_statements_applied_twice(
+    spark, data_root, make_inputs, run
+):
+    sample, later = data_root / "sf0.01", make_inputs()
+    land_responses(run, Inputs(spark, sample).read("api_responses"))
+    sources = {feed: run.inputs.read(feed).toArrow() for feed in ENDPOINT_FEEDS.values()} | {
+        "stored_deals": stated_result(statement("deal_sync"), sample),
+        "stored_dues": stated_result(statement("synced_and_repaired_dues"), sample),
+        "stored_items": stated_result(statement("proposal_item_sync"), sample),
+        "lookups": pq.read_table(sample / "lookups.parquet"),
+    }
+    for source, rows in sources.items():
+        pq.write_table(rows, f"{later}/{source}.parquet")
+
+    basket = responses_to_basket_run(spark, str(sample)).toArrow()
+    assert_same_rows(basket, stated_result(statement("feed_to_basket_run"), later))
+    assert len(basket) != len(stated_result(statement("feed_to_basket_run"), sample))
+
+
+def test_without_any_response_the_second_run_has_empty_feeds(spark, make_inputs):
+    assert responses_to_basket_run(spark, make_inputs()).isEmpty()
+
+
 def test_files_are_numbered_by_name_and_a_retry_adds_nothing(run, tmp_path):
     pages = tmp_path / "pages"
     pages.mkdir()

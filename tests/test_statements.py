@@ -80,7 +80,9 @@ def test_the_queries_without_a_statement_are_those_tested_otherwise():
         "deal_win_scores",
         "dues_channel_prediction",
         "funnel_win_probability",
+        "late_deal_retry",
         "raw_poll_landing",
+        "responses_to_basket_run",
         "revenue_forecast",
         "second_full_sync",
     }
