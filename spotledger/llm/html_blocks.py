@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from enum import IntEnum, auto
 from html import unescape
@@ -41,7 +41,8 @@ _INLINE = _names(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr"
 )
-_TEXT = _names("blockquote br figcaption figure h1 h2 h3 h4 h5 h6 hr p pre")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_TEXT = _HEADINGS | _names("blockquote br figcaption figure hr p pre")
 _LISTS = _names("caption dd dl dt li ol table tbody td tfoot th thead tr ul")
 _ENDED_BY_SIBLING = _names("a dd dt li option p td th tr")
 _HEAD_CONTENT = _RAW_TEXT | _names("base link meta template")
@@ -56,6 +57,8 @@ _FURNITURE_HINTS = _names(
 )
 # A class such as "has-sidebar" or "tag-social" describes its element's content or neighbours.
 _DESCRIBING = _names("category has layout no tag with without")
+# A title in one of these names the site, and says nothing about where the article is.
+_SITE_HEADERS = _names("banner header masthead")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -103,10 +106,22 @@ def read_blocks(html: str) -> list[Block]:
     """The blocks that have words, in page order.
 
     A piece of furniture, such as a menu, an advert or a comment, counts as one tag without words.
+    If that leaves neither a title nor a marked article, the page may be *wrapped* in a form or in a
+    class such as ``sidebar-right``. It is then read again with its wrappers as plain layout.
     """
-    elements, blocks, block, has_words = _OpenElements(), [], Block(), False
+    elements = _OpenElements()
+    blocks = _blocks(html, elements)
+    if any(block.mark or Token.TITLE_WORD in block.tokens for block in blocks):
+        return blocks
+    wrappers = elements.find_wrappers()
+    return _blocks(html, _OpenElements(wrappers)) if wrappers else blocks
+
+
+def _blocks(html: str, elements: _OpenElements) -> list[Block]:
+    blocks, block, has_words = [], Block(), False
     for text, name, attributes in _markup(html):
         here = elements.innermost
+        elements.words_read += len(text.split())
         if text and not here.furniture:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             block.pieces.append(text)
@@ -139,20 +154,30 @@ def _markup(html: str) -> Iterator[tuple[str, str | None, str | None]]:
         text, place = html[place : tag.start()], tag.end()
         name = tag["name"] and tag["name"].lower()
         if name in _RAW_TEXT:
-            if not tag["closing"] and not tag["attributes"].endswith("/"):
+            if not tag["closing"] and not _closes_itself(tag["attributes"]):
                 place = _RAW_TEXT_ENDS[name].search(html, place).start()
             name = None
         yield text, name, None if tag["closing"] else tag["attributes"]
     yield html[place:], None, None
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of a bare value, as in ``action=/send/``."""
+    return attributes[-2:].lstrip().lstrip("\"'") == "/"
+
+
 class _OpenElements:
     """The stack of open elements, forgiving of end tags that are missing or stray."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int] = ()) -> None:
+        self.words_read = 0
+        self._wrappers = wrappers
         self._stack = [_Element("", None, 0, Token.WORD, (0, 0))]
-        self._opened = 0
+        # The number of each open element, and the words before it.
+        self._starts: list[tuple[int, int]] = []
+        self._opened = self._last_title = 0
         self._counts: Counter[str] = Counter()
+        self._titled_furniture_words: dict[int, int] = {}
 
     @property
     def innermost(self) -> _Element:
@@ -167,9 +192,15 @@ class _OpenElements:
         if name in _ENDED_BY_SIBLING and self.innermost.name == name:
             self.close(name)
         self._opened += 1
-        element = _child(self.innermost, name, attributes, self._opened)
-        if name not in _VOID and (name == "a" or not attributes.endswith("/")):
+        if name == "h1":
+            self._last_title = self._opened
+        # In a listing, a class such as "comment" only colours the code.
+        is_code = name in _INLINE and self._counts["pre"] + self._counts["code"] > 0
+        is_plain = is_code or self._opened in self._wrappers
+        element = _child(self.innermost, name, attributes, self._opened, is_plain)
+        if name not in _VOID and not _closes_itself(attributes):
             self._stack.append(element)
+            self._starts.append((self._opened, self.words_read))
             self._counts[name] += 1
         return element
 
@@ -177,11 +208,24 @@ class _OpenElements:
         """Leave an element and all that are still open in it, and return the one around it."""
         wanted = self._counts[name] - 1
         while self._counts[name] > wanted >= 0:
-            self._counts[self._stack.pop().name] -= 1
+            self._leave()
         return self.innermost
 
+    def find_wrappers(self) -> set[int]:
+        """At the end of a page, the numbers of the furniture that holds a title and most words."""
+        while self._starts:
+            self._leave()
+        sizes = self._titled_furniture_words
+        return {number for number, words in sizes.items() if 2 * words > self.words_read}
 
-def _child(parent: _Element, name: str, attributes: str, number: int) -> _Element:
+    def _leave(self) -> None:
+        element, (number, words_before) = self._stack.pop(), self._starts.pop()
+        self._counts[element.name] -= 1
+        if self._last_title > number and element.furniture not in (None, *_SITE_HEADERS):
+            self._titled_furniture_words[number] = self.words_read - words_before
+
+
+def _child(parent: _Element, name: str, attributes: str, number: int, is_plain: bool) -> _Element:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     is_main = name == "main" or values.get("role") == "main"
     is_article = name == "article" or values.get("itemprop") == "articleBody"
@@ -191,9 +235,13 @@ def _child(parent: _Element, name: str, attributes: str, number: int) -> _Elemen
         or (parent.furniture == "form" and is_article)
         or (parent.furniture == "header" and parent.mark and name == "h1")
     )
-    furniture = None if leaves_furniture else parent.furniture or _furniture(name, values)
+    # The id of an article's heading, such as "related-work", is made from the heading's text.
+    if name in _HEADINGS and parent.mark and values.get("id") not in _FURNITURE_HINTS:
+        values.pop("id", None)
+    furniture = None if leaves_furniture else parent.furniture or _furniture(name, values, is_plain)
     word = Token.TITLE_WORD if name == "h1" else parent.word
-    if name == "a" and "href" in values and word != Token.TITLE_WORD:
+    is_own_anchor = parent.name in _HEADINGS and values.get("href", "").startswith("#")
+    if name == "a" and "href" in values and word != Token.TITLE_WORD and not is_own_anchor:
         word = Token.LINK_WORD
     container = parent.container
     if name == "td" or (name not in _INLINE and _block_tag(name) == Token.LAYOUT_TAG):
@@ -201,14 +249,16 @@ def _child(parent: _Element, name: str, attributes: str, number: int) -> _Elemen
     return _Element(name, furniture, max(parent.mark, is_main, 2 * is_article), word, container)
 
 
-def _furniture(name: str, attributes: dict[str, str]) -> str | None:
-    """What kind of furniture an element is, if any."""
-    if name in _FURNITURE:
+def _furniture(name: str, attributes: dict[str, str], is_plain: bool) -> str | None:
+    """What kind of furniture an element is, if any. For a plain one, hints and forms are none."""
+    if name in _FURNITURE and not (is_plain and name == "form"):
         return name
     if not attributes or name in ("html", "body", "h1"):
         return None
     if "hidden" in attributes or _HIDDEN.search(attributes.get("style", "")):
         return "hidden"
+    if is_plain:
+        return None
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower().rstrip(digits) for word in _BETWEEN_HINTS.split(label)]
         if (hints := _FURNITURE_HINTS.intersection(words)) and _DESCRIBING.isdisjoint(words):

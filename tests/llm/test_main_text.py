@@ -33,6 +33,13 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a></li>' for n in range(
         f"<head><title>{ASIDE}</title><BODY><form><input name=q><ARTICLE>{BODY}</ARTICLE></form>",
         f"<article><header><h1>Flood</h1><span>By a writer</span></header><div><p>{FIRST}</div>"
         f'<div class="ad">{ASIDE}</div><aside>{ASIDE}</aside><p hidden>{ASIDE}<p>{SECOND}<p>End.',
+        f'<div class="content-sidebar-wrap"><article>{BODY}</article>'
+        f'<div class="sidebar"><h1>More</h1><p>{ASIDE}</div></div>',
+        f'<article class="post comments-open">{BODY}<div id="comments">{ASIDE * 9}</div></article>',
+        f'<form><div id="header"><h1>Site</h1></div><div class="sidebar-right"><div>{BODY}</div>'
+        f'<div class="sidebar">{ASIDE}',
+        f'<div>{BODY}</div><div class="post-comments"><h1>Your say</h1><p>{ASIDE * 9}</div>',
+        f"<article>{BODY}<form action=/send/><p>{ASIDE}</form><script src=/js/>go()</script>",
     ],
 )
 def test_only_the_article_is_left(html):
@@ -46,6 +53,12 @@ def test_only_the_article_is_left(html):
         ("<p>a &amp;amp; b &lt;i&gt; &#233;&#xE9;&eacute;&nbsp;R&D</p>", "a &amp; b <i> ééé R&D"),
         ('<p title="a > b">1 < 2 <!-- <p>no -->and<script>x("</p>no")</script> 3', "1 < 2 and 3"),
         ("<p>see <a href=/x/>this link</a> too</i></span> now</p><a hre", "see this link too now"),
+        ('<article><p>one<h2><a href="#two">Two</a></h2><p>three', "one Two three"),
+        ('<article><h2 id="related-work">Others</h2><p>one<h2 id="comments">Talk', "Others one"),
+        ('<pre>x = 1 <span class="comment"># why</span></pre>', "x = 1 # why"),
+        ('<article><p>one <script src="a.js"/>two<svg/> three', "one two three"),
+        (f'<div class="site-header"><h1>Site</h1>{ASIDE}</div><p>Closed.', "Closed."),
+        (f"<div hidden>{BODY}</div><form>{ASIDE}</form>", ""),
         ("no markup at all", "no markup at all"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         (f"<nav>{LINKS}</nav><style>p {{}}</style>", ""),
@@ -56,7 +69,9 @@ def test_markup_references_and_white_space(html, text):
     assert main_text(html) == text
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<div>", "</div><b>", '<a b="', "<!--", "<p>word "])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<div>", "</div><b>", '<a b="', "<!--", "<p>word ", "<form><h1>word "]
+)
 def test_long_broken_pages_take_linear_time(piece):
     began = time.process_time()
     main_text(piece * 100_000)
