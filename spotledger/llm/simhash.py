@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.functions.expressions import exprs
-from spotledger.llm.frames import text_of
+from spotledger.llm.frames import broadcast_if_few, text_of
 from spotledger.operators.skew import spread_join
 from spotledger.storage.scratch import staged
 
@@ -89,22 +89,34 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, blocks: int = 6) -> D
     A ``fingerprint`` may have several lists, which together name each neighbour exactly once. Two
     fingerprints within the radius agree in ``blocks - radius`` blocks, and there is a table for
     each such choice. More blocks make more tables with longer keys, for larger corpora.
+
+    The entries of the tables are shuffled into their cells and compared right there. Only those of
+    a bucket with several cells travel again, to visit the others.
     """
     masks = F.lit(_table_masks(radius, blocks)).cast("array<long>")
     entries = (
         classes.where("fingerprint IS NOT NULL")
-        .select("fingerprint", F.struct("*").alias("own"))
-        .select("*", F.posexplode(masks).alias("place", "mask"))
-        .selectExpr("fingerprint", "own", "place", "fingerprint & mask AS prefix")
+        .select(F.struct("*").alias("own"), F.posexplode(masks).alias("place", "mask"))
+        .selectExpr("own", "place", "own.fingerprint & mask AS prefix")
+    )
+    bucket, cell = ["place", "prefix"], ["place", "prefix", "cell"]
+    crowded = entries.groupBy(*bucket).count().where(f"count > {CELL_FINGERPRINTS}")
+    sizes = staged(crowded.selectExpr(*bucket, f"ceil(count / {CELL_FINGERPRINTS}) AS cells"))
+    sizes = broadcast_if_few(sizes, sizes.count())
+    # Most buckets hold a single entry, so lists gathered before the shuffle would only enlarge it.
+    cells = staged(
+        spread_join(entries, sizes, bucket, "left", spread_by="own.fingerprint")
+        .selectExpr("*", "coalesce(pmod(xxhash64(own.fingerprint), cells), 0) AS cell")
+        .repartition(*cell)
+        .groupBy(*cell, "cells")
+        .agg(F.collect_list("own").alias("mates"))
+        .where("cells IS NOT NULL OR size(mates) > 1")
     )
-    bucket = ["place", "prefix"]
-    shared = entries.groupBy(*bucket).count().where("count > 1")
-    sizes = staged(shared.selectExpr(*bucket, f"ceil(count / {CELL_FINGERPRINTS}) AS cells"))
-    members = staged(spread_join(entries, sizes, bucket, "inner", spread_by="fingerprint"))
-    cells = members.groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), "cells").alias("cell")).agg(
-        F.collect_list("own").alias("mates")
+    members = cells.withColumn("fingerprint", F.explode("mates.fingerprint"))
+    visitors = members.where("cells IS NOT NULL").selectExpr(
+        "fingerprint", *bucket, "explode(array_remove(sequence(0L, cells - 1), cell)) AS cell"
     )
-    probes = members.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    hosts = cells.where("cells IS NOT NULL")
 
     def is_new_neighbour(mate: Column) -> Column:
         difference = mate["fingerprint"].bitwiseXOR(F.col("fingerprint"))
@@ -112,7 +124,7 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, blocks: int = 6) -> D
         met_before = F.exists(earlier, lambda mask: difference.bitwiseAND(mask) == 0)
         return F.bit_count(difference).between(1, radius) & ~met_before
 
-    met = spread_join(probes, cells, [*bucket, "cell"], "inner", spread_by="fingerprint")
+    met = members.unionByName(spread_join(visitors, hosts, cell, "inner", spread_by="fingerprint"))
     found = met.select("fingerprint", F.filter("mates", is_new_neighbour).alias("neighbours"))
     return found.where(F.size("neighbours") > 0)
 

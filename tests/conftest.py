@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from spotledger.plans.opening import open_tables
 from spotledger.plans.run import Run
 from spotledger.session import build_session
 from spotledger.sources.inputs import Inputs
 from spotledger.storage.warehouse import Table, Warehouse
-from tests.builders import write_inputs
+from tests.builders import physical_plan, write_inputs
 
 SETTINGS = {
     "spark.master": "local[*]",
@@ -67,3 +67,16 @@ def make_run(spark: SparkSession, make_inputs: Callable, tmp_path: Path) -> Call
         return run
 
     return make
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of the frames that the test writes or stages."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans

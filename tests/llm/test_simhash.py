@@ -67,3 +67,12 @@ def test_the_tables_find_exactly_the_fingerprints_within_the_radius(
     prints = as_if_large.createDataFrame([*rows, (400, None)], "doc_id long, fingerprint long")
     found = tuples(simhash.near_documents(prints, radius, blocks))
     assert found == [*expected, (400, None, 400, 400, 0)]
+
+
+def test_table_entries_reach_their_cells_without_a_shuffled_join(as_if_large, written_plans):
+    rows = [(1, 0), (2, 7), (3, -1)]
+    prints = as_if_large.createDataFrame(rows, "doc_id long, fingerprint long")
+    assert tuples(simhash.near_documents(prints), "doc_id", "n_near") == [(1, 1), (2, 1), (3, 0)]
+    expanding = [plan for plan in written_plans if "posexplode" in plan]
+    assert expanding
+    assert not [plan for plan in expanding if "SortMergeJoin" in plan]
