@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spotledger.functions.numbers import money_total
 from spotledger.plans.run import Run
@@ -11,16 +12,17 @@ from spotledger.sources.ndjson import as_written, classify_lines, read_lines
 from spotledger.storage.scratch import staged
 
 
-def decode_lines(run: Run, feed: str, lines: DataFrame, decoder: str) -> DataFrame:
-    """Put the fields of each JSON ``line`` in its place, as a decoder of ``ndjson`` reads them.
+def decode_lines(run: Run, feed: str, lines: DataFrame, decoder: Column) -> DataFrame:
+    """Put the fields of each JSON ``line`` in its place, as ``decoder`` reads a classified line.
 
     Blank lines are skipped, and malformed ones go into quarantine with their other columns.
     """
     origin = [name for name in lines.columns if name != "line"]
+    unreadable = F.expr("IF(record IS NULL, line, NULL) AS line")
     decoded = staged(
         classify_lines(lines)
         .where("line_status != 'blank'")
-        .selectExpr(*origin, "IF(record IS NULL, line, NULL) AS line", f"inline(array({decoder}))"),
+        .select(*origin, unreadable, F.inline(F.array(decoder))),
         run.spark,
     )
     malformed = decoded.where("line IS NOT NULL").select(*lines.columns)
@@ -31,7 +33,7 @@ def decode_lines(run: Run, feed: str, lines: DataFrame, decoder: str) -> DataFra
 def ingest_feed(run: Run, feed: str, folder: str) -> DataFrame:
     """Decode a folder of JSON lines under the schema of a feed; quarantine its malformed lines."""
     lines = read_lines(run.spark, folder).drop("position")
-    return decode_lines(run, feed, lines, as_written(SOURCES[feed])).drop("file")
+    return decode_lines(run, feed, lines, F.expr(as_written(SOURCES[feed]))).drop("file")
 
 
 def delivery_digest(deal_feed: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ from spotledger.functions.expressions import literal
 from spotledger.operators.numbering import numbered
 from spotledger.operators.shape import conform
 from spotledger.plans.run import Run
+from spotledger.sources.any_case import in_any_case
 from spotledger.sources.inputs import DELIVERIES, SOURCES, read_deliveries
-from spotledger.sources.ndjson import in_any_case, read_lines
+from spotledger.sources.ndjson import read_lines
 from spotledger.sources.sheets import read_sheet
 from spotledger.storage.paths import SharedPath
 from spotledger.storage.scratch import write_parquet

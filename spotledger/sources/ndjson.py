@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spotledger.functions.numbers import to_bigint, to_money
 from spotledger.functions.text import stripped
 from spotledger.operators.shape import fenced
 from spotledger.session import with_settings
@@ -96,66 +95,6 @@ def as_written(schema: T.StructType) -> str:
     return f"try_cast(record AS {schema.simpleString()})"
 
 
-def in_any_case(schema: T.StructType, aliases: Mapping[str, str]) -> str:
-    """A classified line's object as a struct with lower-case names, whatever the case of its keys.
-
-    ``aliases`` gives a second key for some names. At any depth a value that is missing, of the
-    wrong type or out of range becomes null, and nothing around it does. Numbers may be number text.
-    """
-    loose = f"try_cast(try_parse_json({_tagged('line')}) AS {_as_text(schema, aliases)})"
-    typed = _typed(f"array({loose})", T.ArrayType(schema), aliases)
-    return f"IF(record IS NULL, NULL, {typed}[0])"
-
-
-def _tagged(text: str) -> str:
-    """Valid JSON with keys in lower case, and each string or number as a string after s or n.
-
-    A cast to text then tells the types apart, and keeps every digit.
-    """
-    pieces = rf"""regexp_extract_all({text}, r'{_STRING}\s*+:?|{_NUMBER}|[^"\d-]++', 0)"""
-    unescaped = "to_json(try_parse_json(left(piece, length(piece) - 1))) || ':'"
-    rewritten = rf"""CASE
-        WHEN NOT startswith(piece, '"')
-            THEN IF(contains('-0123456789', left(piece, 1)), '"n' || piece || '"', piece)
-        WHEN endswith(piece, ':') THEN lower(IF(contains(piece, '\\'), {unescaped}, piece))
-        ELSE '"s' || substr(piece, 2) END"""
-    return f"array_join(transform({pieces}, piece -> {rewritten}), '')"
-
-
-def _as_text(kind: T.DataType, aliases: Mapping[str, str]) -> str:
-    """The type with text in the place of every scalar, and a field for every alias."""
-    if isinstance(kind, T.StructType):
-        keyed = ((key, field.dataType) for field in kind for key in _keys(field.name, aliases))
-        return f"struct<{', '.join(f'{key}: {_as_text(inner, aliases)}' for key, inner in keyed)}>"
-    if isinstance(kind, T.ArrayType):
-        return f"array<{_as_text(kind.elementType, aliases)}>"
-    return "string"
-
-
-def _typed(value: str, kind: T.DataType, aliases: Mapping[str, str]) -> str:
-    """Read a tagged value of the type that ``_as_text`` gives."""
-    if isinstance(kind, T.StructType):
-        fields = []
-        for field in kind:
-            found = ", ".join(f"{value}.{key}" for key in _keys(field.name, aliases))
-            typed = _typed(f"coalesce({found})", field.dataType, aliases)
-            fields.append(f"{typed} AS {field.name}")
-        return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
-    if isinstance(kind, T.ArrayType):
-        return f"transform({value}, element -> {_typed('element', kind.elementType, aliases)})"
-    content = f"substr({value}, 2)"
-    return {
-        T.StringType: f"IF(startswith({value}, 's'), {content}, NULL)",
-        T.BooleanType: f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END",
-        T.LongType: to_bigint(content),
-        T.DecimalType: to_money(content),
-    }[type(kind)]
-
-
-def _keys(name: str, aliases: Mapping[str, str]) -> list[str]:
-    return [aliases[name], name] if name in aliases else [name]
-
-
 def _type_at(path: str) -> str:
     return f"schema_of_variant(try_variant_get(record, '$.{path}'))"
 

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from spotledger.plans.landing import land_lines, land_poll, land_pull
+from spotledger.functions.numbers import to_bigint, to_money
+from spotledger.plans.landing import decode_responses, land_lines, land_poll, land_pull
 from spotledger.plans.responses import (
     ENDPOINT_FEEDS,
     LANDED_RESPONSES,
@@ -26,7 +27,7 @@ from spotledger.sources.inputs import SOURCES, Inputs
 from spotledger.sources.sheets import read_sheet
 from spotledger.statements import statement
 from spotledger.storage.warehouse import Warehouse
-from tests.builders import POLLED, figures, records, tuples
+from tests.builders import POLLED, figures, frame, records, tuples
 from tests.comparison import assert_same_rows, stated_result
 from tests.faults import stop_at_commit
 
@@ -113,6 +114,26 @@ def test_keys_are_mapped_and_a_bad_value_alone_becomes_null(spark, make_inputs):
     ]
 
 
+def test_lines_are_decoded_without_being_respelled_token_by_token(spark, run, written_plans):
+    line = '{"id": 1, "ID": 2, "id": 3, "Name": "a\\ud800", "isAgency": 1, "emails": ["", 5]}'
+    decoded = decode_responses(run, "organization_feed", frame(spark, "line STRING", [(line,)]))
+    assert tuples(decoded, "id", "name", "isagency", "emails") == [(3, "a?", None, ["", None])]
+    assert not [plan for plan in written_plans if "regexp_extract_all" in plan]
+
+
+def test_numbers_in_responses_are_read_like_all_other_number_text(spark, run):
+    texts = [
+        *("", " 1", "1\n", "1_0", "\u0663", "NaN", ".5", "+7", "-0", "007", "0.005", "-0.005"),
+        *("0e99", "1e-9999999999", f"-1e-{'9' * 30}", f"1e{'9' * 30}", f"-1e{'9' * 30}"),
+        *("9999999999999999.994", "9999999999999999.995", f"0.004{'9' * 50}", f"-1.{'0' * 50}1"),
+        *(f"{2**63 - 1}.9", str(2**63), str(-(2**63)), f"{-(2**63)}.1"),
+    ]
+    rows = [(text, json.dumps({"id": text, "netValue": text})) for text in texts]
+    lines = frame(spark, "text STRING, line STRING", rows)
+    expected = tuples(lines, "text", to_bigint("text"), to_money("text"))
+    assert tuples(decode_responses(run, "deal_feed", lines), "text", "id", "netvalue") == expected
+
+
 def test_responses_land_once_despite_a_stop_and_later_ones_continue(spark, make_inputs, run):
     def land(*responses: tuple) -> None:
         rows = records("response_id fetched_at body", *responses)
