@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.functions.expressions import exprs
-from spotledger.operators.shape import union_all
+from spotledger.operators.merge import rows_touched
 from spotledger.operators.skew import spread_join
 from spotledger.sources.inputs import DataDir, Inputs
 
@@ -67,9 +67,10 @@ def dues_backfill(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def _filled(dues: DataFrame, evidence: Evidence) -> DataFrame:
     locations = _channel_of(evidence.locations, "displaylocation_id", "location_channel")
     located = spread_join(dues, locations, ["displaylocation_id"], "left", spread_by="dues_id")
-    hinted = spread_join(
-        located, _deal_hints(evidence), ["main_id"], "left", spread_by="dues_id", skewed_like=dues
-    )
+    # Items are the largest evidence, and matter only to the dues that still lack a channel.
+    undecided = located.where("channel_id IS NULL AND location_channel IS NULL")
+    hints = _deal_hints(replace(evidence, items=rows_touched(evidence.items, undecided, "main_id")))
+    hinted = spread_join(located, hints, ["main_id"], "left", spread_by="dues_id", skewed_like=dues)
     match = "int(array_position(channel_totals.total, CAST(netvalue AS DECIMAL(28, 2)))) - 1"
     candidates = hinted.selectExpr(
         "*", f"get(channel_totals.channel_id, {match}) AS matching_channel"
@@ -110,19 +111,17 @@ def _deal_hints(evidence: Evidence) -> DataFrame:
         .groupBy("main_id", "channel_id")
         .agg(*exprs("sum(netvalue) AS total", "min(product_channel) AS item_channel"))
     )
-    return (
-        union_all([deals, channels])
-        .groupBy("main_id")
-        .agg(
-            *exprs(
-                "min(responsible_id) AS responsible_id",
-                "min(deal_channel) AS deal_channel",
-                "min(item_channel) AS item_channel",
-                "sort_array(collect_list(struct(total, channel_id))"
-                " FILTER (WHERE total IS NOT NULL AND channel_id IS NOT NULL)) AS channel_totals",
-            )
+    of_deals = deals.groupBy("main_id").agg(
+        *exprs("min(responsible_id) AS responsible_id", "min(deal_channel) AS deal_channel")
+    )
+    of_items = channels.groupBy("main_id").agg(
+        *exprs(
+            "min(item_channel) AS item_channel",
+            "sort_array(collect_list(struct(total, channel_id))"
+            " FILTER (WHERE total IS NOT NULL AND channel_id IS NOT NULL)) AS channel_totals",
         )
     )
+    return of_deals.join(of_items, "main_id", "full")
 
 
 def _channel_of(catalog: DataFrame, key: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.expressions import exprs
-from spotledger.operators.skew import spread_join
+from spotledger.operators.skew import sparse_join
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run, step
 from spotledger.sources.inputs import DataDir, Inputs
@@ -45,7 +45,7 @@ def overpaid(dues: DataFrame, deals: DataFrame) -> DataFrame:
 def mark_outdated(dues: DataFrame, deals: DataFrame) -> DataFrame:
     """Add ``is_outdated``: true for the registered dues of overpaid deals, but the spared one."""
     verdicts = overpaid(dues, deals).selectExpr("main_id", "spared_at", "true AS is_overpaid")
-    return spread_join(dues, verdicts, ["main_id"], "left", spread_by="dues_id").selectExpr(
+    return sparse_join(dues, verdicts, ["main_id"], "left", spread_by="dues_id").selectExpr(
         *dues.columns,
         "is_overpaid IS NOT NULL AND registerdate IS NOT NULL"
         " AND registerdate IS DISTINCT FROM spared_at AS is_outdated",

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.functions.expressions import exprs
+from spotledger.operators.merge import MAX_BROADCAST_KEYS
 from spotledger.operators.sizing import is_large, known_bytes, shuffle_partitions
+from spotledger.storage.scratch import staged
 
 # Hot keys are cut so fine that this many pieces fill an average shuffle partition.
 PIECES_PER_PARTITION = 16
@@ -83,6 +85,21 @@ def spread_join(
     return join_on(dealt, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def sparse_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str
+) -> DataFrame:
+    """A ``spread_join`` to narrow rows that come from large tables, but usually cover few keys.
+
+    Spark would shuffle the facts before it learns that. So the rows are staged and counted first,
+    and if they are few enough to broadcast, the facts stay where they are.
+    """
+    if is_large(facts):
+        lookup = staged(lookup)
+        if lookup.count() <= MAX_BROADCAST_KEYS:
+            return join_on(facts, F.broadcast(lookup), keys, how)
+    return spread_join(facts, lookup, keys, how, spread_by=spread_by)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

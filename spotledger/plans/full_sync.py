@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.billing.basket import rebuild_basket
 from spotledger.billing.dues import sync_dues
-from spotledger.billing.repair import repair_dues
+from spotledger.billing.repair import billing_rows, repair_dues
 from spotledger.crm import dimensions
 from spotledger.crm.activities import sync_activities, sync_activity_types
 from spotledger.crm.deals import sync_deals
@@ -90,6 +90,16 @@ def sync_everything(run: Run) -> DataFrame:
     return _table_sizes(run, list(before.values()), list(map(run.warehouse.open, TABLES)))
 
 
+def rows_to_total(run: Run, table: Table) -> DataFrame:
+    """A table's rows after a run, to be counted or to have their net value added up.
+
+    Deals and items come from the copy that the repair resolved, which spares a join with patches.
+    """
+    if table in (DEALS, ITEMS) and run.has_committed(repair_dues):
+        return billing_rows(run, table)
+    return run.warehouse.read(table)
+
+
 def refresh_dues(run: Run) -> None:
     """Sync deals, dues and items, and repair the dues. The first failure stops the run."""
     run.apply_in_order([sync_deals, sync_dues, sync_items])
@@ -131,10 +141,11 @@ def feed_to_basket_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def _table_sizes(run: Run, before: list[Snapshot], after: list[Snapshot]) -> DataFrame:
     names = [(table.name, None) for table in TABLES]
+    counted = [(state, "before", state.rows()) for state in before]
+    counted += [(state, "after", rows_to_total(run, state.table)) for state in after]
     rows = [
-        state.rows().selectExpr(f"{literal(state.table.name)} AS table_name", f"'{when}' AS moment")
-        for when, states in (("before", before), ("after", after))
-        for state in states
+        own.selectExpr(f"{literal(state.table.name)} AS table_name", f"'{when}' AS moment")
+        for state, when, own in counted
         if state.has_files
     ]
     return (

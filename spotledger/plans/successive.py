@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.expressions import exprs, literal, one_of
 from spotledger.functions.numbers import money_sum
+from spotledger.operators.merge import new_rows, rows_touched, rows_with_keys
 from spotledger.operators.shape import union_all
-from spotledger.plans.full_sync import sync_everything
+from spotledger.plans.full_sync import rows_to_total, sync_everything
 from spotledger.plans.opening import trial_run
 from spotledger.plans.run import Run
 from spotledger.sources.inputs import DataDir
+from spotledger.storage.scratch import staged, staged_if_large
 from spotledger.tables import DEALS, DUES, ITEMS, PROPOSALS
 
 DEFAULT_CUT = datetime(2025, 6, 10)
@@ -32,31 +34,10 @@ def sync_twice(first: Run, second: Run) -> DataFrame:
     ``reinserted`` counts the dues that the first run deleted and the second inserted, and
     ``revived`` those of them that it kept. Raises ``RuntimeError`` as soon as a run has failed.
     """
-    figures = []
-    for run_no, run in enumerate((first, second), 1):
-        sizes = sync_everything(run)
-        run.report.raise_if_failed()
-        amounts = [
-            run.warehouse.read(table).selectExpr(f"{literal(table.name)} AS table_name", "netvalue")
-            for table in _VALUED
-        ]
-        returned = [_returned_dues(run)] if run is second else []
-        own = union_all([sizes, *amounts, *returned])
-        figures.append(own.selectExpr(f"{run_no} AS run_no", "*"))
-    is_valued = one_of("table_name", (table.name for table in _VALUED))
-    return (
-        union_all(figures)
-        .groupBy("run_no", "table_name")
-        .agg(
-            *exprs(
-                "sum(rows_before) AS rows_before",
-                "sum(rows_after) AS rows_after",
-                f"IF({is_valued}, {money_sum('netvalue')}, NULL) AS netvalue",
-                "count(is_revived) AS reinserted",
-                "count_if(is_revived) AS revived",
-            )
-        )
-    )
+    earlier = _totals(1, _synced_rows(first))
+    # Those rows are of fixed versions, so they can be added up while the second run writes.
+    earlier, later = first.together(lambda: staged(earlier), lambda: _synced_rows(second))
+    return earlier.union(_totals(2, union_all([later, _returned_dues(second)])))
 
 
 def second_full_sync(
@@ -68,18 +49,47 @@ def second_full_sync(
     return sync_twice(*(Run(inputs, trial.warehouse) for inputs in intervals))
 
 
+def _synced_rows(run: Run) -> DataFrame:
+    """Carry out a run, and stack its table sizes and the net values that it leaves."""
+    sizes = sync_everything(run)
+    run.report.raise_if_failed()
+    amounts = [
+        rows_to_total(run, table).selectExpr(f"{literal(table.name)} AS table_name", "netvalue")
+        for table in _VALUED
+    ]
+    return union_all([sizes, *amounts])
+
+
+def _totals(run_no: int, rows: DataFrame) -> DataFrame:
+    is_valued = one_of("table_name", (table.name for table in _VALUED))
+    is_revived = "is_revived" if "is_revived" in rows.columns else "boolean(NULL)"
+    totals = rows.groupBy("table_name").agg(
+        *exprs(
+            "sum(rows_before) AS rows_before",
+            "sum(rows_after) AS rows_after",
+            f"IF({is_valued}, {money_sum('netvalue')}, NULL) AS netvalue",
+            f"count({is_revived}) AS reinserted",
+            f"count_if({is_revived}) AS revived",
+        )
+    )
+    return totals.selectExpr(f"{run_no} AS run_no", "*")
+
+
 def _returned_dues(run: Run) -> DataFrame:
     """Each due that the last repair before a run deleted, and that the run's sync brought back."""
     now = run.warehouse.open(DUES)
     # A repair is the commit right after the sync that it repairs.
     synced_before, repaired_before, synced, repaired = (
-        run.warehouse.open(DUES, repair.version - back).rows().select(DUES.key)
+        run.warehouse.open(DUES, repair.version - back)
         for repair in (run.state_before(now), now)
         for back in (1, 0)
     )
-    deleted = synced_before.join(repaired_before, DUES.key, "left_anti")
-    return (
-        deleted.join(synced, DUES.key, "left_semi")
-        .join(repaired.selectExpr("*", "true AS is_kept"), DUES.key, "left")
-        .selectExpr(f"{literal(DUES.name)} AS table_name", "is_kept IS NOT NULL AS is_revived")
+    # Only a due that the sync wrote can have come back, so the whole tables are merely filtered.
+    written = synced.written_since(repaired_before).select(DUES.key)
+    inserted = new_rows(repaired_before.rows(), written, DUES.key)
+    once_stored = synced_before.rows().select(DUES.key)
+    returned = staged_if_large(rows_with_keys(once_stored, inserted, DUES.key))
+    kept = rows_touched(repaired.rows(), returned, DUES.key).selectExpr(DUES.key, "true AS is_kept")
+    return returned.join(kept, DUES.key, "left").selectExpr(
+        f"{literal(DUES.name)} AS table_name", "is_kept IS NOT NULL AS is_revived"
     )

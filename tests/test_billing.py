@@ -9,11 +9,13 @@ from math import inf
 import pytest
 
 from spotledger import billing
-from spotledger.billing.overpayment import prune_outdated_dues
+from spotledger.billing.overpayment import outdated_dues, prune_outdated_dues
 from spotledger.billing.repair import repair_dues
 from spotledger.billing.retired_ids import migrate
+from spotledger.operators import skew
+from spotledger.sources.inputs import Inputs
 from spotledger.tables import DEALS, DUES, ITEMS
-from tests.builders import tuples
+from tests.builders import physical_plan, tuples
 
 
 def due(deal, amount, day=None, **values):
@@ -70,6 +72,32 @@ def test_pruning_spares_only_a_due_that_is_clearly_the_latest(make_run):
     assert make_run().apply(prune_outdated_dues).counts == {"deleted": 0}
 
 
+def test_large_items_are_narrowed_to_the_deals_that_lack_a_channel(as_if_large, make_inputs):
+    inputs = make_inputs(
+        stored_deals=[{"main_id": 1, "responsible_id": 7}],
+        stored_items=[item(1, 30, channel=31), item(2, 30, channel=32)],
+        stored_dues=[due(1, 30, channel_id=5), due(2, 30)],
+    )
+    filled = billing.dues_backfill(as_if_large, inputs)
+    assert "LeftSemi" in physical_plan(filled)
+    assert tuples(filled) == [(1, 7, 5, "stored"), (2, None, 32, "exact_match")]
+
+
+@pytest.mark.parametrize(("most_keys", "is_shuffled"), [(1, False), (0, True)])
+def test_dues_are_shuffled_only_if_many_deals_are_overpaid(
+    as_if_large, make_inputs, monkeypatch, most_keys, is_shuffled
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", most_keys)
+    folder = make_inputs(
+        stored_deals=[{"iswon": True, "netvalue": 100}] * 2,
+        stored_dues=[due(1, 1, day=1), due(1, 100, day=2), due(2, 100, day=1)],
+    )
+    inputs = Inputs(as_if_large, folder)
+    outdated = outdated_dues(inputs.read("stored_dues"), inputs.read("stored_deals"))
+    assert ("hashpartitioning" in physical_plan(outdated)) == is_shuffled
+    assert tuples(outdated, "dues_id") == [(1,)]
+
+
 def test_each_repair_sees_the_one_before(make_run):
     run = make_run(
         *(DEALS, DUES, ITEMS),
