@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.functions.expressions import exprs
-from spotledger.llm.frames import broadcast_if_few, text_of
-from spotledger.operators.skew import spread_join
+from spotledger.llm.frames import text_of
+from spotledger.operators.skew import sparse_join, spread_join
 from spotledger.storage.scratch import staged
 
 BITS = 64
@@ -101,11 +101,10 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, blocks: int = 6) -> D
     )
     bucket, cell = ["place", "prefix"], ["place", "prefix", "cell"]
     crowded = entries.groupBy(*bucket).count().where(f"count > {CELL_FINGERPRINTS}")
-    sizes = staged(crowded.selectExpr(*bucket, f"ceil(count / {CELL_FINGERPRINTS}) AS cells"))
-    sizes = broadcast_if_few(sizes, sizes.count())
+    sizes = crowded.selectExpr(*bucket, f"ceil(count / {CELL_FINGERPRINTS}) AS cells")
     # Most buckets hold a single entry, so lists gathered before the shuffle would only enlarge it.
     cells = staged(
-        spread_join(entries, sizes, bucket, "left", spread_by="own.fingerprint")
+        sparse_join(entries, sizes, bucket, "left", spread_by="own.fingerprint")
         .selectExpr("*", "coalesce(pmod(xxhash64(own.fingerprint), cells), 0) AS cell")
         .repartition(*cell)
         .groupBy(*cell, "cells")
